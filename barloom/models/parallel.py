@@ -1,0 +1,24 @@
+"""Submitting independent Spark work side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_FITS = 4
+
+
+def run_concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``work`` to every item, in order, from a few threads that inherit the caller's job group.
+
+    A fit is a chain of short jobs that leaves the cluster idle between them; several chains fill each other's gaps.
+    """
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+        futures = [pool.submit(inherit(work), item) for item in items]
+        return [future.result() for future in futures]
