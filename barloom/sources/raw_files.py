@@ -4,15 +4,16 @@ Files differ in column order and may lack columns or bring their own, so cells a
 file. A cell that cannot be read is null and never stops a job.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from barloom.functions.frames import aggregate, project, project_once, small_table
+from barloom.functions.frames import aggregate, extend, project, project_once, small_table
 from barloom.functions.parsing import csv_cells, csv_records, parse_date, parse_number, parse_text
 from barloom.functions.sql import literal
 from barloom.sources.storage import Location, checksum, fingerprint
@@ -20,6 +21,8 @@ from barloom.sources.tables import BAR_VALUES, read_table, table_path
 
 KINDS = ("bars", "index", "companies")
 
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
 
 class Field(NamedTuple):
     """A column of a raw file: its header, its name in the typed table and how its text is read."""
@@ -110,12 +113,12 @@ class LandingTable(RawFiles):
 class LandingFolder(RawFiles):
     """Files of any size in the sub-folders ``bars``, ``index`` and ``companies``.
 
-    Files with the same header line are read together by Spark's CSV source. Those of the kinds in ``multiline`` may
-    hold quoted line breaks and are therefore read by one task each; the others are split like any text file.
+    Files with the same header are read together by Spark's CSV source. It splits a large file among tasks unless the
+    file holds quoted line breaks, which a first pass over the lines finds out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline: Sequence[str] = KINDS):
-        self.spark, self.folder, self.multiline = spark, folder, multiline
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
     def fingerprint(self) -> str:
         listings = (self.spark.read.format("binaryFile").load(self._paths(kind)) for kind in KINDS)
@@ -124,13 +127,13 @@ class LandingFolder(RawFiles):
     def _cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
         schema = ", ".join(["file_id bigint", *(f"cell_{i} string" for i in range(len(headers)))])
         tables = [small_table(self.spark, [], schema)]
-        for header, paths in self._layouts(kind):
+        for header, has_line_breaks, paths in self._layouts(kind):
             records = self.spark.read.csv(
-                [unquote(path) for path in paths],
+                [_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(path)) for path in paths],
                 schema=", ".join(f"text_{i} string" for i in range(len(header))),
                 header=True,
                 escape='"',
-                multiLine=kind in self.multiline,
+                multiLine=has_line_breaks,
             )
             cells = {
                 f"cell_{i}": f"text_{header.index(name)}" if name in header else "string(NULL)"
@@ -143,13 +146,19 @@ class LandingFolder(RawFiles):
         path = f"{self.folder}/{kind}"
         return [path] if Location(self.spark, path).exists() else []
 
-    def _layouts(self, kind: str) -> list:
-        """Each distinct header with its files: one entry per file, like the listing that Spark itself keeps."""
-        lines = self.spark.read.text(self._paths(kind)).where("_metadata.file_block_start = 0 AND value != ''")
-        lines = project(lines, ["value"], {"path": "_metadata.file_path", "line": "monotonically_increasing_id()"})
-        first = aggregate(lines, ["path"], {"line": "min_by(value, line)"})
-        headers = project(first, ["path"], {"header": csv_cells("line")})
-        return aggregate(headers, ["header"], {"paths": "collect_list(path)"}).collect()
+    def _layouts(self, kind: str) -> list[Row]:
+        """The files grouped by how they must be read: one path per file, like the listing that Spark itself keeps."""
+        position = {
+            "path": "_metadata.file_path",
+            "place": "struct(_metadata.file_block_start, monotonically_increasing_id())",
+        }
+        lines = project(self.spark.read.text(self._paths(kind)).where("value != ''"), ["value"], position)
+        layout = {
+            "first_line": "min_by(value, place)",
+            "has_line_breaks": """bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
+        }
+        files = extend(aggregate(lines, ["path"], layout), {"header": csv_cells("first_line")})
+        return aggregate(files, ["header", "has_line_breaks"], {"paths": "collect_list(path)"}).collect()
 
 
 def open_raw_files(spark: SparkSession, data_dir: str) -> RawFiles:
