@@ -7,7 +7,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.plans import datasets, end_to_end, evaluation, features, ingest, monitoring, runs, serving, streams, training
+from barloom.plans import (
+    datasets,
+    end_to_end,
+    evaluation,
+    features,
+    ingest,
+    monitoring,
+    runs,
+    serving,
+    streams,
+    training,
+)
 from barloom.session import build_session
 from barloom.settings import load_settings
 from barloom.sources.storage import save_table

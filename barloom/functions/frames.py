@@ -31,6 +31,21 @@ def project_once(frame: DataFrame, keep: Sequence[str], columns: Mapping[str, st
     return frame.selectExpr(*map(quoted, keep), f"inline(array({struct_of(aliased(columns))}))")
 
 
+def all_present(columns: Sequence[str]) -> str:
+    """The condition that none of the columns is null."""
+    return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) + ")"
+
+
+def complete_rows(frame: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """Select columns from the rows in which none of the required ones is null.
+
+    A plain filter would repeat the formula of every column, and grow the generated code past the size up to which the
+    JVM compiles it. Emitting one row or none does not.
+    """
+    row = struct_of(map(quoted, [*required, *optional]))
+    return frame.selectExpr(f"inline(IF({all_present(required)}, array({row}), NULL))")
+
+
 def aggregate(frame: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Group by the key columns and compute aggregates; without keys the result is one row."""
     return frame.groupBy(*map(quoted, keys)).agg(*map(F.expr, aliased(columns)))

@@ -20,9 +20,9 @@ def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     return " + ".join(f"int({value} >= {bin_edge(str(index), low, high, bins)})" for index in range(1, bins))
 
 
-def bin_counts(bin_column: str, bins: int, condition: str = "TRUE") -> str:
-    """An aggregate: the array of row counts per bin, over the rows that meet the condition."""
-    return array_of(f"count_if({bin_column} = {index} AND {condition})" for index in range(bins))
+def bin_counts(bins: int, rows: str) -> str:
+    """An aggregate: the array of totals per ``bin``, where each input row stands for ``rows`` values."""
+    return array_of(f"sum(IF(bin = {index}, {rows}, 0))" for index in range(bins))
 
 
 def stability_index(base_counts: str, base_size: str, current_counts: str, current_size: str) -> str:

@@ -22,8 +22,8 @@ class Lookback(Protocol):
     price: str
     volume: str
 
-    def steps(self, series: str, formula: StepFormula) -> str:
-        """A new series, made from each value and the one before it."""
+    def steps(self, series: str, formula: StepFormula, bars: int) -> str:
+        """A new series, made from each value and the one before it, that reaches at least ``bars`` bars back."""
 
     def earlier(self, series: str, bars: int) -> str:
         """The value that many bars back."""
@@ -43,7 +43,7 @@ class RowLookback:
     price: str = "adj_close"
     volume: str = "volume"
 
-    def steps(self, series: str, formula: StepFormula) -> str:
+    def steps(self, series: str, formula: StepFormula, bars: int) -> str:
         return formula(series, self.earlier(series, 1))
 
     def earlier(self, series: str, bars: int) -> str:
@@ -68,8 +68,8 @@ class ArrayLookback:
     price: str
     volume: str
 
-    def steps(self, series: str, formula: StepFormula) -> str:
-        return f"transform({series}, (value, age) -> {formula('value', f'get({series}, age + 1)')})"
+    def steps(self, series: str, formula: StepFormula, bars: int) -> str:
+        return f"transform(slice({series}, 1, {bars}), (value, age) -> {formula('value', f'get({series}, age + 1)')})"
 
     def earlier(self, series: str, bars: int) -> str:
         return f"get({series}, {bars})"
@@ -89,7 +89,7 @@ class ArrayLookback:
 
 def indicator_layers(look: Lookback, settings: FeatureSettings) -> list[dict[str, str]]:
     """Columns to add one layer after the other. The last layer holds the features; the others are scaffolding."""
-    return [_steps(look), _trailing_statistics(look, settings), _features(settings)]
+    return [_steps(look, settings), _trailing_statistics(look, settings), _features(settings)]
 
 
 def feature_names(settings: FeatureSettings) -> list[str]:
@@ -106,11 +106,11 @@ def _rise(later: str, earlier: str) -> str:
     return f"greatest({finite(f'{later} - {earlier}')}, 0D)"
 
 
-def _steps(look: Lookback) -> dict[str, str]:
+def _steps(look: Lookback, settings: FeatureSettings) -> dict[str, str]:
     return {
-        "step_return": look.steps(look.price, relative_change),
-        "step_gain": look.steps(look.price, _rise),
-        "step_loss": look.steps(look.price, lambda later, earlier: _rise(earlier, later)),
+        "step_return": look.steps(look.price, relative_change, max(settings.volatility_windows, default=1)),
+        "step_gain": look.steps(look.price, _rise, settings.rsi_window),
+        "step_loss": look.steps(look.price, lambda later, earlier: _rise(earlier, later), settings.rsi_window),
     }
 
 

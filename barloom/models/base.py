@@ -19,7 +19,10 @@ class Model(Protocol):
         """The inputs, in the model's order."""
 
     def score(self, rows: DataFrame, inputs: list[str]) -> DataFrame:
-        """Add ``probability`` (of class 1) and ``prediction``, given one non-null expression per input."""
+        """Add ``probability`` (of class 1), ``prediction`` and ``margin``, given one non-null expression per input.
+
+        The margin is positive for a buy. It orders rows as the probability does, also where that has rounded to 1.
+        """
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Overwrite the folder with the model."""

@@ -7,9 +7,9 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import extend, project, small_table
+from barloom.functions.frames import extend, small_table
 from barloom.functions.numeric import sigmoid
-from barloom.functions.sql import literal, quoted
+from barloom.functions.sql import literal
 from barloom.models.base import ModelNotFound
 
 INTERCEPT = "intercept"
@@ -32,15 +32,15 @@ class LinearModel:
     def features(self) -> list[str]:
         return [name for name, _ in self.terms if name != INTERCEPT]
 
-    def margin(self, inputs: Sequence[str] | None = None) -> str:
-        """The log odds of class 1, from one expression per input; by default, the columns of the same names."""
-        values = iter(map(quoted, self.features) if inputs is None else inputs)
+    def margin(self, inputs: Sequence[str]) -> str:
+        """The log odds of class 1, from one expression per input."""
+        values = iter(inputs)
         products = (f"{literal(weight)} * {1 if name == INTERCEPT else next(values)}" for name, weight in self.terms)
         return f"({' + '.join(products)})"
 
     def score(self, rows: DataFrame, inputs: list[str]) -> DataFrame:
-        columns = {"probability": sigmoid("_margin"), "prediction": "int(nanvl(_margin, 0D) > 0)"}
-        return project(extend(rows, {"_margin": self.margin(inputs)}), rows.columns, columns)
+        columns = {"probability": sigmoid("margin"), "prediction": "int(nanvl(margin, 0D) > 0)"}
+        return extend(extend(rows, {"margin": self.margin(inputs)}), columns)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term, numbered from 0."""
@@ -62,9 +62,3 @@ def model_versions(model_terms: DataFrame) -> dict[int, LinearModel]:
         raise ModelNotFound("The table of model terms is empty; train and deploy a model first")
     versions = groupby(rows, key=lambda row: row.model_version)
     return {version: LinearModel(tuple((row.feature, row.weight) for row in terms)) for version, terms in versions}
-
-
-def deployed_model(model_terms: DataFrame) -> LinearModel:
-    """The highest version in a table of terms."""
-    versions = model_versions(model_terms)
-    return versions[max(versions)]

@@ -1,28 +1,33 @@
-"""Logistic regression on Spark: one model for all rows, a series of ever smaller ones, or one per symbol."""
+"""Logistic regression on Spark: one model, many in the same passes, ever smaller ones, or one per symbol."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, project, small_table
-from barloom.functions.sql import array_of, literal, quoted
+from barloom.functions.sql import array_of, quoted
 from barloom.models import newton
 from barloom.models.linear import LinearModel
-from barloom.models.parallel import run_concurrently
 from barloom.operators.groups import Groups
 from barloom.settings import LogisticSettings
 
 SYMBOL_MODEL_SCHEMA = "symbol string, n_train bigint, objective double, weights array<double>"
 
+# Each model of a pass sends back its gradient and curvature, about 5 kB with the default features.
+MODELS_PER_PASS = 1000
+
 
 @dataclass(frozen=True)
 class LogisticFit:
     """A converged fit. It was made on inputs divided by ``scales``, so that no sum of squares can overflow."""
 
     features: list[str]
+    n_rows: int
     scales: np.ndarray
     optimum: newton.Optimum
 
@@ -38,10 +43,16 @@ class LogisticFit:
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], settings: LogisticSettings) -> LogisticFit:
-    """Fit ``signal``, which must take both values. The rows are read once per step, so they should be stored."""
-    sizes = array_of(["1D", *(f"greatest(max(abs({quoted(name)})), 1D)" for name in features)])
-    scales = np.array(rows.selectExpr(sizes).first()[0])
-    return _fit(rows, list(features), scales, np.zeros(len(scales)), settings)
+    """Fit ``signal``, which must take both values. The rows are read twice, so they should be stored."""
+    return fit_together(rows, features, settings, "0", "0")[0]
+
+
+def fit_together(
+    rows: DataFrame, features: Sequence[str], settings: LogisticSettings, first_model: str, last_model: str
+) -> dict[int, LogisticFit]:
+    """Fit numbered models in shared passes. Two expressions give the range of models that a row counts for."""
+    with _TrainingBlocks(rows, features, first_model, last_model) as blocks:
+        return blocks.fit(features, np.zeros(len(features) + 1), settings)
 
 
 def eliminate_features(
@@ -49,79 +60,130 @@ def eliminate_features(
 ) -> Iterator[tuple[LinearModel, str]]:
     """Yield a fitted model and its weakest input, then refit without that input, until none is left.
 
-    An input's strength is its absolute weight times its standard deviation. Each refit starts at the optimum of the
-    previous fit's quadratic approximation with that weight held at zero, and so needs only a pass or two.
+    An input's strength is its absolute weight times its standard deviation.
     """
     deviations = rows.selectExpr(array_of(f"stddev_samp({quoted(name)})" for name in features)).first()[0]
-    fit = fit_logistic(rows, features, settings)
-    while True:
-        weakest = int(np.argmin(np.nan_to_num(np.abs(fit.weights[1:]) * deviations, nan=np.inf)))
-        yield fit.model, fit.features[weakest]
-        if len(fit.features) == 1:
-            return
-        weights, _, curvature = fit.optimum
-        kept = np.arange(len(weights)) != weakest + 1
-        shift = newton.solve(curvature[np.ix_(kept, kept)], curvature[kept, weakest + 1]) * weights[weakest + 1]
-        remaining = [name for name, is_kept in zip(fit.features, kept[1:], strict=True) if is_kept]
-        deviations = np.delete(deviations, weakest)
-        fit = _fit(rows, remaining, fit.scales[kept], weights[kept] + shift, settings)
+    remaining, start = list(features), np.zeros(len(features) + 1)
+    with _TrainingBlocks(rows, features, "0", "0") as blocks:
+        while remaining:
+            fit = blocks.fit(remaining, start, settings)[0]
+            weakest = int(np.argmin(np.nan_to_num(np.abs(fit.weights[1:]) * deviations, nan=np.inf)))
+            deviations.pop(weakest)
+            start = newton.start_without(fit.optimum, weakest + 1)
+            yield fit.model, remaining.pop(weakest)
 
 
 def fit_per_symbol(rows: DataFrame, features: Sequence[str], settings: LogisticSettings, min_rows: int) -> DataFrame:
     """One model for each symbol with enough rows and both classes, as a table; ``weights`` starts with the intercept.
 
-    Symbols of ordinary size are fitted side by side, each inside a task. One that is too large for a task is fitted by
-    the whole cluster instead.
+    Symbols of ordinary size are fitted side by side, each inside a task. Those too large for a task stay spread over
+    the cluster and are fitted together.
     """
-    rows = project(rows, ["symbol", "signal", *features], {})
+    spark, rows = rows.sparkSession, project(rows, ["symbol", "signal", *features], {})
+    groups = Groups.measure(rows, ["symbol"])
+    sizes = aggregate(rows, ["symbol"], {"n": "count(*)", "has_both": "min(signal) < max(signal)"})
+    eligible = sizes.where(f"has_both AND n >= {min_rows}")
+    if not groups.largest:
+        return _fit_in_tasks(rows.join(eligible, "symbol", "left_semi"), features, settings)
+
+    ordinary = groups.unlisted(rows).join(eligible.where(f"n <= {groups.limit}"), "symbol", "left_semi")
+    models = _fit_in_tasks(ordinary, features, settings)
+    large = (row.symbol for row in eligible.where(f"n > {groups.limit}").toLocalIterator())
+    while symbols := list(islice(large, MODELS_PER_PASS)):
+        numbers = F.broadcast(small_table(spark, enumerate(symbols), "model_no int, symbol string"))
+        fits = fit_together(rows.join(numbers, "symbol"), features, settings, "model_no", "model_no")
+        fitted = [(symbols[i], fit.n_rows, fit.optimum.objective, fit.weights.tolist()) for i, fit in fits.items()]
+        models = models.unionByName(small_table(spark, fitted, SYMBOL_MODEL_SCHEMA))
+    return models
+
+
+def _fit_in_tasks(rows: DataFrame, features: Sequence[str], settings: LogisticSettings) -> DataFrame:
     penalty, max_iterations = settings.penalty, settings.max_iterations
 
-    def fit_in_task(group: pa.Table) -> pa.Table:
+    def fit(group: pa.Table) -> pa.Table:
         inputs, labels = newton.design_matrix(group, features), np.asarray(group["signal"])
         scales = np.maximum(np.abs(inputs).max(axis=0), 1.0)
         inputs /= scales
-        weights, objective, _ = newton.minimise(
-            lambda at: newton.loss_sums(inputs, labels, at),
-            np.zeros(len(scales)),
-            newton.scaled_penalties(scales, penalty),
-            max_iterations,
-        )
-        return pa.table(
-            {"symbol": group["symbol"][:1], "n_train": [len(labels)], "objective": [objective], "weights": [weights / scales]}
-        )
-
-    def fit_on_cluster(symbol: str, n_train: int) -> tuple:
-        fit = fit_logistic(rows.where(f"symbol = {literal(symbol)}"), features, settings)
-        return symbol, n_train, fit.optimum.objective, fit.weights.tolist()
+        search = newton.Search(np.zeros(len(scales)), scales, penalty, max_iterations)
+        while search.trial is not None:
+            search.advance(newton.loss_sums(inputs, labels, search.trial))
+        weights, objective, _ = search.best
+        model = {"n_train": [len(labels)], "objective": [objective], "weights": [weights / scales]}
+        return pa.table({"symbol": group["symbol"][:1], **model})
 
-    groups = Groups.measure(rows, ["symbol"])
-    sizes = aggregate(rows, ["symbol"], {"n_train": "count(*)", "has_both": "min(signal) < max(signal)"})
-    eligible = sizes.where(f"has_both AND n_train >= {min_rows}").drop("has_both")
-    ordinary = groups.unlisted(rows) if groups.largest else rows
-    ordinary = ordinary.join(eligible.where(f"n_train <= {groups.limit}"), "symbol", "left_semi")
-    models = ordinary.groupBy("symbol").applyInArrow(fit_in_task, SYMBOL_MODEL_SCHEMA)
-    if not groups.largest:
-        return models
-    large = eligible.where(f"n_train > {groups.limit}").toLocalIterator()
-    fitted = run_concurrently(lambda size: fit_on_cluster(*size), large)
-    return models.unionByName(small_table(rows.sparkSession, fitted, SYMBOL_MODEL_SCHEMA))
+    return rows.groupBy("symbol").applyInArrow(fit, SYMBOL_MODEL_SCHEMA)
 
 
-def _fit(
-    rows: DataFrame, features: list[str], scales: np.ndarray, start: np.ndarray, settings: LogisticSettings
-) -> LogisticFit:
-    columns = project(rows, ["signal", *features], {})
+class _TrainingBlocks:
+    """The rows as cached matrices, so that a pass converts no row between the JVM and Python.
 
-    def sums_at(weights: np.ndarray) -> np.ndarray:
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(1 + len(weights) + len(weights) ** 2)
-            for batch in batches:
-                inputs = newton.design_matrix(batch, features) / scales
-                sums += newton.loss_sums(inputs, np.asarray(batch["signal"]), weights)
-            yield pa.record_batch({"slot": np.arange(len(sums)), "part": sums})
+    A matrix holds the inputs and then the label, for rows of one Arrow batch that count for the same models. Blocks
+    that are lost with an executor are rebuilt from the rows.
+    """
 
-        totals = columns.mapInArrow(sum_partition, "slot bigint, part double").groupBy("slot").sum("part")
-        return np.array([total for _, total in sorted(totals.collect())])
+    def __init__(self, rows: DataFrame, features: Sequence[str], first_model: str, last_model: str):
+        self.features = list(features)
+        models = {"_first": f"bigint({first_model})", "_last": f"bigint({last_model})"}
+        rows = project(rows, ["signal", *features], models).where("_first <= _last")
+
+        self.n_rows: dict[int, int] = {}
+        self.scales: dict[int, np.ndarray] = {}
+        sizes = array_of(["1D", *(f"max(abs({quoted(name)}))" for name in features)])
+        summary = aggregate(rows, list(models), {"n": "count(*)", "sizes": sizes})
+        for first, last, count, largest in summary.collect():
+            for model in range(first, last + 1):
+                self.n_rows[model] = self.n_rows.get(model, 0) + count
+                self.scales[model] = np.maximum(self.scales.get(model, 1.0), largest)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = np.column_stack([newton.design_matrix(batch, features), batch["signal"]])
+                ranges = batch.select(["_first", "_last"]).to_pandas().groupby(["_first", "_last"])
+                for (first, last), places in ranges.indices.items():
+                    yield pa.record_batch({"first": [first], "last": [last], "matrix": [matrix[places].tobytes()]})
+
+        self.blocks = rows.mapInArrow(pack, "first bigint, last bigint, matrix binary")
+
+    def __enter__(self) -> "_TrainingBlocks":
+        self.blocks.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.blocks.unpersist()
+
+    def fit(self, features: Sequence[str], start: np.ndarray, settings: LogisticSettings) -> dict[int, LogisticFit]:
+        """Fit every model on some or all of the features; a model leaves the passes once it has converged."""
+        used = [0, *(self.features.index(name) + 1 for name in features)]
+        scales = {model: own[used] for model, own in self.scales.items()}
+        searches = {
+            model: newton.Search(start, own, settings.penalty, settings.max_iterations) for model, own in scales.items()
+        }
+        while trials := {model: search.trial for model, search in searches.items() if search.trial is not None}:
+            for model, sums in self._loss_sums(used, scales, trials).items():
+                searches[model].advance(sums)
+        return {
+            model: LogisticFit(list(features), self.n_rows[model], scales[model], search.best)
+            for model, search in searches.items()
+        }
+
+    def _loss_sums(
+        self, used: list[int], scales: Mapping[int, np.ndarray], trials: Mapping[int, np.ndarray]
+    ) -> dict[int, np.ndarray]:
+        """One pass: each task adds up its blocks, and Spark adds up the tasks."""
+        width = len(self.features) + 2
 
-    penalties = newton.scaled_penalties(scales, settings.penalty)
-    return LogisticFit(features, scales, newton.minimise(sums_at, start, penalties, settings.max_iterations))
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = {}
+            for first, last, block in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+                matrix = np.frombuffer(block.as_buffer()).reshape(-1, width)
+                for model in trials.keys() & range(first.as_py(), last.as_py() + 1):
+                    sums = newton.loss_sums(matrix[:, used] / scales[model], matrix[:, -1], trials[model])
+                    totals[model] = totals.get(model, 0.0) + sums
+            for model, sums in totals.items():
+                yield pa.record_batch({"model": np.full(len(sums), model), "slot": np.arange(len(sums)), "part": sums})
+
+        parts = self.blocks.mapInArrow(sum_partition, "model bigint, slot bigint, part double")
+        totals = {model: np.zeros(1 + len(used) + len(used) ** 2) for model in trials}
+        for model, slot, total in parts.groupBy("model", "slot").sum("part").collect():
+            totals[model][slot] = total
+        return totals

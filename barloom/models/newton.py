@@ -6,7 +6,7 @@ L-BFGS takes hundreds on unscaled features that are as collinear as moving avera
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Convergence is quadratic: once a step promises less than this share of the objective, it is the last one needed.
 TOLERANCE = 1e-8
-MIN_STEP_LENGTH = 2.0**-30
+MAX_HALVINGS = 30
 
 
 class Optimum(NamedTuple):
@@ -43,39 +43,48 @@ def loss_sums(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np
     return np.concatenate([[np.sum(softplus - labels * margins)], (probabilities - labels) @ inputs, curvature.ravel()])
 
 
-def minimise(
-    sums_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, penalties: np.ndarray, max_iterations: int
-) -> Optimum:
-    """Minimise the loss plus half the penalised squared weights, halving any step that does not lower it."""
-    size = len(start)
+class Search:
+    """The search for the weights that minimise the loss plus half the penalised squared weights.
+
+    It names the ``trial`` weights at which it needs :func:`loss_sums`, until that is None and ``best`` is final. Many
+    searches can thus share each pass over the data.
+    """
+
+    def __init__(self, start: np.ndarray, scales: np.ndarray, penalty: float, max_iterations: int):
+        """The inputs have been divided by ``scales``; ``penalty`` refers to the weights in the inputs' own units."""
+        self.trial: np.ndarray | None = start
+        self.best: Optimum | None = None
+        self._penalties = np.concatenate([[0.0], penalty / scales[1:] / scales[1:]])
+        self._steps_left, self._halvings = max_iterations, 0
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take in the sums at the trial weights. A step that did not lower the objective is halved."""
+        weights, size = self.trial, len(self.trial)
+        objective = float(sums[0] + self._penalties @ weights**2 / 2)
+        if self.best and not objective < self.best.objective:
+            self._halvings += 1
+            self.trial = (self.best.weights + weights) / 2 if self._halvings <= MAX_HALVINGS else None
+            return
+
+        gradient = sums[1 : 1 + size] + self._penalties * weights
+        curvature = sums[1 + size :].reshape(size, size) + np.diag(self._penalties)
+        step = solve(curvature, gradient)
+        promised = float(gradient @ step) / 2
+        if promised <= TOLERANCE * max(objective, TOLERANCE):
+            self.best, self.trial = Optimum(weights - step, objective - promised, curvature), None
+        else:
+            self.best, self.trial = Optimum(weights, objective, curvature), weights - step if self._steps_left else None
+            self._steps_left, self._halvings = self._steps_left - 1, 0
 
-    def evaluate(weights: np.ndarray) -> tuple[Optimum, np.ndarray]:
-        sums = sums_at(weights)
-        curvature = sums[1 + size :].reshape(size, size) + np.diag(penalties)
-        point = Optimum(weights, float(sums[0] + penalties @ weights**2 / 2), curvature)
-        return point, sums[1 : 1 + size] + penalties * weights
 
-    point, gradient = evaluate(start)
-    for _ in range(max_iterations):
-        step = solve(point.curvature, gradient)
-        promised = float(gradient @ step) / 2
-        if promised <= TOLERANCE * max(point.objective, TOLERANCE):
-            return Optimum(point.weights - step, point.objective - promised, point.curvature)
-        length = 1.0
-        while not (trial := evaluate(point.weights - length * step))[0].objective < point.objective:
-            length /= 2
-            if length < MIN_STEP_LENGTH:
-                return point
-        point, gradient = trial
-    return point
+def start_without(optimum: Optimum, place: int) -> np.ndarray:
+    """The best other weights once one is held at zero, by the quadratic approximation: a start that is nearly there."""
+    kept = np.arange(len(optimum.weights)) != place
+    shift = solve(optimum.curvature[np.ix_(kept, kept)], optimum.curvature[kept, place])
+    return optimum.weights[kept] + shift * optimum.weights[place]
 
 
 def solve(curvature: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a linear system after scaling its diagonal to one; directions without curvature are left alone."""
     units = np.sqrt(np.maximum(np.diag(curvature), np.finfo(float).tiny))
     return np.linalg.lstsq(curvature / units / units[:, None], target / units, rcond=1e-15)[0] / units
-
-
-def scaled_penalties(scales: np.ndarray, penalty: float) -> np.ndarray:
-    """The penalties on weights of inputs divided by ``scales`` that equal ``penalty`` in the inputs' own units."""
-    return np.concatenate([[0.0], penalty / scales[1:] / scales[1:]])

@@ -8,6 +8,8 @@ from barloom.functions.frames import extend
 from barloom.functions.sql import quoted
 from barloom.models.base import Model
 
+CONFIDENCE = "bround(IF(signal = 1, probability, 1 - probability), 4)"
+
 
 def predict(model: Model, rows: DataFrame) -> DataFrame:
     """Add ``probability`` and ``prediction`` to rows that hold all of the model's features."""
@@ -22,4 +24,4 @@ def aligned_inputs(model: Model, offered: Collection[str]) -> list[str]:
 def answer(model: Model, rows: DataFrame, offered: Collection[str]) -> DataFrame:
     """Add ``signal``, ``probability`` and ``confidence``, the rounded probability of the predicted class."""
     scored = model.score(rows, aligned_inputs(model, offered)).withColumnRenamed("prediction", "signal")
-    return extend(scored, {"confidence": "bround(IF(signal = 1, probability, 1 - probability), 4)"})
+    return extend(scored, {"confidence": CONFIDENCE})

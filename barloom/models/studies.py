@@ -1,6 +1,5 @@
 """Studies that fit many models: over time, over boosting settings, over feature lists and over symbols."""
 
-import datetime
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
@@ -10,15 +9,15 @@ from pyspark.sql import DataFrame
 from barloom.functions.frames import aggregate, extend, project, small_table
 from barloom.functions.metrics import TOTAL
 from barloom.functions.numeric import sigmoid
-from barloom.functions.sql import array_of, literal, quoted
+from barloom.functions.sql import literal, quoted
 from barloom.models.linear import INTERCEPT
-from barloom.models.logistic import eliminate_features, fit_logistic, fit_per_symbol
-from barloom.models.parallel import run_concurrently
+from barloom.models.logistic import eliminate_features, fit_per_symbol, fit_together
 from barloom.models.training import Experiment, evaluate, model_store, scorecards
 from barloom.models.trees import fit_boosting
 from barloom.operators.features import feature_columns
 from barloom.operators.groups import look_up
 from barloom.operators.splits import SplitTable
+from barloom.parallel import run_concurrently
 from barloom.settings import LogisticSettings, TrainingSettings
 from barloom.sources.storage import save_table, stage
 
@@ -38,14 +37,13 @@ def walk_forward(table: DataFrame, settings: LogisticSettings) -> DataFrame:
     rows = extend(table, {"quarter_start": "trunc(date, 'quarter')"})
     first_known = [f"min(IF(signal = {label}, label_date, NULL))" for label in (0, 1)]
     has_both = " AND ".join(f"start > {date}" for date in first_known)
-    quarters = rows.selectExpr(f"filter(collect_set(quarter_start), start -> {has_both})").first()[0]
+    quarters = sorted(rows.selectExpr(f"filter(collect_set(quarter_start), start -> {has_both})").first()[0])
 
-    def fit_before(start: datetime.date) -> tuple:
-        known = table.where(f"label_date < {literal(start)}")
-        return start, known.count(), fit_logistic(known, features, settings).weights.tolist()
-
-    schema = "quarter_start date, n_train bigint, weights array<double>"
-    models = small_table(table.sparkSession, run_concurrently(fit_before, quarters), schema)
+    # A row counts for every model from the first quarter after its label on, so all models share the same passes.
+    first_model = f"size(filter(cast({literal(quarters)} AS array<date>), start -> start <= label_date))"
+    fits = fit_together(table.where("label_date IS NOT NULL"), features, settings, first_model, str(len(quarters) - 1))
+    fitted = [(quarters[number], fit.n_rows, fit.weights.tolist()) for number, fit in fits.items()]
+    models = small_table(table.sparkSession, fitted, "quarter_start date, n_train bigint, weights array<double>")
     scored = _score_with_own_weights(rows.join(models.hint("broadcast"), "quarter_start"), features)
     return scorecards(scored, ["quarter_start", "n_train"]).selectExpr(
         "quarter_start", "n_train", f"{TOTAL} AS n_test", "accuracy", "f1", "roc_auc"
@@ -89,9 +87,9 @@ def select_features(table: SplitTable, folder: str, settings: LogisticSettings)
         return small_table(spark, [], _SELECTION_SCHEMA)
 
     models, removed = zip(*eliminate_features(table.part("train"), table.features, settings), strict=True)
-    margins = table.part("val").selectExpr(
-        "signal", f"posexplode({array_of(model.margin() for model in models)}) AS (model_no, margin)"
-    )
+    weights = [[dict(model.terms).get(name, 0.0) for name in (INTERCEPT, *table.features)] for model in models]
+    candidates = table.part("val").selectExpr("*", f"posexplode({literal(weights)}) AS (model_no, weights)")
+    margins = extend(candidates, {"margin": _own_margin(table.features)})
     log_loss = "avg(greatest(margin, 0D) + log1p(exp(-abs(margin))) - signal * margin)"
     losses = dict(aggregate(margins, ["model_no"], {"loss": log_loss}).collect())
     best = min(losses, key=lambda number: (losses[number], -number))
@@ -114,7 +112,11 @@ def symbol_models(table: SplitTable, folder: str, settings: LogisticSettings, mi
     return report.select("symbol", "n_train", "n_test", "objective", "test_accuracy")
 
 
+def _own_margin(features: Sequence[str]) -> str:
+    """The log odds of a row that carries its model in the array ``weights``, intercept first."""
+    return " + ".join(["weights[0]", *(f"weights[{i}] * {quoted(name)}" for i, name in enumerate(features, 1))])
+
+
 def _score_with_own_weights(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Score rows that each carry their model in the array ``weights``."""
-    margin = " + ".join(["weights[0]", *(f"weights[{i}] * {quoted(name)}" for i, name in enumerate(features, 1))])
-    return extend(extend(rows, {"probability": sigmoid(margin)}), {"prediction": "int(probability > 0.5D)"})
+    scored = extend(rows, {"probability": sigmoid(_own_margin(features))})
+    return extend(scored, {"prediction": "int(probability > 0.5D)"})

@@ -10,7 +10,6 @@ from barloom.functions.frames import extend, small_table
 from barloom.functions.sql import literal
 from barloom.models.base import Model
 from barloom.models.logistic import fit_logistic
-from barloom.models.parallel import run_concurrently
 from barloom.models.scoring import predict
 from barloom.models.store import ModelStore
 from barloom.models.trees import fit_boosting, fit_forest
@@ -18,6 +17,7 @@ from barloom.operators.backtest import pooled_backtest
 from barloom.operators.evaluation import classification_metrics, roc_auc
 from barloom.operators.runs import BACKTEST_METRICS, RUN_METRICS, SPLIT_METRICS
 from barloom.operators.splits import SplitTable
+from barloom.parallel import run_concurrently
 from barloom.settings import TrainingSettings
 from barloom.sources.journal import AppendTable
 from barloom.sources.storage import checksum, fingerprint, stage
@@ -51,7 +51,8 @@ def scorecards(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Classification metrics, ROC AUC and the pooled backtest of scored feature rows, per group."""
     columns = ["signal AS actual_signal", "prediction", "probability AS score", "daily_return"]
     outcomes, by = stage(predictions.selectExpr(*by, *columns), "predictions"), list(by)
-    return classification_metrics(outcomes, by).join(roc_auc(outcomes, by), by).join(pooled_backtest(outcomes, by), by, "left")
+    quality = classification_metrics(outcomes, by).join(roc_auc(outcomes, by), by)
+    return quality.join(pooled_backtest(outcomes, by), by, "left")
 
 
 def evaluate(models: Sequence[Model], table: SplitTable) -> list[Metrics]:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import project
+from barloom.functions.frames import extend, project
 from barloom.functions.sql import array_of, quoted
 from barloom.operators.splits import SplitTable
 from barloom.settings import BoostingSettings, ForestSettings
@@ -25,17 +25,11 @@ from barloom.sources.storage import checkpoint_folder
 # A row adds p * (1 - p) to a leaf's weight, and probabilities of price moves stay close to one half.
 WEIGHT_PER_ROW = 0.25
 
-# Every level of every tree is a Spark job, so a task should be worth its overhead, yet its rows must fit in memory.
-MIN_ROWS_PER_TASK = 10_000
+# A task's rows must fit in memory, and should be worth the task's overhead. A pass of the forest takes each row
+# through all trees at once, whereas boosting makes a pass for every level of every tree.
 MAX_ROWS_PER_TASK = 500_000
-
-_COLUMNS = {
-    "labelCol": "signal",
-    "featuresCol": "_inputs",
-    "probabilityCol": "_probabilities",
-    "rawPredictionCol": "",
-    "predictionCol": "",
-}
+MIN_FOREST_ROWS_PER_TASK = 500
+MIN_BOOSTING_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,8 +56,8 @@ class TreeModel:
     def score(self, rows: DataFrame, inputs: list[str]) -> DataFrame:
         scored = self.stages.stages[-1].transform(_with_vector(rows, inputs))
         scored = scored.withColumn("_probabilities", vector_to_array("_probabilities"))
-        columns = {"probability": "_probabilities[1]", "prediction": "int(_probabilities[1] > 0.5D)"}
-        return project(scored, rows.columns, columns)
+        scored = project(scored, rows.columns, {"probability": "_probabilities[1]"})
+        return extend(scored, {"prediction": "int(probability > 0.5D)", "margin": "probability - 0.5D"})
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.stages.write().overwrite().save(path)
@@ -76,9 +70,9 @@ class TreeModel:
 def fit_forest(table: SplitTable, settings: ForestSettings, seed: int) -> TreeModel:
     """Fit a random forest on bootstrap samples of the train rows."""
     forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=seed, **_COLUMNS
+        numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=seed
     )
-    return _fit(forest, table.part("train"), table.train_size, table.features)
+    return _fit(forest, table, ["train"], MIN_FOREST_ROWS_PER_TASK)
 
 
 def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int, stop_early: bool = False) -> TreeModel:
@@ -91,23 +85,22 @@ def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int, stop_
         featureSubsetStrategy="all" if settings.feature_share >= 1 else str(settings.feature_share),
         minInstancesPerNode=max(math.ceil(settings.min_child_weight / WEIGHT_PER_ROW), 1),
         seed=seed,
-        labelCol=_COLUMNS["labelCol"],
-        featuresCol=_COLUMNS["featuresCol"],
-        predictionCol="",
     )
-    boosting.setProbabilityCol(_COLUMNS["probabilityCol"]).setRawPredictionCol("")
     if not (stop_early and table.val_size):
-        return _fit(boosting, table.part("train"), table.train_size, table.features)
+        return _fit(boosting, table, ["train"], MIN_BOOSTING_ROWS_PER_TASK)
     boosting.setParams(validationIndicatorCol="_is_val", validationTol=0.0)
-    return _fit(boosting, table.part("train", "val"), table.train_size + table.val_size, table.features)
+    return _fit(boosting, table, ["train", "val"], MIN_BOOSTING_ROWS_PER_TASK)
 
 
 def _fit(
-    estimator: GBTClassifier | RandomForestClassifier, rows: DataFrame, n_rows: int, features: Sequence[str]
+    estimator: GBTClassifier | RandomForestClassifier, table: SplitTable, splits: Sequence[str], min_rows_per_task: int
 ) -> TreeModel:
+    rows, features = table.part(*splits), table.features
     checkpoint_folder(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 2)
+    worthwhile = min(table.train_size // min_rows_per_task, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(worthwhile, math.ceil(table.train_size / MAX_ROWS_PER_TASK), 2)
+    estimator.setLabelCol("signal").setFeaturesCol("_inputs").setProbabilityCol("_probabilities")
+    estimator.setPredictionCol("").setRawPredictionCol("")
 
     # MLlib samples rows and pairs them with their residuals by position. A partition that is rebuilt after the loss of
     # an executor must therefore hold the same rows in the same order, which also makes a seeded fit repeatable.

@@ -1,4 +1,4 @@
-"""What following the predictions would have earned, without costs.
+"""What following the predictions would have earned. Only :func:`after_costs` charges for trading.
 
 Growth is compounded as a sum of logarithms, which can be added up in any order and cannot overflow on the way.
 """
@@ -6,14 +6,13 @@ Growth is compounded as a sum of logarithms, which can be added up in any order
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, extend, project
 from barloom.functions.metrics import CAN_COMPOUND
 from barloom.functions.numeric import ratio, relative_change
-from barloom.functions.sql import UP_TO_HERE, window
+from barloom.functions.sql import UP_TO_HERE, literal, window
 from barloom.operators.groups import Groups
-from barloom.operators.market import with_neighbouring_dates
+from barloom.operators.market import join_calendar, with_neighbouring_dates
 from barloom.operators.series import running_sums
 
 TRADING_DAYS_PER_YEAR = 252
@@ -94,6 +93,21 @@ def symbol_backtest(outcomes: DataFrame) -> DataFrame:
     return aggregate(days, keys, columns)
 
 
+def after_costs(per_symbol: DataFrame, costs_bps: Sequence[int]) -> DataFrame:
+    """What is left of a :func:`symbol_backtest`, per model, when every trade costs that many basis points of equity."""
+    levels = extend(per_symbol, {"cost_bps": f"explode({literal(costs_bps)})"})
+    lost_share = "(1 - pow(1 - cost_bps / 10000, n_trades))"
+    net = extend(levels, {"net": f"strategy_total_return - (1 + strategy_total_return) * {lost_share}"})
+    summary = {
+        "n_symbols": "count(*)",
+        "n_trades": "sum(n_trades)",
+        "mean_net_return": "avg(net)",
+        "mean_excess_return": "avg(net - buyhold_total_return)",
+        "n_profitable": "count_if(net > 0)",
+    }
+    return aggregate(net, ["model_type", "cost_bps"], summary)
+
+
 def portfolio_against_index(outcomes: DataFrame, prices: DataFrame, levels: DataFrame) -> DataFrame:
     """Hold each day's buy signals in equal weights until the next index date, and grow the index alongside."""
     following = levels.selectExpr("date AS next_date", "level AS next_level")
@@ -106,8 +120,8 @@ def portfolio_against_index(outcomes: DataFrame, prices: DataFrame, levels: Data
         "sold_on": f"lead(date) OVER ({by_symbol})",
         "earned": relative_change(f"lead(price) OVER ({by_symbol})", "price"),
     }
-    sales = project(prices.join(F.broadcast(levels), "date", "left_semi"), ["symbol", "date"], sale)
-    signals = latest_bookings(outcomes).join(F.broadcast(periods), "date").join(sales, ["symbol", "date"], "left")
+    sales = project(join_calendar(prices, levels, "left_semi"), ["symbol", "date"], sale)
+    signals = join_calendar(latest_bookings(outcomes), periods).join(sales, ["symbol", "date"], "left")
     is_held = "prediction = 1 AND sold_on = next_date"
     returns = {
         "n_holdings": f"count_if({is_held})",

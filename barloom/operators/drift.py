@@ -65,16 +65,15 @@ def shared_histograms(samples: DataFrame, features: Sequence[str], bins: int, by
     """Per group and ``feature_no``: both samples' sizes, means and counts in equal bins that span them both."""
     ranges = value_ranges(samples, features, by)
     ranged = look_up(samples, ranges, by) if by else with_ranges(samples, *ranges.first())
-    columns = {
-        **_SAMPLE_SIZES,
-        "low": "min(low)",
-        "high": "max(high)",
-        "ref_mean": "avg(IF(is_current, NULL, value))",
-        "cur_mean": "avg(IF(is_current, value, NULL))",
-        "ref_counts": bin_counts("bin", bins, "NOT is_current"),
-        "cur_counts": bin_counts("bin", bins, "is_current"),
-    }
-    return aggregate(binned_values(ranged, [*by, "is_current"], features, bins), [*by, "feature_no"], columns)
+    keys = [*by, "feature_no", "low", "high"]
+    values = binned_values(ranged, [*by, "is_current"], features, bins)
+    cells = aggregate(values, [*keys, "is_current", "bin"], {"n": "count(*)", "total": "sum(value)"})
+    columns = {}
+    for side, is_in in (("ref", "NOT is_current"), ("cur", "is_current")):
+        columns[f"n_{side}"] = f"sum(IF({is_in}, n, 0))"
+        columns[f"{side}_mean"] = f"try_divide(sum(IF({is_in}, total, 0)), sum(IF({is_in}, n, 0)))"
+        columns[f"{side}_counts"] = bin_counts(bins, f"IF({is_in}, n, 0)")
+    return aggregate(cells, keys, columns)
 
 
 def with_verdict(histograms: DataFrame, settings: MonitoringSettings) -> DataFrame:
@@ -152,7 +151,7 @@ def quantile_drift(samples: DataFrame, features: Sequence[str], settings: Monito
     }
     cuts = for_every_feature(aggregate(ranked, ["feature_no"], found), features).fillna(0, ["n_ref", "n_cur"])
     histograms = {
-        f"{side}_counts": f"zip_with(cuts.{side} || array(n_{side}), array(0L) || cuts.{side}, (to, below) -> to - below)"
+        f"{side}_counts": f"zip_with(cuts.{side} || array(n_{side}), array(0L) || cuts.{side}, (a, b) -> a - b)"
         for side in ("ref", "cur")
     }
     return with_verdict(extend(cuts, histograms), settings).selectExpr(
@@ -174,12 +173,13 @@ def _snap_to_brackets(values: DataFrame, samples: DataFrame, features: Sequence[
 
 def serving_skew(log: DataFrame, table: DataFrame, features: Sequence[str]) -> DataFrame:
     """How far the features that callers sent lie from the feature table's, for the same symbol and day."""
-    vector = array_of(map(quoted, features))
-    derived = aggregate(table, ["symbol", "date"], {"derived": f"max_by({vector}, bar_no)"})
-    logged = project(log, ["entry_id", "symbol"], {"date": "date(timestamp)", "logged": vector})
-    pairs = look_up(logged, derived, ["symbol", "date"]).dropDuplicates(["symbol", "date", "entry_id"])
-    values = pairs.selectExpr("derived", "posexplode(logged) AS (feature_no, value)")
-    differences = project(values, ["feature_no"], {"difference": f"{finite('value')} - derived[feature_no]"})
+    own = {f"derived_{i}": f"max_by({quoted(name)}, bar_no)" for i, name in enumerate(features)}
+    logged = project(log, ["entry_id", "symbol", *features], {"date": "date(timestamp)"})
+    pairs = look_up(logged, aggregate(table, ["symbol", "date"], own), ["symbol", "date"])
+    gaps = {f"gap_{i}": f"{quoted(name)} - derived_{i}" for i, name in enumerate(features)}
+    entries = project(pairs, ["symbol", "date", "entry_id"], gaps).distinct()
+    values = entries.selectExpr(f"posexplode(cast({array_of(gaps)} AS array<double>)) AS (feature_no, gap)")
+    differences = project(values, ["feature_no"], {"difference": finite("gap")})
     summary = {
         "n_pairs": "count(difference)",
         "n_missing": "count_if(difference IS NULL)",

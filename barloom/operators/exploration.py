@@ -11,7 +11,7 @@ from barloom.functions.sql import aliased, array_of, literal, quoted, struct_of
 from barloom.operators.bars import bar_series
 from barloom.operators.features import forward_return
 from barloom.operators.groups import Groups
-from barloom.operators.series import mean_ranks
+from barloom.operators.series import mean_ranks, running_sums
 
 # Values are rounded before ranking, so that floating-point noise does not break ties.
 RANK_PLACES = 8
@@ -83,14 +83,21 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rank_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean and deviation, over dates, of the rank correlation between each feature and the forward return."""
     dates = Groups.measure(table, ["date"])
-    rows = project(table, ["date", *features], {"outcome": f"round(forward_return, {RANK_PLACES})"})
+    rows = project(table, ["date", *features], {"outcome": f"rint(forward_return * 1e{RANK_PLACES})"})
     values = feature_values(mean_ranks(rows, dates, "outcome", "y"), ["date", "y"], features)
-    values = project(values, ["date", "feature_no", "y"], {"value": f"round(value, {RANK_PLACES})"})
-    ranks = mean_ranks(values, dates.refined("feature_no", len(features)), "value", "x")
-
-    counts = f"count(*) >= {MIN_RANKED_ROWS} AND min(x) < max(x) AND min(y) < max(y)"
-    correlation = ratio("covar_pop(x, y)", "sqrt(var_pop(x) * var_pop(y))")
-    daily = aggregate(ranks, ["date", "feature_no"], {"correlation": f"IF({counts}, {correlation}, NULL)"})
+    values = project(values, ["date", "feature_no", "y"], {"value": f"rint(value * 1e{RANK_PLACES})"})
+
+    # Equal values share a rank, so they are summed up first and their rank never has to travel back to the rows.
+    moments = {"n": "count(*)", "y_sum": "sum(y)", "y_squares": "sum(y * y)", "y_min": "min(y)", "y_max": "max(y)"}
+    ties = aggregate(values, ["date", "feature_no", "value"], moments)
+    ties = running_sums(ties, dates.refined("feature_no", len(features)), ["value"], {"so_far": "n"})
+    ranks = extend(ties, {"x": "so_far - (n - 1) / 2"})
+
+    centre = "sum(n) * pow((sum(n) + 1) / 2, 2)"
+    spread = f"sqrt((sum(n * x * x) - {centre}) * (sum(y_squares) - {centre}))"
+    counts = f"sum(n) >= {MIN_RANKED_ROWS} AND count(*) > 1 AND min(y_min) < max(y_max)"
+    correlation = f"IF({counts}, {ratio(f'sum(x * y_sum) - {centre}', spread)}, NULL)"
+    daily = aggregate(ranks, ["date", "feature_no"], {"correlation": correlation})
     summary = {
         "n_dates": "count(correlation)",
         "mean_correlation": "avg(correlation)",

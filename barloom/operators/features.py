@@ -1,14 +1,13 @@
 """Features and labels of bars. All of them share one shuffle and one sort; Spark prunes those nobody selects."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import extend, project
+from barloom.functions.frames import complete_rows, extend, project
 from barloom.functions.indicators import ArrayLookback, RowLookback, feature_names, indicator_layers
 from barloom.functions.numeric import relative_change
-from barloom.functions.sql import literal, quoted, window
+from barloom.functions.sql import literal, window
 from barloom.operators.bars import bar_series, keep_tickers
 from barloom.settings import FeatureSettings
 from barloom.sources.tables import BAR_COLUMNS, BAR_VALUES
@@ -39,16 +38,10 @@ def table_columns(bars: DataFrame, settings: FeatureSettings) -> list[str]:
     return [*BAR_ID, *BAR_VALUES, *extras, *feature_names(settings), *LABELS]
 
 
-def all_present(columns: Sequence[str]) -> str:
-    """The condition that none of the columns is null."""
-    return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) + ")"
-
-
 def feature_table(bars: DataFrame, settings: FeatureSettings, with_label_date: bool = False) -> DataFrame:
     """The bars that have every value, feature and label. The others are dropped last, so they count in windows."""
-    columns = table_columns(bars, settings)
-    complete = with_features(bars, settings).where(all_present(columns))
-    return project(complete, [*columns, "label_date"] if with_label_date else columns, {})
+    optional = ["label_date"] if with_label_date else []
+    return complete_rows(with_features(bars, settings), table_columns(bars, settings), optional)
 
 
 def feature_columns(table: DataFrame) -> list[str]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, extend, project
 from barloom.functions.numeric import is_finite, ratio, relative_change
-from barloom.functions.sql import last_rows, literal, window
+from barloom.functions.sql import last_rows, window
+from barloom.operators.series import number_by_date
 
 UNKNOWN = "Unknown"
 
@@ -20,29 +21,22 @@ def index_levels(index: DataFrame) -> DataFrame:
 
 
 def with_neighbouring_dates(days: DataFrame) -> DataFrame:
-    """Give a table with one row per date its ``day_no``, ``previous_date`` and ``next_date``, ready to be broadcast.
-
-    Each year is ordered on its own and linked to the others through one summary row per year.
-    """
-    days = extend(days, {"year": "year(date)"})
-    years = sorted(aggregate(days, ["year"], {"days": "count(*)", "first": "min(date)", "last": "max(date)"}).collect())
-    place = f"int(array_position(cast({literal([year.year for year in years])} AS array<int>), year)) - 1"
-    earlier_days = literal([sum(year.days for year in years[:count]) for count in range(len(years) + 1)])
-    last_before = f"date(get({literal([None, *(year['last'] for year in years)])}, {place}))"
-    first_after = f"date(get({literal([*(year['first'] for year in years[1:]), None])}, {place}))"
-    over = window(["year"], ["date"])
-    columns = {
-        "day_no": f"bigint(get({earlier_days}, {place}) + row_number() OVER ({over}))",
-        "previous_date": f"coalesce(lag(date) OVER ({over}), {last_before})",
-        "next_date": f"coalesce(lead(date) OVER ({over}), {first_after})",
-    }
-    return F.broadcast(extend(days, columns).drop("year"))
+    """Give a table with one row per date its ``day_no``, ``previous_date`` and ``next_date``."""
+    numbered = number_by_date(days, [], "day_no")
+    previous = numbered.selectExpr("day_no + 1 AS day_no", "date AS previous_date")
+    following = numbered.selectExpr("day_no - 1 AS day_no", "date AS next_date")
+    return numbered.join(previous, "day_no", "left").join(following, "day_no", "left")
+
+
+def join_calendar(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per ``date``. The calendar bounds its size, so it is broadcast and no row moves."""
+    return rows.join(F.broadcast(days), "date", how)
 
 
 def with_index_level(bars: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``sp500``, the greatest finite level of the bar's date, or null."""
     levels = aggregate(index.where(is_finite("sp500")), ["date"], {"sp500": "max(sp500)"})
-    return bars.join(F.broadcast(levels), "date", "left").select(*bars.columns, "sp500")
+    return join_calendar(bars, levels, "left").select(*bars.columns, "sp500")
 
 
 def relative_to_index(prices: DataFrame, levels: DataFrame, beta_window: int = 21) -> DataFrame:
@@ -52,7 +46,7 @@ def relative_to_index(prices: DataFrame, levels: DataFrame, beta_window: int = 2
         "stock_return": relative_change("price", f"lag(price) OVER ({over})"),
         "index_return": relative_change("level", f"lag(level) OVER ({over})"),
     }
-    rows = project(prices.join(F.broadcast(levels), "date"), ["symbol", "date"], returns)
+    rows = project(join_calendar(prices, levels), ["symbol", "date"], returns)
     frame = f"OVER ({over} {last_rows(beta_window)})"
     beta = ratio(f"covar_pop(stock_return, index_return) {frame}", f"var_pop(index_return) {frame}")
     columns = {

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.frames import aggregate, extend, project
 from barloom.functions.numeric import INFINITY
-from barloom.functions.sql import array_of, literal, quoted, window
+from barloom.functions.sql import UP_TO_HERE, array_of, literal, quoted, window
 from barloom.operators.bars import HAS_KEY, IS_EMPTY, drop_empty_bars, with_finite_values
-from barloom.operators.market import with_neighbouring_dates
+from barloom.operators.market import join_calendar, with_neighbouring_dates
 from barloom.sources.tables import BAR_COLUMNS, BAR_VALUES, PRICES
 
 _LACKS_VALUE = "(" + " OR ".join(f"{name} IS NULL" for name in BAR_VALUES) + ")"
@@ -85,7 +85,7 @@ def trading_gaps(bars: DataFrame, index: DataFrame) -> DataFrame:
     A gap shows as a jump in the day numbers of a symbol's bars, so symbols are never paired with the whole calendar.
     """
     calendar = with_neighbouring_dates(index.where("date IS NOT NULL").select("date").distinct())
-    present = drop_empty_bars(bars).where(HAS_KEY).select("symbol", "date").distinct().join(calendar, "date")
+    present = join_calendar(drop_empty_bars(bars).where(HAS_KEY).select("symbol", "date").distinct(), calendar)
     over = window(["symbol"], ["date"])
     gap = {
         "gap_start": f"lag(next_date) OVER ({over})",
@@ -93,3 +93,12 @@ def trading_gaps(bars: DataFrame, index: DataFrame) -> DataFrame:
         "missing_days": f"day_no - lag(day_no) OVER ({over}) - 1",
     }
     return project(present, ["symbol"], gap).where("missing_days > 0")
+
+
+def stale_prices(prices: DataFrame, min_days: int) -> DataFrame:
+    """The runs of at least ``min_days`` consecutive priced dates over which a symbol's price does not move."""
+    over = window(["symbol"], ["date"])
+    moves = extend(prices, {"moved_on": f"IF(price = lag(price) OVER ({over}), NULL, date)"})
+    runs = extend(moves, {"first_date": f"max(moved_on) OVER ({over} {UP_TO_HERE})"})
+    summary = {"last_date": "max(date)", "n_days": "count(*)", "price": "max(price)"}
+    return aggregate(runs, ["symbol", "first_date"], summary).where(f"n_days >= {min_days}")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.frames import aggregate, extend, project
 from barloom.functions.numeric import INFINITY, finite
-from barloom.functions.sql import struct_of
+from barloom.functions.sql import literal, struct_of, window
 from barloom.operators.bars import HAS_KEY, drop_empty_bars
+from barloom.operators.features import forward_return
 from barloom.operators.groups import Groups
 from barloom.operators.series import rolling
+from barloom.settings import FeatureSettings
 from barloom.sources.tables import BAR_VALUES
 
 BAR_KEY = ["symbol", "date"]
@@ -40,6 +42,30 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return project(winners, [*BAR_KEY, "issued_at", "update_id", *BAR_VALUES], {"action": action})
 
 
+def label_changes(history: DataFrame, updates: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Per symbol, how many labels of the history the updates add, remove and flip.
+
+    The labels are derived before and after in one pass: each day is listed under the states in which it has a bar.
+    """
+    before = one_bar_per_day(history).selectExpr(*BAR_KEY, "struct(adj_close) AS before")
+    after = newest_updates(updates).selectExpr(*BAR_KEY, "struct(adj_close) AS after")
+    states = before.join(after, BAR_KEY, "full").repartition("symbol")
+    states = states.selectExpr(*BAR_KEY, "posexplode(array(before, coalesce(after, before))) AS (state, bar)")
+    ahead = forward_return(window(["symbol", "state"], ["date"]), settings.label_horizon)
+    labels = extend(
+        states.where("bar IS NOT NULL").select(*BAR_KEY, "state", "bar.adj_close"),
+        {"label": f"int({ahead} > {literal(settings.label_threshold)})"},
+    )
+    sides = {"old": "max(IF(state = 0, label, NULL))", "new": "max(IF(state = 1, label, NULL))"}
+    counts = {
+        "labels_before": "count(old)",
+        "labels_added": "count_if(old IS NULL AND new IS NOT NULL)",
+        "labels_removed": "count_if(old IS NOT NULL AND new IS NULL)",
+        "labels_flipped": "count_if(old != new)",
+    }
+    return aggregate(aggregate(labels, BAR_KEY, sides), ["symbol"], counts)
+
+
 def revision_history(updates: DataFrame) -> DataFrame:
     """Every published version of each bar, with the period in which it was the current one."""
 

@@ -18,8 +18,9 @@ from barloom.functions.sql import BEFORE_HERE, UP_TO_HERE, quoted, window
 from barloom.operators.groups import Groups, join_with_null_keys, look_up
 from barloom.sources.storage import stage
 
-MAX_TASKS = 50_000
-PIECES_PER_LIMIT = 4
+# Pieces are smaller than a task's share, so that hashing several of them to each task evens out.
+PIECES_PER_TASK = 4
+MAX_BLOCKS = 100_000
 UNDATED_YEAR = 2**31 - 1
 
 Derivation = Callable[[DataFrame, str], DataFrame]
@@ -67,7 +68,8 @@ def rolling(
         counted = aggregate(rows, rows.columns, {"_copies": "count(*)"})
         placed = _prefixes_in_blocks(counted, groups, order, {"_to": "_copies"}, carried)
         needed_by = f"sequence(greatest(_to - _copies - {after}, 0) DIV {size}, (_to - 1 + {before}) DIV {size})"
-        chunks = extend(placed, {"_chunk": f"explode({needed_by})"}).repartition(_tasks(groups), *groups.keys, "_chunk")
+        chunks = extend(placed, {"_chunk": f"explode({needed_by})"})
+        chunks = chunks.repartition(_partitions(rows, groups), *groups.keys, "_chunk")
         first = f"greatest(_to - _copies, _chunk * {size} - {before}) + 1"
         last = f"least(_to, (_chunk + 1) * {size} + {after})"
         restored = extend(chunks, {position: f"explode(sequence({first}, {last}))"}).drop("_copies", "_to")
@@ -113,11 +115,14 @@ def _by_size(frame: DataFrame, groups: Groups, ordinary: Transformation, large:
 
 
 def _piece_rows(groups: Groups) -> int:
-    return math.ceil(groups.limit / PIECES_PER_LIMIT)
+    return math.ceil(groups.limit / PIECES_PER_TASK)
 
 
-def _tasks(groups: Groups) -> int:
-    return min(math.ceil(groups.large_rows / _piece_rows(groups)), MAX_TASKS)
+def _partitions(frame: DataFrame, groups: Groups, per_task: int = 1) -> int:
+    """As many partitions as the cluster is set up for, unless the large groups do not fill that many."""
+    spark = frame.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(math.ceil(groups.large_rows / _piece_rows(groups)), tasks * per_task, MAX_BLOCKS)
 
 
 def _prefixes(over: str, sums: Mapping[str, str], carried: Mapping[str, str]) -> dict[str, str]:
@@ -134,17 +139,21 @@ def _prefixes_in_blocks(
     block_keys = [*groups.keys, "_block"]
     within = window(block_keys, order)
     ranges = [F.asc_nulls_last(quoted(name)) for name in (*groups.keys, *order)]
-    blocks = extend(frame.repartitionByRange(_tasks(groups), *ranges), {"_block": "spark_partition_id()"})
+    blocks = frame.repartitionByRange(_partitions(frame, groups, PIECES_PER_TASK), *ranges)
+    blocks = extend(blocks, {"_block": "spark_partition_id()"})
     columns = {**_prefixes(f"{within} {UP_TO_HERE}", sums, carried), "_is_last": f"lead(1) OVER ({within}) IS NULL"}
 
     # Spark draws the block borders from a sample. Staging fixes them, so both readers below see the same blocks.
     scanned = stage(extend(blocks, columns), "blocks")
     earlier = _prefixes(
         f"{window(groups.keys, ['_block'])} {BEFORE_HERE}",
-        {f"_earlier_{name}": name for name in sums},
+        {"_earlier_blocks": "1", **{f"_earlier_{name}": name for name in sums}},
         {f"_earlier_{name}": name for name in carried},
     )
-    joined = join_with_null_keys(scanned, project(scanned.where("_is_last"), block_keys, earlier), block_keys)
-    totals = {name: f"_earlier_{name} + {name}" for name in sums}
+
+    # Only one group can cross each border, so there are fewer than MAX_BLOCKS carry-overs.
+    carry_overs = project(scanned.where("_is_last"), block_keys, earlier).where("_earlier_blocks > 0")
+    joined = join_with_null_keys(scanned, F.broadcast(carry_overs), block_keys, "left")
+    totals = {name: f"coalesce(_earlier_{name}, 0) + {name}" for name in sums}
     latest = {name: f"coalesce({name}, _earlier_{name})" for name in carried}
     return project(joined, frame.columns, {**totals, **latest})

@@ -4,21 +4,38 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import aggregate, extend, project
+from barloom.functions.frames import aggregate, complete_rows, extend, project
 from barloom.functions.indicators import feature_names
 from barloom.functions.numeric import sigmoid
 from barloom.functions.sql import BEFORE_HERE, aliased, array_of, literal, quoted, struct_of, window
 from barloom.models.base import Model
 from barloom.models.linear import LinearModel
-from barloom.models.scoring import aligned_inputs, answer
+from barloom.models.scoring import CONFIDENCE, aligned_inputs, answer
 from barloom.operators.bars import HAS_KEY, bar_series, drop_empty_bars
-from barloom.operators.features import BAR_ID, all_present, features_from_arrays, with_features
+from barloom.operators.features import BAR_ID, features_from_arrays, with_features
 from barloom.operators.groups import look_up
 from barloom.settings import FeatureSettings
+from barloom.sources.requests import parse_requests
 from barloom.sources.storage import stage
 from barloom.sources.tables import BAR_VALUES
 
 
+def request_health(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per day: how many raw requests came, were retried or rejected, and sent none or all of the features."""
+    deliveries = aggregate(requests, requests.columns, {"deliveries": "count(*)"})
+    sent = f"IF(reject_reason IS NULL, size(array_compact({array_of(map(quoted, features))})), NULL)"
+    parsed = extend(parse_requests(deliveries, features), {"date": "date(received_at)", "n_sent": sent})
+    counts = {
+        "n_requests": "count(*)",
+        "n_retries": "sum(deliveries - 1)",
+        "n_rejected": "count(reject_reason)",
+        "n_bad_json": "count_if(reject_reason = 'bad_json')",
+        "n_bare": "count_if(n_sent = 0)",
+        "n_complete": f"count_if(n_sent = {len(features)})",
+    }
+    return aggregate(parsed, ["date"], counts)
+
+
 def aligned_features(requests: DataFrame, model: Model, offered: Sequence[str]) -> DataFrame:
     """Each request's values in the model's input order, and which of them were filled in with 0.0."""
     is_absent = (f"{quoted(name)} IS NULL" if name in offered else "TRUE" for name in model.features)
@@ -57,27 +74,25 @@ def compare_versions(requests: DataFrame, versions: Mapping[int, LinearModel], o
 
 def scorable_bars(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The dated bars that have every feature. Unlike training rows they need no label, so the newest ones count."""
-    columns = [*BAR_ID, *feature_names(settings)]
-    return project(with_features(bars, settings).where(all_present(columns)), columns, {})
+    return complete_rows(with_features(bars, settings), [*BAR_ID, *feature_names(settings)])
 
 
 def latest_signals(bars: DataFrame, model: Model, settings: FeatureSettings) -> DataFrame:
     """The signal of each symbol's newest scorable bar, and by how many days that bar trails the newest of all."""
-    features = feature_names(settings)
-    newest = {name: f"max_by({quoted(name)}, bar_no)" for name in ("date", *features)}
-    signals = answer(model, aggregate(scorable_bars(bars, settings), ["symbol"], newest), features)
-    signals = stage(signals.select("symbol", "date", "signal", "probability", "confidence"), "signals")
+    scored = answer(model, scorable_bars(bars, settings), feature_names(settings))
+    newest = {name: f"max_by({name}, bar_no)" for name in ("date", "signal", "probability")}
+    signals = stage(extend(aggregate(scored, ["symbol"], newest), {"confidence": CONFIDENCE}), "signals")
     today = signals.selectExpr("max(date)").first()[0]
     return extend(signals, {"days_stale": f"datediff({literal(today)}, date)"})
 
 
-def top_picks(bars: DataFrame, model: LinearModel, settings: FeatureSettings, picks: int = 10) -> DataFrame:
+def top_picks(bars: DataFrame, model: Model, settings: FeatureSettings, picks: int = 10) -> DataFrame:
     """Each date's strongest buy signals. Every task keeps only its own best ``picks`` of a date before the shuffle."""
-    margin = model.margin(aligned_inputs(model, feature_names(settings)))
-    daily = aggregate(scorable_bars(bars, settings), ["symbol", "date"], {"margin": f"max_by({margin}, bar_no)"})
-    pick_no = "row_number() OVER (PARTITION BY date ORDER BY margin DESC, symbol)"
-    ranked = extend(daily.where("margin > 0"), {"pick_no": pick_no}).where(f"pick_no <= {picks}")
-    return project(ranked, ["date", "pick_no", "symbol"], {"probability": sigmoid("margin")})
+    scored = answer(model, scorable_bars(bars, settings), feature_names(settings))
+    last_of_day = {name: f"max_by({name}, bar_no)" for name in ("signal", "margin", "probability")}
+    buys = aggregate(scored, ["symbol", "date"], last_of_day).where("signal = 1")
+    ranked = extend(buys, {"pick_no": "row_number() OVER (PARTITION BY date ORDER BY margin DESC, symbol)"})
+    return ranked.where(f"pick_no <= {picks}").select("date", "pick_no", "symbol", "probability")
 
 
 def complete_features(requests: DataFrame, bars: DataFrame, settings: FeatureSettings) -> DataFrame:

@@ -1,8 +1,10 @@
 """Recursive indicators, in which each value depends on the symbol's whole past."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.functions.frames import project
@@ -13,30 +15,28 @@ from barloom.sources.tables import doubles
 def smoothed_indicators(prices: DataFrame, ema_windows: Sequence[int] = (10, 50), rsi_window: int = 14) -> DataFrame:
     """Exponential moving averages and Wilder's relative strength index of one price per symbol and date.
 
-    Window functions cannot refer to their own previous value, so this runs in pandas, one symbol at a time. A symbol
+    Window functions cannot refer to their own previous value, so this runs in Python, one symbol at a time. A symbol
     has at most one row per calendar day by then.
     """
-    averages = {f"ema_{k}d": k for k in ema_windows}
-
-    def wilder_mean(moves: pd.Series) -> pd.Series:
-        seeded = moves.iloc[rsi_window:].copy()
-        seeded.iloc[:1] = moves.iloc[1 : rsi_window + 1].mean()
-        return seeded.ewm(alpha=1 / rsi_window, adjust=False).mean()
-
-    def smooth(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("day", ignore_index=True)
-        moves = series["price"].diff()
-        return series[["symbol", "day"]].assign(
-            **{name: series["price"].ewm(span=k, adjust=False).mean() for name, k in averages.items()},
-            gain=wilder_mean(moves.clip(lower=0)),
-            loss=wilder_mean((-moves).clip(lower=0)),
-        )
-
-    days = prices.selectExpr("symbol", "unix_date(date) AS day", "price")
-    schema = f"symbol string, day int, {doubles([*averages, 'gain', 'loss'])}"
-    columns = {
-        "date": "date_from_unix_date(day)",
-        **{name: name for name in averages},
-        f"smoothed_rsi_{rsi_window}": strength_index("gain", "loss"),
-    }
-    return project(days.groupBy("symbol").applyInPandas(smooth, schema), ["symbol"], columns)
+    weights = {f"ema_{k}d": 2 / (k + 1) for k in ema_windows}
+
+    def decaying_mean(values: np.ndarray, weight: float) -> list[float]:
+        return list(accumulate(values.tolist(), lambda mean, value: weight * value + (1 - weight) * mean))
+
+    def wilder_mean(moves: np.ndarray) -> pa.Array:
+        if len(moves) < rsi_window:
+            return pa.nulls(len(moves) + 1, pa.float64())
+        seeded = np.append(moves[:rsi_window].mean(), moves[rsi_window:])
+        return pa.array([None] * rsi_window + decaying_mean(seeded, 1 / rsi_window))
+
+    def smooth(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        price = series["price"].to_numpy()
+        columns = {name: decaying_mean(price, weight) for name, weight in weights.items()}
+        columns["gain"], columns["loss"] = (wilder_mean(np.maximum(sign * np.diff(price), 0)) for sign in (1, -1))
+        return pa.table({"symbol": series["symbol"], "date": series["date"], **columns})
+
+    schema = f"symbol string, date date, {doubles([*weights, 'gain', 'loss'])}"
+    smoothed = prices.groupBy("symbol").applyInArrow(smooth, schema)
+    strength = {f"smoothed_rsi_{rsi_window}": strength_index("gain", "loss")}
+    return project(smoothed, ["symbol", "date", *weights], strength)

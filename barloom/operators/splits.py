@@ -57,7 +57,7 @@ def split_by_time(table: DataFrame, settings: TrainingSettings) -> SplitTable:
     test_from = int(total * (1 - settings.test_share))
 
     first_val, first_test = _rows_at(table, order, days, [val_from, test_from])
-    split = f"CASE WHEN {_before(order, first_val)} THEN 'train' WHEN {_before(order, first_test)} THEN 'val' ELSE 'test' END"
+    split = f"IF({_before(order, first_val)}, 'train', IF({_before(order, first_test)}, 'val', 'test'))"
     return SplitTable(
         rows=extend(table, {"split": split}),
         train_size=val_from,

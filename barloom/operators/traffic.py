@@ -25,12 +25,11 @@ def signal_distribution(log: DataFrame) -> DataFrame:
     )
 
 
-def hourly_signal_counts(log: DataFrame) -> DataFrame:
-    """Entries, buy signals and mean confidence per symbol and clock hour. Works on streams too."""
+def hourly_signal_counts(entries: DataFrame) -> DataFrame:
+    """Count, buy signals and mean confidence of distinct log entries, per symbol and clock hour."""
     hour = "cast(date(timestamp) AS timestamp_ntz) + make_dt_interval(0, hour(timestamp))"
-    entries = project(log, ["entry_id", "symbol", "prediction", "confidence"], {"hour_start": hour})
     columns = {"n": "count(*)", "n_buy": "count_if(prediction = 1)", "mean_confidence": MEAN_CONFIDENCE}
-    return aggregate(entries.dropDuplicates(["entry_id"]), ["symbol", "hour_start"], columns)
+    return aggregate(extend(entries, {"hour_start": hour}), ["symbol", "hour_start"], columns)
 
 
 def feature_quantiles(log: DataFrame, features: Sequence[str], accuracy: int = 4000) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_FITS = 4
+MAX_THREADS = 4
 
 
 def run_concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -19,6 +19,6 @@ def run_concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> l
     A fit is a chain of short jobs that leaves the cluster idle between them; several chains fill each other's gaps.
     """
     inherit = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(inherit(work), item) for item in items]
         return [future.result() for future in futures]

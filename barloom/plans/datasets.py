@@ -9,6 +9,7 @@ from barloom.functions.sql import array_of, quoted
 from barloom.operators import exploration
 from barloom.operators.bars import keep_tickers
 from barloom.operators.features import BAR_ID, feature_columns
+from barloom.operators.revisions import label_changes
 from barloom.operators.splits import purged
 from barloom.plans.inputs import split_features, stored_features
 from barloom.settings import DEFAULTS, Settings
@@ -44,6 +45,15 @@ def label_setting_sweep(
     return exploration.label_sweep(bars, horizons, threshold_pcts)
 
 
+def label_revisions(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the labels that new and corrected bars add, remove and flip, to see how stale a trained model's data is."""
+    history, updates = (
+        keep_tickers(read_table(spark, data_dir, name), settings.features.tickers)
+        for name in ("daily_bars", "bar_updates")
+    )
+    return label_changes(history, updates, settings.features)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlate the features with each other and with the forward return on train rows, to spot redundant ones."""
     table = split_features(spark, data_dir, settings)

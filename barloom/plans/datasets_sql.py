@@ -1,5 +1,6 @@
 """DuckDB SQL for what the jobs that split and describe the feature table return."""
 
+from barloom.plans.ingest_sql import MERGED_BARS
 from barloom.plans.inputs_sql import (
     CLEAN_BARS,
     DERIVED_BARS,
@@ -8,9 +9,11 @@ from barloom.plans.inputs_sql import (
     FEATURES,
     SPLIT_ROWS,
     TRAIN_ROWS,
+    derived_bars,
     divide,
     each,
     feature_values,
+    numbered_bars,
 )
 
 TIME_SPLIT = f"SELECT symbol, bar_no, date, split, signal, [{each('@', FEATURES)}] AS features FROM ({SPLIT_ROWS})"
@@ -40,6 +43,17 @@ LABEL_SWEEP = f"""
            n_buy / nullif(n, 0) AS buy_share, avg(r) FILTER (r > threshold_pct / 100) AS mean_buy_return
     FROM settings LEFT JOIN returns USING (horizon) GROUP BY horizon, threshold_pct"""
 
+_LABELS = "SELECT symbol, date, forward_return > 0 AS {} FROM ({})"
+_FIRST_BAR_OF_DAY = f"""(
+    SELECT * FROM ({CLEAN_BARS}) WHERE date IS NOT NULL QUALIFY bar_no = min(bar_no) OVER (PARTITION BY symbol, date)
+)"""
+LABEL_REVISIONS = f"""
+    SELECT symbol, count(was) AS labels_before, count(now) FILTER (was IS NULL) AS labels_added,
+           count(was) FILTER (now IS NULL) AS labels_removed, count(*) FILTER (was != now) AS labels_flipped
+    FROM ({_LABELS.format("now", derived_bars(numbered_bars(f"({MERGED_BARS})")))})
+    LEFT JOIN ({_LABELS.format("was", derived_bars(numbered_bars(_FIRST_BAR_OF_DAY)))}) USING (symbol, date)
+    GROUP BY symbol"""
+
 _CORRELATED = [*FEATURES, "forward_return"]
 FEATURE_CORRELATIONS = f"""
     WITH names AS (SELECT unnest({_CORRELATED}) AS name, unnest(range(1, {len(_CORRELATED) + 1})) AS place),

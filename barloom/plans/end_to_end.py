@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from barloom.functions.frames import extend
 from barloom.models.training import compare_candidates
@@ -12,10 +12,12 @@ from barloom.operators.bars import keep_tickers
 from barloom.operators.features import feature_table
 from barloom.operators.quality import validation_report
 from barloom.operators.splits import split_by_time
+from barloom.parallel import run_concurrently
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.feature_files import read_feature_csv, write_feature_csv
 from barloom.sources.raw_files import open_raw_files
 from barloom.sources.storage import Location, fingerprint, output_folder, save_table
+from barloom.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +25,7 @@ logger = logging.getLogger(__name__)
 class RunResult(NamedTuple):
     """What a run left in its output folder. ``comparison`` is None if training was skipped."""
 
-    validation: DataFrame
+    validation: Row
     features: DataFrame
     comparison: DataFrame | None
 
@@ -33,33 +35,40 @@ def run_stages(
 ) -> RunResult:
     """Ingest, validate, derive features and, unless skipped, train. A poor validation report stops nothing.
 
-    Run again with the same folder, it reuses every finished stage and model whose input and settings are unchanged.
+    The typed files are left in ``tables``, which is a data folder for the other jobs. Run again with the same folder,
+    it reuses every finished stage and model whose input and settings are unchanged.
     """
     files, chosen = open_raw_files(spark, data_dir), settings.features
+    loaded = {
+        "daily_bars": keep_tickers(files.bars(chosen.extra_columns), chosen.tickers),
+        "market_index": files.index(),
+        "companies": files.companies(),
+    }
 
     def ingest() -> None:
-        bars = keep_tickers(files.bars(chosen.extra_columns), chosen.tickers).drop("file_id")
-        save_table(validation_report(save_table(bars, f"{folder}/raw/bars")), f"{folder}/validation_report")
-        save_table(files.index(), f"{folder}/raw/index")
-        save_table(files.companies(), f"{folder}/raw/companies")
+        run_concurrently(lambda name: save_table(loaded[name], table_path(f"{folder}/tables", name)), loaded)
+        save_table(validation_report(stored_bars()), f"{folder}/validation_report")
+
+    def stored_bars() -> DataFrame:
+        reader = spark.read.schema(loaded["daily_bars"].drop("file_id", "other_cells").schema)
+        return reader.parquet(table_path(f"{folder}/tables", "daily_bars"))
 
     def derive_features() -> None:
-        table = feature_table(spark.read.parquet(f"{folder}/raw/bars"), chosen)
-        write_feature_csv(save_table(table, f"{folder}/file_features"), f"{folder}/file_features_csv")
+        stored = save_table(feature_table(stored_bars(), chosen), f"{folder}/file_features")
+        write_feature_csv(stored, f"{folder}/file_features_csv")
 
     ingested = fingerprint(files.fingerprint(), chosen.tickers, chosen.extra_columns)
     _unless_finished(spark, folder, "ingest", ingested, ingest)
-    _unless_finished(spark, folder, "features", fingerprint(ingested, chosen), derive_features)
+    validation = spark.read.parquet(f"{folder}/validation_report").first()
+    logger.info("Validation report: %s", validation.asDict())
 
+    _unless_finished(spark, folder, "features", fingerprint(ingested, chosen), derive_features)
     table = spark.read.parquet(f"{folder}/file_features")
-    result = RunResult(
-        validation=spark.read.parquet(f"{folder}/validation_report"),
-        features=read_feature_csv(spark, f"{folder}/file_features_csv", table.schema),
-        comparison=None,
-    )
+    as_written = read_feature_csv(spark, f"{folder}/file_features_csv", table.schema)
     if skip_training:
-        return result
-    return result._replace(comparison=compare_candidates(split_by_time(table, settings.training), folder, settings.training))
+        return RunResult(validation, as_written, None)
+    comparison = compare_candidates(split_by_time(table, settings.training), folder, settings.training)
+    return RunResult(validation, as_written, comparison)
 
 
 def features_from_files(
@@ -74,10 +83,9 @@ def end_to_end_run(
 ) -> DataFrame:
     """Go from raw files to a saved best model, and return each candidate's metrics beside the raw row counts."""
     result = run_stages(spark, data_dir, output_folder(spark, output_dir), settings)
-    counts = result.validation.select("total_rows", "duplicate_rows").first().asDict()
+    counts = {name: f"bigint({result.validation[name]})" for name in ("total_rows", "duplicate_rows")}
     model_type, *figures = result.comparison.columns
-    counted = extend(result.comparison, {name: f"bigint({count})" for name, count in counts.items()})
-    return counted.select(model_type, *counts, *figures)
+    return extend(result.comparison, counts).select(model_type, *counts, *figures)
 
 
 def _unless_finished(spark: SparkSession, folder: str, name: str, inputs: str, run: Callable[[], None]) -> None:

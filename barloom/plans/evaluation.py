@@ -1,5 +1,9 @@
-"""Jobs that judge each model by its booked outcomes. A symbol and date that was booked again counts again,
-except in the tradable backtests, which take the last booking."""
+"""Jobs that judge each model by its booked outcomes.
+
+A symbol and date that was booked again counts again, except in the tradable backtests, which take the last booking.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +65,11 @@ def backtest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.symbol_backtest(_outcomes(spark, data_dir))
 
 
+def backtest_after_costs(spark: SparkSession, data_dir: str, *, costs_bps: Sequence[int] = (0, 5, 10, 25)) -> DataFrame:
+    """Show how much of each model's tradable return survives trading costs of several sizes."""
+    return backtest.after_costs(backtest_per_symbol(spark, data_dir), costs_bps)
+
+
 def portfolio_vs_index(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold each day's buy signals in equal weights for one trading day, and compare the growth with the index."""
     levels = index_levels(read_table(spark, data_dir, "market_index"))

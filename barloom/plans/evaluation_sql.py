@@ -82,6 +82,13 @@ SYMBOL_BACKTEST = f"""
            max(1 - equity / peak) AS max_drawdown
     FROM peaks GROUP BY ALL"""
 
+RETURNS_AFTER_COSTS = f"""
+    SELECT model_type, cost_bps, count(*) AS n_symbols, sum(n_trades)::BIGINT AS n_trades, avg(net) AS mean_net_return,
+           avg(net - buyhold_total_return) AS mean_excess_return, count(*) FILTER (net > 0) AS n_profitable
+    FROM (SELECT *, (1 + strategy_total_return) * (1 - cost_bps / 10000) ** n_trades - 1 AS net
+          FROM ({SYMBOL_BACKTEST}), (VALUES (0), (5), (10), (25)) AS costs(cost_bps))
+    GROUP BY model_type, cost_bps"""
+
 PORTFOLIO_AGAINST_INDEX = f"""
     WITH prices AS ({DAILY_PRICES}),
     periods AS (SELECT date, lead(date) OVER (ORDER BY date) AS next_date,
@@ -100,7 +107,8 @@ SECTOR_PERFORMANCE = f"""
     WITH placed AS (
         SELECT signal_outcomes.*, coalesce(sector, 'Unknown') AS in_sector, coalesce(industry, 'Unknown') AS in_industry
         FROM signal_outcomes
-        LEFT JOIN (SELECT * FROM companies QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY sector, industry) = 1)
+        LEFT JOIN (SELECT * FROM companies
+                   QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY sector, industry) = 1)
         USING (symbol) WHERE actual_signal IS NOT NULL)
     SELECT model_type,
            CASE WHEN in_sector IS NULL THEN 'total' WHEN in_industry IS NULL THEN 'sector' ELSE 'industry' END AS level,

@@ -57,10 +57,11 @@ def refresh_feature_table(
 
 def custom_feature_table(spark: SparkSession, data_dir: str, *, settings: Settings = SHORT_WINDOWS) -> DataFrame:
     """Build model inputs from short windows and the index level, which becomes a feature just by being a column."""
-    bars = market.with_index_level(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "market_index"))
-    table = features.feature_table(bars, settings.features)
+    bars, index = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "market_index")
+    table = features.feature_table(market.with_index_level(bars, index), settings.features)
     names = features.feature_columns(table)
-    return project(table, [*BAR_ID, "signal"], {"feature_names": literal(names), "features": array_of(map(quoted, names))})
+    inputs = {"feature_names": literal(names), "features": array_of(map(quoted, names))}
+    return project(table, [*BAR_ID, "signal"], inputs)
 
 
 def daily_returns(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,4 +130,5 @@ def _family(settings: Settings, *prefixes: str) -> list[str]:
 
 
 def _every_bar(spark: SparkSession, data_dir: str, settings: Settings, *columns: str) -> DataFrame:
-    return features.with_features(read_table(spark, data_dir, "daily_bars"), settings.features).select(*BAR_ID, *columns)
+    bars = read_table(spark, data_dir, "daily_bars")
+    return features.with_features(bars, settings.features).select(*BAR_ID, *columns)

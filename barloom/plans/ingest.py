@@ -8,6 +8,7 @@ from barloom.operators.bars import bar_series, drop_empty_bars, keep_tickers
 from barloom.operators.features import BAR_ID
 from barloom.operators.revisions import revision_history
 from barloom.operators.series import number_by_date
+from barloom.plans.inputs import prices
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.raw_files import open_raw_files
 from barloom.sources.storage import output_folder, save_table
@@ -21,7 +22,7 @@ WATCHLIST_SETTINGS = DEFAULTS.updated(features={"tickers": WATCHLIST})
 
 def load_bar_files(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Read raw bar files of any layout into one typed table, without the records that hold no value."""
-    return open_raw_files(spark, data_dir).bars(settings.features.extra_columns)
+    return open_raw_files(spark, data_dir).bars(settings.features.extra_columns).drop("other_cells")
 
 
 def load_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,12 @@ def ingest_and_validate(spark: SparkSession, data_dir: str, *, settings: Setting
     return quality.validation_report(keep_tickers(bars, settings.features.tickers))
 
 
+def validate_stored_bars(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the stored history the same validation report that raw files get."""
+    bars = keep_tickers(read_table(spark, data_dir, "daily_bars"), settings.features.tickers)
+    return quality.validation_report(drop_empty_bars(bars))
+
+
 def clean_bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop empty bars and number each symbol's in the repeatable order that all features use."""
     return bar_series(read_table(spark, data_dir, "daily_bars")).select(*BAR_ID, *BAR_VALUES)
@@ -69,6 +76,13 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trading_gaps(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "market_index"))
 
 
+def stale_price_runs(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, min_days: int = 3
+) -> DataFrame:
+    """List the halts and frozen feeds: stretches of unchanged prices, which pass as calm markets in the features."""
+    return quality.stale_prices(prices(spark, data_dir, settings), min_days)
+
+
 def merge_bar_updates(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Upsert new and corrected bars into the stored history, which the first run builds, and return it."""
     store = BarStore(spark, output_folder(spark, output_dir))

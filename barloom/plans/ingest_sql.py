@@ -1,6 +1,6 @@
 """DuckDB SQL for what the ingest jobs return."""
 
-from barloom.plans.inputs_sql import CLEAN_BARS, VALUES, each, finite, usable_bars
+from barloom.plans.inputs_sql import CLEAN_BARS, DAILY_PRICES, VALUES, each, finite, usable_bars
 
 
 def _records(kind: str) -> str:
@@ -50,11 +50,12 @@ FILE_COMPANIES = f"""
            {_text("Industry")} AS industry, {_numbers("Currentprice", "Marketcap", "Weight")}
     FROM ({_records("companies")})"""
 
-VALIDATION_REPORT = f"""
+_VALIDATION = f"""
     SELECT count(*) AS total_rows, count(DISTINCT symbol) AS tickers, min(date) AS first_date, max(date) AS last_date,
            count(*) - count(DISTINCT (date, symbol)) AS duplicate_rows,
-           {each("100 * (count(*) - count(@)) / nullif(count(*), 0) AS missing_pct_@", ("date", "symbol", *VALUES))}
-    FROM ({FILE_BARS})"""
+           {each("100 * avg((@ IS NULL)::INTEGER) AS missing_pct_@", ("date", "symbol", *VALUES))}"""
+VALIDATION_REPORT = f"{_VALIDATION} FROM ({FILE_BARS})"
+STORED_VALIDATION_REPORT = f"{_VALIDATION} FROM ({usable_bars('daily_bars')})"
 
 BAR_SERIES = CLEAN_BARS
 
@@ -97,6 +98,12 @@ TRADING_GAPS = f"""
     SELECT symbol, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_days
     FROM spans JOIN days ON date > since AND date < until GROUP BY symbol, since"""
 
+STALE_PRICES = f"""
+    SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days, price
+    FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date)
+                        - row_number() OVER (PARTITION BY symbol, price ORDER BY date) AS run FROM ({DAILY_PRICES}))
+    GROUP BY symbol, price, run HAVING n_days >= 3"""
+
 NEWEST_UPDATES = f"""
     SELECT symbol, date, update_id, issued_at, {each("@", VALUES)} FROM ({usable_bars("bar_updates")})
     QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY issued_at DESC, update_id DESC) = 1"""

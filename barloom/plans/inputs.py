@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.indicators import feature_names
+from barloom.models.base import Model
+from barloom.models.linear import model_versions
+from barloom.models.store import ModelStore
 from barloom.operators.bars import daily_prices, keep_tickers
 from barloom.operators.features import feature_table
 from barloom.operators.splits import SplitTable, split_by_time
 from barloom.settings import Settings
+from barloom.sources.prediction_log import PredictionLog
 from barloom.sources.requests import distinct_requests, parse_requests
 from barloom.sources.storage import stage
 from barloom.sources.tables import read_table
@@ -34,6 +38,30 @@ def parsed_requests(spark: SparkSession, data_dir: str, settings: Settings) -> D
     return parse_requests(requests, feature_names(settings.features))
 
 
+def deployed_version(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[int, Model]:
+    """The model to serve with its version: the newest in the settings' ``model_dir``, or else in ``model_terms``."""
+    if settings.serving.model_dir:
+        store = ModelStore(spark, settings.serving.model_dir)
+        model = store.load()
+        return store.versions()[-1], model
+    return model_versions(read_table(spark, data_dir, "model_terms")).popitem()
+
+
+def deployed_model(spark: SparkSession, data_dir: str, settings: Settings) -> Model:
+    """The model to serve. It is an error if there is none."""
+    return deployed_version(spark, data_dir, settings)[1]
+
+
+def logged_predictions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The log to monitor: the JSON Lines log in the settings' ``log_dir``, or else the ``prediction_log`` table."""
+    if not settings.monitoring.log_dir:
+        return read_table(spark, data_dir, "prediction_log")
+    log = PredictionLog(spark, settings.monitoring.log_dir, feature_names(settings.features))
+    if not log.journal.steps():
+        raise FileNotFoundError(f"No prediction log in {settings.monitoring.log_dir}")
+    return log.read().withColumnRenamed("request_id", "entry_id")
+
+
 def monitored_features(settings: Settings, *tables: DataFrame) -> list[str]:
     """The features to watch, without those that one of the tables has no column for."""
     listed = settings.monitoring.features

@@ -5,13 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.frames import extend, small_table
-from barloom.models.linear import model_versions
 from barloom.models.retraining import DEPLOYED, Challenge, challenge, validation_f1
 from barloom.models.training import model_store
 from barloom.operators import drift, performance, traffic
 from barloom.operators.features import feature_table
 from barloom.operators.splits import split_by_time
-from barloom.plans.inputs import monitored_features, prices, split_features
+from barloom.plans.inputs import deployed_version, logged_predictions, monitored_features, prices, split_features
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.storage import output_folder, save_table
 from barloom.sources.tables import read_table
@@ -52,11 +51,12 @@ def retrain_on_alert(
 ) -> DataFrame:
     """If monitoring calls for it, refit on up-to-date bars and deploy the result if it beats the deployed model.
 
-    The job's own store starts with the highest version of ``model_terms``, and keeps every version that follows.
+    The job's own store, ``models/deployed``, starts with the model being served and keeps every version that follows.
     """
-    folder, versions = output_folder(spark, output_dir), model_versions(read_table(spark, data_dir, "model_terms"))
+    version, model = deployed_version(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir)
     store = model_store(spark, folder, DEPLOYED)
-    store.publish(versions[max(versions)], version=max(versions))
+    store.publish(model, version=version)
     report = monitoring_report(spark, data_dir, output_dir=folder, settings=settings)
     is_needed = not report.where("needs_retraining").isEmpty()
 
@@ -103,7 +103,7 @@ def quantile_drift(spark: SparkSession, data_dir: str, *, settings: Settings = D
 
 def serving_skew(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the features that callers sent with those derived from the stored bars for the same ticker and day."""
-    log = read_table(spark, data_dir, "prediction_log")
+    log = logged_predictions(spark, data_dir, settings)
     table = feature_table(read_table(spark, data_dir, "daily_bars"), settings.features)
     return drift.serving_skew(log, table, monitored_features(settings, log, table))
 
@@ -132,14 +132,14 @@ def label_logged_predictions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write each logged prediction with what the price then did; those whose outcome is pending stay, unlabelled."""
-    log = read_table(spark, data_dir, "prediction_log")
+    log = logged_predictions(spark, data_dir, settings)
     labelled = performance.label_predictions(log, prices(spark, data_dir, settings), settings.features)
     return save_table(labelled, f"{output_folder(spark, output_dir)}/labelled_predictions")
 
 
-def signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_distribution(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each day's logged buy and hold signals, which needs no outcomes."""
-    return traffic.signal_distribution(read_table(spark, data_dir, "prediction_log"))
+    return traffic.signal_distribution(logged_predictions(spark, data_dir, settings))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -147,18 +147,18 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, settings: Se
     return traffic.feature_quantiles(*_log(spark, data_dir, settings))
 
 
-def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_symbols(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate how many different tickers were scored each day and over the trailing 30 days."""
-    return traffic.active_symbols(read_table(spark, data_dir, "prediction_log"))
+    return traffic.active_symbols(logged_predictions(spark, data_dir, settings))
 
 
-def heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_symbols(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the tickers with 1% or more of a month's predictions, which weigh most in pooled drift figures."""
-    return traffic.heavy_symbols(read_table(spark, data_dir, "prediction_log"))
+    return traffic.heavy_symbols(logged_predictions(spark, data_dir, settings))
 
 
 def _log(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, list[str]]:
-    log = read_table(spark, data_dir, "prediction_log")
+    log = logged_predictions(spark, data_dir, settings)
     return log, monitored_features(settings, log)
 
 

@@ -65,7 +65,8 @@ SYMBOL_DRIFT = f"""
     SELECT * FROM ({stability(_shared_bins(_LATEST_MONTH_SAMPLES, "symbol, feature"), "symbol, feature")})
     WHERE psi IS NOT NULL"""
 
-_DECILE_BINS = "SELECT *, len(list_filter(edges, lambda e: e < value)) AS bin FROM samples LEFT JOIN cuts USING (feature)"
+_DECILE_BINS = """
+    SELECT *, len(list_filter(edges, lambda e: e < value)) AS bin FROM samples LEFT JOIN cuts USING (feature)"""
 QUANTILE_DRIFT = f"""
     WITH samples AS ({_LATEST_MONTH_SAMPLES}),
     cuts AS (SELECT feature, [{each("sorted[ceil(@ * len(sorted) / 10)::BIGINT]", range(1, 10))}] AS edges
@@ -129,7 +130,8 @@ RETRAINING_CALENDAR = f"""
     drift AS (SELECT month AS month_start, count(*) FILTER (drifted) AS n_drifted
               FROM ({stability(_shared_bins(_MONTHLY_SAMPLES, "month, feature"), "month, feature")}) GROUP BY month)
     SELECT model_type, month_start, coalesce(n_drifted, 0)::INTEGER AS features_drifted, n_known, accuracy,
-           coalesce(accuracy < 0.6, FALSE) AS accuracy_alert, accuracy_alert OR features_drifted >= 7 AS needs_retraining
+           coalesce(accuracy < 0.6, FALSE) AS accuracy_alert,
+           accuracy_alert OR features_drifted >= 7 AS needs_retraining
     FROM (SELECT model_type, date_trunc('month', date)::DATE AS month_start, count(actual_signal) AS n_known,
                  {ACCURACY} AS accuracy FROM signal_outcomes GROUP BY ALL)
     LEFT JOIN drift USING (month_start)"""

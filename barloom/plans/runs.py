@@ -10,7 +10,7 @@ from barloom.sources.tables import read_table
 
 def run_records(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append one comparable record per training run to the run table; a run that is in it already is left alone."""
-    records = runs.run_records(read_table(spark, data_dir, "training_runs"), read_table(spark, data_dir, "run_metrics"))
+    records = runs.run_records(*_tracked(spark, data_dir))
     table = AppendTable(spark, f"{output_folder(spark, output_dir)}/run_records", records.schema)
     table.append_new(records, ["run_id"])
     return table.read()
@@ -18,4 +18,8 @@ def run_records(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def best_run_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each training session's winner by validation F1, and show its lead over the runner-up."""
-    return runs.session_winners(read_table(spark, data_dir, "training_runs"), read_table(spark, data_dir, "run_metrics"))
+    return runs.session_winners(*_tracked(spark, data_dir))
+
+
+def _tracked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "training_runs"), read_table(spark, data_dir, "run_metrics")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.frames import extend, small_table
 from barloom.functions.indicators import feature_names
 from barloom.functions.sql import literal
-from barloom.models.linear import LinearModel, deployed_model, model_versions
+from barloom.models.linear import model_versions
 from barloom.models.scoring import answer
 from barloom.models.training import fit_candidate, model_store
 from barloom.operators import serving
-from barloom.plans.inputs import parsed_requests, split_features
+from barloom.plans.inputs import deployed_model, parsed_requests, split_features
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.prediction_log import PredictionLog
 from barloom.sources.requests import accepted
@@ -29,11 +29,16 @@ def validate_requests(
     )
 
 
+def service_health(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count each day's requests, retries and rejections, and those that were scored on no feature at all."""
+    return serving.request_health(read_table(spark, data_dir, "score_requests"), feature_names(settings.features))
+
+
 def serve_request_batch(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Answer every valid request with the deployed model, and write the responses with the time of scoring."""
-    model, folder = _deployed(spark, data_dir), output_folder(spark, output_dir)
+    model, folder = deployed_model(spark, data_dir, settings), output_folder(spark, output_dir)
     requests = accepted(_check_requests(spark, data_dir, folder, settings).where("verdict = 'accepted'"))
     responses = answer(model, requests, feature_names(settings.features)).select(*RESPONSE_COLUMNS)
     return save_table(extend(responses, {"scored_at": "current_timestamp()"}), f"{folder}/responses").drop("scored_at")
@@ -46,7 +51,7 @@ def append_prediction_log(
 
     Past days go in first, and the latest day, which is still filling, follows as an append of its own.
     """
-    model, features = _deployed(spark, data_dir), feature_names(settings.features)
+    model, features = deployed_model(spark, data_dir, settings), feature_names(settings.features)
     log = PredictionLog(spark, f"{output_folder(spark, output_dir)}/prediction_log", features)
     unlogged = accepted(parsed_requests(spark, data_dir, settings)).join(log.read(), "request_id", "left_anti")
     responses = stage(answer(model, unlogged, features), "responses")
@@ -69,7 +74,7 @@ def save_reload_and_serve(
     store = model_store(spark, output_folder(spark, output_dir), "logistic_regression")
     store.publish(fitted)
     before = answer(fitted, accepted(parsed_requests(spark, data_dir, settings)), features)
-    before = before.withColumnRenamed("probability", "fitted_probability").drop("signal", "confidence")
+    before = before.withColumnRenamed("probability", "fitted_probability").drop("signal", "margin", "confidence")
     return answer(store.load(), before, features).select(
         "request_id", "symbol", "signal", "probability", "fitted_probability", "confidence"
     )
@@ -78,7 +83,8 @@ def save_reload_and_serve(
 def align_request_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Put each request's features into the deployed model's order, and show which were silently defaulted."""
     requests = accepted(parsed_requests(spark, data_dir, settings))
-    return serving.aligned_features(requests, _deployed(spark, data_dir), feature_names(settings.features))
+    model = deployed_model(spark, data_dir, settings)
+    return serving.aligned_features(requests, model, feature_names(settings.features))
 
 
 def complete_bare_requests(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,18 +104,15 @@ def latest_signals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Overwrite the table of current signals with the deployed model's view of each ticker's newest complete bar."""
-    model = _deployed(spark, data_dir)
+    model = deployed_model(spark, data_dir, settings)
     signals = serving.latest_signals(read_table(spark, data_dir, "daily_bars"), model, settings.features)
     return save_table(signals, f"{output_folder(spark, output_dir)}/current_signals")
 
 
 def top_daily_picks(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the whole history with the deployed model and list each day's ten strongest buy signals."""
-    return serving.top_picks(read_table(spark, data_dir, "daily_bars"), _deployed(spark, data_dir), settings.features)
-
-
-def _deployed(spark: SparkSession, data_dir: str) -> LinearModel:
-    return deployed_model(read_table(spark, data_dir, "model_terms"))
+    model = deployed_model(spark, data_dir, settings)
+    return serving.top_picks(read_table(spark, data_dir, "daily_bars"), model, settings.features)
 
 
 def _check_requests(spark: SparkSession, data_dir: str, folder: str, settings: Settings) -> DataFrame:

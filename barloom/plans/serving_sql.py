@@ -41,6 +41,14 @@ REQUEST_VERDICTS = f"""
            CASE WHEN reject_reason IS NULL THEN symbol END AS symbol
     FROM ({PARSED_REQUESTS})"""
 
+REQUEST_HEALTH = f"""
+    SELECT received_at::DATE AS date, count(*) AS n_requests, sum(deliveries - 1)::BIGINT AS n_retries,
+           count(reject_reason) AS n_rejected, count(*) FILTER (reject_reason = 'bad_json') AS n_bad_json,
+           count(*) FILTER ({each("@ IS NULL", ("reject_reason", *FEATURES), " AND ")}) AS n_bare,
+           count(*) FILTER (reject_reason IS NULL AND {each("@ IS NOT NULL", FEATURES, " AND ")}) AS n_complete
+    FROM ({PARSED_REQUESTS})
+    JOIN (SELECT request_id, count(*) AS deliveries FROM score_requests GROUP BY ALL) USING (request_id) GROUP BY ALL"""
+
 RESPONSES = f"SELECT * EXCLUDE (z) FROM ({_scores(_ACCEPTED, 'request_id, symbol')})"
 
 LOGGED_PREDICTIONS = f"""
@@ -74,7 +82,8 @@ LATEST_SIGNALS = f"""
     FROM ({_SCORED_BARS}) QUALIFY bar_no = max(bar_no) OVER (PARTITION BY symbol)"""
 
 TOP_PICKS = f"""
-    SELECT date, (row_number() OVER (PARTITION BY date ORDER BY z DESC, symbol))::INTEGER AS pick_no, symbol, probability
+    SELECT date, (row_number() OVER (PARTITION BY date ORDER BY z DESC, symbol))::INTEGER AS pick_no,
+           symbol, probability
     FROM (SELECT * FROM ({_SCORED_BARS}) QUALIFY bar_no = max(bar_no) OVER (PARTITION BY symbol, date))
     WHERE z > 0 QUALIFY pick_no <= 10"""
 

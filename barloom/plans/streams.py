@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.frames import small_table
 from barloom.functions.indicators import feature_names
-from barloom.models.linear import deployed_model, model_versions
 from barloom.models.training import fit_candidate, model_store
-from barloom.plans.inputs import monitored_features, split_features
+from barloom.plans.inputs import deployed_model, deployed_version, monitored_features, split_features
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.storage import output_folder
-from barloom.sources.tables import read_table
+from barloom.sources.tables import BAR_VALUES, read_table
 from barloom.streaming import bars, monitoring
 from barloom.streaming.closed_loop import ClosedLoop, as_events
 from barloom.streaming.replay import stream_in_time_order, stream_table
 from barloom.streaming.serving import serve_requests
 
+_RESPONSE_SCHEMA = "request_id bigint, symbol string, signal int, probability double, confidence double"
+
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load each arriving bar file exactly once, and keep a validation record per file."""
@@ -28,7 +29,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, *, output_dir: str |
 def stream_bar_upserts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the table of current bars up to date, despite late, repeated and out-of-order versions."""
     folder = output_folder(spark, output_dir)
-    return bars.upsert_bars(stream_table(spark, data_dir, "bar_updates", folder), folder).catch_up().drop("action")
+    current = bars.upsert_bars(stream_table(spark, data_dir, "bar_updates", folder), folder).catch_up()
+    return current.select("symbol", "date", "update_id", "issued_at", *BAR_VALUES)
 
 
 def stream_latest_features(
@@ -44,7 +46,7 @@ def serve_request_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Answer or reject each arriving request exactly once with the deployed model, and log its prediction."""
-    model, folder = deployed_model(read_table(spark, data_dir, "model_terms")), output_folder(spark, output_dir)
+    model, folder = deployed_model(spark, data_dir, settings), output_folder(spark, output_dir)
     requests = stream_table(spark, data_dir, "score_requests", folder)
     served = serve_requests(requests, model, f"{folder}/service", feature_names(settings.features)).catch_up()
     return served.select("request_id", "reject_reason", "symbol", "signal", "confidence")
@@ -59,7 +61,7 @@ def stream_score_trained_model(
     if not store.versions():
         table = split_features(spark, data_dir, settings)
         if not table.can_train:
-            return small_table(spark, [], "request_id bigint, symbol string, signal int, probability double, confidence double")
+            return small_table(spark, [], _RESPONSE_SCHEMA)
         store.publish(fit_candidate("random_forest", table, settings.training))
     requests = stream_table(spark, data_dir, "score_requests", folder)
     job = serve_requests(requests, store.load(), f"{folder}/forest_service", feature_names(settings.features))
@@ -77,7 +79,8 @@ def stream_daily_drift(
 ) -> DataFrame:
     """Keep the drift per day and feature, against histograms frozen at training time."""
     folder = output_folder(spark, output_dir)
-    log, train = stream_table(spark, data_dir, "prediction_log", folder), split_features(spark, data_dir, settings).part("train")
+    log = stream_table(spark, data_dir, "prediction_log", folder)
+    train = split_features(spark, data_dir, settings).part("train")
     return monitoring.daily_drift(log, train, monitored_features(settings), folder, settings.monitoring).catch_up()
 
 
@@ -101,9 +104,9 @@ def stream_serve_monitor_retrain(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Serve, watch drift and accuracy, retrain on an alert and switch models in one stream; one row per batch."""
-    versions = model_versions(read_table(spark, data_dir, "model_terms"))
+    version, model = deployed_version(spark, data_dir, settings)
     folder = f"{output_folder(spark, output_dir)}/closed_loop"
     feeds = (read_table(spark, data_dir, name) for name in ("score_requests", "signal_outcomes", "bar_updates"))
     events = stream_in_time_order(as_events(*feeds), "day", f"{folder}/arrivals")
     history = read_table(spark, data_dir, "daily_bars")
-    return ClosedLoop(spark, folder, settings).job(events, history, versions[max(versions)], max(versions)).catch_up()
+    return ClosedLoop(spark, folder, settings).job(events, history, model, version).catch_up()

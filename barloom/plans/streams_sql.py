@@ -37,7 +37,8 @@ _DAILY_SAMPLES = f"""
 DAILY_DRIFT = f"""
     WITH train AS MATERIALIZED (SELECT feature, value FROM ({TRAIN_VALUES})),
     logged AS (SELECT timestamp::DATE AS date, feature, value FROM ({LOGGED_VALUES}))
-    SELECT date, feature, n_cur AS n, psi, drifted FROM ({stability(_DAILY_SAMPLES, "date, feature")}) WHERE n_cur > 0"""
+    SELECT date, feature, n_cur AS n, psi, drifted
+    FROM ({stability(_DAILY_SAMPLES, "date, feature")}) WHERE n_cur > 0"""
 
 ACCURACY_ALERTS = f"""
     SELECT model_type, window_start, count(actual_signal) AS n_known, count(*) - n_known AS n_pending,

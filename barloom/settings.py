@@ -81,10 +81,22 @@ class TrainingSettings:
             raise ValueError("The test and validation shares must not be negative and must leave rows to train on")
 
 
+@dataclass(frozen=True)
+class ServingSettings:
+    """``model_dir`` names a saved model to serve, such as training's ``models/best``, in place of ``model_terms``."""
+
+    model_dir: str | None = None
+
+
 @dataclass(frozen=True)
 class MonitoringSettings:
-    """When a feature has drifted and when a model needs retraining. ``features`` unset means all of them."""
+    """When a feature has drifted and when a model needs retraining.
+
+    ``features`` unset means all of them. ``log_dir`` names a JSON Lines log written by serving, to be read in place of
+    the ``prediction_log`` table.
+    """
 
+    log_dir: str | None = None
     features: tuple[str, ...] | None = None
     bins: int = 10
     drift_threshold: float = 0.05
@@ -102,6 +114,7 @@ class Settings:
 
     features: FeatureSettings = FeatureSettings()
     training: TrainingSettings = TrainingSettings()
+    serving: ServingSettings = ServingSettings()
     monitoring: MonitoringSettings = MonitoringSettings()
 
     def updated(self, **sections: Mapping[str, Any]) -> "Settings":

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.functions.frames import extend, project
+from barloom.functions.frames import extend, project, small_table
 from barloom.functions.sql import quoted
 from barloom.sources.storage import Location
 
@@ -41,11 +41,13 @@ class Journal:
         """The number of the newest finished step."""
         return max((step.number for step in self.steps()), default=None)
 
+    def next_number(self) -> int:
+        """The number that follows the newest finished step."""
+        return max((step.number + 1 for step in self.steps()), default=0)
+
     def add(self, kind: str, write: Callable[[str], None], number: int | None = None) -> Step:
         """Let ``write`` fill the folder of the next step, or of the given one unless it is finished already."""
-        if number is None:
-            latest = self.latest()
-            number = 0 if latest is None else latest + 1
+        number = self.next_number() if number is None else number
         name = f"{kind}-{number:08d}"
         step, marker = Step(number, kind, f"{self.path}/{name}"), Location(self.spark, f"{self.path}/_finished/{name}")
         if not marker.exists():
@@ -53,6 +55,12 @@ class Journal:
             marker.write_text("")
         return step
 
+    def read(self, steps: Sequence[Step], schema: StructType, **options: str) -> DataFrame:
+        """The rows that the given steps wrote, as Parquet unless the options name another format."""
+        if not steps:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.format("parquet").load([step.path for step in steps], schema=schema, **options)
+
 
 class AppendTable:
     """A table that only grows. Streams pass their batch id as the step number, which makes appends exactly-once."""
@@ -83,7 +91,7 @@ class AppendTable:
         return self._read(self.journal.steps())
 
     def _read(self, steps: Sequence[Step]) -> DataFrame:
-        return self.spark.read.load([step.path for step in steps], schema=self.schema, **self._options)
+        return self.journal.read(steps, self.schema, **self._options)
 
 
 class KeyedTable:
@@ -111,8 +119,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, number: int | None = None, delete_where: str = "FALSE") -> None:
         """Insert or replace rows, at most one per key. Those that meet ``delete_where`` remove their key instead."""
-        writer = project(rows, self.schema.names, {"_deleted": delete_where}).write.mode("overwrite")
-        step = self.journal.add("changes", writer.parquet, number)
+        number = self.journal.next_number() if number is None else number
+        marked = project(rows, self.schema.names, {"_deleted": delete_where, "_step": f"bigint({number})"})
+        step = self.journal.add("changes", marked.write.mode("overwrite").parquet, number)
         _, changes = self._current_steps()
         if len(changes) >= self.snapshot_every and changes[-1] == step:
             self.replace(self.read(), step.number)
@@ -120,7 +129,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         snapshot, steps = self._current_steps()
-        stored = self.spark.read.schema(self.schema).parquet(*(step.path for step in snapshot))
+        stored = self.journal.read(snapshot, self.schema)
         if not steps:
             return stored
         changes = newest = self._read_changes(steps)
@@ -130,6 +139,10 @@ class KeyedTable:
         live = project(newest.where("NOT _deleted"), self.schema.names, {})
         return live.unionByName(stored.join(changes, self.keys, "left_anti")) if snapshot else live
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. Spark broadcasts those if few, and the table is not shuffled."""
+        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def changed_keys(self, after: int) -> DataFrame:
         """The keys that upserts have touched since the given version."""
         steps = [step for step in self.journal.steps() if step.kind == "changes" and step.number > after]
@@ -142,6 +155,4 @@ class KeyedTable:
         return snapshot, [step for step in steps if not snapshot or step.number > snapshot[0].number]
 
     def _read_changes(self, steps: Sequence[Step]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_deleted", "boolean")
-        rows = self.spark.read.schema(schema).parquet(*(step.path for step in steps))
-        return extend(rows, {"_step": r"bigint(regexp_extract(_metadata.file_path, r'changes-(\d+)/[^/]*$', 1))"})
+        return self.journal.read(steps, StructType(list(self.schema)).add("_deleted", "boolean").add("_step", "long"))

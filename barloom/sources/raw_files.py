@@ -17,10 +17,11 @@ from barloom.functions.frames import aggregate, extend, project, project_once, s
 from barloom.functions.parsing import csv_cells, csv_records, parse_date, parse_number, parse_text
 from barloom.functions.sql import literal
 from barloom.sources.storage import Location, checksum, fingerprint
-from barloom.sources.tables import BAR_VALUES, read_table, table_path
+from barloom.sources.tables import BAR_VALUES, SCHEMAS, read_table, table_path
 
 KINDS = ("bars", "index", "companies")
 
+_FILE_ID = "xxhash64(_metadata.file_name)"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -56,26 +57,30 @@ COMPANY_FIELDS = (
 
 
 class RawFiles(ABC):
-    """Typed tables from raw files, each row with the ``file_id`` it came from."""
+    """Typed tables from raw files, each row with the ``file_id`` it came from.
+
+    Bars also keep the text of all columns that were not asked for, by header, in the map ``other_cells``. It costs
+    nothing if a job drops it.
+    """
 
     def bars(self, extra_columns: Sequence[str] = ()) -> DataFrame:
-        """Bars with at least one value. ``extra_columns`` names further numeric headers to keep for later stages."""
+        """Bars with at least one value. ``extra_columns`` names further headers to read as numbers."""
         extras = [Field(header, header, parse_number) for header in extra_columns]
         return self.read("bars", [*BAR_FIELDS, *extras]).dropna(how="all", subset=list(BAR_VALUES))
 
     def index(self) -> DataFrame:
         """Every record of the benchmark index."""
-        return self.read("index", INDEX_FIELDS)
+        return self.read("index", INDEX_FIELDS).drop("other_cells")
 
     def companies(self) -> DataFrame:
         """Every company record."""
-        return self.read("companies", COMPANY_FIELDS)
+        return self.read("companies", COMPANY_FIELDS).drop("other_cells")
 
     def read(self, kind: str, fields: Sequence[Field]) -> DataFrame:
         """Any fields of the files of one kind."""
         cells = self._cells(kind, [field.header for field in fields])
         typed = {field.name: field.parse(f"cell_{place}") for place, field in enumerate(fields)}
-        return project_once(cells, ["file_id"], typed)
+        return project(project_once(cells, ["file_id", "other_cells"], typed), ["file_id", *typed, "other_cells"], {})
 
     @abstractmethod
     def fingerprint(self) -> str:
@@ -83,7 +88,7 @@ class RawFiles(ABC):
 
     @abstractmethod
     def _cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
-        """One row per record: ``file_id`` and the text under each header, as ``cell_0``, ``cell_1`` and so on."""
+        """One row per record: ``file_id``, the text under each header as ``cell_0`` and so on, and ``other_cells``."""
 
 
 class LandingTable(RawFiles):
@@ -99,34 +104,42 @@ class LandingTable(RawFiles):
         files = self.files.where(f"kind = {literal(kind)}")
         places = {f"place_{i}": f"int(array_position(header, {literal(name)})) - 1" for i, name in enumerate(headers)}
         documents = project_once(files, ["file_id"], {"records": csv_records("content")})
-        documents = project(documents, ["file_id", "records"], {"header": csv_cells("get(records, 0)")})
-        documents = project(documents, ["file_id", "records"], places)
-        records = project(documents, ["file_id", *places], {"record": "explode(slice(records, 2, size(records)))"})
+        documents = extend(extend(documents, {"header": csv_cells("get(records, 0)")}), places)
+        keep = ["file_id", "header", *places]
+        records = project(documents, keep, {"record": "explode(slice(records, 2, size(records)))"})
 
         cores = files.sparkSession.sparkContext.defaultParallelism
         if files.rdd.getNumPartitions() < cores:
             records = records.repartition(cores)
-        cells = project_once(records, ["file_id", *places], {"cells": csv_cells("record")})
-        return project(cells, ["file_id"], {f"cell_{i}": f"get(cells, place_{i})" for i in range(len(headers))})
+
+        others = f"array_except(header, {literal(headers)})"
+        under_others = f"transform({others}, name -> nullif(get(cells, int(array_position(header, name)) - 1), ''))"
+        cells = {f"cell_{i}": f"get(cells, place_{i})" for i in range(len(headers))}
+        cells["other_cells"] = f"map_from_arrays({others}, {under_others})"
+        return project(project_once(records, keep, {"cells": csv_cells("record")}), ["file_id"], cells)
 
 
 class LandingFolder(RawFiles):
     """Files of any size in the sub-folders ``bars``, ``index`` and ``companies``.
 
-    Files with the same header are read together by Spark's CSV source. It splits a large file among tasks unless the
-    file holds quoted line breaks, which a first pass over the lines finds out.
+    Files of up to ``small_file_bytes`` are read whole, in one pass, like those of a landing table. Larger ones go to
+    Spark's CSV source, grouped by header. It splits them among tasks unless they hold quoted line breaks, which it
+    also turns into plain line feeds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, small_file_bytes: int = 8 * 2**20):
+        self.spark, self.folder, self.small_file_bytes = spark, folder, small_file_bytes
 
     def fingerprint(self) -> str:
-        listings = (self.spark.read.format("binaryFile").load(self._paths(kind)) for kind in KINDS)
+        listings = (self._read_as("binaryFile", kind) for kind in KINDS if self._has(kind))
         return fingerprint(*(checksum(listing.drop("content")) for listing in listings))
 
     def _cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
-        schema = ", ".join(["file_id bigint", *(f"cell_{i} string" for i in range(len(headers)))])
-        tables = [small_table(self.spark, [], schema)]
+        if not self._has(kind):
+            return LandingTable(small_table(self.spark, [], SCHEMAS["csv_files"]))._cells(kind, headers)
+        small = self._read_as("binaryFile", kind).where(f"length <= {self.small_file_bytes}")
+        small = project(small, [], {"file_id": _FILE_ID, "kind": literal(kind), "content": "string(content)"})
+        tables = [LandingTable(small)._cells(kind, headers)]
         for header, has_line_breaks, paths in self._layouts(kind):
             records = self.spark.read.csv(
                 [_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(path)) for path in paths],
@@ -135,24 +148,27 @@ class LandingFolder(RawFiles):
                 escape='"',
                 multiLine=has_line_breaks,
             )
-            cells = {
-                f"cell_{i}": f"text_{header.index(name)}" if name in header else "string(NULL)"
-                for i, name in enumerate(headers)
-            }
-            tables.append(project(records, [], {"file_id": "xxhash64(_metadata.file_name)", **cells}))
+            under = {name: f"text_{header.index(name)}" for name in header}
+            others = ", ".join(f"{literal(name)}, {text}" for name, text in under.items() if name not in headers)
+            cells = {f"cell_{i}": under.get(name, "string(NULL)") for i, name in enumerate(headers)}
+            cells["other_cells"] = f"cast(map({others}) AS map<string, string>)"
+            tables.append(project(records, [], {"file_id": _FILE_ID, **cells}))
         return reduce(DataFrame.unionByName, tables)
 
-    def _paths(self, kind: str) -> list[str]:
-        path = f"{self.folder}/{kind}"
-        return [path] if Location(self.spark, path).exists() else []
+    def _has(self, kind: str) -> bool:
+        return Location(self.spark, f"{self.folder}/{kind}").exists()
+
+    def _read_as(self, file_format: str, kind: str) -> DataFrame:
+        return self.spark.read.load(f"{self.folder}/{kind}", format=file_format)
 
     def _layouts(self, kind: str) -> list[Row]:
-        """The files grouped by how they must be read: one path per file, like the listing that Spark itself keeps."""
+        """The paths of the large files, grouped by header and by whether a quoted cell spans lines."""
+        lines = self._read_as("text", kind).where(f"_metadata.file_size > {self.small_file_bytes} AND value != ''")
         position = {
             "path": "_metadata.file_path",
             "place": "struct(_metadata.file_block_start, monotonically_increasing_id())",
         }
-        lines = project(self.spark.read.text(self._paths(kind)).where("value != ''"), ["value"], position)
+        lines = project(lines, ["value"], position)
         layout = {
             "first_line": "min_by(value, place)",
             "has_line_breaks": """bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",

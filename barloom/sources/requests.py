@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import project_once
+from barloom.functions.frames import project, project_once
 from barloom.functions.parsing import parse_number
-from barloom.functions.sql import literal, quoted
+from barloom.functions.sql import array_of, literal, quoted
 from barloom.sources.tables import BAR_VALUES
 
 REJECT_SCHEMA = "request_id bigint, received_at timestamp_ntz, reject_reason string, body string"
@@ -21,7 +21,7 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     field that is missing or of the wrong type. Numbers may be sent as strings. Works on tables and streams alike.
     """
     numeric = [*BAR_VALUES, *features]
-    keep = ["request_id", "received_at", "body"]
+    keep = requests.columns
 
     # Spark's parser ignores text after the first value and unwraps arrays. So the body is read as the first of two
     # array elements, the second being a seal made from its hash: only a lone object leaves the seal in second place.
@@ -29,20 +29,22 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     schema = f"array<struct<symbol: variant, {', '.join(f'{quoted(name)}: string' for name in numeric)}>>"
     sealed = f"""from_json('[' || body || ',{{"open":' || {seal} || '}}]', {literal(schema)}, {_STANDARD_JSON})"""
     parsed = project_once(requests, keep, {"sealed": sealed})
-    is_object = f"size(sealed) = 2 AND get(sealed, 0) IS NOT NULL AND get(sealed, 1).open = {seal}"
-    parsed = project_once(parsed, keep, {"sent": "get(sealed, 0)", "is_object": is_object})
-
-    symbol = "IF(schema_of_variant(sent.symbol) = 'STRING', string(sent.symbol), NULL)"
-    numbers = {name: parse_number(f"sent.{quoted(name)}") for name in numeric}
-    typed = project_once(parsed, [*keep, "sent", "is_object"], {"symbol": symbol, **numbers})
-
-    faults = {
-        "bad_json": "is_object IS NOT TRUE",
-        **{name: f"{name} IS NULL" for name in ("symbol", *BAR_VALUES)},
-        **{name: f"{quoted(name)} IS NULL AND sent.{quoted(name)} IS NOT NULL" for name in features},
+    fields = {
+        "is_object": f"size(sealed) = 2 AND get(sealed, 0) IS NOT NULL AND get(sealed, 1).open = {seal}",
+        "symbol": "IF(schema_of_variant(get(sealed, 0).symbol) = 'STRING', string(get(sealed, 0).symbol), NULL)",
+        "texts": array_of(f"get(sealed, 0).{quoted(name)}" for name in numeric),
+    }
+    numbers = f"transform(texts, text -> {parse_number('text')})"
+    typed = project_once(project(parsed, keep, fields), [*keep, *fields], {"numbers": numbers})
+
+    is_faulty = f"(number, place) -> number IS NULL AND (place < {len(BAR_VALUES)} OR texts[place] IS NOT NULL)"
+    first_fault = f"get({literal(numeric)}, int(array_position(transform(numbers, {is_faulty}), TRUE)) - 1)"
+    columns = {
+        "reject_reason": f"IF(is_object, IF(symbol IS NULL, 'symbol', {first_fault}), 'bad_json')",
+        "symbol": "symbol",
+        **{name: f"numbers[{place}]" for place, name in enumerate(numeric)},
     }
-    reason = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in faults.items())
-    return typed.selectExpr(*keep, f"CASE {reason} END AS reject_reason", "symbol", *map(quoted, numeric))
+    return project(typed, keep, columns)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

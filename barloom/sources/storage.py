@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.sql import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -106,5 +108,6 @@ def fingerprint(*parts: object) -> str:
 
 def checksum(frame: DataFrame) -> str:
     """A fingerprint of a table's columns and rows, whatever their order and partitioning."""
-    hashes = frame.selectExpr("cast(xxhash64(to_json(struct(*))) AS decimal(38, 0)) AS hash")
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, frame.columns))
+    hashes = frame.selectExpr(f"cast(xxhash64({cells}) AS decimal(38, 0)) AS hash")
     return fingerprint(frame.columns, *hashes.selectExpr("count(*)", "sum(hash)").first())

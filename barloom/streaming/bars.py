@@ -8,14 +8,14 @@ from barloom.functions.sql import struct_of
 from barloom.operators.bars import keep_tickers
 from barloom.operators.features import features_from_arrays
 from barloom.operators.quality import file_report
-from barloom.operators.revisions import newest_updates, one_bar_per_day
+from barloom.operators.revisions import BAR_KEY, newest_updates, one_bar_per_day
 from barloom.settings import FeatureSettings
 from barloom.sources.journal import AppendTable, KeyedTable
 from barloom.sources.raw_files import LandingTable
 from barloom.sources.tables import BAR_VALUES, SCHEMAS
-from barloom.streaming.job import StreamJob, checkpoint_path
-from barloom.warehouse import BarStore
+from barloom.streaming.job import StreamJob, checkpoint_path, keep_current
 
+_FILE_BAR_SCHEMA = f"file_id bigint, {SCHEMAS['daily_bars']}, other_cells map<string, string>"
 _FILE_REPORT_SCHEMA = (
     "file_id bigint, total_rows bigint, tickers bigint, duplicate_rows bigint, incomplete_rows bigint, "
     "first_date date, last_date date"
@@ -24,7 +24,7 @@ _FILE_REPORT_SCHEMA = (
 
 def ingest_files(files: DataFrame, folder: str) -> StreamJob:
     """Append the typed bars of each arriving bar file to ``ingested_bars``, and its validation to ``file_reports``."""
-    bars = AppendTable(files.sparkSession, f"{folder}/ingested_bars", f"file_id bigint, {SCHEMAS['daily_bars']}")
+    bars = AppendTable(files.sparkSession, f"{folder}/ingested_bars", _FILE_BAR_SCHEMA)
     reports = AppendTable(files.sparkSession, f"{folder}/file_reports", _FILE_REPORT_SCHEMA)
 
     def load(batch: DataFrame, number: int) -> None:
@@ -35,9 +35,8 @@ def ingest_files(files: DataFrame, folder: str) -> StreamJob:
 
 
 def upsert_bars(updates: DataFrame, folder: str) -> StreamJob:
-    """Merge the feed into the stored bars. A merge ignores what it has seen, so a repeated batch is harmless."""
-    store = BarStore(updates.sparkSession, folder)
-    return StreamJob(updates, lambda batch, _: store.merge(batch), checkpoint_path(folder, "bars"), store.read)
+    """Keep the newest version of every bar in ``current_bars``, without ever reading that table."""
+    return keep_current(newest_updates(updates), BAR_KEY, folder, "current_bars")
 
 
 def latest_features(history: DataFrame, updates: DataFrame, folder: str, settings: FeatureSettings) -> StreamJob:
@@ -50,7 +49,8 @@ def latest_features(history: DataFrame, updates: DataFrame, folder: str, setting
 
     def summarise(bars: DataFrame) -> DataFrame:
         bar = struct_of(["date", "issued_at", "update_id", *BAR_VALUES])
-        columns = {"dates": "collect_list(date)", "recent": f"slice(sort_array(collect_list({bar}), FALSE), 1, {length})"}
+        recent = f"slice(sort_array(collect_list({bar}), FALSE), 1, {length})"
+        columns = {"dates": "collect_list(date)", "recent": recent}
         return aggregate(keep_tickers(bars, settings.tickers), ["symbol"], columns)
 
     def with_features(summaries: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def latest_features(history: DataFrame, updates: DataFrame, folder: str, setting
     table.replace(initial, 0)
 
     def apply(batch: DataFrame, number: int) -> None:
-        stored = table.read().selectExpr("symbol", "dates AS stored_dates", "recent AS stored")
+        stored = table.read_keys(batch).selectExpr("symbol", "dates AS stored_dates", "recent AS stored")
         pooled = {
             "dates": "array_union(dates, coalesce(stored_dates, array()))",
             "versions": "sort_array(recent || coalesce(stored, array()), FALSE)",

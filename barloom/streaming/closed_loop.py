@@ -16,7 +16,7 @@ from barloom.operators.splits import split_by_time
 from barloom.settings import Settings
 from barloom.sources.journal import AppendTable
 from barloom.sources.requests import parse_requests
-from barloom.streaming.job import StreamJob, checkpoint_path
+from barloom.streaming.job import StreamJob, checkpoint_path, first_deliveries, with_cached_batch
 from barloom.streaming.serving import ServiceRecords
 from barloom.warehouse import BarStore, FeatureStore
 
@@ -45,8 +45,8 @@ class ClosedLoop:
     """Each batch is answered by the deployed model and then judged; on an alert, a refit challenges that model.
 
     Drift compares the batch's requests with the current train rows, and accuracy is that of the outcomes booked in the
-    batch. A model promoted in batch n gets the version ``first_version + n + 1`` and serves from batch n + 1, so a batch
-    that is repeated after a stop is answered by the same model again. Every batch leaves one row in ``decisions``.
+    batch. A model promoted in batch n gets the version ``first_version + n + 1`` and serves from batch n + 1, so a
+    batch that is repeated after a stop is answered by the same model again. Each leaves a row in ``decisions``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
@@ -63,8 +63,12 @@ class ClosedLoop:
         self.bars.start_from(history)
         if not self.models.versions():
             self.models.publish(model, version=first_version)
-        distinct = events.dropDuplicates(["kind", "id"])
-        return StreamJob(distinct, self._handle, checkpoint_path(self.folder, "decisions"), self.decisions.read)
+        return StreamJob(
+            stream=first_deliveries(events, ["kind", "id"]),
+            handle=with_cached_batch(self._handle),
+            checkpoint=checkpoint_path(self.folder, "decisions"),
+            result=self.decisions.read,
+        )
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         requests, outcomes, updates = (

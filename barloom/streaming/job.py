@@ -1,13 +1,16 @@
 """Running a stream into stored tables, exactly once across stops and restarts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.session import STATE_OPTIONS
-from barloom.sources.journal import KeyedTable
+from barloom.sources.journal import AppendTable, Journal, KeyedTable
+
+Handler = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -19,14 +22,14 @@ class StreamJob:
     """
 
     stream: DataFrame
-    handle: Callable[[DataFrame, int], None]
+    handle: Handler
     checkpoint: str
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start in the background, for example with ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._handle_whole_batch)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         if trigger:
             writer = writer.trigger(**trigger)
 
@@ -46,21 +49,57 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def _handle_whole_batch(self, batch: DataFrame, number: int) -> None:
-        # State is committed only for partitions that are read to the end, also when the handler has nothing to write.
+
+def with_cached_batch(handle: Handler) -> Handler:
+    """Compute each batch once, and to its end, for a handler that reads it several times or not at all."""
+
+    def cache_and_handle(batch: DataFrame, number: int) -> None:
         batch.persist().count()
         try:
-            self.handle(batch, number)
+            handle(batch, number)
         finally:
             batch.unpersist()
 
+    return cache_and_handle
+
+
+def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Let each key through once, however late it is delivered again.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy to the task that owns the key. Copies are
+    therefore thinned out within each Arrow batch first, so that a storm of retries cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
 
 def keep_current(totals: DataFrame, keys: list[str], folder: str, name: str) -> StreamJob:
     """Keep a streaming aggregate in the table ``name``; each batch writes only the groups that it changed."""
     table = KeyedTable(totals.sparkSession, f"{folder}/{name}", totals.schema, keys)
-    return StreamJob(totals, table.upsert, checkpoint_path(folder, name), table.read, "update")
+    return StreamJob(totals, _once(table.upsert, table.journal), checkpoint_path(folder, name), table.read, "update")
+
+
+def keep_appending(rows: DataFrame, folder: str, name: str) -> StreamJob:
+    """Append a stream to the table ``name``."""
+    table = AppendTable(rows.sparkSession, f"{folder}/{name}", rows.schema)
+    return StreamJob(rows, _once(table.append, table.journal), checkpoint_path(folder, name), table.read)
 
 
 def checkpoint_path(folder: str, name: str) -> str:
     """A stream's progress is kept beside its output, since neither is of use without the other."""
     return f"{folder}/checkpoints/{name}"
+
+
+def _once(write: Handler, journal: Journal) -> Handler:
+    def handle(batch: DataFrame, number: int) -> None:
+        if number >= journal.next_number():
+            write(batch, number)
+        else:
+            # The rows are stored already, but Spark commits a batch's state only if the batch is read to its end.
+            batch.write.save(format="noop", mode="overwrite")
+
+    return handle

@@ -13,14 +13,15 @@ from barloom.operators.performance import accuracy_by
 from barloom.operators.traffic import hourly_signal_counts
 from barloom.settings import MonitoringSettings
 from barloom.sources.journal import AppendTable
-from barloom.streaming.job import StreamJob, checkpoint_path, keep_current
+from barloom.streaming.job import StreamJob, first_deliveries, keep_appending, keep_current
 
 _HISTOGRAM_SCHEMA = "feature string, low double, high double, n_ref bigint, ref_counts array<bigint>"
 
 
 def signal_counts(log: DataFrame, folder: str) -> StreamJob:
     """Keep hourly counts per symbol in ``signal_counts``; an entry that is shipped again counts once."""
-    return keep_current(hourly_signal_counts(log), ["symbol", "hour_start"], folder, "signal_counts")
+    entries = first_deliveries(log.select("entry_id", "timestamp", "symbol", "prediction", "confidence"), ["entry_id"])
+    return keep_current(hourly_signal_counts(entries), ["symbol", "hour_start"], folder, "signal_counts")
 
 
 def daily_drift(
@@ -38,7 +39,7 @@ def daily_drift(
         return [frozen[name][column] if name in frozen else None for name in features]
 
     ranged = with_ranges(extend(log, {"date": "date(timestamp)"}), per_feature("low"), per_feature("high"))
-    counts = {"n_cur": "count(*)", "cur_counts": bin_counts("bin", settings.bins)}
+    counts = {"n_cur": "count(*)", "cur_counts": bin_counts(settings.bins, "1")}
     current = aggregate(binned_values(ranged, ["date"], features, settings.bins), ["date", "feature_no"], counts)
     baseline = {
         "n_ref": f"cast({literal(per_feature('n_ref'))} AS array<bigint>)[feature_no]",
@@ -55,8 +56,9 @@ def _frozen_histograms(train: DataFrame, features: Sequence[str], bins: int, pat
     stored = AppendTable(train.sparkSession, path, _HISTOGRAM_SCHEMA)
     if not stored.journal.steps():
         values = binned_values(with_ranges(train, *value_ranges(train, features).first()), [], features, bins)
-        counts = aggregate(values, ["feature_no", "low", "high"], {"n_ref": "count(*)", "ref_counts": bin_counts("bin", bins)})
-        stored.append(extend(counts, {"feature": feature_name(features)}))
+        counts = {"n_ref": "count(*)", "ref_counts": bin_counts(bins, "1")}
+        histograms = aggregate(values, ["feature_no", "low", "high"], counts)
+        stored.append(extend(histograms, {"feature": feature_name(features)}))
     return {row.feature: row for row in stored.read().collect()}
 
 
@@ -79,11 +81,11 @@ def match_outcomes(log: DataFrame, updates: DataFrame, folder: str, hours: int =
     """
     limit = f"INTERVAL {hours} HOURS"
     keys = {"date": "date(timestamp)", "salt": f"int(pmod(xxhash64(entry_id), {salts}))"}
-    entries = project(log, ["entry_id", "timestamp", "symbol", "prediction"], keys).dropDuplicates(["entry_id"])
+    entries = extend(first_deliveries(log.select("entry_id", "timestamp", "symbol", "prediction"), ["entry_id"]), keys)
 
     timely = updates.where(f"date BETWEEN date(issued_at - {limit}) AND date(issued_at)")
     day_return = {"day_return": ratio("close - open", finite("open"))}
-    bars = project(timely, ["update_id", "issued_at", "symbol", "date"], day_return).dropDuplicates(["update_id"])
+    bars = first_deliveries(project(timely, ["update_id", "issued_at", "symbol", "date"], day_return), ["update_id"])
     bars = extend(bars, {"salt": f"explode(sequence(0, {salts - 1}))"})
 
     pairs = entries.join(bars, ["symbol", "date", "salt"]).where(f"issued_at BETWEEN timestamp AND timestamp + {limit}")
@@ -92,5 +94,4 @@ def match_outcomes(log: DataFrame, updates: DataFrame, folder: str, hours: int =
         ["entry_id", "update_id", "symbol", "date", "prediction", "day_return"],
         {"strategy_return": "prediction * day_return"},
     )
-    table = AppendTable(log.sparkSession, f"{folder}/matched_outcomes", matches.schema)
-    return StreamJob(matches, table.append, checkpoint_path(folder, "matched_outcomes"), table.read)
+    return keep_appending(matches, folder, "matched_outcomes")

@@ -12,12 +12,13 @@ from barloom.sources.storage import Location
 from barloom.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 5000
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """An input table as a stream of about ``batches`` batches.
+    """An input table as a stream of about ``batches`` batches, or more if it has very many files.
 
     A table that is a folder is read in place, and files added to it later arrive as new batches. One that is a single
     file is first dealt out into several, once, inside the job's ``folder``.
@@ -47,4 +48,5 @@ def stream_in_time_order(rows: DataFrame, time: str, path: str, batches: int = B
 def _follow(table: DataFrame, path: str, batches: int) -> DataFrame:
     spark = table.sparkSession
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches) or 1).parquet(path)
+    per_batch = min(max(math.ceil(files / batches), 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)

@@ -8,8 +8,8 @@ from barloom.models.base import Model
 from barloom.models.scoring import answer
 from barloom.sources.journal import AppendTable
 from barloom.sources.prediction_log import PredictionLog
-from barloom.sources.requests import REJECT_SCHEMA, accepted, distinct_requests, parse_requests, rejected
-from barloom.streaming.job import StreamJob, checkpoint_path
+from barloom.sources.requests import REJECT_SCHEMA, accepted, parse_requests, rejected
+from barloom.streaming.job import StreamJob, checkpoint_path, first_deliveries, with_cached_batch
 
 
 class ServiceRecords:
@@ -27,16 +27,17 @@ class ServiceRecords:
 
     def read(self) -> DataFrame:
         """One row per request: its answer, or else its ``reject_reason``."""
-        answers = self.log.read().selectExpr("request_id", "symbol", "prediction AS signal", "probability", "confidence")
-        return answers.unionByName(self.rejects.read().select("request_id", "reject_reason"), allowMissingColumns=True)
+        columns = ["request_id", "symbol", "prediction AS signal", "probability", "confidence"]
+        rejects = self.rejects.read().select("request_id", "reject_reason")
+        return self.log.read().selectExpr(*columns).unionByName(rejects, allowMissingColumns=True)
 
 
 def serve_requests(requests: DataFrame, model: Model, folder: str, features: Sequence[str]) -> StreamJob:
     """Answer each arriving request once, however late a retry comes. A bad body never stops the stream."""
     records = ServiceRecords(requests.sparkSession, folder, features)
     return StreamJob(
-        stream=parse_requests(distinct_requests(requests), features),
-        handle=lambda batch, number: records.serve(batch, model, number),
+        stream=parse_requests(first_deliveries(requests, ["request_id"]), features),
+        handle=with_cached_batch(lambda batch, number: records.serve(batch, model, number)),
         checkpoint=checkpoint_path(folder, "prediction_log"),
         result=records.read,
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import extend
+from barloom.functions.frames import all_present, complete_rows, extend
 from barloom.functions.indicators import feature_names
-from barloom.operators.features import all_present, daily_features
+from barloom.operators.features import daily_features
 from barloom.operators.revisions import BAR_KEY, one_bar_per_day, winning_updates
 from barloom.settings import FeatureSettings
 from barloom.sources.journal import KeyedTable
@@ -27,7 +27,7 @@ class BarStore(KeyedTable):
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert the updates that are newer than the stored bars; older and repeated ones change nothing."""
-        self.upsert(winning_updates(self.read(), updates))
+        self.upsert(winning_updates(self.read_keys(updates), updates))
 
 
 class FeatureStore(KeyedTable):
@@ -46,11 +46,10 @@ class FeatureStore(KeyedTable):
     def refresh(self, bars: BarStore) -> None:
         """Rewrite the rows that changed bars reach, and delete those of them that became incomplete."""
         done, target = self.version(), bars.version()
-        is_complete = all_present(self.schema.names)
         if done == target:
             return
         if done is None:
-            self.replace(daily_features(bars.read(), self.settings).where(is_complete), target)
+            self.replace(complete_rows(daily_features(bars.read(), self.settings), self.schema.names), target)
         else:
             affected = daily_features(bars.read(), self.settings, changed=bars.changed_keys(after=done))
-            self.upsert(affected, target, delete_where=f"NOT {is_complete}")
+            self.upsert(affected, target, delete_where=f"NOT {all_present(self.schema.names)}")

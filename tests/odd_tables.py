@@ -91,7 +91,8 @@ def _values(rng: random.Random, price: float, chance: float) -> tuple:
     opened, closed = (round(price * rng.uniform(1.0, 1.02), 2) for _ in range(2))
     high, low = max(opened, closed) + rng.randrange(-1, 40) / 100, min(opened, closed) - rng.randrange(40) / 100
     values = [opened, high, low, closed, round(price, 4), 100.0 * rng.randrange(1, 9000)]
-    return _rarely(rng, tuple(_rarely(rng, v, [*MISSING, 0.0, -v], chance) for v in values), [(None, math.nan) * 3], chance)
+    spoiled = tuple(_rarely(rng, value, [*MISSING, 0.0, -value], chance) for value in values)
+    return _rarely(rng, spoiled, [(None, math.nan) * 3], chance)
 
 
 def _bars(rng: random.Random) -> list[tuple]:
@@ -101,7 +102,8 @@ def _bars(rng: random.Random) -> list[tuple]:
         for day in days:
             price *= rng.uniform(0.97, 1.03)
             if rng.random() > 0.03:
-                rows.append((_rarely(rng, symbol, [None], 0.01), _rarely(rng, day, [None], 0.01), *_values(rng, price, 0.003)))
+                key = (_rarely(rng, symbol, [None], 0.01), _rarely(rng, day, [None], 0.01))
+                rows.append((*key, *_values(rng, price, 0.003)))
     halted = [("HALTED", day, 5.0, 5.0, 5.0, 5.0, 5.0, 0.0) for day in DAYS[:70]]
     return rows + halted + [(SYMBOLS[0], DAYS[90], *_values(rng, 50.0, 0))] * 150 + [("EMPTY", DAYS[0], *[None] * 6)]
 
@@ -114,7 +116,8 @@ def _update(rng: random.Random, number: int) -> tuple:
 
 def _company(rng: random.Random) -> tuple:
     labels = [rng.choice([None, "Unknown", "All", "Ärzte", "banks", 'Mills, "old"\nand new']) for _ in range(3)]
-    return rng.choice([*SYMBOLS, None]), *labels, *(_rarely(rng, rng.uniform(1, 9), [*MISSING, -1.0], 0.3) for _ in range(3))
+    symbol = rng.choice([*SYMBOLS, None])
+    return symbol, *labels, *(_rarely(rng, rng.uniform(1, 9), [*MISSING, -1.0], 0.3) for _ in range(3))
 
 
 def _files(rng: random.Random, bars: list[tuple]) -> list[tuple]:

@@ -27,11 +27,13 @@ STATEMENTS = {
     ingest.load_index_files: ingest_sql.FILE_INDEX_LEVELS,
     ingest.load_company_files: ingest_sql.FILE_COMPANIES,
     ingest.ingest_and_validate: ingest_sql.VALIDATION_REPORT,
+    ingest.validate_stored_bars: ingest_sql.STORED_VALIDATION_REPORT,
     ingest.clean_bar_series: ingest_sql.BAR_SERIES,
     ingest.filter_tickers: ingest_sql.WATCHLIST_BARS,
     ingest.symbol_quality_report: ingest_sql.SYMBOL_QUALITY,
     ingest.quarantine_bad_bars: ingest_sql.QUARANTINED_BARS,
     ingest.missing_trading_days: ingest_sql.TRADING_GAPS,
+    ingest.stale_price_runs: ingest_sql.STALE_PRICES,
     ingest.merge_bar_updates: ingest_sql.MERGED_BARS,
     ingest.bar_revision_history: ingest_sql.BAR_VERSIONS,
     features.build_feature_table: features_sql.COMPLETE_FEATURES,
@@ -53,11 +55,13 @@ STATEMENTS = {
     datasets.purged_time_split: datasets_sql.PURGED_SPLIT,
     datasets.label_distribution: datasets_sql.LABEL_DISTRIBUTION,
     datasets.label_setting_sweep: datasets_sql.LABEL_SWEEP,
+    datasets.label_revisions: datasets_sql.LABEL_REVISIONS,
     datasets.feature_correlations: datasets_sql.FEATURE_CORRELATIONS,
     datasets.feature_rank_correlation: datasets_sql.RANK_CORRELATIONS,
     runs.run_records: runs_sql.RUN_RECORDS,
     runs.best_run_per_session: runs_sql.SESSION_WINNERS,
     serving.validate_requests: serving_sql.REQUEST_VERDICTS,
+    serving.service_health: serving_sql.REQUEST_HEALTH,
     serving.serve_request_batch: serving_sql.RESPONSES,
     serving.append_prediction_log: serving_sql.LOGGED_PREDICTIONS,
     serving.align_request_features: serving_sql.ALIGNED_FEATURES,
@@ -72,6 +76,7 @@ STATEMENTS = {
     evaluation.pooled_backtest: evaluation_sql.POOLED_BACKTEST,
     evaluation.equity_curve: evaluation_sql.EQUITY_CURVE,
     evaluation.backtest_per_symbol: evaluation_sql.SYMBOL_BACKTEST,
+    evaluation.backtest_after_costs: evaluation_sql.RETURNS_AFTER_COSTS,
     evaluation.portfolio_vs_index: evaluation_sql.PORTFOLIO_AGAINST_INDEX,
     evaluation.performance_by_sector: evaluation_sql.SECTOR_PERFORMANCE,
     monitoring.monitoring_report: monitoring_sql.MONITORING_REPORT,

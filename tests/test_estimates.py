@@ -3,7 +3,6 @@
 import datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from barloom.functions.frames import small_table
@@ -72,7 +71,7 @@ def test_monthly_roc_auc_is_within_its_bound(spark, data_dir):
     assert len(rows) == groups.ngroups
     for row in rows:
         own = groups.get_group((row.model_type, row.month_start))
-        assert (row.n_positive, row.n_negative) == ((own["actual_signal"] == 1).sum(), (own["actual_signal"] == 0).sum())
+        assert [row.n_positive, row.n_negative] == [(own["actual_signal"] == label).sum() for label in (1, 0)]
         assert row.roc_auc == pytest.approx(brute_force.roc_auc(own["actual_signal"], own["score"]), abs=0.0012)
 
 

@@ -38,13 +38,6 @@ LIMITS = {
 }
 
 
-@pytest.fixture(autouse=True, scope="module")
-def few_tasks():
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("barloom.operators.series.MAX_TASKS", 16)
-        yield
-
-
 @pytest.mark.parametrize("job", LIMITS, ids=lambda job: job.__name__)
 def test_job_is_unchanged_when_groups_are_cut(spark, odd_dir, group_limit, job):
     group_limit(LIMITS[job])

@@ -54,7 +54,8 @@ def test_coefficients_are_saved_and_reach_the_minimum(spark, data_dir, train, op
 
 def test_reloaded_model_answers_like_the_fitted_one(spark, data_dir, optimum):
     served = serving.save_reload_and_serve(spark, data_dir).toPandas().sort_values("request_id")
-    requests = brute_force.frame(f"FROM ({serving_sql.PARSED_REQUESTS}) WHERE reject_reason IS NULL ORDER BY 1", data_dir)
+    accepted = f"FROM ({serving_sql.PARSED_REQUESTS}) WHERE reject_reason IS NULL ORDER BY request_id"
+    requests = brute_force.frame(accepted, data_dir)
     expected = brute_force.probabilities(requests[list(FEATURES)].astype(float).fillna(0.0), optimum)
     assert served["request_id"].tolist() == requests["request_id"].tolist()
     assert served["probability"].tolist() == served["fitted_probability"].tolist()
@@ -92,10 +93,10 @@ def test_feature_selection_removes_the_weakest_input_each_time(spark, data_dir,
     assert not remaining
 
 
-@pytest.mark.parametrize("largest_on_cluster", [False, True])
-def test_each_symbol_gets_its_own_optimum(spark, data_dir, rows, train, group_limit, tmp_path, largest_on_cluster):
-    if largest_on_cluster:
-        group_limit(train["symbol"].value_counts().max() - 1)
+@pytest.mark.parametrize("on_cluster", [0, 3])
+def test_each_symbol_gets_its_own_optimum(spark, data_dir, rows, train, group_limit, monkeypatch, tmp_path, on_cluster):
+    monkeypatch.setattr("barloom.models.logistic.MODELS_PER_PASS", 2)
+    group_limit(train["symbol"].value_counts().unique()[on_cluster])
     expected = []
     for symbol, own in train.groupby("symbol"):
         if len(own) >= 100 and own["signal"].nunique() == 2:
@@ -114,7 +115,8 @@ def test_constant_repeated_and_separating_inputs_still_converge(spark):
     table = small_table(spark, values, "signal int, " + ", ".join(f"{name} double" for name in names))
     rows = pd.DataFrame(values, columns=["signal", *names])
     best = brute_force.objective(rows, brute_force.logistic_optimum(rows, names[:2]), names[:2])
-    assert brute_force.objective(rows, fit_logistic(table, names, LogisticSettings()).weights, names) == pytest.approx(best)
+    fit = fit_logistic(table, names, LogisticSettings())
+    assert brute_force.objective(rows, fit.weights, names) == pytest.approx(best)
 
 
 def test_a_huge_outlier_does_not_overflow(spark):

@@ -33,7 +33,8 @@ def test_candidate_beats_chance_without_seeing_the_future(spark, sample_dir, tra
 
 def test_ensembles_have_their_full_size(trained):
     ensembles = [trained[name][1] for name in CANDIDATES[1:]]
-    assert [(model.n_trees, model.stages.stages[-1].getMaxDepth()) for model in ensembles] == [(200, 8), (200, 5), (300, 6)]
+    sizes = [(model.n_trees, model.stages.stages[-1].getMaxDepth()) for model in ensembles]
+    assert sizes == [(200, 8), (200, 5), (300, 6)]
 
 
 def test_forest_scores_every_row_and_is_repeatable(spark, sample_dir, trained):
@@ -41,7 +42,8 @@ def test_forest_scores_every_row_and_is_repeatable(spark, sample_dir, trained):
     test = scored[scored["split"] == "test"]
     assert len(scored) == len(brute_force.split_rows(sample_dir))
     assert scored["prediction"].tolist() == (scored["probability"] > 0.5).tolist()
-    assert brute_force.roc_auc(test["signal"], test["probability"]) == pytest.approx(trained["random_forest"][0].test_roc_auc)
+    earlier, _ = trained["random_forest"]
+    assert brute_force.roc_auc(test["signal"], test["probability"]) == pytest.approx(earlier.test_roc_auc)
 
 
 def test_trend_features_matter_most(spark, sample_dir):

@@ -1,4 +1,4 @@
-"""Reading raw CSV files and JSON requests. The files and bodies here, broken ones included, are made up for the test."""
+"""Reading raw CSV files and JSON requests. All files and bodies, broken ones too, are made up for the test."""
 
 import datetime
 import json
@@ -23,18 +23,19 @@ def write_files(folder, files):
     return str(folder)
 
 
-@pytest.fixture(params=["table", "folder"])
+@pytest.fixture(params=["table", "small files", "large files"])
 def landing(request, spark, tmp_path):
     def of(kind, *contents):
-        if request.param == "folder":
-            return LandingFolder(spark, write_files(tmp_path, [(kind, content) for content in contents]))
+        if request.param != "table":
+            folder = write_files(tmp_path, [(kind, content) for content in contents])
+            return LandingFolder(spark, folder, 0) if request.param == "large files" else open_raw_files(spark, folder)
         rows = [(number, kind, None, content) for number, content in enumerate(contents)]
         return LandingTable(small_table(spark, rows, SCHEMAS["csv_files"]))
 
     return of
 
 
-def test_columns_are_found_by_name_in_each_file(landing):
+def test_columns_are_found_by_name_in_each_file(landing, request):
     files = landing(
         "bars",
         "Date,Symbol,Close,Volume\n2023-01-02,NA,1.5,10\n\n2023-01-02, A ,2\n2023-01-02,B,NA,null",
@@ -43,6 +44,9 @@ def test_columns_are_found_by_name_in_each_file(landing):
     )
     expected = [("NA", DAY, 1.5, 10.0), (" A ", DAY, 2.0, None), (None, None, None, 7.0)]
     assert_same_rows(files.bars().select("symbol", "date", "close", "volume"), expected)
+    others = [row.other_cells for row in files.bars().orderBy("symbol").collect()]
+    line_break = "\n" if "large files" in request.node.name else "\r\n"
+    assert others == [{"Note": f'a,"b"{line_break}c', "close": "9"}, {}, {}]
 
 
 def test_only_real_dates_and_finite_decimals_are_read(landing):
@@ -57,12 +61,14 @@ def test_only_real_dates_and_finite_decimals_are_read(landing):
 def test_quoted_text_stays_verbatim_however_long(landing):
     name = 'Zoë "Works",\nLtd. ' * 30_000
     content = 'Shortname,Symbol\n"' + name.replace('"', '""') + '",NA\n'
-    assert_same_rows(landing("companies", content).companies().select("symbol", "shortname", "sector"), [("NA", name, None)])
+    companies = landing("companies", content).companies()
+    assert_same_rows(companies.select("symbol", "shortname", "sector"), [("NA", name, None)])
 
 
 def test_a_folder_of_files_reads_like_the_landing_table(spark, sample_dir, tmp_path):
     folder = write_files(tmp_path, read_table(spark, sample_dir, "csv_files").select("kind", "content").collect())
-    for job in (ingest.load_bar_files, ingest.load_index_files, ingest.load_company_files, end_to_end.features_from_files):
+    loaders = (ingest.load_bar_files, ingest.load_index_files, ingest.load_company_files)
+    for job in (*loaders, end_to_end.features_from_files):
         assert_same_rows(job(spark, folder).drop("file_id"), job(spark, sample_dir).drop("file_id"))
 
 
@@ -70,7 +76,7 @@ def test_one_large_file_is_split_among_tasks(spark, tmp_path):
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     content = "Volume,Symbol\n" + "".join(f"{number},A\n" for number in range(5000))
-    bars = open_raw_files(small_splits, write_files(tmp_path, [("bars", content)])).bars()
+    bars = LandingFolder(small_splits, write_files(tmp_path, [("bars", content)]), small_file_bytes=4096).bars()
     assert bars.selectExpr("spark_partition_id() AS task").distinct().count() > 4
     assert bars.selectExpr("count(*)", "sum(volume)").first() == (5000, sum(range(5000)))
 
@@ -82,8 +88,10 @@ def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
 
 def test_an_extra_column_can_become_a_feature(spark, tmp_path):
     lines = [f"{DAY + datetime.timedelta(i)},A,{'9,' * 4}{9 + i % 3},5,{i if i != 55 else ''}" for i in range(70)]
-    folder = write_files(tmp_path, [("bars", "\n".join(["Date,Symbol,Open,High,Low,Close,Adj Close,Volume,P/E x.1", *lines]))])
-    table = end_to_end.features_from_files(spark, folder, settings=DEFAULTS.updated(features={"extra_columns": ["P/E x.1"]}))
+    header = "Date,Symbol,Open,High,Low,Close,Adj Close,Volume,P/E x.1"
+    folder = write_files(tmp_path, [("bars", "\n".join([header, *lines]))])
+    settings = DEFAULTS.updated(features={"extra_columns": ["P/E x.1"]})
+    table = end_to_end.features_from_files(spark, folder, settings=settings)
     assert sorted(row["P/E x.1"] for row in table.collect()) == [i for i in range(49, 65) if i != 55]
 
 
@@ -109,5 +117,5 @@ def test_requests_are_rejected_for_their_first_fault(spark):
         good.replace("0.5", "NaN"): "bad_json",
         good.replace("0.5", "00.5"): "bad_json",
     }
-    requests = small_table(spark, [(number, None, body) for number, body in enumerate(reasons)], SCHEMAS["score_requests"])
+    requests = small_table(spark, [(i, None, body) for i, body in enumerate(reasons)], SCHEMAS["score_requests"])
     assert dict(parse_requests(requests, ["rsi_14"]).select("body", "reject_reason").collect()) == reasons

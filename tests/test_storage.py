@@ -68,9 +68,9 @@ def test_updates_in_portions_and_a_missed_refresh_end_in_the_same_tables(spark,
     bars.start_from(read_table(spark, odd_dir, "daily_bars"))
     table.refresh(bars)
     updates = read_table(spark, odd_dir, "bar_updates").collect()
-    for portion, is_refreshed in [(updates[:5], True), (updates[5:-9], False), (updates[-9:-4], True), (updates[-4:], True)]:
+    for number, portion in enumerate([updates[:5], updates[5:-9], updates[-9:-4], updates[-4:]]):
         bars.merge(small_table(spark, portion, SCHEMAS["bar_updates"]))
-        if is_refreshed:
+        if number != 1:
             table.refresh(bars)
     assert_matches_sql(table.read(), features_sql.REFRESHED_FEATURES, odd_dir)
     merged = bars.read().select("symbol", "date", *VALUES, "update_id", "action")

@@ -1,5 +1,7 @@
 """Streams lose and double nothing when they are stopped at the worst moment, or when input comes very late."""
 
+import dataclasses
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -31,15 +33,18 @@ STREAMED_TABLES = {
 
 def stop_after_writing(monkeypatch, batch_number, run):
     """Run a stream until a batch has written its output, and fail before Spark can note that it has."""
-    handle = StreamJob._handle_whole_batch
+    start = StreamJob.start
+
+    def start_doomed(job, **trigger):
+        def handle_then_stop(batch, number):
+            job.handle(batch, number)
+            if number == batch_number:
+                raise RuntimeError("stopped on purpose")
 
-    def handle_then_stop(job, batch, number):
-        handle(job, batch, number)
-        if number == batch_number:
-            raise RuntimeError("stopped on purpose")
+        return start(dataclasses.replace(job, handle=handle_then_stop), **trigger)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(StreamJob, "_handle_whole_batch", handle_then_stop)
+        patch.setattr(StreamJob, "start", start_doomed)
         run()
 
 

@@ -14,9 +14,10 @@ from barloom.models.linear import LinearModel
 from barloom.models.scoring import predict
 from barloom.models.training import CANDIDATES, model_store, run_table
 from barloom.plans import end_to_end, end_to_end_sql, features_sql, ingest_sql, monitoring, serving, streams, training
-from barloom.plans.inputs import split_features
+from barloom.plans.inputs import parsed_requests, split_features
 from barloom.plans.inputs_sql import FEATURES
 from barloom.settings import DEFAULTS
+from barloom.sources.requests import accepted
 from tests import brute_force, odd_tables
 from tests.compare import assert_same_rows
 
@@ -54,12 +55,30 @@ def test_the_winner_is_published_and_every_run_recorded(spark, trained):
     assert model_store(spark, folder, "best").run_id() == runs[winner.model_type].run_id
 
 
+@pytest.mark.parametrize("name", ["best", "gradient_boosting"])
+def test_a_trained_model_can_be_served_and_its_log_monitored(spark, odd_dir, trained, tmp_path, name):
+    settings = DEFAULTS.updated(
+        serving={"model_dir": f"{trained[0]}/models/{name}"}, monitoring={"log_dir": f"{tmp_path}/prediction_log"}
+    )
+    requests = accepted(parsed_requests(spark, odd_dir, settings)).fillna(0.0)
+    expected = predict(model_store(spark, trained[0], name).load(), requests).select("request_id", "probability")
+    assert_same_rows(serving.serve_request_batch(spark, odd_dir, settings=settings).select(*expected.columns), expected)
+    assert serving.top_daily_picks(spark, odd_dir, settings=settings).selectExpr("min(probability)").first()[0] > 0.5
+
+    with pytest.raises(FileNotFoundError):
+        monitoring.signal_distribution(spark, odd_dir, settings=settings)
+    serving.append_prediction_log(spark, odd_dir, output_dir=tmp_path, settings=settings)
+    signals = monitoring.signal_distribution(spark, odd_dir, settings=settings)
+    assert signals.selectExpr("sum(n)").first()[0] == expected.count()
+
+
 def test_a_saved_ensemble_is_a_plain_mllib_model(spark, odd_dir, trained):
     rows = split_features(spark, odd_dir, SMALL).rows
     plain = PipelineModel.load(f"{trained[0]}/models/random_forest/version-00000000/model")
     scored = plain.transform(rows).select("symbol", "bar_no", plain.stages[-1].getProbabilityCol()).collect()
-    ours = predict(model_store(spark, trained[0], "random_forest").load(), rows).select("symbol", "bar_no", "probability")
-    assert_same_rows(ours, [(symbol, bar_no, float(vector[1])) for symbol, bar_no, vector in scored])
+    ours = predict(model_store(spark, trained[0], "random_forest").load(), rows)
+    expected = [(symbol, bar_no, float(vector[1])) for symbol, bar_no, vector in scored]
+    assert_same_rows(ours.select("symbol", "bar_no", "probability"), expected)
 
 
 def test_the_earlier_candidate_wins_a_tie(spark, odd_dir, monkeypatch):
@@ -122,7 +141,7 @@ def test_tuning_keeps_the_best_setting_and_hides_other_test_metrics(spark, odd_d
     trials = training.tune_boosting(spark, odd_dir, output_dir=tmp_path).orderBy("max_depth", "rate_pct").collect()
     best = max(trials, key=lambda trial: trial.val_f1)
     assert [trial[:2] for trial in trials] == [(3, 5), (3, 10), (5, 5), (5, 10)]
-    assert [(trial.is_best, trial.test_f1 is not None) for trial in trials] == [(trial == best,) * 2 for trial in trials]
+    assert all(trial.is_best == (trial.test_f1 is not None) == (trial == best) for trial in trials)
     assert run_table(spark, tmp_path).read().count() == 4
 
     model = model_store(spark, tmp_path, "tuned_boosting").load()

@@ -113,7 +113,8 @@ def test_classification_metrics_and_roc_auc(spark):
 def test_backtest_compounds_while_monitoring_sums(spark):
     outcomes = small_table(spark, [(1, 1, 0.1), (0, 1, -0.1), (1, 1, 0.2)], OUTCOMES)
     assert backtest.pooled_backtest(outcomes).first()[:5] == (3, 0.32, 0.188, 0.132, 15.8745)
-    assert performance.signal_performance(outcomes, [], MONITORING).first() == (3, 2, 1, 0.6667, 0.8, False, 0.3, 0.2, None)
+    live = performance.signal_performance(outcomes, [], MONITORING).first()
+    assert live == (3, 2, 1, 0.6667, 0.8, False, 0.3, 0.2, None)
 
 
 def test_constant_returns_have_no_sharpe_ratio_and_endless_growth_no_total(spark):
@@ -139,7 +140,11 @@ def test_stability_index(spark):
     baseline = small_table(spark, [(x, 3, 1.0, 1.0) for x in (0, 0, 0, 1)], schema)
     current = small_table(spark, [(x, 3, None, 1.0) for x in (0, 1, 1, 1)], schema).drop("only_here")
     report = drift.drift_report(baseline, current, [*baseline.columns, "nowhere"], MONITORING).drop("feature_no")
-    expected = [("moved", 1.09861, True, 0.25, 0.75), ("constant", 0.0, False, 3.0, 3.0), ("empty", None, False, 1.0, None)]
+    expected = [
+        ("moved", 1.09861, True, 0.25, 0.75),
+        ("constant", 0.0, False, 3.0, 3.0),
+        ("empty", None, False, 1.0, None),
+    ]
     assert_same_rows(report, expected)
     assert drift.drift_report(baseline, current, ["nowhere"], MONITORING).collect() == []
 
@@ -149,6 +154,7 @@ def test_stability_index(spark):
     [(6, 23, False, False), (7, 23, False, True), (3, 10, False, False), (0, 23, True, True)],
 )
 def test_retraining_verdict(spark, drifted, checked, alert, verdict):
-    drifts = small_table(spark, [(i, f"f{i}", i < drifted) for i in range(checked)], "feature_no int, feature string, drifted boolean")
+    rows = [(i, f"f{i}", i < drifted) for i in range(checked)]
+    drifts = small_table(spark, rows, "feature_no int, feature string, drifted boolean")
     report = performance.monitoring_report(drifts, small_table(spark, [(alert,)], "accuracy_alert boolean"), MONITORING)
     assert report.first() == (alert, checked, drifted, [f"f{i}" for i in range(drifted)], verdict)
