@@ -57,7 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs[options.job]
     offered = {"output_dir": options.output}
     if options.settings:
-        offered["settings"] = load_settings(options.settings)
+        try:
+            offered["settings"] = load_settings(options.settings)
+        except (OSError, ValueError) as error:
+            parser.error(f"{options.settings}: {error}")
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -15,6 +15,7 @@ from barloom.models import newton
 from barloom.models.linear import LinearModel
 from barloom.operators.groups import Groups
 from barloom.settings import LogisticSettings
+from barloom.sources.storage import stage
 
 SYMBOL_MODEL_SCHEMA = "symbol string, n_train bigint, objective double, weights array<double>"
 
@@ -80,8 +81,9 @@ def fit_per_symbol(rows: DataFrame, features: Sequence[str], settings: LogisticS
     the cluster and are fitted together.
     """
     spark, rows = rows.sparkSession, project(rows, ["symbol", "signal", *features], {})
-    groups = Groups.measure(rows, ["symbol"])
     sizes = aggregate(rows, ["symbol"], {"n": "count(*)", "has_both": "min(signal) < max(signal)"})
+    sizes = stage(sizes, "symbol-sizes")
+    groups = Groups.from_counts(sizes.select("symbol", "n"))
     eligible = sizes.where(f"has_both AND n >= {min_rows}")
     if not groups.largest:
         return _fit_in_tasks(rows.join(eligible, "symbol", "left_semi"), features, settings)

@@ -16,8 +16,11 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Convergence is quadratic: once a step promises less than this share of the objective, it is the last one needed.
+# A step that promises less than this share of the objective is the last one needed, if it also promises far less than
+# the step before. Steps that shrink only slowly are held back by an outlier, and go on until they are lost in noise.
 TOLERANCE = 1e-8
+FAST_SHRINKING = 0.01
+NOISE = 1e-13
 MAX_HALVINGS = 30
 
 
@@ -56,6 +59,7 @@ class Search:
         self.best: Optimum | None = None
         self._penalties = np.concatenate([[0.0], penalty / scales[1:] / scales[1:]])
         self._steps_left, self._halvings = max_iterations, 0
+        self._promised = np.inf
 
     def advance(self, sums: np.ndarray) -> None:
         """Take in the sums at the trial weights. A step that did not lower the objective is halved."""
@@ -70,7 +74,9 @@ class Search:
         curvature = sums[1 + size :].reshape(size, size) + np.diag(self._penalties)
         step = solve(curvature, gradient)
         promised = float(gradient @ step) / 2
-        if promised <= TOLERANCE * max(objective, TOLERANCE):
+        tolerance = TOLERANCE if promised <= FAST_SHRINKING * self._promised else NOISE
+        self._promised = promised
+        if promised <= tolerance * max(objective, 1.0):
             self.best, self.trial = Optimum(weights - step, objective - promised, curvature), None
         else:
             self.best, self.trial = Optimum(weights, objective, curvature), weights - step if self._steps_left else None

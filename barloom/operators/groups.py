@@ -1,7 +1,8 @@
 """Finding the groups that are too large for one task, and joining around them.
 
-Most data has no such group, and then the plain window or join is the fastest plan. So operators first count rows per
-key, which reads only the key columns and shuffles only counts, and give special treatment to large groups alone.
+Most data has no such group, and then the plain window or join is the fastest plan. So operators first gauge the rows
+per key, which reads only the key columns and shuffles next to nothing, and give special treatment to large groups
+alone. The sizes only choose a route: every row is processed, and the result is the same by either one.
 """
 
 import operator
@@ -13,9 +14,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, small_table
+from barloom.functions.sql import literal
 
 GROUP_LIMIT_SETTING = "spark.barloom.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 200_000
+DEFAULT_GROUP_LIMIT = 100_000
+
+# Sizes are estimated from so many rows of a group that is just at the limit, which is right to within about 5%.
+GAUGED_ROWS = 400
 
 # The most keys that are ever collected and broadcast.
 MAX_LISTED = 10_000
@@ -43,11 +48,18 @@ class Groups:
 
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str]) -> "Groups":
-        """Count the rows per key. The result also holds for any table with at most as many rows per key."""
-        sizes = aggregate(frame, keys, {"_rows": "count(*)"}).where(f"_rows > {group_limit(frame.sparkSession)}")
-        found = sizes.orderBy(F.expr("_rows").desc()).limit(MAX_LISTED + 1).collect()
-        groups = cls.from_sizes(frame.sparkSession, keys, found)
-        return groups if groups.all_listed else replace(groups, large_rows=frame.count())
+        """Gauge the rows per key. The result also holds for any table with at most as many rows per key."""
+        share = min(GAUGED_ROWS / group_limit(frame.sparkSession), 1.0)
+        gauged = frame.select(*keys).sample(fraction=share, seed=0)
+        return cls.from_counts(aggregate(gauged, keys, {"_rows": f"bigint(count(*) / {literal(share)})"}))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "Groups":
+        """Use a table of the key columns followed by each key's number of rows."""
+        *keys, rows = counts.columns
+        large = counts.where(f"{rows} > {group_limit(counts.sparkSession)}")
+        groups = cls.from_sizes(counts.sparkSession, keys, large.orderBy(F.desc(rows)).take(MAX_LISTED + 1))
+        return groups if groups.all_listed else replace(groups, large_rows=counts.groupBy().sum(rows).first()[0])
 
     @classmethod
     def from_sizes(cls, spark: SparkSession, keys: Sequence[str], sizes: Sequence[Row | tuple] = ()) -> "Groups":

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.indicators import feature_names
-from barloom.models.base import Model
+from barloom.models.base import Model, ModelNotFound
 from barloom.models.linear import model_versions
 from barloom.models.store import ModelStore
 from barloom.operators.bars import daily_prices, keep_tickers
@@ -12,8 +12,8 @@ from barloom.operators.splits import SplitTable, split_by_time
 from barloom.settings import Settings
 from barloom.sources.prediction_log import PredictionLog
 from barloom.sources.requests import distinct_requests, parse_requests
-from barloom.sources.storage import stage
-from barloom.sources.tables import read_table
+from barloom.sources.storage import Location, stage
+from barloom.sources.tables import read_table, table_path
 
 
 def stored_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -44,6 +44,8 @@ def deployed_version(spark: SparkSession, data_dir: str, settings: Settings) ->
         store = ModelStore(spark, settings.serving.model_dir)
         model = store.load()
         return store.versions()[-1], model
+    if not Location(spark, table_path(data_dir, "model_terms")).exists():
+        raise ModelNotFound(f"{data_dir} has no model_terms table; set serving.model_dir to serve a trained model")
     return model_versions(read_table(spark, data_dir, "model_terms")).popitem()
 
 

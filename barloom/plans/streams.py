@@ -80,8 +80,11 @@ def stream_daily_drift(
     """Keep the drift per day and feature, against histograms frozen at training time."""
     folder = output_folder(spark, output_dir)
     log = stream_table(spark, data_dir, "prediction_log", folder)
-    train = split_features(spark, data_dir, settings).part("train")
-    return monitoring.daily_drift(log, train, monitored_features(settings), folder, settings.monitoring).catch_up()
+    histograms = monitoring.FrozenHistograms(spark, folder)
+    if not histograms.exist():
+        train = split_features(spark, data_dir, settings).part("train")
+        histograms.freeze(train, monitored_features(settings, log, train), settings.monitoring.bins)
+    return monitoring.daily_drift(log, histograms, folder, settings.monitoring).catch_up()
 
 
 def stream_accuracy_alerts(

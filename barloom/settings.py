@@ -6,6 +6,13 @@ from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any
 
 
+def _require_lists(section: object, *names: str) -> None:
+    """A lone string would otherwise pass as a list of its letters and silently match nothing."""
+    for name in names:
+        if not isinstance(getattr(section, name), tuple | list | None):
+            raise ValueError(f"The setting {name} must be a list")
+
+
 @dataclass(frozen=True)
 class FeatureSettings:
     """Which bars are used and what is derived from them. Windows and the horizon count bars, not days."""
@@ -21,6 +28,7 @@ class FeatureSettings:
     label_threshold: float = 0.0
 
     def __post_init__(self) -> None:
+        _require_lists(self, "tickers", "extra_columns", "momentum_windows", "volatility_windows", "average_windows")
         windows = (*self.momentum_windows, *self.volatility_windows, *self.average_windows)
         if min(*windows, self.rsi_window, self.volume_window, self.label_horizon) < 1:
             raise ValueError("Windows and the label horizon must span at least one bar")
@@ -104,6 +112,7 @@ class MonitoringSettings:
     drifted_share: float = 0.3
 
     def __post_init__(self) -> None:
+        _require_lists(self, "features")
         if self.bins < 2:
             raise ValueError("A histogram needs at least two bins")
 

@@ -78,7 +78,7 @@ class RawFiles(ABC):
 
     def read(self, kind: str, fields: Sequence[Field]) -> DataFrame:
         """Any fields of the files of one kind."""
-        cells = self._cells(kind, [field.header for field in fields])
+        cells = self.cells(kind, [field.header for field in fields])
         typed = {field.name: field.parse(f"cell_{place}") for place, field in enumerate(fields)}
         return project(project_once(cells, ["file_id", "other_cells"], typed), ["file_id", *typed, "other_cells"], {})
 
@@ -87,7 +87,7 @@ class RawFiles(ABC):
         """A value that changes whenever a file does."""
 
     @abstractmethod
-    def _cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
+    def cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
         """One row per record: ``file_id``, the text under each header as ``cell_0`` and so on, and ``other_cells``."""
 
 
@@ -100,7 +100,7 @@ class LandingTable(RawFiles):
     def fingerprint(self) -> str:
         return checksum(self.files)
 
-    def _cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
+    def cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
         files = self.files.where(f"kind = {literal(kind)}")
         places = {f"place_{i}": f"int(array_position(header, {literal(name)})) - 1" for i, name in enumerate(headers)}
         documents = project_once(files, ["file_id"], {"records": csv_records("content")})
@@ -134,12 +134,12 @@ class LandingFolder(RawFiles):
         listings = (self._read_as("binaryFile", kind) for kind in KINDS if self._has(kind))
         return fingerprint(*(checksum(listing.drop("content")) for listing in listings))
 
-    def _cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
+    def cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
         if not self._has(kind):
-            return LandingTable(small_table(self.spark, [], SCHEMAS["csv_files"]))._cells(kind, headers)
+            return LandingTable(small_table(self.spark, [], SCHEMAS["csv_files"])).cells(kind, headers)
         small = self._read_as("binaryFile", kind).where(f"length <= {self.small_file_bytes}")
         small = project(small, [], {"file_id": _FILE_ID, "kind": literal(kind), "content": "string(content)"})
-        tables = [LandingTable(small)._cells(kind, headers)]
+        tables = [LandingTable(small).cells(kind, headers)]
         for header, has_line_breaks, paths in self._layouts(kind):
             records = self.spark.read.csv(
                 [_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(path)) for path in paths],

@@ -34,6 +34,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def new_temporary_folder(self, prefix: str) -> str:
+        """Make a folder of a new name inside this one. It, and only it, is removed when the application ends."""
+        child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        self._files.deleteOnExit(child)
+        return child.toString()
+
     def write_text(self, text: str) -> None:
         """Write a small text file, creating the folders above it."""
         stream = self._files.create(self._path, True)
@@ -74,12 +81,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It, and only it, is removed when the application ends."""
-    path = f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    folder = Location(spark, path)
-    folder._files.mkdirs(folder._path)
-    folder._files.deleteOnExit(folder._path)
-    return path
+    """A new folder inside the shared one, which lasts as long as the application."""
+    return Location(spark, checkpoint_folder(spark)).new_temporary_folder(purpose)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -34,8 +34,12 @@ class StreamJob:
             writer = writer.trigger(**trigger)
 
         # A query copies the session's options when it starts, so they need to hold only for that moment.
-        conf = self.stream.sparkSession.conf
-        added = {key: value for key, value in STATE_OPTIONS.items() if conf.get(key, None) is None}
+        conf, context = self.stream.sparkSession.conf, self.stream.sparkSession.sparkContext
+        defaults = dict(STATE_OPTIONS)
+        if context.master.startswith("local"):
+            # State partitions are never coalesced, and Spark's default of 200 would open as many stores on one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        added = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
         try:
             for key, value in added.items():
                 conf.set(key, value)

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import aggregate, extend, feature_name, project
+from barloom.functions.frames import aggregate, extend, feature_name, for_every_feature, project
 from barloom.functions.histograms import bin_counts
 from barloom.functions.numeric import finite, ratio
 from barloom.functions.sql import literal
@@ -15,7 +15,7 @@ from barloom.settings import MonitoringSettings
 from barloom.sources.journal import AppendTable
 from barloom.streaming.job import StreamJob, first_deliveries, keep_appending, keep_current
 
-_HISTOGRAM_SCHEMA = "feature string, low double, high double, n_ref bigint, ref_counts array<bigint>"
+_HISTOGRAM_SCHEMA = "feature_no int, feature string, low double, high double, n_ref bigint, ref_counts array<bigint>"
 
 
 def signal_counts(log: DataFrame, folder: str) -> StreamJob:
@@ -24,26 +24,37 @@ def signal_counts(log: DataFrame, folder: str) -> StreamJob:
     return keep_current(hourly_signal_counts(entries), ["symbol", "hour_start"], folder, "signal_counts")
 
 
-def daily_drift(
-    log: DataFrame, train: DataFrame, features: Sequence[str], folder: str, settings: MonitoringSettings
-) -> StreamJob:
-    """Keep the stability index per day and feature in ``daily_drift``.
+class FrozenHistograms(AppendTable):
+    """The train rows' histogram of every feature, stored once so that a stream's bins never move."""
 
-    The bins span the train rows alone and are frozen in ``training_histograms`` on the first start. Counts in fixed
-    bins simply add up, so the stream's state is one small histogram per day and feature.
-    """
-    features = [name for name in features if name in log.columns and name in train.columns]
-    frozen = _frozen_histograms(train, features, settings.bins, f"{folder}/training_histograms")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/training_histograms", _HISTOGRAM_SCHEMA)
 
-    def per_feature(column: str) -> list:
-        return [frozen[name][column] if name in frozen else None for name in features]
+    def exist(self) -> bool:
+        """Whether they have been frozen yet."""
+        return bool(self.journal.steps())
 
-    ranged = with_ranges(extend(log, {"date": "date(timestamp)"}), per_feature("low"), per_feature("high"))
+    def freeze(self, train: DataFrame, features: Sequence[str], bins: int) -> None:
+        """Store one row per feature, on bins that span the train rows alone."""
+        values = binned_values(with_ranges(train, *value_ranges(train, features).first()), [], features, bins)
+        counts = {"n_ref": "count(*)", "ref_counts": bin_counts(bins, "1")}
+        self.append(for_every_feature(aggregate(values, ["feature_no", "low", "high"], counts), features), 0)
+
+
+def daily_drift(log: DataFrame, histograms: FrozenHistograms, folder: str, settings: MonitoringSettings) -> StreamJob:
+    """Keep the stability index per day and feature in ``daily_drift``.
+
+    Counts in fixed bins simply add up, so the stream's state is one small histogram per day and feature.
+    """
+    frozen = sorted(histograms.read().collect())
+    features = [row.feature for row in frozen]
+    days = extend(log, {"date": "date(timestamp)"})
+    ranged = with_ranges(days, [row.low for row in frozen], [row.high for row in frozen])
     counts = {"n_cur": "count(*)", "cur_counts": bin_counts(settings.bins, "1")}
     current = aggregate(binned_values(ranged, ["date"], features, settings.bins), ["date", "feature_no"], counts)
     baseline = {
-        "n_ref": f"cast({literal(per_feature('n_ref'))} AS array<bigint>)[feature_no]",
-        "ref_counts": f"cast({literal(per_feature('ref_counts'))} AS array<array<bigint>>)[feature_no]",
+        "n_ref": f"cast({literal([row.n_ref for row in frozen])} AS array<bigint>)[feature_no]",
+        "ref_counts": f"cast({literal([row.ref_counts for row in frozen])} AS array<array<bigint>>)[feature_no]",
     }
     drift = with_verdict(extend(current, baseline), settings).selectExpr(
         "date", f"{feature_name(features)} AS feature", "n_cur AS n", "psi", "drifted"
@@ -51,17 +62,6 @@ def daily_drift(
     return keep_current(drift, ["date", "feature"], folder, "daily_drift")
 
 
-def _frozen_histograms(train: DataFrame, features: Sequence[str], bins: int, path: str) -> dict:
-    """The stored histogram of each feature with train values, made now if there are none yet."""
-    stored = AppendTable(train.sparkSession, path, _HISTOGRAM_SCHEMA)
-    if not stored.journal.steps():
-        values = binned_values(with_ranges(train, *value_ranges(train, features).first()), [], features, bins)
-        counts = {"n_ref": "count(*)", "ref_counts": bin_counts(bins, "1")}
-        histograms = aggregate(values, ["feature_no", "low", "high"], counts)
-        stored.append(extend(histograms, {"feature": feature_name(features)}))
-    return {row.feature: row for row in stored.read().collect()}
-
-
 def accuracy_alerts(outcomes: DataFrame, folder: str, settings: MonitoringSettings, weeks: int = 4) -> StreamJob:
     """Keep each model's accuracy over windows of ``weeks`` weeks, one starting every Monday, in ``accuracy_alerts``.
 

@@ -147,7 +147,7 @@ def _csv(rng: random.Random, header: list[str], rows: list[tuple]) -> str:
     for row in rows:
         cells = [_rarely(rng, [*row, 'see "x",\ny'][place], junk, 0.002) for place in order]
         writer.writerows(_rarely(rng, [cells], [[cells[:-2]], [[*cells, "surplus"]], [[], cells]], 0.006))
-    return rng.choice(["", "﻿"]) + text.getvalue()
+    return rng.choice(["", "\ufeff"]) + text.getvalue()
 
 
 def _features(rng: random.Random) -> dict[str, float]:

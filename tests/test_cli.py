@@ -15,7 +15,12 @@ def test_example_settings_are_the_defaults():
 
 @pytest.mark.parametrize(
     "sections",
-    [{"features": {"rsi_windw": 7}}, {"features": {"average_windows": [0]}}, {"training": {"test_share": 0.9}}],
+    [
+        {"features": {"rsi_windw": 7}},
+        {"features": {"average_windows": [0]}},
+        {"features": {"tickers": "ZYQORV"}},
+        {"training": {"test_share": 0.9}},
+    ],
 )
 def test_misspelled_or_impossible_settings_are_refused(sections):
     with pytest.raises(ValueError):

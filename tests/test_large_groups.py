@@ -51,6 +51,13 @@ def test_more_large_groups_than_can_be_listed(spark, odd_dir, group_limit, monke
     assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
 
 
+def test_large_groups_are_found_at_the_default_limit(spark):
+    key = "CASE WHEN id >= 600000 THEN -1 WHEN id >= 150000 THEN id DIV 50000 END AS key"
+    groups = Groups.measure(spark.range(900_000).selectExpr(key), ["key"])
+    assert groups.largest == ((-1,), (None,))
+    assert groups.large_rows == pytest.approx(450_000, rel=0.1)
+
+
 def test_no_window_sees_more_than_the_limit_even_among_copies(spark, group_limit):
     group_limit(100)
     rows = spark.range(3000).selectExpr("IF(id < 2000, 'hot', string(id DIV 50)) AS key", "greatest(id, 1000) AS value")

@@ -119,6 +119,13 @@ def test_constant_repeated_and_separating_inputs_still_converge(spark):
     assert brute_force.objective(rows, fit.weights, names) == pytest.approx(best)
 
 
+def test_an_outlier_that_fits_the_trend_does_not_end_the_search_early(spark):
+    usual = [(int(x % 3 > 0) if x > 0 else int(x % 3 == 0), x / 10) for x in range(-30, 31)]
+    fit = fit_logistic(small_table(spark, [*usual, (1, 1e10)], "signal int, x double"), ["x"], LogisticSettings())
+    expected = brute_force.logistic_optimum(pd.DataFrame(usual, columns=["signal", "x"]), ["x"])
+    assert fit.weights == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_huge_outlier_does_not_overflow(spark):
     table = small_table(spark, [(0, 1.0), (1, 2.0), (0, 3.0), (1, 1e250)], "signal int, x double")
     assert np.isfinite(fit_logistic(table, ["x"], LogisticSettings()).weights).all()

@@ -1,12 +1,17 @@
 """Reading raw CSV files and JSON requests. All files and bodies, broken ones too, are made up for the test."""
 
+import contextlib
+import csv
 import datetime
+import io
 import json
+import math
 
 import pytest
 
 from barloom.functions.frames import small_table
 from barloom.plans import end_to_end, ingest
+from barloom.plans.inputs_sql import FEATURES, VALUES
 from barloom.settings import DEFAULTS
 from barloom.sources.raw_files import LandingFolder, LandingTable, open_raw_files
 from barloom.sources.requests import parse_requests
@@ -14,6 +19,7 @@ from barloom.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
 
 DAY = datetime.date(2023, 1, 2)
+VALUE_HEADERS = ("Open", "High", "Low", "Close", "Adj Close", "Volume")
 
 
 def write_files(folder, files):
@@ -39,7 +45,7 @@ def test_columns_are_found_by_name_in_each_file(landing, request):
     files = landing(
         "bars",
         "Date,Symbol,Close,Volume\n2023-01-02,NA,1.5,10\n\n2023-01-02, A ,2\n2023-01-02,B,NA,null",
-        '﻿"Volume","Note","Symbol","close"\r\n"7","a,""b""\r\nc","","9",surplus\r\n',
+        '\ufeff"Volume","Note","Symbol","close"\r\n"7","a,""b""\r\nc","","9",surplus\r\n',
         "Date,Symbol,Close\n",
     )
     expected = [("NA", DAY, 1.5, 10.0), (" A ", DAY, 2.0, None), (None, None, None, 7.0)]
@@ -119,3 +125,48 @@ def test_requests_are_rejected_for_their_first_fault(spark):
     }
     requests = small_table(spark, [(i, None, body) for i, body in enumerate(reasons)], SCHEMAS["score_requests"])
     assert dict(parse_requests(requests, ["rsi_14"]).select("body", "reject_reason").collect()) == reasons
+
+
+def plain_number(value):
+    if isinstance(value, bool) or not isinstance(value, str | int | float) or set(str(value)) - set("0123456789+-.eE "):
+        return None
+    with contextlib.suppress(ValueError):
+        return float(value) if math.isfinite(float(value)) else None
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_files_read_as_with_the_csv_module(spark, request, folder):
+    def plain_date(text):
+        with contextlib.suppress(ValueError):
+            return datetime.datetime.strptime(text, "%Y-%m-%d").date() if len(text or "") == 10 else None
+
+    data_dir, expected = request.getfixturevalue(folder), []
+    for file in read_table(spark, data_dir, "csv_files").where("kind = 'bars'").collect():
+        for record in csv.DictReader(io.StringIO(file.content.removeprefix("\ufeff"), newline="")):
+            values = [plain_number(record.get(name)) for name in VALUE_HEADERS]
+            if values != [None] * 6:
+                expected.append((file.file_id, record.get("Symbol") or None, plain_date(record.get("Date")), *values))
+    assert_same_rows(ingest.load_bar_files(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_requests_read_as_with_the_json_module(spark, request, folder):
+    def reason(body):
+        try:
+            fields = json.loads(body or "", parse_constant=int)
+        except ValueError:
+            return "bad_json"
+        if not isinstance(fields, dict):
+            return "bad_json"
+        if not isinstance(fields.get("symbol"), str):
+            return "symbol"
+        checked = [*VALUES, *(name for name in FEATURES if fields.get(name) is not None)]
+        return next((name for name in checked if plain_number(fields.get(name)) is None), None)
+
+    requests = read_table(spark, request.getfixturevalue(folder), "score_requests")
+    for row in parse_requests(requests, FEATURES).collect():
+        assert row.reject_reason == reason(row.body)
+        if row.reject_reason is None:
+            sent = json.loads(row.body)
+            assert row.symbol == sent["symbol"]
+            assert all(row[name] == plain_number(sent.get(name)) for name in (*VALUES, *FEATURES))
