@@ -64,10 +64,15 @@ def feature_name(features: Sequence[str], number: str = "feature_no") -> str:
     return f"cast({literal(features)} AS array<string>)[{number}]"
 
 
+def join_per_feature(rows: DataFrame, per_feature: DataFrame) -> DataFrame:
+    """Left-join a table with at most one row per ``feature_no``, which is therefore small enough to broadcast."""
+    return rows.join(F.broadcast(per_feature), "feature_no", "left")
+
+
 def for_every_feature(per_feature: DataFrame, features: Sequence[str]) -> DataFrame:
     """Name the rows of a table keyed by ``feature_no``, adding an empty row for each feature that it lacks."""
     names = small_table(per_feature.sparkSession, enumerate(features), "feature_no int, feature string")
-    return names.join(F.broadcast(per_feature), "feature_no", "left")
+    return join_per_feature(names, per_feature)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -93,10 +93,15 @@ def indicator_layers(look: Lookback, settings: FeatureSettings) -> list[dict[str
 
 
 def feature_names(settings: FeatureSettings) -> list[str]:
-    """The features that the settings give, in the order in which models take them."""
+    """The features that are derived under the settings, in their fixed order."""
     return list(_features(settings))
 
 
+def input_names(settings: FeatureSettings) -> list[str]:
+    """What models are trained on and requests may send: any extra columns of the bars, then the derived features."""
+    return [*settings.extra_columns, *feature_names(settings)]
+
+
 def strength_index(mean_gain: str, mean_loss: str) -> str:
     """The relative strength index. Without any loss it is undefined, so null rather than 100."""
     return finite(f"100 - 100 / (1 + try_divide({mean_gain}, {mean_loss}))")

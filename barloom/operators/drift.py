@@ -8,8 +8,17 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from barloom.functions.frames import aggregate, extend, feature_name, feature_values, for_every_feature, project
+from pyspark.sql import functions as F
+
+from barloom.functions.frames import (
+    aggregate,
+    extend,
+    feature_name,
+    feature_values,
+    for_every_feature,
+    join_per_feature,
+    project,
+)
 from barloom.functions.histograms import bin_counts, bin_edge, equal_width_bin, stability_index
 from barloom.functions.numeric import INFINITY, finite
 from barloom.functions.sql import array_of, literal, quoted
@@ -54,6 +63,11 @@ def with_ranges(rows: DataFrame, lows: Sequence[float | None], highs: Sequence[f
     return extend(rows, {name: f"cast({literal(values)} AS array<double>)" for name, values in ranges.items()})
 
 
+def with_own_ranges(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Give all rows the ranges that they span together."""
+    return with_ranges(rows, *value_ranges(rows, features).first())
+
+
 def binned_values(ranged: DataFrame, keep: Sequence[str], features: Sequence[str], bins: int) -> DataFrame:
     """One row per finite value of rows that carry ``lows`` and ``highs``, with its ``bin``, ``low`` and ``high``."""
     values = feature_values(ranged, [*keep, "lows", "highs"], features)
@@ -61,10 +75,8 @@ def binned_values(ranged: DataFrame, keep: Sequence[str], features: Sequence[str
     return extend(values, {"bin": equal_width_bin("value", "low", "high", bins)})
 
 
-def shared_histograms(samples: DataFrame, features: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``feature_no``: both samples' sizes, means and counts in equal bins that span them both."""
-    ranges = value_ranges(samples, features, by)
-    ranged = look_up(samples, ranges, by) if by else with_ranges(samples, *ranges.first())
+def shared_histograms(ranged: DataFrame, features: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``feature_no``: both samples' sizes, means and counts in equal bins over the rows' ranges."""
     keys = [*by, "feature_no", "low", "high"]
     values = binned_values(ranged, [*by, "is_current"], features, bins)
     cells = aggregate(values, [*keys, "is_current", "bin"], {"n": "count(*)", "total": "sum(value)"})
@@ -87,7 +99,7 @@ def drift_report(
 ) -> DataFrame:
     """One row per feature that both tables have: its stability index, the verdict and both means, rounded."""
     samples, shared = as_samples(baseline, current, features)
-    histograms = for_every_feature(shared_histograms(samples, shared, settings.bins), shared)
+    histograms = for_every_feature(shared_histograms(with_own_ranges(samples, shared), shared, settings.bins), shared)
     return with_verdict(histograms, settings).selectExpr(
         "feature_no",
         "feature",
@@ -100,7 +112,7 @@ def drift_report(
 
 def histogram_rows(samples: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The shared histograms with one row per bin, for the features that have values in both samples."""
-    histograms = shared_histograms(samples, features, bins).where(_IN_BOTH)
+    histograms = shared_histograms(with_own_ranges(samples, features), features, bins).where(_IN_BOTH)
     return extend(histograms, {"bin": f"explode(sequence(0, {bins - 1}))"}).selectExpr(
         f"{feature_name(features)} AS feature",
         "bin",
@@ -116,8 +128,7 @@ def grouped_drift(
     samples: DataFrame, features: Sequence[str], by: Sequence[str], settings: MonitoringSettings
 ) -> DataFrame:
     """The stability index within each group, on the group's own bins, where it has values in both samples."""
-    verdicts = with_verdict(shared_histograms(samples, features, settings.bins, by).where(_IN_BOTH), settings)
-    return verdicts.selectExpr(*by, f"{feature_name(features)} AS feature", "n_ref", "n_cur", "psi", "drifted")
+    return _drift_within(look_up(samples, value_ranges(samples, features, by), by), features, by, settings)
 
 
 def monthly_drift(log: DataFrame, features: Sequence[str], settings: MonitoringSettings) -> DataFrame:
@@ -127,7 +138,16 @@ def monthly_drift(log: DataFrame, features: Sequence[str], settings: MonitoringS
     is_current = f"month_start > {literal(first)}"
     compared_in = f"explode(IF({is_current}, array(month_start), cast({literal(later)} AS array<date>)))"
     samples = project(rows, features, {"is_current": is_current, "month": compared_in})
-    return grouped_drift(samples.withColumnRenamed("month", "month_start"), features, ["month_start"], settings)
+    one_row_per_month = F.broadcast(value_ranges(samples, features, ["month"]))
+    drifts = _drift_within(samples.join(one_row_per_month, "month"), features, ["month"], settings)
+    return drifts.withColumnRenamed("month", "month_start")
+
+
+def _drift_within(
+    ranged: DataFrame, features: Sequence[str], by: Sequence[str], settings: MonitoringSettings
+) -> DataFrame:
+    verdicts = with_verdict(shared_histograms(ranged, features, settings.bins, by).where(_IN_BOTH), settings)
+    return verdicts.selectExpr(*by, f"{feature_name(features)} AS feature", "n_ref", "n_cur", "psi", "drifted")
 
 
 def quantile_drift(samples: DataFrame, features: Sequence[str], settings: MonitoringSettings) -> DataFrame:
@@ -142,7 +162,7 @@ def quantile_drift(samples: DataFrame, features: Sequence[str], settings: Monito
     sizes = aggregate(counts, ["feature_no"], {"all_ref": "sum(n_ref)", "all_cur": "sum(n_cur)"})
     ranked = running_sums(counts, Groups.measure(counts, ["feature_no"]), ["value"], {"ref": "n_ref", "cur": "n_cur"})
 
-    ranked = extend(ranked.join(sizes.hint("broadcast"), "feature_no"), {"cut": f"explode(sequence(1, {bins - 1}))"})
+    ranked = extend(join_per_feature(ranked, sizes), {"cut": f"explode(sequence(1, {bins - 1}))"})
     is_cut = f"(cut * all_ref + {bins - 1}) DIV {bins} BETWEEN ref - n_ref + 1 AND ref"
     found = {
         "n_ref": "max(all_ref)",
@@ -167,7 +187,7 @@ def _snap_to_brackets(values: DataFrame, samples: DataFrame, features: Sequence[
     sketch = f"percentile_approx(value, {literal(ranks)}, {SKETCH_ACCURACY})"
     brackets = aggregate(baseline, ["feature_no"], {"ends": sketch})
     cases = " ".join(f"WHEN value <= ends[{i + 1}] THEN greatest(value, ends[{i}])" for i in range(0, len(ranks), 2))
-    bracketed = values.join(brackets.hint("broadcast"), "feature_no", "left")
+    bracketed = join_per_feature(values, brackets)
     return project(bracketed, ["is_current", "feature_no"], {"value": f"CASE {cases} ELSE {INFINITY} END"})
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.frames import aggregate, extend, project
 from barloom.functions.metrics import ACCURACY, CONFUSION_COUNTS, F1, PRECISION, RECALL
 from barloom.functions.numeric import finite, is_finite, ratio_or_zero
+from barloom.functions.sql import literal
 from barloom.operators.groups import Groups
 from barloom.operators.series import running_sums
 
@@ -40,7 +41,7 @@ def approximate_roc_auc(outcomes: DataFrame, by: Sequence[str], points: int = 10
     Each class is replaced by ``points`` evenly spaced quantiles of its scores. That moves its distribution function by
     at most 0.5 / points, and the sketch by 0.1 / points more, so the area is off by at most 1.2 / points.
     """
-    ranks = f"array({', '.join(f'{(i + 0.5) / points!r}D' for i in range(points))})"
+    ranks = literal([(i + 0.5) / points for i in range(points)])
     sketches = {
         f"class_{label}": f"percentile_approx(IF(actual_signal = {label}, score, NULL), {ranks}, {10 * points})"
         for label in (0, 1)
@@ -50,6 +51,8 @@ def approximate_roc_auc(outcomes: DataFrame, by: Sequence[str], points: int = 10
     classes = aggregate(outcomes.where(_IS_SCORED), by, {**sizes, **sketches})
     classes = classes.selectExpr(*keys, "posexplode(array(class_0, class_1)) AS (actual_signal, scores)")
     stand_ins = classes.selectExpr(*keys, "actual_signal", "explode(scores) AS score")
+
+    # A group now has at most twice ``points`` rows, so none is large.
     area = _area(aggregate(stand_ins, [*keys, "score"], _CLASS_COUNTS), Groups.from_sizes(outcomes.sparkSession, keys))
     return area.selectExpr(*by, "all_positives AS n_positive", "all_negatives AS n_negative", "roc_auc")
 

@@ -14,6 +14,7 @@ from barloom.operators.groups import look_up
 from barloom.operators.market import UNKNOWN, industries
 from barloom.settings import FeatureSettings, MonitoringSettings
 
+# The text of the report's error column, which readers of the report match on.
 NO_OUTCOMES = "No actual outcomes available yet"
 
 # A prediction is tied to a price at most this many days old, which bridges a long weekend.

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from barloom.functions.frames import aggregate, complete_rows, extend, project
-from barloom.functions.indicators import feature_names
+from barloom.functions.indicators import feature_names, input_names
 from barloom.functions.numeric import sigmoid
 from barloom.functions.sql import BEFORE_HERE, aliased, array_of, literal, quoted, struct_of, window
 from barloom.models.base import Model
@@ -74,12 +74,12 @@ def compare_versions(requests: DataFrame, versions: Mapping[int, LinearModel], o
 
 def scorable_bars(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The dated bars that have every feature. Unlike training rows they need no label, so the newest ones count."""
-    return complete_rows(with_features(bars, settings), [*BAR_ID, *feature_names(settings)])
+    return complete_rows(with_features(bars, settings), [*BAR_ID, *input_names(settings)])
 
 
 def latest_signals(bars: DataFrame, model: Model, settings: FeatureSettings) -> DataFrame:
     """The signal of each symbol's newest scorable bar, and by how many days that bar trails the newest of all."""
-    scored = answer(model, scorable_bars(bars, settings), feature_names(settings))
+    scored = answer(model, scorable_bars(bars, settings), input_names(settings))
     newest = {name: f"max_by({name}, bar_no)" for name in ("date", "signal", "probability")}
     signals = stage(extend(aggregate(scored, ["symbol"], newest), {"confidence": CONFIDENCE}), "signals")
     today = signals.selectExpr("max(date)").first()[0]
@@ -88,7 +88,7 @@ def latest_signals(bars: DataFrame, model: Model, settings: FeatureSettings) ->
 
 def top_picks(bars: DataFrame, model: Model, settings: FeatureSettings, picks: int = 10) -> DataFrame:
     """Each date's strongest buy signals. Every task keeps only its own best ``picks`` of a date before the shuffle."""
-    scored = answer(model, scorable_bars(bars, settings), feature_names(settings))
+    scored = answer(model, scorable_bars(bars, settings), input_names(settings))
     last_of_day = {name: f"max_by({name}, bar_no)" for name in ("signal", "margin", "probability")}
     buys = aggregate(scored, ["symbol", "date"], last_of_day).where("signal = 1")
     ranked = extend(buys, {"pick_no": "row_number() OVER (PARTITION BY date ORDER BY margin DESC, symbol)"})

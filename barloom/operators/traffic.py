@@ -69,5 +69,5 @@ def heavy_symbols(log: DataFrame, min_percent: int = 1) -> DataFrame:
     Partial aggregation shrinks a heavy symbol to one row per task, so exact counts cost no more than a sketch would.
     """
     counts = aggregate(extend(log, _MONTH), ["month_start", "symbol"], {"estimated_rows": "count(*)"})
-    months = aggregate(counts, ["month_start"], {"month_rows": "sum(estimated_rows)"})
-    return counts.join(F.broadcast(months), "month_start").where(f"estimated_rows * 100 >= month_rows * {min_percent}")
+    one_row_per_month = F.broadcast(aggregate(counts, ["month_start"], {"month_rows": "sum(estimated_rows)"}))
+    return counts.join(one_row_per_month, "month_start").where(f"estimated_rows * 100 >= month_rows * {min_percent}")

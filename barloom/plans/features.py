@@ -10,7 +10,7 @@ from barloom.functions.sql import array_of, literal, quoted
 from barloom.operators import features, market, smoothing
 from barloom.operators.bars import drop_empty_bars, keep_tickers
 from barloom.operators.features import BAR_ID
-from barloom.plans.inputs import prices
+from barloom.plans.inputs import model_bars, prices
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.feature_files import write_feature_csv
 from barloom.sources.storage import Location, output_folder, save_table
@@ -31,7 +31,7 @@ def build_feature_table(
 
     ``feature_report.json`` lists the model inputs in order and counts the rows before and after the drop.
     """
-    folder, bars = output_folder(spark, output_dir), read_table(spark, data_dir, "daily_bars")
+    folder, bars = output_folder(spark, output_dir), model_bars(spark, data_dir, settings)
     table = save_table(features.feature_table(bars, settings.features), f"{folder}/features")
     write_feature_csv(table.drop("bar_no"), f"{folder}/features_csv")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.indicators import feature_names
+from barloom.functions.indicators import input_names
 from barloom.models.base import Model, ModelNotFound
 from barloom.models.linear import model_versions
 from barloom.models.store import ModelStore
@@ -16,9 +16,14 @@ from barloom.sources.storage import Location, stage
 from barloom.sources.tables import read_table, table_path
 
 
+def model_bars(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The stored bars, with the extra columns that the settings make model inputs."""
+    return read_table(spark, data_dir, "daily_bars", settings.features.extra_columns)
+
+
 def stored_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The feature table of ``daily_bars`` with ``label_date``, computed once for the passes that follow."""
-    bars = read_table(spark, data_dir, "daily_bars")
+    bars = model_bars(spark, data_dir, settings)
     return stage(feature_table(bars, settings.features, with_label_date=True), "features")
 
 
@@ -35,7 +40,7 @@ def prices(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
 def parsed_requests(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Every request once, typed and checked."""
     requests = distinct_requests(read_table(spark, data_dir, "score_requests"))
-    return parse_requests(requests, feature_names(settings.features))
+    return parse_requests(requests, input_names(settings.features))
 
 
 def deployed_version(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[int, Model]:
@@ -58,7 +63,7 @@ def logged_predictions(spark: SparkSession, data_dir: str, settings: Settings) -
     """The log to monitor: the JSON Lines log in the settings' ``log_dir``, or else the ``prediction_log`` table."""
     if not settings.monitoring.log_dir:
         return read_table(spark, data_dir, "prediction_log")
-    log = PredictionLog(spark, settings.monitoring.log_dir, feature_names(settings.features))
+    log = PredictionLog(spark, settings.monitoring.log_dir, input_names(settings.features))
     if not log.journal.steps():
         raise FileNotFoundError(f"No prediction log in {settings.monitoring.log_dir}")
     return log.read().withColumnRenamed("request_id", "entry_id")
@@ -67,5 +72,5 @@ def logged_predictions(spark: SparkSession, data_dir: str, settings: Settings) -
 def monitored_features(settings: Settings, *tables: DataFrame) -> list[str]:
     """The features to watch, without those that one of the tables has no column for."""
     listed = settings.monitoring.features
-    names = feature_names(settings.features) if listed is None else dict.fromkeys(listed)
+    names = input_names(settings.features) if listed is None else dict.fromkeys(listed)
     return [name for name in names if all(name in table.columns for table in tables)]

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.frames import extend, small_table
-from barloom.functions.indicators import feature_names
+from barloom.functions.indicators import input_names
 from barloom.functions.sql import literal
 from barloom.models.linear import model_versions
 from barloom.models.scoring import answer
 from barloom.models.training import fit_candidate, model_store
 from barloom.operators import serving
-from barloom.plans.inputs import deployed_model, parsed_requests, split_features
+from barloom.plans.inputs import deployed_model, model_bars, parsed_requests, split_features
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.prediction_log import PredictionLog
 from barloom.sources.requests import accepted
@@ -31,7 +31,7 @@ def validate_requests(
 
 def service_health(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each day's requests, retries and rejections, and those that were scored on no feature at all."""
-    return serving.request_health(read_table(spark, data_dir, "score_requests"), feature_names(settings.features))
+    return serving.request_health(read_table(spark, data_dir, "score_requests"), input_names(settings.features))
 
 
 def serve_request_batch(
@@ -40,7 +40,7 @@ def serve_request_batch(
     """Answer every valid request with the deployed model, and write the responses with the time of scoring."""
     model, folder = deployed_model(spark, data_dir, settings), output_folder(spark, output_dir)
     requests = accepted(_check_requests(spark, data_dir, folder, settings).where("verdict = 'accepted'"))
-    responses = answer(model, requests, feature_names(settings.features)).select(*RESPONSE_COLUMNS)
+    responses = answer(model, requests, input_names(settings.features)).select(*RESPONSE_COLUMNS)
     return save_table(extend(responses, {"scored_at": "current_timestamp()"}), f"{folder}/responses").drop("scored_at")
 
 
@@ -51,7 +51,7 @@ def append_prediction_log(
 
     Past days go in first, and the latest day, which is still filling, follows as an append of its own.
     """
-    model, features = deployed_model(spark, data_dir, settings), feature_names(settings.features)
+    model, features = deployed_model(spark, data_dir, settings), input_names(settings.features)
     log = PredictionLog(spark, f"{output_folder(spark, output_dir)}/prediction_log", features)
     unlogged = accepted(parsed_requests(spark, data_dir, settings)).join(log.read(), "request_id", "left_anti")
     responses = stage(answer(model, unlogged, features), "responses")
@@ -65,7 +65,7 @@ def save_reload_and_serve(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hand a freshly fitted model to serving through its saved files, and show both copies' answers side by side."""
-    table, features = split_features(spark, data_dir, settings), feature_names(settings.features)
+    table, features = split_features(spark, data_dir, settings), input_names(settings.features)
     if not table.can_train:
         scores = "probability double, fitted_probability double, confidence double"
         return small_table(spark, [], f"request_id bigint, symbol string, signal int, {scores}")
@@ -84,7 +84,7 @@ def align_request_features(spark: SparkSession, data_dir: str, *, settings: Sett
     """Put each request's features into the deployed model's order, and show which were silently defaulted."""
     requests = accepted(parsed_requests(spark, data_dir, settings))
     model = deployed_model(spark, data_dir, settings)
-    return serving.aligned_features(requests, model, feature_names(settings.features))
+    return serving.aligned_features(requests, model, input_names(settings.features))
 
 
 def complete_bare_requests(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,7 +97,7 @@ def shadow_score_versions(spark: SparkSession, data_dir: str, *, settings: Setti
     """Replay all requests through every saved model version, to see how many signals a rollback would change."""
     versions = model_versions(read_table(spark, data_dir, "model_terms"))
     requests = accepted(parsed_requests(spark, data_dir, settings))
-    return serving.compare_versions(requests, versions, feature_names(settings.features))
+    return serving.compare_versions(requests, versions, input_names(settings.features))
 
 
 def latest_signals(
@@ -105,14 +105,14 @@ def latest_signals(
 ) -> DataFrame:
     """Overwrite the table of current signals with the deployed model's view of each ticker's newest complete bar."""
     model = deployed_model(spark, data_dir, settings)
-    signals = serving.latest_signals(read_table(spark, data_dir, "daily_bars"), model, settings.features)
+    signals = serving.latest_signals(model_bars(spark, data_dir, settings), model, settings.features)
     return save_table(signals, f"{output_folder(spark, output_dir)}/current_signals")
 
 
 def top_daily_picks(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the whole history with the deployed model and list each day's ten strongest buy signals."""
     model = deployed_model(spark, data_dir, settings)
-    return serving.top_picks(read_table(spark, data_dir, "daily_bars"), model, settings.features)
+    return serving.top_picks(model_bars(spark, data_dir, settings), model, settings.features)
 
 
 def _check_requests(spark: SparkSession, data_dir: str, folder: str, settings: Settings) -> DataFrame:

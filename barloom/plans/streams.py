@@ -6,7 +6,7 @@ Run again with the same ``output_dir``, each one resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.frames import small_table
-from barloom.functions.indicators import feature_names
+from barloom.functions.indicators import input_names
 from barloom.models.training import fit_candidate, model_store
 from barloom.plans.inputs import deployed_model, deployed_version, monitored_features, split_features
 from barloom.settings import DEFAULTS, Settings
@@ -48,7 +48,7 @@ def serve_request_stream(
     """Answer or reject each arriving request exactly once with the deployed model, and log its prediction."""
     model, folder = deployed_model(spark, data_dir, settings), output_folder(spark, output_dir)
     requests = stream_table(spark, data_dir, "score_requests", folder)
-    served = serve_requests(requests, model, f"{folder}/service", feature_names(settings.features)).catch_up()
+    served = serve_requests(requests, model, f"{folder}/service", input_names(settings.features)).catch_up()
     return served.select("request_id", "reject_reason", "symbol", "signal", "confidence")
 
 
@@ -64,7 +64,7 @@ def stream_score_trained_model(
             return small_table(spark, [], _RESPONSE_SCHEMA)
         store.publish(fit_candidate("random_forest", table, settings.training))
     requests = stream_table(spark, data_dir, "score_requests", folder)
-    job = serve_requests(requests, store.load(), f"{folder}/forest_service", feature_names(settings.features))
+    job = serve_requests(requests, store.load(), f"{folder}/forest_service", input_names(settings.features))
     return job.catch_up().where("reject_reason IS NULL").drop("reject_reason")
 
 

@@ -108,8 +108,9 @@ class LandingTable(RawFiles):
         keep = ["file_id", "header", *places]
         records = project(documents, keep, {"record": "explode(slice(records, 2, size(records)))"})
 
+        # A few stored files can unpack into many records. Only then are they dealt out before the costly typing.
         cores = files.sparkSession.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() < cores:
+        if (len(files.inputFiles()) or files.rdd.getNumPartitions()) < cores:
             records = records.repartition(cores)
 
         others = f"array_except(header, {literal(headers)})"

@@ -1,6 +1,6 @@
 """The input tables. A data folder holds each as NAME.parquet, either one file or a folder of files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +50,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table. The prediction log keeps its stored columns, as they depend on the feature settings."""
-    reader = spark.read if name == "prediction_log" else spark.read.schema(SCHEMAS[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Read an input table, with any further double columns that are asked for.
+
+    The prediction log keeps all its stored columns, as they depend on the feature settings.
+    """
+    schema = f"{SCHEMAS[name]}, {doubles(extra_columns)}" if extra_columns else SCHEMAS[name]
+    reader = spark.read if name == "prediction_log" else spark.read.schema(schema)
     return reader.parquet(table_path(data_dir, name))

@@ -8,7 +8,7 @@ from barloom.functions.frames import aggregate, extend, feature_name, for_every_
 from barloom.functions.histograms import bin_counts
 from barloom.functions.numeric import finite, ratio
 from barloom.functions.sql import literal
-from barloom.operators.drift import binned_values, value_ranges, with_ranges, with_verdict
+from barloom.operators.drift import binned_values, with_own_ranges, with_ranges, with_verdict
 from barloom.operators.performance import accuracy_by
 from barloom.operators.traffic import hourly_signal_counts
 from barloom.settings import MonitoringSettings
@@ -36,7 +36,7 @@ class FrozenHistograms(AppendTable):
 
     def freeze(self, train: DataFrame, features: Sequence[str], bins: int) -> None:
         """Store one row per feature, on bins that span the train rows alone."""
-        values = binned_values(with_ranges(train, *value_ranges(train, features).first()), [], features, bins)
+        values = binned_values(with_own_ranges(train, features), [], features, bins)
         counts = {"n_ref": "count(*)", "ref_counts": bin_counts(bins, "1")}
         self.append(for_every_feature(aggregate(values, ["feature_no", "low", "high"], counts), features), 0)
 

@@ -10,12 +10,13 @@ import math
 import pytest
 
 from barloom.functions.frames import small_table
-from barloom.plans import end_to_end, ingest
+from barloom.plans import end_to_end, ingest, serving
 from barloom.plans.inputs_sql import FEATURES, VALUES
 from barloom.settings import DEFAULTS
 from barloom.sources.raw_files import LandingFolder, LandingTable, open_raw_files
 from barloom.sources.requests import parse_requests
 from barloom.sources.tables import SCHEMAS, read_table
+from tests import odd_tables
 from tests.compare import assert_same_rows
 
 DAY = datetime.date(2023, 1, 2)
@@ -97,9 +98,13 @@ def test_an_extra_column_can_become_a_feature(spark, tmp_path):
     header = "Date,Symbol,Open,High,Low,Close,Adj Close,Volume,P/E x.1"
     folder = write_files(tmp_path, [("bars", "\n".join([header, *lines]))])
     settings = DEFAULTS.updated(features={"extra_columns": ["P/E x.1"]})
-    table = end_to_end.features_from_files(spark, folder, settings=settings)
+    table = end_to_end.features_from_files(spark, folder, output_dir=tmp_path / "out", settings=settings)
     assert sorted(row["P/E x.1"] for row in table.collect()) == [i for i in range(49, 65) if i != 55]
 
+    odd_tables.write_file(tmp_path / "out/tables/model_terms.parquet", "model_terms", [(1, 0, "P/E x.1", 0.01)])
+    signal = serving.latest_signals(spark, tmp_path / "out/tables", settings=settings).first()
+    assert signal.probability == pytest.approx(1 / (1 + math.exp(-0.69)))
+
 
 def test_requests_are_rejected_for_their_first_fault(spark):
     bar = {"symbol": "A", "open": 1, "high": 2, "low": 0.5, "close": " 1e0 ", "adj_close": -1, "volume": 0}

@@ -81,6 +81,14 @@ def test_a_saved_ensemble_is_a_plain_mllib_model(spark, odd_dir, trained):
     assert_same_rows(ours.select("symbol", "bar_no", "probability"), expected)
 
 
+@pytest.mark.parametrize("job", [training.train_gradient_boosting, training.train_regularized_boosting])
+def test_a_model_fitted_alone_is_the_one_that_the_comparison_fits(spark, odd_dir, trained, tmp_path, job):
+    model_type = job.__name__.removeprefix("train_")
+    scored, rows = job(spark, odd_dir, output_dir=tmp_path, settings=SMALL), split_features(spark, odd_dir, SMALL).rows
+    for folder in (tmp_path, trained[0]):
+        assert_same_rows(scored, predict(model_store(spark, folder, model_type).load(), rows).select(*scored.columns))
+
+
 def test_the_earlier_candidate_wins_a_tie(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(stage, "fit_candidate", lambda *_: LinearModel((("intercept", 1.0),)))
     assert [row.is_best for row in training.train_and_select(spark, odd_dir).collect()] == [True, False, False, False]
