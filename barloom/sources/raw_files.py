@@ -17,9 +17,10 @@ from barloom.functions.frames import aggregate, extend, project, project_once, s
 from barloom.functions.parsing import csv_cells, csv_records, parse_date, parse_number, parse_text
 from barloom.functions.sql import literal
 from barloom.sources.storage import Location, checksum, fingerprint
-from barloom.sources.tables import BAR_VALUES, SCHEMAS, read_table, table_path
+from barloom.sources.tables import BAR_VALUES, read_table, table_path
 
 KINDS = ("bars", "index", "companies")
+SMALL_FILE_BYTES = 2 * 2**20
 
 _FILE_ID = "xxhash64(_metadata.file_name)"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
@@ -102,22 +103,14 @@ class LandingTable(RawFiles):
 
     def cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
         files = self.files.where(f"kind = {literal(kind)}")
-        places = {f"place_{i}": f"int(array_position(header, {literal(name)})) - 1" for i, name in enumerate(headers)}
-        documents = project_once(files, ["file_id"], {"records": csv_records("content")})
-        documents = extend(extend(documents, {"header": csv_cells("get(records, 0)")}), places)
-        keep = ["file_id", "header", *places]
-        records = project(documents, keep, {"record": "explode(slice(records, 2, size(records)))"})
 
-        # A few stored files can unpack into many records. Only then are they dealt out before the costly typing.
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        if (len(files.inputFiles()) or files.rdd.getNumPartitions()) < cores:
-            records = records.repartition(cores)
-
-        others = f"array_except(header, {literal(headers)})"
-        under_others = f"transform({others}, name -> nullif(get(cells, int(array_position(header, name)) - 1), ''))"
-        cells = {f"cell_{i}": f"get(cells, place_{i})" for i in range(len(headers))}
-        cells["other_cells"] = f"map_from_arrays({others}, {under_others})"
-        return project(project_once(records, keep, {"cells": csv_cells("record")}), ["file_id"], cells)
+        # Records are typed by the task that reads their file, unless the file is large or there are few such tasks.
+        readers = len(files.inputFiles()) or files.rdd.getNumPartitions()
+        if readers < files.sparkSession.sparkContext.defaultParallelism:
+            return _document_cells(files, headers, deal_out=True)
+        is_small = f"octet_length(content) <= {SMALL_FILE_BYTES}"
+        large = _document_cells(files.where(f"NOT {is_small}"), headers, deal_out=True)
+        return _document_cells(files.where(is_small), headers).unionByName(large)
 
 
 class LandingFolder(RawFiles):
@@ -128,7 +121,7 @@ class LandingFolder(RawFiles):
     also turns into plain line feeds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, small_file_bytes: int = 8 * 2**20):
+    def __init__(self, spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES):
         self.spark, self.folder, self.small_file_bytes = spark, folder, small_file_bytes
 
     def fingerprint(self) -> str:
@@ -137,10 +130,9 @@ class LandingFolder(RawFiles):
 
     def cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
         if not self._has(kind):
-            return LandingTable(small_table(self.spark, [], SCHEMAS["csv_files"])).cells(kind, headers)
+            return _document_cells(small_table(self.spark, [], "file_id bigint, content string"), headers)
         small = self._read_as("binaryFile", kind).where(f"length <= {self.small_file_bytes}")
-        small = project(small, [], {"file_id": _FILE_ID, "kind": literal(kind), "content": "string(content)"})
-        tables = [LandingTable(small).cells(kind, headers)]
+        tables = [_document_cells(project(small, [], {"file_id": _FILE_ID, "content": "string(content)"}), headers)]
         for header, has_line_breaks, paths in self._layouts(kind):
             records = self.spark.read.csv(
                 [_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(path)) for path in paths],
@@ -185,3 +177,20 @@ def open_raw_files(spark: SparkSession, data_dir: str) -> RawFiles:
     if not set(KINDS) & set(Location(spark, str(data_dir)).names()):
         raise FileNotFoundError(f"{data_dir} holds neither a csv_files table nor any of the folders {KINDS}")
     return LandingFolder(spark, data_dir)
+
+
+def _document_cells(files: DataFrame, headers: Sequence[str], deal_out: bool = False) -> DataFrame:
+    """Cut whole documents into records and pick each record's cells by its own file's header."""
+    places = {f"place_{i}": f"int(array_position(header, {literal(name)})) - 1" for i, name in enumerate(headers)}
+    documents = project_once(files, ["file_id"], {"records": csv_records("content")})
+    documents = extend(extend(documents, {"header": csv_cells("get(records, 0)")}), places)
+    keep = ["file_id", "header", *places]
+    records = project(documents, keep, {"record": "explode(slice(records, 2, size(records)))"})
+    if deal_out:
+        records = records.hint("rebalance")
+
+    others = f"array_except(header, {literal(headers)})"
+    under_others = f"transform({others}, name -> nullif(get(cells, int(array_position(header, name)) - 1), ''))"
+    cells = {f"cell_{i}": f"get(cells, place_{i})" for i in range(len(headers))}
+    cells["other_cells"] = f"map_from_arrays({others}, {under_others})"
+    return project(project_once(records, keep, {"cells": csv_cells("record")}), ["file_id"], cells)

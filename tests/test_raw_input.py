@@ -88,6 +88,17 @@ def test_one_large_file_is_split_among_tasks(spark, tmp_path):
     assert bars.selectExpr("count(*)", "sum(volume)").first() == (5000, sum(range(5000)))
 
 
+def test_records_of_one_large_landed_file_are_dealt_out(spark):
+    def file(number, records):
+        return number, "bars", None, "Volume,Symbol\n" + "".join(f"{i},{i * 7919:032x}\n" for i in range(records))
+
+    files = small_table(spark, [file(0, 150_000), file(1, 10)], SCHEMAS["csv_files"])
+    bars = LandingTable(files.repartition(spark.sparkContext.defaultParallelism)).bars()
+    tasks = bars.selectExpr("file_id", "spark_partition_id() AS task").groupBy("file_id", "task").count().collect()
+    assert sum(row["count"] for row in tasks) == 150_010
+    assert max(row["count"] for row in tasks) < 150_000
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_raw_files(spark, str(tmp_path))
