@@ -1,23 +1,37 @@
-"""Every job whose result SQL can state gives that result: on usual data, on odd rows, under skew and on no rows."""
+"""Every job whose result SQL can state gives that result: on usual data, on odd rows, on one row and on none."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests import odd_tables
 from tests.compare import assert_matches_sql
 from tests.stated_jobs import STATEMENTS
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module")
+def one_row_dir(spark, tmp_path_factory) -> str:
+    tables = {name: rows[:1] for name, rows in odd_tables.build(seed=5).items()}
+    return odd_tables.write(tmp_path_factory.mktemp("one-row"), tables | {"model_terms": odd_tables.MODEL_TERMS})
 
 
-@every_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts this module's selected cases side by side; on small tables a job mostly waits for Spark to schedule it."""
 
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_on_odd_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["job"], case["folder"]): pool.submit(compare, case["job"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "one_row_dir", "empty_dir"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job, folder):
+    comparisons[job, folder].result()
