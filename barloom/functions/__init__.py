@@ -1,4 +1,4 @@
-"""Builders of Spark SQL expressions, from text to text.
+"""Builders of Spark SQL expressions, as text, and the few verbs that apply them to DataFrames.
 
 The tables here are wide, and a ``Column`` costs several calls into the JVM for every operator in it. An expression
 written as text is handed over once and gives the same plan.

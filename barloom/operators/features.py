@@ -4,12 +4,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import complete_rows, extend, project
+from barloom.functions.frames import aggregate, complete_rows, extend, project
 from barloom.functions.indicators import ArrayLookback, RowLookback, feature_names, indicator_layers
 from barloom.functions.numeric import relative_change
 from barloom.functions.sql import literal, window
 from barloom.operators.bars import bar_series, keep_tickers
 from barloom.settings import FeatureSettings
+from barloom.sources.storage import stage
 from barloom.sources.tables import BAR_COLUMNS, BAR_VALUES
 
 BAR_ID = ("symbol", "bar_no", "date")
@@ -18,6 +19,9 @@ LABELS = ("forward_return", "signal")
 # What a feature table holds besides model inputs.
 NOT_FEATURES = frozenset({*BAR_ID, *BAR_VALUES, *LABELS, "label_date", "split"})
 
+# A generous allowance of calendar days for each bar, given weekends and holidays.
+DAYS_PER_BAR = 2
+
 
 def with_features(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Every clean bar of the chosen tickers with its features, its label and the statistics behind them.
@@ -71,8 +75,7 @@ def daily_features(bars: DataFrame, settings: FeatureSettings, changed: DataFram
         return f"max(IF(is_changed, bar_no, NULL)) OVER ({reach}) >= bar_no - {back}"
 
     context = settings.lookback + settings.label_horizon
-    rows = rows.join(changed.select("symbol").distinct(), "symbol", "left_semi")
-    rows = extend(rows.join(extend(changed, {"is_changed": "TRUE"}), ["symbol", "date"], "left"), numbering)
+    rows = extend(bars_around_changes(rows, changed, context), numbering)
     flags = {
         "is_affected": near_a_change(settings.lookback, settings.label_horizon),
         "is_context": near_a_change(context, context),
@@ -81,6 +84,23 @@ def daily_features(bars: DataFrame, settings: FeatureSettings, changed: DataFram
     return project(derived.where("is_affected"), daily_feature_columns(settings), {})
 
 
+def bars_around_changes(bars: DataFrame, changed: DataFrame, context: int) -> DataFrame:
+    """The changed symbols' bars from at least ``context`` bars before their first change, flagged ``is_changed``.
+
+    Most changes are recent, and a cut by date spares those symbols' older bars the shuffle. A symbol that the cut would
+    leave with too few bars, because of an old correction or of gaps, keeps its whole history.
+    """
+    symbols = aggregate(changed, ["symbol"], {"first_change": "min(date)", "changes": "collect_list(date)"})
+    cut = literal(symbols.selectExpr(f"percentile_approx(first_change, 0.1) - {DAYS_PER_BAR * context}").first()[0])
+    recent = bars.where(f"date >= {cut}").join(symbols, "symbol")
+    lead_ins = aggregate(recent.where("date < first_change"), ["symbol"], {"bars": "count(*)"})
+
+    # Once stored, the list has a known size, by which Spark decides whether to broadcast it.
+    short = stage(symbols.join(lead_ins.where(f"bars >= {context}"), "symbol", "left_anti"), "symbols")
+    older = bars.where(f"date < {cut}").join(short, "symbol")
+    return project(recent.unionByName(older), bars.columns, {"is_changed": "array_contains(changes, date)"})
+
+
 def features_from_arrays(bars: DataFrame, prices: str, volumes: str, settings: FeatureSettings) -> DataFrame:
     """Add the features to single bars that carry their recent prices and volumes in array columns, newest first."""
     layers = indicator_layers(ArrayLookback(prices, volumes), settings)

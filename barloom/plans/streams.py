@@ -96,11 +96,13 @@ def stream_accuracy_alerts(
     return monitoring.accuracy_alerts(outcomes, folder, settings.monitoring).catch_up()
 
 
-def stream_match_outcomes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_match_outcomes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Match predictions with their day's bar as both streams arrive, for a same-day profit and loss feed."""
     folder = output_folder(spark, output_dir)
     log, updates = (stream_table(spark, data_dir, name, folder) for name in ("prediction_log", "bar_updates"))
-    return monitoring.match_outcomes(log, updates, folder).catch_up()
+    return monitoring.match_outcomes(log, updates, folder, settings.monitoring.match_salts).catch_up()
 
 
 def stream_serve_monitor_retrain(

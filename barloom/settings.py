@@ -101,7 +101,8 @@ class MonitoringSettings:
     """When a feature has drifted and when a model needs retraining.
 
     ``features`` unset means all of them. ``log_dir`` names a JSON Lines log written by serving, to be read in place of
-    the ``prediction_log`` table.
+    the ``prediction_log`` table. ``match_salts`` is the number of tasks that share one symbol's day when streams of
+    predictions and bars are matched; it must stay the same for the life of that stream.
     """
 
     log_dir: str | None = None
@@ -110,11 +111,14 @@ class MonitoringSettings:
     drift_threshold: float = 0.05
     accuracy_threshold: float = 0.60
     drifted_share: float = 0.3
+    match_salts: int = 8
 
     def __post_init__(self) -> None:
         _require_lists(self, "features")
         if self.bins < 2:
             raise ValueError("A histogram needs at least two bins")
+        if self.match_salts < 1:
+            raise ValueError("Matching needs at least one salt")
 
 
 @dataclass(frozen=True)

@@ -73,7 +73,7 @@ def accuracy_alerts(outcomes: DataFrame, folder: str, settings: MonitoringSettin
     return keep_current(accuracy_by(windows, keys, settings), keys, folder, "accuracy_alerts")
 
 
-def match_outcomes(log: DataFrame, updates: DataFrame, folder: str, hours: int = 48, salts: int = 8) -> StreamJob:
+def match_outcomes(log: DataFrame, updates: DataFrame, folder: str, salts: int, hours: int = 48) -> StreamJob:
     """Append to ``matched_outcomes`` each prediction with every version of its day's bar issued within ``hours``.
 
     The predictions of one symbol and day are spread over ``salts`` join keys, and the far fewer bars go to all of them.

@@ -9,6 +9,7 @@ import pytest
 
 from barloom.functions.frames import small_table
 from barloom.models.base import ModelNotFound
+from barloom.operators.features import bars_around_changes
 from barloom.plans import features, features_sql, ingest, monitoring, runs, serving, streams
 from barloom.plans.inputs_sql import FEATURES, VALUES
 from barloom.settings import DEFAULTS
@@ -87,6 +88,22 @@ def test_one_correction_rewrites_only_the_rows_it_reaches(spark, tmp_path):
     assert_same_rows(rewritten, [("A", day) for day in odd_tables.DAYS[95:150]])
 
 
+def test_a_recent_change_reads_old_bars_only_for_symbols_with_gaps(spark, tmp_path):
+    def bars(symbol, days):
+        return [(symbol, day, *[50.0 + i % 7] * 6) for i, day in enumerate(days)]
+
+    days = odd_tables.DAYS
+    history = bars("DENSE", days[:-1]) + bars("GAPS", days[:60] + days[-20:-1]) + bars("UNTOUCHED", days)
+    issued = datetime.datetime(2024, 1, 1)
+    updates = [(i, issued, symbol, days[-1], *[60.0] * 6) for i, symbol in enumerate(["DENSE", "GAPS"])]
+    data_dir = odd_tables.write(tmp_path / "data", {"daily_bars": history, "bar_updates": updates})
+    assert_matches_sql(features.refresh_feature_table(spark, data_dir), features_sql.REFRESHED_FEATURES, data_dir)
+
+    tables = (read_table(spark, data_dir, name) for name in ("daily_bars", "bar_updates"))
+    fetched = bars_around_changes(*tables, context=54).groupBy("symbol").count()
+    assert dict(fetched.collect()) == {"DENSE": 76, "GAPS": 79}
+
+
 def test_feature_csv_gives_back_every_symbol_and_digit(spark, tmp_path):
     symbols = [*odd_tables.SYMBOLS, "#note", "a\rb", '"', "\\", "tab\t"]
     rows = [(symbol, datetime.date(2023, 1, 2), 0.1 + 0.2, 5e-324, 1) for symbol in symbols]
