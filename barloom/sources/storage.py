@@ -20,6 +20,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
@@ -41,14 +45,18 @@ class Location:
         self._files.deleteOnExit(child)
         return child.toString()
 
-    def write_text(self, text: str) -> None:
-        """Write a small text file, creating the folders above it."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, creating the folders above it."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Write a small text file."""
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         """Read a small text file."""
         stream = self._files.open(self._path)
