@@ -10,8 +10,9 @@ from barloom.functions.sql import quoted
 from barloom.sources.storage import stage
 
 TEXT = "coalesce(text, '')"
+LAST_ID = 2**63 - 1
 # Findings are made on narrow rows and return to their text by these two keys. The second tells apart rows of one id.
-DOC = f"coalesce(cast(doc_id AS bigint), {2**63 - 1})"
+DOC = f"coalesce(cast(doc_id AS bigint), {LAST_ID})"
 VARIANT = f"xxhash64({TEXT})"
 
 MIN_SALTS = 64

@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.frames import project
-from barloom.llm import bpe, line_dedup, packing, sharding, tokens, warc
+from barloom.llm import (
+    bpe,
+    html_extraction,
+    line_dedup,
+    near_dedup,
+    packing,
+    passage_dedup,
+    quality,
+    search,
+    sharding,
+    tokens,
+    warc,
+)
 from barloom.llm.frames import TEXT, salted_look_up, settle
 from barloom.sources.storage import scratch_folder
 from barloom.sources.tables import table_path
@@ -74,3 +86,36 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of what remains."""
     cleaned = line_dedup.drop_repeated_lines(read_corpus(spark, data_dir))
     return project(cleaned, ["doc_id", "n_lines", "n_dropped"], {"kept_sha256": "sha2(text, 256)"})
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all embeddings for each one whose id is divisible by 20."""
+    vectors = search.quantize(read_corpus(spark, data_dir, "embeddings"))
+    return search.top_k(search.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
+def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 50-byte strings of earlier documents, and a digest of what remains."""
+    digests = {
+        "n_bytes": f"bigint(octet_length({TEXT}))",
+        "n_removed": f"bigint(octet_length({TEXT}) - length(kept))",
+        "n_spans": "bigint(size(spans))",
+        "kept_sha256": "sha2(kept, 256)",
+    }
+    return project(passage_dedup.drop_repeated_passages(read_corpus(spark, data_dir)), ["doc_id"], digests)
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = html_extraction.extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return project(extracted, ["page_id", "url", "text"], {"n_chars": "bigint(char_length(text))"})
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of its exact and near copies, which is named after its smallest id."""
+    return near_dedup.near_duplicate_classes(read_corpus(spark, data_dir)).select("doc_id", "class_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of every document, and whether it passes the base rules and is typical of its language and source."""
+    return quality.judge_quality(read_corpus(spark, data_dir))
