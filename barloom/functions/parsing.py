@@ -7,8 +7,10 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A CSV cell: an optional quoted part, then anything up to a comma or line end. The quantifiers are possessive, so
 # matching takes linear time and no stack however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_OPENED = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPENED}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"({_CELL}(?:,{_CELL})*+)\r?+(?:\n|\z)"
+_ENDS_IN_QUOTES = rf"\A(?:(?!{_OPENED}\z){_CELL},)*+{_OPENED}\z"
 
 
 def parse_number(text: str) -> str:
@@ -26,9 +28,15 @@ def parse_text(text: str) -> str:
     return f"nullif({text}, '')"
 
 
-def csv_records(content: str) -> str:
-    """The records of a whole CSV document, without byte-order mark and empty lines. Quoted line breaks stay."""
-    return f"array_remove(regexp_extract_all({content}, r'{_RECORD}', 1), '')"
+def csv_records(content: str, starts_file: bool = False) -> str:
+    """The records of CSV text, without empty lines and a file's byte-order mark. Quoted line breaks stay."""
+    mark = r"(?:\A\x{FEFF})?+" if starts_file else ""
+    return f"array_remove(regexp_extract_all({content}, r'{mark}{_RECORD}', 1), '')"
+
+
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return f"""(contains({line}, '"') AND ({line}) RLIKE r'{_ENDS_IN_QUOTES}')"""
 
 
 def csv_cells(record: str) -> str:

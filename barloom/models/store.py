@@ -21,22 +21,32 @@ class ModelStore:
         """The complete versions, oldest first."""
         return [step.number for step in self._journal.steps()]
 
-    def publish(self, model: Model, run_id: str | None = None, version: int | None = None) -> int:
-        """Save a model as the next version, or as the given one. Publishing the same run again changes nothing."""
+    def publish(
+        self, model: Model, run_id: str | None = None, version: int | None = None, source: str | None = None
+    ) -> int:
+        """Save a model as the next version, or as the given one. Publishing the same run again changes nothing.
+
+        ``source`` names the outside model that this one is, or, if not given, descends from.
+        """
         if version is None and run_id is not None and self.run_id() == run_id:
             return self._journal.latest()
+        origin = {"run_id": run_id, "source": source or self._newest_manifest().get("source")}
 
         def write(path: str) -> None:
             model.save(self.spark, f"{path}/model")
-            manifest = {"kind": model.kind, "features": model.features, "run_id": run_id}
+            manifest = {"kind": model.kind, "features": model.features, **origin}
             Location(self.spark, f"{path}/manifest.json").write_json(manifest)
 
         return self._journal.add("version", write, version).number
 
+    def adopt(self, model: Model, source: str) -> None:
+        """Publish a model from outside, unless the newest version already is that model or has replaced it."""
+        if self._newest_manifest().get("source") != source:
+            self.publish(model, source=source)
+
     def run_id(self) -> str | None:
         """The training run that the newest version came from."""
-        steps = self._journal.steps()
-        return Location(self.spark, f"{steps[-1].path}/manifest.json").read_json()["run_id"] if steps else None
+        return self._newest_manifest().get("run_id")
 
     def load(self, version: int | None = None) -> Model:
         """The newest version, or the given one, from the saved files alone."""
@@ -51,3 +61,7 @@ class ModelStore:
         if model.features != manifest["features"]:
             raise ModelNotFound(f"The model in {paths[-1]} does not take the features that its manifest lists")
         return model
+
+    def _newest_manifest(self) -> dict:
+        steps = self._journal.steps()
+        return Location(self.spark, f"{steps[-1].path}/manifest.json").read_json() if steps else {}

@@ -90,6 +90,15 @@ class Experiment:
         """Where the model of the given name is kept."""
         return model_store(self.spark, self.folder, name)
 
+    def fit_unless_saved(self, model_type: str) -> Model:
+        """A candidate, fitted and saved unless its newest version came from the same data and parameters."""
+        store, run_id = self.store(model_type), self.run_id(model_type, getattr(self.settings, model_type))
+        if store.run_id() == run_id:
+            return store.load()
+        model = fit_candidate(model_type, self.table, self.settings)
+        store.publish(model, run_id)
+        return model
+
     def record(self, runs: Sequence[tuple[str, object, str | None, Metrics]]) -> None:
         """Append runs, each given as its model type, parameters, the name of its saved model and its metrics."""
         rows = [
@@ -132,22 +141,12 @@ def compare_candidates(table: SplitTable, folder: str, settings: TrainingSetting
         return small_table(spark, [], COMPARISON_SCHEMA)
 
     experiment = Experiment(table, folder, settings)
-    run_ids = {name: experiment.run_id(name, getattr(settings, name)) for name in CANDIDATES}
-
-    def fit_unless_saved(name: str) -> Model:
-        store = experiment.store(name)
-        if store.run_id() == run_ids[name]:
-            return store.load()
-        model = fit_candidate(name, table, settings)
-        store.publish(model, run_ids[name])
-        return model
-
-    models = dict(zip(CANDIDATES, run_concurrently(fit_unless_saved, CANDIDATES), strict=True))
+    models = dict(zip(CANDIDATES, run_concurrently(experiment.fit_unless_saved, CANDIDATES), strict=True))
     metrics = dict(zip(CANDIDATES, evaluate(list(models.values()), table), strict=True))
     experiment.record([(name, getattr(settings, name), name, metrics[name]) for name in CANDIDATES])
 
     best = max(CANDIDATES, key=lambda name: metrics[name]["val_f1"])
-    experiment.store("best").publish(models[best], run_ids[best])
+    experiment.store("best").publish(models[best], experiment.store(best).run_id())
     logger.info("Kept %s with a validation F1 of %.4f", best, metrics[best]["val_f1"])
     rows = [(name, *experiment.figures(metrics[name]), name == best) for name in CANDIDATES]
     return small_table(spark, rows, COMPARISON_SCHEMA)

@@ -97,12 +97,14 @@ def with_verdict(histograms: DataFrame, settings: MonitoringSettings) -> DataFra
 def drift_report(
     baseline: DataFrame, current: DataFrame, features: Sequence[str], settings: MonitoringSettings
 ) -> DataFrame:
-    """One row per feature that both tables have: its stability index, the verdict and both means, rounded."""
+    """One row per feature that both tables have: the sample sizes, stability index, verdict and means, rounded."""
     samples, shared = as_samples(baseline, current, features)
     histograms = for_every_feature(shared_histograms(with_own_ranges(samples, shared), shared, settings.bins), shared)
     return with_verdict(histograms, settings).selectExpr(
         "feature_no",
         "feature",
+        "coalesce(n_ref, 0) AS n_ref",
+        "coalesce(n_cur, 0) AS n_cur",
         "bround(psi, 6) AS psi",
         "drifted",
         "bround(ref_mean, 4) AS ref_mean",

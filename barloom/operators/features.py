@@ -4,13 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import aggregate, complete_rows, extend, project
-from barloom.functions.indicators import ArrayLookback, RowLookback, feature_names, indicator_layers
+from barloom.functions.frames import complete_rows, extend, project
+from barloom.functions.indicators import ArrayLookback, RowLookback, feature_names, indicator_layers, input_names
 from barloom.functions.numeric import relative_change
 from barloom.functions.sql import literal, window
 from barloom.operators.bars import bar_series, keep_tickers
 from barloom.settings import FeatureSettings
-from barloom.sources.storage import stage
 from barloom.sources.tables import BAR_COLUMNS, BAR_VALUES
 
 BAR_ID = ("symbol", "bar_no", "date")
@@ -19,8 +18,7 @@ LABELS = ("forward_return", "signal")
 # What a feature table holds besides model inputs.
 NOT_FEATURES = frozenset({*BAR_ID, *BAR_VALUES, *LABELS, "label_date", "split"})
 
-# A generous allowance of calendar days for each bar, given weekends and holidays.
-DAYS_PER_BAR = 2
+_BY_DATE = window(["symbol"], ["date"])
 
 
 def with_features(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -55,52 +53,36 @@ def feature_columns(table: DataFrame) -> list[str]:
 
 def daily_feature_columns(settings: FeatureSettings) -> list[str]:
     """The columns of a feature table that is keyed by symbol and date."""
-    return [*BAR_COLUMNS, *feature_names(settings), *LABELS]
+    return [*BAR_COLUMNS, *input_names(settings), *LABELS]
 
 
-def daily_features(bars: DataFrame, settings: FeatureSettings, changed: DataFrame | None = None) -> DataFrame:
-    """Features and labels, complete or not, of bars that are unique per symbol and date.
+def daily_features(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Features and labels, complete or not, of bars that are unique per symbol and date."""
+    return project(_derive(_numbered_days(bars, settings), _BY_DATE, settings), daily_feature_columns(settings), {})
 
-    With ``changed``, a table of distinct symbols and dates, only the rows that depend on one of those bars are
-    returned, and only their neighbourhood is computed.
+
+def changed_features(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The rows of :func:`daily_features` that depend on a changed bar; only their neighbourhood is computed.
+
+    Each bar carries the dates of its symbol's ``changes``. A date whose bar is gone marks the bars on either side.
     """
-    over = window(["symbol"], ["date"])
-    rows = keep_tickers(bars, settings.tickers).select(*BAR_COLUMNS)
-    numbering = {"bar_no": f"row_number() OVER ({over})"}
-    if changed is None:
-        return project(_derive(extend(rows, numbering), over, settings), daily_feature_columns(settings), {})
 
     def near_a_change(back: int, ahead: int) -> str:
-        reach = f"{over} ROWS BETWEEN UNBOUNDED PRECEDING AND {ahead} FOLLOWING"
+        reach = f"{_BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND {ahead} FOLLOWING"
         return f"max(IF(is_changed, bar_no, NULL)) OVER ({reach}) >= bar_no - {back}"
 
+    neighbours = {"date_before": f"lag(date) OVER ({_BY_DATE})", "date_after": f"lead(date) OVER ({_BY_DATE})"}
+    marks = {"is_changed": "exists(changes, day -> (day <= date_before OR day >= date_after) IS NOT TRUE)"}
     context = settings.lookback + settings.label_horizon
-    rows = extend(bars_around_changes(rows, changed, context), numbering)
     flags = {
         "is_affected": near_a_change(settings.lookback, settings.label_horizon),
         "is_context": near_a_change(context, context),
     }
-    derived = _derive(extend(rows, flags).where("is_context"), over, settings)
+    rows = reduce(extend, [neighbours, marks, flags], _numbered_days(bars, settings))
+    derived = _derive(rows.where("is_context"), _BY_DATE, settings)
     return project(derived.where("is_affected"), daily_feature_columns(settings), {})
 
 
-def bars_around_changes(bars: DataFrame, changed: DataFrame, context: int) -> DataFrame:
-    """The changed symbols' bars from at least ``context`` bars before their first change, flagged ``is_changed``.
-
-    Most changes are recent, and a cut by date spares those symbols' older bars the shuffle. A symbol that the cut would
-    leave with too few bars, because of an old correction or of gaps, keeps its whole history.
-    """
-    symbols = aggregate(changed, ["symbol"], {"first_change": "min(date)", "changes": "collect_list(date)"})
-    cut = literal(symbols.selectExpr(f"percentile_approx(first_change, 0.1) - {DAYS_PER_BAR * context}").first()[0])
-    recent = bars.where(f"date >= {cut}").join(symbols, "symbol")
-    lead_ins = aggregate(recent.where("date < first_change"), ["symbol"], {"bars": "count(*)"})
-
-    # Once stored, the list has a known size, by which Spark decides whether to broadcast it.
-    short = stage(symbols.join(lead_ins.where(f"bars >= {context}"), "symbol", "left_anti"), "symbols")
-    older = bars.where(f"date < {cut}").join(short, "symbol")
-    return project(recent.unionByName(older), bars.columns, {"is_changed": "array_contains(changes, date)"})
-
-
 def features_from_arrays(bars: DataFrame, prices: str, volumes: str, settings: FeatureSettings) -> DataFrame:
     """Add the features to single bars that carry their recent prices and volumes in array columns, newest first."""
     layers = indicator_layers(ArrayLookback(prices, volumes), settings)
@@ -126,6 +108,10 @@ def forward_return(over: str, horizon: int) -> str:
     return relative_change(f"lead(adj_close, {horizon}) OVER ({over})", "adj_close")
 
 
+def _numbered_days(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
+    return extend(keep_tickers(bars, settings.tickers), {"bar_no": f"row_number() OVER ({_BY_DATE})"})
+
+
 def _derive(rows: DataFrame, over: str, settings: FeatureSettings) -> DataFrame:
     steps, statistics, features = indicator_layers(RowLookback(over), settings)
     ahead = {

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, small_table
-from barloom.functions.sql import literal
+from barloom.functions.sql import literal, quoted
 
 GROUP_LIMIT_SETTING = "spark.barloom.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 100_000
@@ -25,6 +25,8 @@ GAUGED_ROWS = 400
 # The most keys that are ever collected and broadcast.
 MAX_LISTED = 10_000
 
+MIN_SALTS = 64
+
 
 def group_limit(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given."""
@@ -97,11 +99,29 @@ def look_up(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str
     """Join ``details``, which has at most one row per key, to facts whose keys may be skewed.
 
     The facts of large keys are not shuffled at all: their details, at most ``MAX_LISTED`` rows, are broadcast. Spark's
-    adaptive skew join cannot do this job, as it does not apply when one side comes straight from an aggregate.
+    adaptive skew join cannot do this job, as it does not apply when one side comes straight from an aggregate. With more
+    large keys than can be listed, all facts are salted instead.
     """
     keys = list(keys)
     groups = Groups.measure(facts, keys)
     if not groups.largest:
         return facts.join(details, keys, how)
+    if not groups.all_listed:
+        return salted_join(facts, details, keys, ", ".join(map(quoted, facts.columns)), how)
     in_place = groups.listed(facts).join(F.broadcast(groups.listed(details)), keys, how)
     return groups.unlisted(facts).join(details, keys, how).unionByName(in_place)
+
+
+def salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a ``salt`` from a hash of the given columns, with at least as many values as a shuffle has tasks."""
+    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
+
+
+def salted_join(
+    facts: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join so that the facts of a key spread over all tasks. A detail is copied only to the salts that ask for it."""
+    facts = salted(facts, spread_by)
+    copies = facts.select(*keys, "salt").distinct().join(details, list(keys))
+    return facts.join(copies, [*keys, "salt"], how).drop("salt")

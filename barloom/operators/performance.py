@@ -56,6 +56,20 @@ def signal_performance(outcomes: DataFrame, by: Sequence[str], settings: Monitor
     return project(aggregate(rows, by, _TALLIES), by, columns)
 
 
+def daily_performance(outcomes: DataFrame, bookings: DataFrame, settings: MonitoringSettings) -> DataFrame:
+    """Each model's :func:`signal_performance` over the outcomes booked on a day, ``reported_at`` the next midnight."""
+    days = project(bookings, ["outcome_id"], {"reported_at": "cast(date(booked_at) + 1 AS timestamp_ntz)"})
+    booked = outcomes.join(days.dropDuplicates(["outcome_id"]), "outcome_id")
+    return signal_performance(booked, ["model_type", "reported_at"], settings)
+
+
+def alerts(reports: DataFrame, settings: MonitoringSettings) -> DataFrame:
+    """The ``alert_message`` of each stamped performance report whose accuracy is too low."""
+    template = f"ALERT: Model accuracy %.4f below threshold {settings.accuracy_threshold}"
+    message = {"alert_message": f"format_string({literal(template)}, accuracy)"}
+    return project(reports.where("accuracy_alert"), ["model_type", "reported_at"], message)
+
+
 def monitoring_report(drift: DataFrame, performance: DataFrame, settings: MonitoringSettings) -> DataFrame:
     """Add the summary of a drift report, which has one row per feature, and the verdict to each performance row."""
     verdicts = sorted(drift.select("feature_no", "feature", "drifted").collect())

@@ -49,6 +49,16 @@ def validation_report(bars: DataFrame) -> DataFrame:
     return aggregate(per_day, [], {**totals, **missing})
 
 
+def table_report(rows: DataFrame) -> DataFrame:
+    """One row for any table keyed by symbol, date or both: size, symbols, date range, repeated keys and null cells."""
+    nulls = " + ".join(f"count_if({quoted(name)} IS NULL)" for name in rows.columns)
+    absent = {"symbol": "string(NULL)", "date": "date(NULL)"}
+    keyed = extend(rows, {name: null for name, null in absent.items() if name not in rows.columns})
+    per_key = aggregate(keyed, ["symbol", "date"], {"bars": "count(*)", "nulls": nulls})
+    totals = _totals("total_rows", "tickers", "first_date", "last_date", "duplicate_rows")
+    return aggregate(per_key, [], {**totals, "missing_cells": "coalesce(sum(nulls), 0)"})
+
+
 def symbol_report(bars: DataFrame) -> DataFrame:
     """Per symbol: its empty bars and, among the others, the incomplete, repeated and conflicting ones."""
     rows = extend(with_finite_values(bars.where("symbol IS NOT NULL")), {"is_empty": IS_EMPTY})

@@ -1,10 +1,12 @@
 """Bars that are published more than once: which version holds, and when each one held."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from barloom.functions.frames import aggregate, extend, project
 from barloom.functions.numeric import INFINITY, finite
-from barloom.functions.sql import literal, struct_of, window
+from barloom.functions.sql import literal, quoted, struct_of, window
 from barloom.operators.bars import HAS_KEY, drop_empty_bars
 from barloom.operators.features import forward_return
 from barloom.operators.groups import Groups
@@ -15,31 +17,31 @@ from barloom.sources.tables import BAR_VALUES
 BAR_KEY = ["symbol", "date"]
 
 
-def one_bar_per_day(history: DataFrame) -> DataFrame:
+def one_bar_per_day(history: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The usable bars of a history; of several for one day, the first in the order of the values, nulls last."""
-    values = struct_of(f"coalesce({name}, {INFINITY}) AS {name}" for name in BAR_VALUES)
-    first = aggregate(drop_empty_bars(history).where(HAS_KEY), BAR_KEY, {"bar": f"min({values})"})
-    columns = {name: finite(f"bar.{name}") for name in BAR_VALUES}
+    ordered = struct_of(f"coalesce({name}, {INFINITY}) AS {name}" for name in map(quoted, values))
+    first = aggregate(drop_empty_bars(history).where(HAS_KEY), BAR_KEY, {"bar": f"min({ordered})"})
+    columns = {name: finite(f"bar.{quoted(name)}") for name in values}
     return project(first, BAR_KEY, {"issued_at": "cast(NULL AS timestamp_ntz)", "update_id": "bigint(NULL)", **columns})
 
 
-def newest_updates(updates: DataFrame) -> DataFrame:
+def newest_updates(updates: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """Per symbol and date, the non-empty update that was issued last; the higher id decides a tie."""
-    version = struct_of(["issued_at", "update_id", *BAR_VALUES])
+    version = struct_of(["issued_at", "update_id", *map(quoted, values)])
     newest = aggregate(drop_empty_bars(updates).where(HAS_KEY), BAR_KEY, {"bar": f"max({version})"})
     return newest.select(*BAR_KEY, "bar.*")
 
 
-def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def winning_updates(stored: DataFrame, updates: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The updates that are newer than the stored bar of their day, with the ``action`` that they amount to.
 
     A day stays 'inserted' through later corrections, so the outcome does not depend on how updates are portioned.
     """
     known = project(stored, BAR_KEY, {"stored_at": "issued_at", "stored_id": "update_id", "stored_action": "action"})
     is_newer = "stored_id IS NULL OR issued_at > stored_at OR (issued_at = stored_at AND update_id > stored_id)"
-    winners = newest_updates(updates).join(known, BAR_KEY, "left").where(is_newer)
+    winners = newest_updates(updates, values).join(known, BAR_KEY, "left").where(is_newer)
     action = "IF(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"
-    return project(winners, [*BAR_KEY, "issued_at", "update_id", *BAR_VALUES], {"action": action})
+    return project(winners, [*BAR_KEY, "issued_at", "update_id", *values], {"action": action})
 
 
 def label_changes(history: DataFrame, updates: DataFrame, settings: FeatureSettings) -> DataFrame:

@@ -10,7 +10,7 @@ from barloom.operators import exploration
 from barloom.operators.bars import keep_tickers
 from barloom.operators.features import BAR_ID, feature_columns
 from barloom.operators.revisions import label_changes
-from barloom.operators.splits import purged
+from barloom.operators.splits import purged, split_by_time
 from barloom.plans.inputs import split_features, stored_features
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.tables import read_table
@@ -24,7 +24,8 @@ def time_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAU
 
 def purged_time_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Split on whole dates and set aside the rows whose label looks into the next split."""
-    return purged(split_features(spark, data_dir, settings)).select(*BAR_ID, "label_date", "split")
+    table = stored_features(spark, data_dir, settings, with_label_date=True)
+    return purged(split_by_time(table, settings.training)).select(*BAR_ID, "label_date", "split")
 
 
 def label_distribution(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

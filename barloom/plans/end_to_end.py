@@ -38,7 +38,7 @@ def run_stages(
     The typed files are left in ``tables``, which is a data folder for the other jobs. Run again with the same folder,
     it reuses every finished stage and model whose input and settings are unchanged.
     """
-    files, chosen = open_raw_files(spark, data_dir), settings.features
+    files, chosen = open_raw_files(spark, data_dir, settings.input), settings.features
     loaded = {
         "daily_bars": keep_tickers(files.bars(chosen.extra_columns), chosen.tickers),
         "market_index": files.index(),
@@ -91,7 +91,7 @@ def end_to_end_run(
 def _unless_finished(spark: SparkSession, folder: str, name: str, inputs: str, run: Callable[[], None]) -> None:
     """Run a stage unless its outputs were finished for the same ``inputs``. While it runs, they count for none."""
     marker = Location(spark, f"{folder}/stages/{name}")
-    if marker.exists() and marker.read_text() == inputs:
+    if marker.holds(inputs):
         logger.info("Stage %s is up to date", name)
         return
     marker.write_text("")

@@ -10,12 +10,12 @@ from barloom.functions.sql import array_of, literal, quoted
 from barloom.operators import features, market, smoothing
 from barloom.operators.bars import drop_empty_bars, keep_tickers
 from barloom.operators.features import BAR_ID
-from barloom.plans.inputs import model_bars, prices
+from barloom.plans.inputs import bar_store, bar_updates, feature_edition, model_bars, prices
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.feature_files import write_feature_csv
 from barloom.sources.storage import Location, output_folder, save_table
 from barloom.sources.tables import read_table
-from barloom.warehouse import BarStore, FeatureStore
+from barloom.warehouse import FeatureStore
 
 logger = logging.getLogger(__name__)
 
@@ -29,10 +29,13 @@ def build_feature_table(
 ) -> DataFrame:
     """Derive all features and the buy label, and save the complete rows as Parquet and as CSV.
 
-    ``feature_report.json`` lists the model inputs in order and counts the rows before and after the drop.
+    ``feature_report.json`` lists the model inputs in order and counts the rows before and after the drop. Jobs with the
+    same output folder start from this table for as long as the bars and the feature settings stay the same.
     """
     folder, bars = output_folder(spark, output_dir), model_bars(spark, data_dir, settings)
+    edition = feature_edition(spark, data_dir, settings)
     table = save_table(features.feature_table(bars, settings.features), f"{folder}/features")
+    Location(spark, f"{folder}/features/_edition").write_text(edition)
     write_feature_csv(table.drop("bar_no"), f"{folder}/features_csv")
 
     clean = drop_empty_bars(keep_tickers(bars, settings.features.tickers).where("symbol IS NOT NULL"))
@@ -47,10 +50,9 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Apply new and corrected bars to the stored feature table, rewriting only the rows that they reach."""
     folder = output_folder(spark, output_dir)
-    bars, table = BarStore(spark, folder), FeatureStore(spark, folder, settings.features)
-    bars.start_from(read_table(spark, data_dir, "daily_bars"))
+    bars, table = bar_store(spark, data_dir, folder, settings), FeatureStore(spark, folder, settings.features)
     table.refresh(bars)
-    bars.merge(read_table(spark, data_dir, "bar_updates"))
+    bars.merge(bar_updates(spark, data_dir, settings))
     table.refresh(bars)
     return table.read()
 

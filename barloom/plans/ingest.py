@@ -1,19 +1,20 @@
 """Jobs that load raw files, check bars and keep the stored history up to date."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import extend
+from barloom.functions.frames import extend, project
 from barloom.operators import quality
 from barloom.operators.bars import bar_series, drop_empty_bars, keep_tickers
 from barloom.operators.features import BAR_ID
 from barloom.operators.revisions import revision_history
 from barloom.operators.series import number_by_date
-from barloom.plans.inputs import prices
+from barloom.plans.inputs import bar_store, bar_updates, prices
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.raw_files import open_raw_files
 from barloom.sources.storage import output_folder, save_table
-from barloom.sources.tables import BAR_COLUMNS, BAR_VALUES, read_table
-from barloom.warehouse import BarStore
+from barloom.sources.tables import BAR_VALUES, read_table
 
 # The ten tickers that the desk follows.
 WATCHLIST = ("ZYQORV", "BMLZNS", "WWRFXJ", "SJZKHZ", "LGNVZF", "DDCHSL-B", "VZPRLR", "NWDDFX", "JLJVBW.A", "QOQOQO")
@@ -22,18 +23,29 @@ WATCHLIST_SETTINGS = DEFAULTS.updated(features={"tickers": WATCHLIST})
 
 def load_bar_files(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Read raw bar files of any layout into one typed table, without the records that hold no value."""
-    return open_raw_files(spark, data_dir).bars(settings.features.extra_columns).drop("other_cells")
+    return open_raw_files(spark, data_dir, settings.input).bars(settings.features.extra_columns).drop("other_cells")
 
 
-def load_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_index_files(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the raw benchmark index into a typed series, numbered in date order."""
-    levels = open_raw_files(spark, data_dir).index().drop("file_id")
+    levels = open_raw_files(spark, data_dir, settings.input).index().drop("file_id")
     return number_by_date(levels, ["sp500"], "row_no").select("row_no", "date", "sp500")
 
 
-def load_company_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_company_files(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Read raw company files into one typed table; a column that a file lacks is null."""
-    return open_raw_files(spark, data_dir).companies()
+    return open_raw_files(spark, data_dir, settings.input).companies()
+
+
+def ingest_named_files(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load bars, index and companies from the paths in the ``input`` settings, and report on the quality of each."""
+    files = open_raw_files(spark, data_dir, settings.input)
+    bars = keep_tickers(files.bars(settings.features.extra_columns), settings.features.tickers)
+    reports = (
+        quality.table_report(rows.drop("file_id", "other_cells")).selectExpr(f"'{kind}' AS kind", "*")
+        for kind, rows in {"bars": bars, "index": files.index(), "companies": files.companies()}.items()
+    )
+    return reduce(DataFrame.unionByName, reports)
 
 
 def ingest_and_validate(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,12 +95,13 @@ def stale_price_runs(
     return quality.stale_prices(prices(spark, data_dir, settings), min_days)
 
 
-def merge_bar_updates(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def merge_bar_updates(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert new and corrected bars into the stored history, which the first run builds, and return it."""
-    store = BarStore(spark, output_folder(spark, output_dir))
-    store.start_from(read_table(spark, data_dir, "daily_bars"))
-    store.merge(read_table(spark, data_dir, "bar_updates"))
-    return store.read().select(*BAR_COLUMNS, "update_id", "action")
+    store = bar_store(spark, data_dir, output_folder(spark, output_dir), settings)
+    store.merge(bar_updates(spark, data_dir, settings))
+    return project(store.read(), [*store.keys, *store.values, "update_id", "action"], {})
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from barloom.operators.splits import SplitTable, split_by_time
 from barloom.settings import Settings
 from barloom.sources.prediction_log import PredictionLog
 from barloom.sources.requests import distinct_requests, parse_requests
-from barloom.sources.storage import Location, stage
-from barloom.sources.tables import read_table, table_path
+from barloom.sources.storage import Location, fingerprint, stage
+from barloom.sources.tables import BAR_VALUES, read_table, table_edition, table_path
+from barloom.warehouse import BarStore
 
 
 def model_bars(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -21,14 +22,34 @@ def model_bars(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return read_table(spark, data_dir, "daily_bars", settings.features.extra_columns)
 
 
-def stored_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The feature table of ``daily_bars`` with ``label_date``, computed once for the passes that follow."""
+def bar_updates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The feed of new and corrected bars, with the same extra columns."""
+    return read_table(spark, data_dir, "bar_updates", settings.features.extra_columns)
+
+
+def bar_store(spark: SparkSession, data_dir: str, folder: str, settings: Settings) -> BarStore:
+    """The folder's stored bars, brought in line with ``daily_bars`` if that is new or has changed."""
+    store = BarStore(spark, folder, settings.features.extra_columns)
+    store.start_from(model_bars(spark, data_dir, settings), table_edition(spark, data_dir, "daily_bars"))
+    return store
+
+
+def feature_edition(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    """A name for the feature table of the present ``daily_bars`` under the settings."""
+    return fingerprint(table_edition(spark, data_dir, "daily_bars"), settings.features)
+
+
+def stored_features(spark: SparkSession, data_dir: str, settings: Settings, with_label_date: bool = False) -> DataFrame:
+    """The keys, features and labels of ``daily_bars``, computed once for the passes that follow."""
     bars = model_bars(spark, data_dir, settings)
-    return stage(feature_table(bars, settings.features, with_label_date=True), "features")
+    return stage(feature_table(bars, settings.features, with_label_date).drop(*BAR_VALUES), "features")
 
 
-def split_features(spark: SparkSession, data_dir: str, settings: Settings) -> SplitTable:
-    """That feature table, split chronologically."""
+def split_features(spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None = None) -> SplitTable:
+    """That table, split chronologically. One that the feature stage saved in ``output_dir`` is used if up to date."""
+    saved = f"{output_dir}/features"
+    if output_dir and Location(spark, f"{saved}/_edition").holds(feature_edition(spark, data_dir, settings)):
+        return split_by_time(spark.read.parquet(saved).drop(*BAR_VALUES), settings.training)
     return split_by_time(stored_features(spark, data_dir, settings), settings.training)
 
 
@@ -59,14 +80,19 @@ def deployed_model(spark: SparkSession, data_dir: str, settings: Settings) -> Mo
     return deployed_version(spark, data_dir, settings)[1]
 
 
-def logged_predictions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The log to monitor: the JSON Lines log in the settings' ``log_dir``, or else the ``prediction_log`` table."""
-    if not settings.monitoring.log_dir:
-        return read_table(spark, data_dir, "prediction_log")
+def served_log(spark: SparkSession, settings: Settings) -> PredictionLog:
+    """The JSON Lines log in the settings' ``log_dir``. It is an error if serving has never written there."""
     log = PredictionLog(spark, settings.monitoring.log_dir, input_names(settings.features))
     if not log.journal.steps():
         raise FileNotFoundError(f"No prediction log in {settings.monitoring.log_dir}")
-    return log.read().withColumnRenamed("request_id", "entry_id")
+    return log
+
+
+def logged_predictions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The log to monitor: the one that serving wrote if the settings name it, or else the ``prediction_log`` table."""
+    if not settings.monitoring.log_dir:
+        return read_table(spark, data_dir, "prediction_log")
+    return served_log(spark, settings).read().withColumnRenamed("request_id", "entry_id")
 
 
 def monitored_features(settings: Settings, *tables: DataFrame) -> list[str]:

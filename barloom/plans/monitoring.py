@@ -1,20 +1,32 @@
 """Jobs that watch the prediction log and live outcomes, and act on what they find."""
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.frames import extend, small_table
+from barloom.functions.sql import literal
 from barloom.models.retraining import DEPLOYED, Challenge, challenge, validation_f1
 from barloom.models.training import model_store
 from barloom.operators import drift, performance, traffic
 from barloom.operators.features import feature_table
 from barloom.operators.splits import split_by_time
-from barloom.plans.inputs import deployed_version, logged_predictions, monitored_features, prices, split_features
+from barloom.plans.inputs import (
+    bar_store,
+    bar_updates,
+    deployed_version,
+    logged_predictions,
+    monitored_features,
+    prices,
+    split_features,
+)
+from barloom.plans.serving import append_prediction_log
 from barloom.settings import DEFAULTS, Settings
-from barloom.sources.storage import output_folder, save_table
+from barloom.sources.journal import KeyedTable
+from barloom.sources.storage import output_folder, save_table, stage
 from barloom.sources.tables import read_table
-from barloom.warehouse import BarStore, FeatureStore
+from barloom.warehouse import FeatureStore
 
 logger = logging.getLogger(__name__)
 
@@ -22,13 +34,19 @@ logger = logging.getLogger(__name__)
 def monitoring_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the drift and performance reports, and a stamped verdict on whether each model needs retraining.
+    """Write stamped drift and performance reports, log any alert, and say whether each model needs retraining.
 
     It does if its accuracy is below the threshold, or if more than the set share of the features has drifted.
     """
     folder = output_folder(spark, output_dir)
-    drifts = save_table(_drift_since_training(spark, data_dir, settings), f"{folder}/drift_report")
-    results = save_table(signal_performance(spark, data_dir, settings=settings), f"{folder}/performance_report")
+    stamp = {"reported_at": literal(datetime.datetime.now(datetime.UTC).replace(tzinfo=None))}
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return save_table(extend(rows, stamp), f"{folder}/{name}")
+
+    drifts = publish("drift_report", _drift_since_training(spark, data_dir, output_dir, settings))
+    results = publish("performance_report", signal_performance(spark, data_dir, settings=settings))
+    _warn_of(performance.alerts(results, settings.monitoring))
     report = performance.monitoring_report(drifts, results, settings.monitoring).select(
         "model_type",
         "total_features_checked",
@@ -42,8 +60,28 @@ def monitoring_report(
         "buyhold_return",
         "needs_retraining",
     )
-    stamped = save_table(extend(report, {"reported_at": "current_timestamp()"}), f"{folder}/monitoring_report")
-    return stamped.drop("reported_at")
+    return publish("monitoring_report", report).drop("reported_at")
+
+
+def publish_performance_reports(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store each model's report on every day's bookings, and store and log an alert where accuracy is too low.
+
+    A run writes and logs only what is new. If bookings of a past day arrive late, its report and alert are corrected.
+    """
+    folder, keys = output_folder(spark, output_dir), ["model_type", "reported_at"]
+    outcomes, bookings = (read_table(spark, data_dir, name) for name in ("signal_outcomes", "outcome_bookings"))
+    daily = performance.daily_performance(outcomes, bookings, settings.monitoring)
+    reports = KeyedTable(spark, f"{folder}/performance_reports", daily.schema, keys)
+    reports.upsert_changed(daily)
+
+    due = performance.alerts(reports.read(), settings.monitoring)
+    alerts = KeyedTable(spark, f"{folder}/performance_alerts", due.schema, keys)
+    compared = due.join(alerts.read().withColumnRenamed("alert_message", "stored"), keys, "full")
+    changed = compared.where("alert_message IS DISTINCT FROM stored")
+    _warn_of(alerts.upsert(changed, delete_where="alert_message IS NULL"))
+    return reports.read().join(alerts.read(), keys, "left")
 
 
 def retrain_on_alert(
@@ -51,20 +89,20 @@ def retrain_on_alert(
 ) -> DataFrame:
     """If monitoring calls for it, refit on up-to-date bars and deploy the result if it beats the deployed model.
 
-    The job's own store, ``models/deployed``, starts with the model being served and keeps every version that follows.
+    The job's own store, ``models/deployed``, numbers its versions by itself and keeps them all: each model that was
+    newly deployed from outside, and each refit that replaced one.
     """
     version, model = deployed_version(spark, data_dir, settings)
     folder = output_folder(spark, output_dir)
     store = model_store(spark, folder, DEPLOYED)
-    store.publish(model, version=version)
+    store.adopt(model, source=f"{settings.serving.model_dir or 'model_terms'} version {version}")
     report = monitoring_report(spark, data_dir, output_dir=folder, settings=settings)
     is_needed = not report.where("needs_retraining").isEmpty()
 
-    bars, features = BarStore(spark, folder), FeatureStore(spark, folder, settings.features)
-    bars.start_from(read_table(spark, data_dir, "daily_bars"))
-    bars.merge(read_table(spark, data_dir, "bar_updates"))
+    bars, features = bar_store(spark, data_dir, folder, settings), FeatureStore(spark, folder, settings.features)
+    bars.merge(bar_updates(spark, data_dir, settings))
     features.refresh(bars)
-    table = split_by_time(features.read(), settings.training)
+    table = split_by_time(stage(features.read(), "features"), settings.training)
 
     if is_needed:
         outcome = challenge(store.load(), table, folder, settings.training)
@@ -78,9 +116,24 @@ def retrain_on_alert(
     return small_table(spark, [(is_needed, table.train_size, table.val_size, *outcome)], schema)
 
 
-def drift_report(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure each feature's population stability index between the train rows and the prediction log."""
-    return _drift_since_training(spark, data_dir, settings).drop("feature_no")
+    return _drift_since_training(spark, data_dir, output_dir, settings).drop("feature_no", "n_ref", "n_cur")
+
+
+def served_log_drift(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Answer and log the requests, then measure each feature's drift between the train rows and that written log."""
+    folder = output_folder(spark, output_dir)
+    settings = settings.updated(monitoring={"log_dir": settings.monitoring.log_dir or f"{folder}/prediction_log"})
+    append_prediction_log(spark, data_dir, settings=settings)
+    drifts = _drift_since_training(spark, data_dir, output_dir, settings).drop("feature_no")
+    report = save_table(drifts, f"{folder}/served_log_drift")
+    logger.info("%d of %d features have drifted", *report.selectExpr("count_if(drifted)", "count(*)").first())
+    return report
 
 
 def drift_histograms(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -162,6 +215,12 @@ def _log(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFr
     return log, monitored_features(settings, log)
 
 
-def _drift_since_training(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    train = split_features(spark, data_dir, settings).part("train")
+def _warn_of(alerts: DataFrame) -> None:
+    """Log alerts, of which there is at most one per model and day."""
+    for alert in alerts.orderBy("reported_at", "model_type").toLocalIterator():
+        logger.warning("%s (%s, %s)", alert.alert_message, alert.model_type, alert.reported_at)
+
+
+def _drift_since_training(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> DataFrame:
+    train = split_features(spark, data_dir, settings, output_dir).part("train")
     return drift.drift_report(train, *_log(spark, data_dir, settings), settings.monitoring)

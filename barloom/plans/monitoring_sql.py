@@ -14,6 +14,7 @@ from barloom.plans.inputs_sql import (
     feature_values,
     finite,
 )
+from barloom.plans.serving_sql import LOGGED_PREDICTIONS
 
 LOGGED_VALUES = feature_values("prediction_log", "symbol, timestamp, date_trunc('month', timestamp)::DATE AS month")
 TRAIN_VALUES = feature_values(f"({TRAIN_ROWS})", "date")
@@ -43,14 +44,20 @@ def stability(binned: str, keys: str) -> str:
         FROM shares GROUP BY {keys}"""
 
 
-DRIFT_REPORT = f"""
-    WITH samples AS (SELECT feature, value, FALSE AS is_current FROM ({TRAIN_VALUES})
-                     UNION ALL SELECT feature, value, TRUE FROM ({LOGGED_VALUES})),
-    means AS (SELECT feature, round_even(avg(value) FILTER (NOT is_current), 4) AS ref_mean,
-                     round_even(avg(value) FILTER (is_current), 4) AS cur_mean FROM samples GROUP BY feature)
-    SELECT feature, round_even(psi, 6) AS psi, coalesce(drifted, FALSE) AS drifted, ref_mean, cur_mean
-    FROM ({FEATURE_LIST}) LEFT JOIN means USING (feature)
-    LEFT JOIN ({stability(_shared_bins("FROM samples", "feature"), "feature")}) USING (feature)"""
+def _drift_from_training(current: str) -> str:
+    return f"""
+        WITH samples AS (SELECT feature, value, FALSE AS is_current FROM ({TRAIN_VALUES})
+                         UNION ALL SELECT feature, value, TRUE FROM ({current})),
+        means AS (SELECT feature, round_even(avg(value) FILTER (NOT is_current), 4) AS ref_mean,
+                         round_even(avg(value) FILTER (is_current), 4) AS cur_mean FROM samples GROUP BY feature)
+        SELECT feature, coalesce(n_ref, 0) AS n_ref, coalesce(n_cur, 0) AS n_cur, round_even(psi, 6) AS psi,
+               coalesce(drifted, FALSE) AS drifted, ref_mean, cur_mean
+        FROM ({FEATURE_LIST}) LEFT JOIN means USING (feature)
+        LEFT JOIN ({stability(_shared_bins("FROM samples", "feature"), "feature")}) USING (feature)"""
+
+
+DRIFT_REPORT = f"SELECT * EXCLUDE (n_ref, n_cur) FROM ({_drift_from_training(LOGGED_VALUES)})"
+SERVED_LOG_DRIFT = _drift_from_training(feature_values(f"({LOGGED_PREDICTIONS})", "request_id"))
 
 DRIFT_HISTOGRAMS = f"""
     WITH counts AS (
@@ -86,16 +93,30 @@ SERVING_SKEW = f"""
            avg(abs(d)) AS mean_abs_diff, max(abs(d)) AS max_abs_diff
     FROM ({FEATURE_LIST}) LEFT JOIN pairs USING (feature) GROUP BY feature"""
 
-SIGNAL_PERFORMANCE = f"""
-    SELECT model_type, count(actual_signal) AS n_predictions, count(*) FILTER (prediction = 1) AS n_buy,
-           count(*) FILTER (prediction = 0) AS n_hold, round_even({ACCURACY}, 4) AS accuracy,
-           CASE WHEN n_predictions > 0 THEN round_even({F1}, 4) END AS f1,
-           coalesce({ACCURACY} < 0.6, FALSE) AS accuracy_alert,
-           round_even(nullif({STRATEGY_RETURN}, 0), 4) AS strategy_return,
-           round_even(nullif({BUYHOLD_RETURN}, 0), 4) AS buyhold_return,
-           CASE WHEN n_predictions = 0 THEN 'No actual outcomes available yet' END AS error
-    FROM (SELECT DISTINCT model_type FROM signal_outcomes)
-    LEFT JOIN (SELECT * FROM signal_outcomes WHERE actual_signal IS NOT NULL) USING (model_type) GROUP BY model_type"""
+
+def _performance(outcomes: str, keys: str) -> str:
+    return f"""
+        SELECT {keys}, count(actual_signal) AS n_predictions, count(*) FILTER (prediction = 1) AS n_buy,
+               count(*) FILTER (prediction = 0) AS n_hold, round_even({ACCURACY}, 4) AS accuracy,
+               CASE WHEN n_predictions > 0 THEN round_even({F1}, 4) END AS f1,
+               coalesce({ACCURACY} < 0.6, FALSE) AS accuracy_alert,
+               round_even(nullif({STRATEGY_RETURN}, 0), 4) AS strategy_return,
+               round_even(nullif({BUYHOLD_RETURN}, 0), 4) AS buyhold_return,
+               CASE WHEN n_predictions = 0 THEN 'No actual outcomes available yet' END AS error
+        FROM (SELECT DISTINCT {keys} FROM {outcomes})
+        LEFT JOIN (SELECT * FROM {outcomes} WHERE actual_signal IS NOT NULL) USING ({keys}) GROUP BY {keys}"""
+
+
+SIGNAL_PERFORMANCE = _performance("signal_outcomes", "model_type")
+
+_BOOKED_OUTCOMES = """(
+    FROM signal_outcomes
+    JOIN (SELECT DISTINCT outcome_id, (booked_at::DATE + 1)::TIMESTAMP AS reported_at FROM outcome_bookings)
+    USING (outcome_id))"""
+DAILY_PERFORMANCE = f"""
+    SELECT *, CASE WHEN accuracy_alert THEN printf('ALERT: Model accuracy %.4f below threshold 0.6', accuracy) END
+              AS alert_message
+    FROM ({_performance(_BOOKED_OUTCOMES, "model_type, reported_at")})"""
 
 MONITORING_REPORT = f"""
     SELECT model_type, summary.*, n_predictions, accuracy, f1, accuracy_alert, strategy_return, buyhold_return,

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import runs
-from barloom.sources.journal import AppendTable
+from barloom.sources.journal import KeyedTable
 from barloom.sources.storage import output_folder
 from barloom.sources.tables import read_table
 
 
 def run_records(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Append one comparable record per training run to the run table; a run that is in it already is left alone."""
+    """Keep one comparable record per training run in the run table: add new runs, and renew those that changed."""
     records = runs.run_records(*_tracked(spark, data_dir))
-    table = AppendTable(spark, f"{output_folder(spark, output_dir)}/run_records", records.schema)
-    table.append_new(records, ["run_id"])
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/run_records", records.schema, ["run_id"])
+    table.upsert_changed(records)
     return table.read()
 
 

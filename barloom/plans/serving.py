@@ -1,18 +1,19 @@
 """Jobs that check and answer scoring requests, or score the stored bars. Without a model they fail before writing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barloom.functions.frames import extend, small_table
 from barloom.functions.indicators import input_names
 from barloom.functions.sql import literal
 from barloom.models.linear import model_versions
 from barloom.models.scoring import answer
-from barloom.models.training import fit_candidate, model_store
-from barloom.operators import serving
-from barloom.plans.inputs import deployed_model, model_bars, parsed_requests, split_features
+from barloom.models.training import compare_candidates, fit_candidate, model_store
+from barloom.operators import point_in_time, serving
+from barloom.plans.inputs import bar_updates, deployed_model, model_bars, parsed_requests, split_features
 from barloom.settings import DEFAULTS, Settings
 from barloom.sources.prediction_log import PredictionLog
-from barloom.sources.requests import accepted
+from barloom.sources.requests import accepted, distinct_requests, parse_requests
 from barloom.sources.storage import output_folder, save_table, stage
 from barloom.sources.tables import read_table
 
@@ -44,17 +45,36 @@ def serve_request_batch(
     return save_table(extend(responses, {"scored_at": "current_timestamp()"}), f"{folder}/responses").drop("scored_at")
 
 
+def serve_best_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train and compare the four models unless that is done, then answer the requests with the winner's saved files."""
+    folder, table = output_folder(spark, output_dir), split_features(spark, data_dir, settings, output_dir)
+    schema = StructType.fromDDL(
+        "request_id bigint, symbol string, model_type string, val_f1 double, "
+        "signal int, probability double, confidence double"
+    )
+    winner = compare_candidates(table, folder, settings.training).where("is_best").first()
+    if winner is None:
+        return small_table(spark, [], schema)
+    served = settings.updated(serving={"model_dir": model_store(spark, folder, "best").path})
+    responses = serve_request_batch(spark, data_dir, output_dir=folder, settings=served)
+    return extend(responses, {name: literal(winner[name]) for name in ("model_type", "val_f1")}).select(*schema.names)
+
+
 def append_prediction_log(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the answers that the JSON Lines log does not hold yet, with their features, and read the log back.
 
-    Past days go in first, and the latest day, which is still filling, follows as an append of its own.
+    The log lies in the settings' ``log_dir``, or else in the output folder. Only the bodies of requests that it lacks
+    are parsed. Past days go in first, and the latest day, which is still filling, follows as an append of its own.
     """
     model, features = deployed_model(spark, data_dir, settings), input_names(settings.features)
-    log = PredictionLog(spark, f"{output_folder(spark, output_dir)}/prediction_log", features)
-    unlogged = accepted(parsed_requests(spark, data_dir, settings)).join(log.read(), "request_id", "left_anti")
-    responses = stage(answer(model, unlogged, features), "responses")
+    path = settings.monitoring.log_dir or f"{output_folder(spark, output_dir)}/prediction_log"
+    log, requests = PredictionLog(spark, path, features), read_table(spark, data_dir, "score_requests")
+    unlogged = distinct_requests(requests).join(log.logged_ids(), "request_id", "left_anti")
+    responses = stage(answer(model, accepted(parse_requests(unlogged, features)), features), "responses")
     today = literal(responses.selectExpr("date(max(received_at))").first()[0])
     log.record(responses.where(f"date(received_at) < {today}"))
     log.record(responses.where(f"date(received_at) = {today}"))
@@ -65,7 +85,7 @@ def save_reload_and_serve(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hand a freshly fitted model to serving through its saved files, and show both copies' answers side by side."""
-    table, features = split_features(spark, data_dir, settings), input_names(settings.features)
+    table, features = split_features(spark, data_dir, settings, output_dir), input_names(settings.features)
     if not table.can_train:
         scores = "probability double, fitted_probability double, confidence double"
         return small_table(spark, [], f"request_id bigint, symbol string, signal int, {scores}")
@@ -109,6 +129,20 @@ def latest_signals(
     return save_table(signals, f"{output_folder(spark, output_dir)}/current_signals")
 
 
+def point_in_time_signals(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score each new bar on only the data published by then, and show which signals later corrections would flip.
+
+    The written table also holds the features as they were known at the time.
+    """
+    model = deployed_model(spark, data_dir, settings)
+    history, updates = model_bars(spark, data_dir, settings), bar_updates(spark, data_dir, settings)
+    signals = point_in_time.point_in_time_signals(history, updates, model, settings.features)
+    stored = save_table(signals, f"{output_folder(spark, output_dir)}/point_in_time_signals")
+    return stored.drop(*input_names(settings.features))
+
+
 def top_daily_picks(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the whole history with the deployed model and list each day's ten strongest buy signals."""
     model = deployed_model(spark, data_dir, settings)

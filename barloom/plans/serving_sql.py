@@ -1,7 +1,7 @@
 """DuckDB SQL for what the serving jobs return."""
 
-from barloom.plans.ingest_sql import decimal_number
-from barloom.plans.inputs_sql import CLEAN_BARS, DERIVED_BARS, FEATURES, VALUES, derived_bars, each
+from barloom.plans.ingest_sql import MERGED_BARS, decimal_number
+from barloom.plans.inputs_sql import CLEAN_BARS, DERIVED_BARS, FEATURES, VALUES, derived_bars, each, usable_bars
 
 # DuckDB's JSON reader is lenient, so NaN, Infinity and trailing commas outside strings are ruled out by pattern.
 _IS_STANDARD_OBJECT = r"""
@@ -102,3 +102,27 @@ COMPLETED_REQUESTS = f"""
            {each("(requests.@ IS NULL AND own.@ IS NOT NULL)::INTEGER", FEATURES, " + ")} AS n_computed,
            {len(FEATURES)} - n_sent - n_computed AS n_defaulted, {each("coalesce(requests.@, own.@, 0) AS @", FEATURES)}
     FROM requests JOIN ({derived_bars(_CONTINUED_SERIES)}) AS own ON own.symbol = request_id AND bar_no = 0"""
+
+# Every new bar gets two whole series of its own, which stand in for symbols while the features are derived.
+_SERIES_THEN_AND_NOW = f"""
+    WITH updates AS ({usable_bars("bar_updates")}),
+    versions AS (FROM updates UNION ALL BY NAME FROM ({CLEAN_BARS})),
+    new_bars AS (SELECT symbol, date AS new_date, min(issued_at) AS known_at
+                 FROM updates SEMI JOIN (FROM ({MERGED_BARS}) WHERE action = 'inserted') USING (symbol, date)
+                 GROUP BY ALL),
+    seen AS (SELECT symbol AS ticker, new_date, known_at, is_final, date, {each("@", VALUES)}
+             FROM new_bars JOIN versions USING (symbol), (VALUES (FALSE), (TRUE)) AS views(is_final)
+             WHERE date <= new_date AND (is_final OR coalesce(issued_at <= known_at, TRUE))
+             QUALIFY row_number() OVER (PARTITION BY symbol, new_date, is_final, date
+                                        ORDER BY issued_at DESC NULLS LAST, update_id DESC, bar_no) = 1)
+    SELECT *, dense_rank() OVER (ORDER BY ticker, new_date, is_final) AS symbol,
+           row_number() OVER (PARTITION BY ticker, new_date, is_final ORDER BY date) AS bar_no
+    FROM seen"""
+
+POINT_IN_TIME_SIGNALS = f"""
+    WITH featured AS MATERIALIZED (FROM ({derived_bars(_SERIES_THEN_AND_NOW)}) WHERE date = new_date),
+    scores AS ({_scores("FROM featured WHERE " + each("@ IS NOT NULL", FEATURES, " AND "), "symbol")})
+    SELECT *, signal != final_signal AS flipped FROM (
+        SELECT ticker AS symbol, date, known_at, {each("max(@) FILTER (NOT is_final) AS @", ("probability", "signal"))},
+               {each("max(@) FILTER (is_final) AS final_@", ("probability", "signal"))}
+        FROM featured LEFT JOIN scores USING (symbol) GROUP BY ticker, date, known_at)"""

@@ -1,20 +1,29 @@
 """Jobs that read the input tables as streams, catch up with them and return what the stream has stored.
 
-Run again with the same ``output_dir``, each one resumes where it stopped.
+Run again with the same ``output_dir``, each one resumes where it stopped and takes in the rows that have come since.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.frames import small_table
 from barloom.functions.indicators import input_names
-from barloom.models.training import fit_candidate, model_store
-from barloom.plans.inputs import deployed_model, deployed_version, monitored_features, split_features
+from barloom.models.training import Experiment
+from barloom.plans.inputs import (
+    bar_store,
+    deployed_model,
+    deployed_version,
+    monitored_features,
+    served_log,
+    split_features,
+)
 from barloom.settings import DEFAULTS, Settings
-from barloom.sources.storage import output_folder
-from barloom.sources.tables import BAR_VALUES, read_table
+from barloom.sources.storage import Location, checksum, fingerprint, output_folder
+from barloom.sources.tables import BAR_VALUES, read_table, table_edition
 from barloom.streaming import bars, monitoring
-from barloom.streaming.closed_loop import ClosedLoop, as_events
-from barloom.streaming.replay import stream_in_time_order, stream_table
+from barloom.streaming.closed_loop import FEEDS, ClosedLoop, as_events
+from barloom.streaming.replay import BACKFILL_BATCHES, InputRewritten, stream_appends, stream_table
 from barloom.streaming.serving import serve_requests
 
 _RESPONSE_SCHEMA = "request_id bigint, symbol string, signal int, probability double, confidence double"
@@ -39,6 +48,7 @@ def stream_latest_features(
     """Keep every ticker's newest features ready for serving as new and corrected bars arrive."""
     folder = output_folder(spark, output_dir)
     history, updates = read_table(spark, data_dir, "daily_bars"), stream_table(spark, data_dir, "bar_updates", folder)
+    _require_same_history(spark, data_dir, f"{folder}/latest_features/_history")
     return bars.latest_features(history, updates, folder, settings.features).catch_up()
 
 
@@ -55,14 +65,14 @@ def serve_request_stream(
 def stream_score_trained_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Serve the random forest on the request stream, fitting and saving it first unless the folder holds one."""
+    """Serve the random forest on the request stream, fitting and saving it first unless that has been done."""
     folder = output_folder(spark, output_dir)
-    store = model_store(spark, folder, "random_forest")
-    if not store.versions():
-        table = split_features(spark, data_dir, settings)
-        if not table.can_train:
-            return small_table(spark, [], _RESPONSE_SCHEMA)
-        store.publish(fit_candidate("random_forest", table, settings.training))
+    table = split_features(spark, data_dir, settings, output_dir)
+    if not table.can_train:
+        return small_table(spark, [], _RESPONSE_SCHEMA)
+    experiment = Experiment(table, folder, settings.training)
+    experiment.fit_unless_saved("random_forest")
+    store = experiment.store("random_forest")
     requests = stream_table(spark, data_dir, "score_requests", folder)
     job = serve_requests(requests, store.load(), f"{folder}/forest_service", input_names(settings.features))
     return job.catch_up().where("reject_reason IS NULL").drop("reject_reason")
@@ -79,10 +89,14 @@ def stream_daily_drift(
 ) -> DataFrame:
     """Keep the drift per day and feature, against histograms frozen at training time."""
     folder = output_folder(spark, output_dir)
-    log = stream_table(spark, data_dir, "prediction_log", folder)
+    if log_dir := settings.monitoring.log_dir:
+        folder = f"{folder}/served_logs/{fingerprint(log_dir)}"
+        log = stream_appends(served_log(spark, settings), f"{folder}/arrivals")
+    else:
+        log = stream_table(spark, data_dir, "prediction_log", folder)
     histograms = monitoring.FrozenHistograms(spark, folder)
     if not histograms.exist():
-        train = split_features(spark, data_dir, settings).part("train")
+        train = split_features(spark, data_dir, settings, output_dir).part("train")
         histograms.freeze(train, monitored_features(settings, log, train), settings.monitoring.bins)
     return monitoring.daily_drift(log, histograms, folder, settings.monitoring).catch_up()
 
@@ -102,7 +116,8 @@ def stream_match_outcomes(
     """Match predictions with their day's bar as both streams arrive, for a same-day profit and loss feed."""
     folder = output_folder(spark, output_dir)
     log, updates = (stream_table(spark, data_dir, name, folder) for name in ("prediction_log", "bar_updates"))
-    return monitoring.match_outcomes(log, updates, folder, settings.monitoring.match_salts).catch_up()
+    salts = monitoring.match_salts(read_table(spark, data_dir, "prediction_log"), folder, settings.monitoring.match_salts)
+    return monitoring.match_outcomes(log, updates, folder, salts).catch_up()
 
 
 def stream_serve_monitor_retrain(
@@ -111,7 +126,27 @@ def stream_serve_monitor_retrain(
     """Serve, watch drift and accuracy, retrain on an alert and switch models in one stream; one row per batch."""
     version, model = deployed_version(spark, data_dir, settings)
     folder = f"{output_folder(spark, output_dir)}/closed_loop"
-    feeds = (read_table(spark, data_dir, name) for name in ("score_requests", "signal_outcomes", "bar_updates"))
-    events = stream_in_time_order(as_events(*feeds), "day", f"{folder}/arrivals")
-    history = read_table(spark, data_dir, "daily_bars")
-    return ClosedLoop(spark, folder, settings).job(events, history, model, version).catch_up()
+    bar_store(spark, data_dir, folder, settings)
+
+    # Decisions depend on what came before, so stored tables are replayed period by period, side by side.
+    days = as_events({name: read_table(spark, data_dir, name) for name in FEEDS}).selectExpr("unix_date(day) AS day")
+    first, last = days.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
+    cuts = [first + (last + 1 - first) * number // BACKFILL_BATCHES for number in range(1, BACKFILL_BATCHES)]
+    feeds = {}
+    for name, (_, _, time) in FEEDS.items():
+        day = f"coalesce(unix_date(date({time})), 0)"
+        periods = [f"{day} >= {start} AND {day} < {end}" for start, end in pairwise([-(2**31), *cuts, 2**31])]
+        extra_columns = settings.features.extra_columns if name == "bar_updates" else ()
+        feeds[name] = stream_table(spark, data_dir, name, folder, periods, extra_columns)
+    return ClosedLoop(spark, folder, settings).job(as_events(feeds), model, version).catch_up()
+
+
+def _require_same_history(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Refuse to resume on other ``daily_bars`` than at the first start. They are read only if their files differ."""
+    note, edition = Location(spark, path), table_edition(spark, data_dir, "daily_bars")
+    started = note.read_json() if note.exists() else {}
+    if started.get("edition") != edition:
+        rows = checksum(read_table(spark, data_dir, "daily_bars"))
+        if started.get("rows", rows) != rows:
+            raise InputRewritten("daily_bars has changed; send changes as bar_updates, or start in a new output folder")
+        note.write_json({"edition": edition, "rows": rows})

@@ -22,7 +22,7 @@ def train_and_select(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit, evaluate, backtest and record the four candidate models, and keep the best by validation F1."""
-    table = split_features(spark, data_dir, settings)
+    table = split_features(spark, data_dir, settings, output_dir)
     return compare_candidates(table, output_folder(spark, output_dir), settings.training)
 
 
@@ -61,7 +61,7 @@ def logistic_coefficients(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the logistic baseline to convergence, save it, and list its terms in the features' own units."""
-    table = split_features(spark, data_dir, settings)
+    table = split_features(spark, data_dir, settings, output_dir)
     if not table.can_train:
         return small_table(spark, [], f"{TERM_SCHEMA}, objective double, n_train bigint")
     fit = fit_logistic(table.part("train"), table.features, settings.training.logistic_regression)
@@ -82,7 +82,8 @@ def feature_importance(spark: SparkSession, data_dir: str, *, settings: Settings
 
 def walk_forward_training(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Retrain before every quarter on all that was known by then, to see whether the signal holds over time."""
-    return studies.walk_forward(stored_features(spark, data_dir, settings), settings.training.logistic_regression)
+    table = stored_features(spark, data_dir, settings, with_label_date=True)
+    return studies.walk_forward(table, settings.training.logistic_regression)
 
 
 def tune_boosting(
@@ -95,7 +96,7 @@ def tune_boosting(
     rate_pcts: Sequence[int] = (5, 10),
 ) -> DataFrame:
     """Search depth and learning rate of the boosted trees on the validation rows, and keep the best model."""
-    table = split_features(spark, data_dir, settings)
+    table = split_features(spark, data_dir, settings, output_dir)
     return studies.tune_boosting(table, output_folder(spark, output_dir), settings.training, depths, rate_pcts)
 
 
@@ -103,7 +104,7 @@ def select_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Prune the logistic model's inputs one by one, and save the list that does best on the validation rows."""
-    table = split_features(spark, data_dir, settings)
+    table = split_features(spark, data_dir, settings, output_dir)
     return studies.select_features(table, output_folder(spark, output_dir), settings.training.logistic_regression)
 
 
@@ -111,14 +112,14 @@ def train_per_symbol(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit one logistic model per ticker, as an alternative to the pooled one, on the same chronological cuts."""
-    table = split_features(spark, data_dir, settings)
+    table = split_features(spark, data_dir, settings, output_dir)
     return studies.symbol_models(table, output_folder(spark, output_dir), settings.training.logistic_regression)
 
 
 def _fit_and_score(
     model_type: str, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> DataFrame:
-    table = split_features(spark, data_dir, settings)
+    table = split_features(spark, data_dir, settings, output_dir)
     if table.can_train:
         model = fit_candidate(model_type, table, settings.training)
         model_store(spark, output_folder(spark, output_dir), model_type).publish(model)

@@ -13,6 +13,15 @@ def _require_lists(section: object, *names: str) -> None:
             raise ValueError(f"The setting {name} must be a list")
 
 
+@dataclass(frozen=True)
+class InputSettings:
+    """The raw CSV files of each kind: a file, a folder or a name pattern, absolute or relative to the data folder."""
+
+    bars: str | None = None
+    index: str | None = None
+    companies: str | None = None
+
+
 @dataclass(frozen=True)
 class FeatureSettings:
     """Which bars are used and what is derived from them. Windows and the horizon count bars, not days."""
@@ -101,8 +110,8 @@ class MonitoringSettings:
     """When a feature has drifted and when a model needs retraining.
 
     ``features`` unset means all of them. ``log_dir`` names a JSON Lines log written by serving, to be read in place of
-    the ``prediction_log`` table. ``match_salts`` is the number of tasks that share one symbol's day when streams of
-    predictions and bars are matched; it must stay the same for the life of that stream.
+    the ``prediction_log`` table. ``match_salts`` is the least number of tasks that share one symbol's day when streams
+    of predictions and bars are matched. Symbols that are busy when that stream first starts get more.
     """
 
     log_dir: str | None = None
@@ -111,7 +120,7 @@ class MonitoringSettings:
     drift_threshold: float = 0.05
     accuracy_threshold: float = 0.60
     drifted_share: float = 0.3
-    match_salts: int = 8
+    match_salts: int = 1
 
     def __post_init__(self) -> None:
         _require_lists(self, "features")
@@ -125,6 +134,7 @@ class MonitoringSettings:
 class Settings:
     """All settings of all jobs."""
 
+    input: InputSettings = InputSettings()
     features: FeatureSettings = FeatureSettings()
     training: TrainingSettings = TrainingSettings()
     serving: ServingSettings = ServingSettings()

@@ -4,10 +4,11 @@ Each step is an ordinary Spark write into a folder of its own, followed by an em
 marked steps, and a marked step is never written again. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.frames import extend, project, small_table
@@ -15,6 +16,11 @@ from barloom.functions.sql import quoted
 from barloom.sources.storage import Location
 
 
+def month_of(date: str) -> str:
+    """The number of a date's month, counted through the years; the partition of tables that are keyed by date."""
+    return f"(year({date}) * 12 + month({date}))"
+
+
 class Step(NamedTuple):
     """A finished write."""
 
@@ -28,9 +34,16 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._held: list[Step] | None = None
+
+    def hold(self) -> None:
+        """List the steps once more and then never again, for a long-running writer such as a stream."""
+        self._held = self.steps()
 
     def steps(self) -> list[Step]:
         """All finished steps, oldest first."""
+        if self._held is not None:
+            return sorted(self._held)
         steps = []
         for name in Location(self.spark, f"{self.path}/_finished").names():
             kind, number = name.split("-", 1)
@@ -45,14 +58,22 @@ class Journal:
         """The number that follows the newest finished step."""
         return max((step.number + 1 for step in self.steps()), default=0)
 
+    def find(self, kind: str, number: int) -> Step | None:
+        """The given step if it is finished."""
+        name = f"{kind}-{number:08d}"
+        is_finished = Location(self.spark, f"{self.path}/_finished/{name}").exists()
+        return Step(number, kind, f"{self.path}/{name}") if is_finished else None
+
     def add(self, kind: str, write: Callable[[str], None], number: int | None = None) -> Step:
         """Let ``write`` fill the folder of the next step, or of the given one unless it is finished already."""
         number = self.next_number() if number is None else number
         name = f"{kind}-{number:08d}"
-        step, marker = Step(number, kind, f"{self.path}/{name}"), Location(self.spark, f"{self.path}/_finished/{name}")
-        if not marker.exists():
+        step = Step(number, kind, f"{self.path}/{name}")
+        if not self.find(kind, number):
             write(step.path)
-            marker.write_text("")
+            Location(self.spark, f"{self.path}/_finished/{name}").write_text("")
+            if self._held is not None:
+                self._held.append(step)
         return step
 
     def read(self, steps: Sequence[Step], schema: StructType, **options: str) -> DataFrame:
@@ -90,6 +111,11 @@ class AppendTable:
         """All rows of all finished steps."""
         return self._read(self.journal.steps())
 
+    def read_step(self, number: int) -> DataFrame:
+        """The rows of one step; none if it is not finished."""
+        step = self.journal.find("batch", number)
+        return self._read([step] if step else [])
+
     def _read(self, steps: Sequence[Step]) -> DataFrame:
         return self.journal.read(steps, self.schema, **self._options)
 
@@ -97,62 +123,122 @@ class AppendTable:
 class KeyedTable:
     """A Parquet table with one row per key, whose keys are never null.
 
-    An upsert writes only the rows it changes; reading lays them over the latest snapshot. A new snapshot is taken
-    every ``snapshot_every`` upserts to keep reads cheap. Older steps stay until their owner retires them.
+    ``partition`` is an integer expression of the keys with few values, such as the month. An upsert writes only the
+    rows it changes; reading lays them over the snapshots of the wanted partitions. Every ``snapshot_every`` upserts,
+    the partitions that they touched get a new snapshot, to keep reads cheap.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 20,
+        partition: str = "0",
     ):
         self.spark, self.journal = spark, Journal(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+        self.keys, self.snapshot_every, self.partition = list(keys), snapshot_every, partition
 
     def version(self) -> int | None:
         """The number of the newest step; None for a table that was never written."""
         return self.journal.latest()
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make ``rows`` the whole content."""
-        writer = project(rows, self.schema.names, {}).write.mode("overwrite")
-        self.journal.add("snapshot", writer.parquet, number)
+    def replace(self, rows: DataFrame, number: int | None = None, partitions: Collection[int] | None = None) -> None:
+        """Make ``rows`` the whole content, or that of the given partitions."""
+        others = {} if partitions is None else {part: at for part, at in self._homes().items() if part not in partitions}
+
+        def write(path: str) -> None:
+            placed = project(rows, self.schema.names, {"part": self.partition}).hint("rebalance", "part")
+            placed.sortWithinPartitions("part", *self.keys).write.parquet(path, mode="overwrite", partitionBy="part")
+            written = dict.fromkeys(self._parts_in(path), path.rpartition("/")[2])
+            Location(self.spark, f"{path}/_homes.json").write_json(others | written)
+
+        self.journal.add("snapshot", write, number)
 
-    def upsert(self, rows: DataFrame, number: int | None = None, delete_where: str = "FALSE") -> None:
-        """Insert or replace rows, at most one per key. Those that meet ``delete_where`` remove their key instead."""
+    def upsert(self, rows: DataFrame, number: int | None = None, delete_where: str = "FALSE") -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them as stored.
+
+        Rows that meet ``delete_where`` remove their key instead.
+        """
         number = self.journal.next_number() if number is None else number
         marked = project(rows, self.schema.names, {"_deleted": delete_where, "_step": f"bigint({number})"})
         step = self.journal.add("changes", marked.write.mode("overwrite").parquet, number)
-        _, changes = self._current_steps()
+        changes = self._open_changes()
         if len(changes) >= self.snapshot_every and changes[-1] == step:
-            self.replace(self.read(), step.number)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot, steps = self._current_steps()
-        stored = self.journal.read(snapshot, self.schema)
+            touched = self.partitions_among(self._read_changes(changes))
+            self.replace(self.read(touched), step.number, touched)
+        return project(self._read_changes([step]).where("NOT _deleted"), self.schema.names, {})
+
+    def upsert_changed(self, rows: DataFrame) -> DataFrame:
+        """Upsert only the rows that the table does not hold as they are, and return those."""
+        return self.upsert(project(rows, self.schema.names, {}).subtract(self.read()))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current row of every key, or of those in the given partitions, whose snapshots alone are then opened."""
+        homes = {part: at for part, at in self._homes().items() if partitions is None or part in partitions}
+        paths = [f"{self.journal.path}/{at}/part={part}" for part, at in homes.items()]
+        stored = self.spark.read.schema(self.schema).parquet(*paths) if paths else self.journal.read([], self.schema)
+        steps = self._open_changes()
         if not steps:
             return stored
-        changes = newest = self._read_changes(steps)
+        changes = self._read_changes(steps)
+        if partitions is not None:
+            changes = changes.where(F.expr(self.partition).isin(list(partitions)))
+        newest = changes
         if len(steps) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY _step DESC)"
             newest = extend(changes, {"_age": age}).where("_age = 1")
         live = project(newest.where("NOT _deleted"), self.schema.names, {})
-        return live.unionByName(stored.join(changes, self.keys, "left_anti")) if snapshot else live
+        return live.unionByName(stored.join(changes, self.keys, "left_anti")) if paths else live
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``. Spark broadcasts those if few, and the table is not shuffled."""
-        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        keys = wanted.select(*self.keys).distinct()
+        return self.read(self.partitions_among(wanted)).join(keys, self.keys, "left_semi")
 
-    def changed_keys(self, after: int) -> DataFrame:
-        """The keys that upserts have touched since the given version."""
-        steps = [step for step in self.journal.steps() if step.kind == "changes" and step.number > after]
-        return self._read_changes(steps).select(*self.keys).distinct()
+    def partitions(self) -> list[int]:
+        """The partitions that may hold rows."""
+        return sorted({*self._homes(), *self.partitions_among(self._read_changes(self._open_changes()))})
 
-    def _current_steps(self) -> tuple[list[Step], list[Step]]:
-        """The latest snapshot, if any, and the changes made after it."""
+    def partitions_among(self, rows: DataFrame, partition: str | None = None) -> set[int]:
+        """The partitions of the rows' keys, or those that another expression gives for the rows."""
+        return {part for (part,) in rows.selectExpr(partition or self.partition).distinct().collect()} - {None}
+
+    def changed_keys(self, after: int, deleted_only: bool = False) -> DataFrame:
+        """The keys that upserts have touched, or have deleted at some point, since the given version."""
+        steps = [step for step in self.journal.steps() if step.kind == "changes" and step.number > after]
+        return self._read_changes(steps).where("_deleted" if deleted_only else "TRUE").select(*self.keys).distinct()
+
+    def superseded(self, followed_to: int | None = None) -> list[str]:
+        """The folders that no new read opens, for their owner to retire.
+
+        A table that is refreshed from this one still needs the changes after the version it has ``followed_to``.
+        """
+        homes, still_read, folders = self._homes(), self._open_changes(), []
+        for step in self.journal.steps():
+            if step.kind == "snapshot":
+                replaced = (part for part in self._parts_in(step.path) if not step.path.endswith(homes.get(part, "/")))
+                folders += [f"{step.path}/part={part}" for part in replaced]
+            elif step not in still_read and (followed_to is None or step.number <= followed_to):
+                folders.append(step.path)
+        return folders
+
+    def _homes(self) -> dict[int, str]:
+        """The snapshot in which each partition lies."""
+        snapshots = [step for step in self.journal.steps() if step.kind == "snapshot"]
+        listed = Location(self.spark, f"{snapshots[-1].path}/_homes.json").read_json() if snapshots else {}
+        return {int(part): at for part, at in listed.items()}
+
+    def _parts_in(self, path: str) -> list[int]:
+        return [int(name.removeprefix("part=")) for name in Location(self.spark, path).names() if "=" in name]
+
+    def _open_changes(self) -> list[Step]:
+        """The changes made since the latest snapshot."""
         steps = self.journal.steps()
-        snapshot = [step for step in steps if step.kind == "snapshot"][-1:]
-        return snapshot, [step for step in steps if not snapshot or step.number > snapshot[0].number]
+        settled = max((step.number for step in steps if step.kind == "snapshot"), default=-1)
+        return [step for step in steps if step.number > settled]
 
     def _read_changes(self, steps: Sequence[Step]) -> DataFrame:
         return self.journal.read(steps, StructType(list(self.schema)).add("_deleted", "boolean").add("_step", "long"))

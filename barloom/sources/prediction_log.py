@@ -16,6 +16,15 @@ class PredictionLog(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, features: Sequence[str]):
         super().__init__(spark, path, f"{_FIXED_FIELDS}, {doubles(features)}", "json", _JSON_OPTIONS)
+        self._ids = AppendTable(spark, f"{path}/_request_ids", "request_id bigint")
+
+    def logged_ids(self) -> DataFrame:
+        """The ids of all entries, from a narrow Parquet table. The lines of each append are parsed for it only once."""
+        listed = {step.number for step in self._ids.journal.steps()}
+        for step in self.journal.steps():
+            if step.number not in listed:
+                self._ids.append(self.read_step(step.number), step.number)
+        return self._ids.read()
 
     def record(self, responses: DataFrame, number: int | None = None) -> DataFrame:
         """Log answered requests under the time at which they were received, and return the new entries."""

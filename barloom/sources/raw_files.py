@@ -7,23 +7,24 @@ file. A cell that cannot be read is null and never stops a job.
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import aggregate, extend, project, project_once, small_table
+from barloom.functions.frames import extend, project, project_once, small_table
 from barloom.functions.parsing import csv_cells, csv_records, parse_date, parse_number, parse_text
 from barloom.functions.sql import literal
-from barloom.sources.storage import Location, checksum, fingerprint
+from barloom.settings import InputSettings
+from barloom.sources.large_csv import records_with_headers
+from barloom.sources.storage import Location, checksum, file_count, fingerprint
 from barloom.sources.tables import BAR_VALUES, read_table, table_path
 
 KINDS = ("bars", "index", "companies")
 SMALL_FILE_BYTES = 2 * 2**20
 
-_FILE_ID = "xxhash64(_metadata.file_name)"
+_FILE_ID = "xxhash64(_metadata.file_path)"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_ABSOLUTE = re.compile(r"/|\w+:/")
 
 
 class Field(NamedTuple):
@@ -105,7 +106,7 @@ class LandingTable(RawFiles):
         files = self.files.where(f"kind = {literal(kind)}")
 
         # Records are typed by the task that reads their file, unless the file is large or there are few such tasks.
-        readers = len(files.inputFiles()) or files.rdd.getNumPartitions()
+        readers = file_count(files) or files.rdd.getNumPartitions()
         if readers < files.sparkSession.sparkContext.defaultParallelism:
             return _document_cells(files, headers, deal_out=True)
         is_small = f"octet_length(content) <= {SMALL_FILE_BYTES}"
@@ -114,83 +115,77 @@ class LandingTable(RawFiles):
 
 
 class LandingFolder(RawFiles):
-    """Files of any size in the sub-folders ``bars``, ``index`` and ``companies``.
+    """Files of any size: those that ``paths`` names, and for the other kinds those in the sub-folder of that name.
 
-    Files of up to ``small_file_bytes`` are read whole, in one pass, like those of a landing table. Larger ones go to
-    Spark's CSV source, grouped by header. It splits them among tasks unless they hold quoted line breaks, which it
-    also turns into plain line feeds.
+    A named file that does not exist is an error, whereas a pattern may match nothing. Files of up to
+    ``small_file_bytes`` are read whole and larger ones by many tasks, with the same result.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        small_file_bytes: int = SMALL_FILE_BYTES,
+        paths: InputSettings = InputSettings(),
+    ):
         self.spark, self.folder, self.small_file_bytes = spark, folder, small_file_bytes
+        self.patterns = {kind: found for kind in KINDS if (found := self._pattern(kind, getattr(paths, kind)))}
 
     def fingerprint(self) -> str:
-        listings = (self._read_as("binaryFile", kind) for kind in KINDS if self._has(kind))
-        return fingerprint(*(checksum(listing.drop("content")) for listing in listings))
+        return fingerprint(*((kind, checksum(self._whole(kind).drop("content"))) for kind in self.patterns))
 
     def cells(self, kind: str, headers: Sequence[str]) -> DataFrame:
-        if not self._has(kind):
+        if kind not in self.patterns:
             return _document_cells(small_table(self.spark, [], "file_id bigint, content string"), headers)
-        small = self._read_as("binaryFile", kind).where(f"length <= {self.small_file_bytes}")
-        tables = [_document_cells(project(small, [], {"file_id": _FILE_ID, "content": "string(content)"}), headers)]
-        for header, has_line_breaks, paths in self._layouts(kind):
-            records = self.spark.read.csv(
-                [_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(path)) for path in paths],
-                schema=", ".join(f"text_{i} string" for i in range(len(header))),
-                header=True,
-                escape='"',
-                multiLine=has_line_breaks,
-            )
-            under = {name: f"text_{header.index(name)}" for name in header}
-            others = ", ".join(f"{literal(name)}, {text}" for name, text in under.items() if name not in headers)
-            cells = {f"cell_{i}": under.get(name, "string(NULL)") for i, name in enumerate(headers)}
-            cells["other_cells"] = f"cast(map({others}) AS map<string, string>)"
-            tables.append(project(records, [], {"file_id": _FILE_ID, **cells}))
-        return reduce(DataFrame.unionByName, tables)
-
-    def _has(self, kind: str) -> bool:
-        return Location(self.spark, f"{self.folder}/{kind}").exists()
-
-    def _read_as(self, file_format: str, kind: str) -> DataFrame:
-        return self.spark.read.load(f"{self.folder}/{kind}", format=file_format)
-
-    def _layouts(self, kind: str) -> list[Row]:
-        """The paths of the large files, grouped by header and by whether a quoted cell spans lines."""
-        lines = self._read_as("text", kind).where(f"_metadata.file_size > {self.small_file_bytes} AND value != ''")
-        position = {
-            "path": "_metadata.file_path",
-            "place": "struct(_metadata.file_block_start, monotonically_increasing_id())",
-        }
-        lines = project(lines, ["value"], position)
-        layout = {
-            "first_line": "min_by(value, place)",
-            "has_line_breaks": """bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
-        }
-        files = extend(aggregate(lines, ["path"], layout), {"header": csv_cells("first_line")})
-        return aggregate(files, ["header", "has_line_breaks"], {"paths": "collect_list(path)"}).collect()
-
-
-def open_raw_files(spark: SparkSession, data_dir: str) -> RawFiles:
-    """The raw files of a data folder: its ``csv_files`` table if it has one, else its folders of CSV files."""
-    if Location(spark, table_path(data_dir, "csv_files")).exists():
-        return LandingTable(read_table(spark, data_dir, "csv_files"))
-    if not set(KINDS) & set(Location(spark, str(data_dir)).names()):
-        raise FileNotFoundError(f"{data_dir} holds neither a csv_files table nor any of the folders {KINDS}")
-    return LandingFolder(spark, data_dir)
+        files = self._whole(kind)
+        small = files.where(f"length <= {self.small_file_bytes}")
+        cells = _document_cells(project(small, [], {"file_id": _FILE_ID, "content": "string(content)"}), headers)
+        if files.where(f"length > {self.small_file_bytes}").isEmpty():
+            return cells
+        lines = self.spark.read.text(self.patterns[kind], lineSep="\n")
+        records = records_with_headers(lines.where(f"_metadata.file_size > {self.small_file_bytes}"), _FILE_ID)
+        return cells.unionByName(_record_cells(_with_places(records, headers), headers))
+
+    def _pattern(self, kind: str, named: str | None) -> str | None:
+        """What Spark's readers are to be given for a kind; None if there are no such files."""
+        path = named if named and _ABSOLUTE.match(named) else f"{self.folder}/{named or kind}"
+        if Location(self.spark, path).exists():
+            return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+        if named and not _GLOB_CHARACTERS.search(named):
+            raise FileNotFoundError(f"The setting input.{kind} names {path}, which does not exist")
+        return path if Location(self.spark, path).matches_any() else None
+
+    def _whole(self, kind: str) -> DataFrame:
+        return self.spark.read.load(self.patterns[kind], format="binaryFile")
+
+
+def open_raw_files(spark: SparkSession, data_dir: str, paths: InputSettings = InputSettings()) -> RawFiles:
+    """The raw files that ``paths`` names; without any, the data folder's ``csv_files`` table or its sub-folders."""
+    if paths == InputSettings():
+        if Location(spark, table_path(data_dir, "csv_files")).exists():
+            return LandingTable(read_table(spark, data_dir, "csv_files"))
+        if not set(KINDS) & set(Location(spark, str(data_dir)).names()):
+            raise FileNotFoundError(f"{data_dir} has no csv_files table and no folder of {KINDS}; set input.bars")
+    return LandingFolder(spark, data_dir, paths=paths)
 
 
 def _document_cells(files: DataFrame, headers: Sequence[str], deal_out: bool = False) -> DataFrame:
-    """Cut whole documents into records and pick each record's cells by its own file's header."""
+    """Cut whole documents into records, and those into cells."""
+    documents = project_once(files, ["file_id"], {"records": csv_records("content", starts_file=True)})
+    documents = _with_places(extend(documents, {"header": csv_cells("get(records, 0)")}), headers)
+    records = extend(documents, {"record": "explode(slice(records, 2, size(records)))"}).drop("records")
+    return _record_cells(records.hint("rebalance") if deal_out else records, headers)
+
+
+def _with_places(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
     places = {f"place_{i}": f"int(array_position(header, {literal(name)})) - 1" for i, name in enumerate(headers)}
-    documents = project_once(files, ["file_id"], {"records": csv_records("content")})
-    documents = extend(extend(documents, {"header": csv_cells("get(records, 0)")}), places)
-    keep = ["file_id", "header", *places]
-    records = project(documents, keep, {"record": "explode(slice(records, 2, size(records)))"})
-    if deal_out:
-        records = records.hint("rebalance")
+    return extend(rows, places)
+
 
+def _record_cells(records: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Pick each record's cells by its own file's header."""
     others = f"array_except(header, {literal(headers)})"
     under_others = f"transform({others}, name -> nullif(get(cells, int(array_position(header, name)) - 1), ''))"
     cells = {f"cell_{i}": f"get(cells, place_{i})" for i in range(len(headers))}
     cells["other_cells"] = f"map_from_arrays({others}, {under_others})"
-    return project(project_once(records, keep, {"cells": csv_cells("record")}), ["file_id"], cells)
+    return project(project_once(records, records.columns, {"cells": csv_cells("record")}), ["file_id"], cells)

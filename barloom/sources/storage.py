@@ -32,6 +32,14 @@ class Location:
         """Whether this is an existing folder."""
         return self._files.isDirectory(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether anything is stored under a name that fits this path, taken as a pattern."""
+        return bool(self._files.globStatus(self._path))
+
+    def holds(self, text: str) -> bool:
+        """Whether this is a small text file with exactly that content."""
+        return self.exists() and self.read_text() == text
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
@@ -112,6 +120,11 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return save_table(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
 
 
+def file_count(frame: DataFrame) -> int:
+    """How many files a table is read from. Their names stay in the JVM."""
+    return len(frame._jdf.inputFiles())
+
+
 def fingerprint(*parts: object) -> str:
     """A short name that changes whenever one of the given settings or checksums does."""
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.indicators import feature_names
 from barloom.functions.sql import quoted
 from barloom.settings import DEFAULTS
+from barloom.sources.storage import checksum
 
 PRICES = ("open", "high", "low", "close", "adj_close")
 BAR_VALUES = (*PRICES, "volume")
@@ -36,6 +37,7 @@ SCHEMAS = {
         "outcome_id bigint, model_type string, symbol string, date date, "
         "prediction int, score double, actual_signal int, daily_return double"
     ),
+    "outcome_bookings": "outcome_id bigint, booked_at timestamp_ntz",
     "model_terms": "model_version bigint, term_no int, feature string, weight double",
     "training_runs": (
         "run_id bigint, session_id bigint, experiment string, model_type string, started_at timestamp_ntz, "
@@ -50,6 +52,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_edition(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fingerprint of the names, sizes and times of a table's files, none of which is read for it."""
+    files = spark.read.load(table_path(data_dir, name), format="binaryFile", recursiveFileLookup=True)
+    return checksum(files.drop("content"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Read an input table, with any further double columns that are asked for.
 

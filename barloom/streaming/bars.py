@@ -10,11 +10,13 @@ from barloom.operators.features import features_from_arrays
 from barloom.operators.quality import file_report
 from barloom.operators.revisions import BAR_KEY, newest_updates, one_bar_per_day
 from barloom.settings import FeatureSettings
-from barloom.sources.journal import AppendTable, KeyedTable
+from barloom.sources.journal import AppendTable, KeyedTable, month_of
 from barloom.sources.raw_files import LandingTable
 from barloom.sources.tables import BAR_VALUES, SCHEMAS
 from barloom.streaming.job import StreamJob, checkpoint_path, keep_current
 
+SYMBOL_BUCKETS = 32
+
 _FILE_BAR_SCHEMA = f"file_id bigint, {SCHEMAS['daily_bars']}, other_cells map<string, string>"
 _FILE_REPORT_SCHEMA = (
     "file_id bigint, total_rows bigint, tickers bigint, duplicate_rows bigint, incomplete_rows bigint, "
@@ -36,43 +38,50 @@ def ingest_files(files: DataFrame, folder: str) -> StreamJob:
 
 def upsert_bars(updates: DataFrame, folder: str) -> StreamJob:
     """Keep the newest version of every bar in ``current_bars``, without ever reading that table."""
-    return keep_current(newest_updates(updates), BAR_KEY, folder, "current_bars")
+    return keep_current(newest_updates(updates), BAR_KEY, folder, "current_bars", "date")
 
 
 def latest_features(history: DataFrame, updates: DataFrame, folder: str, settings: FeatureSettings) -> StreamJob:
     """Keep the features of every symbol's newest bar in ``latest_features``.
 
-    Beside them, each symbol's row holds the few recent bars that they depend on and the dates that have a bar. Bars are
-    never withdrawn, so that is all a batch needs: the history is read once, before the stream starts.
+    Beside them, each symbol's row holds the few recent bars that they depend on, and ``bar_days`` notes by month which
+    dates have a bar. Bars are never withdrawn, so that is all a batch needs: the history is read once, at the start.
     """
-    length = settings.lookback + 1
+    spark, length = updates.sparkSession, settings.lookback + 1
 
-    def summarise(bars: DataFrame) -> DataFrame:
+    def summarise(bars: DataFrame, is_new: str) -> DataFrame:
         bar = struct_of(["date", "issued_at", "update_id", *BAR_VALUES])
         recent = f"slice(sort_array(collect_list({bar}), FALSE), 1, {length})"
-        columns = {"dates": "collect_list(date)", "recent": recent}
-        return aggregate(keep_tickers(bars, settings.tickers), ["symbol"], columns)
+        return aggregate(bars, ["symbol"], {"n_bars": f"count_if({is_new})", "recent": recent})
 
     def with_features(summaries: DataFrame) -> DataFrame:
         newest = {name: f"recent[0].{name}" for name in ("date", *BAR_VALUES)}
-        series = {"n_bars": "bigint(size(dates))", "prices": "recent.adj_close", "volumes": "recent.volume"}
+        series = {"prices": "recent.adj_close", "volumes": "recent.volume"}
         featured = features_from_arrays(extend(summaries, {**newest, **series}), "prices", "volumes", settings)
         return featured.drop("prices", "volumes", *BAR_VALUES)
 
-    initial = with_features(summarise(one_bar_per_day(history)))
-    table = KeyedTable(updates.sparkSession, f"{folder}/latest_features", initial.schema.toNullable(), ["symbol"])
-    table.replace(initial, 0)
+    known = one_bar_per_day(keep_tickers(history, settings.tickers))
+    initial, bucket = with_features(summarise(known, "TRUE")), f"pmod(xxhash64(symbol), {SYMBOL_BUCKETS})"
+    table = KeyedTable(spark, f"{folder}/latest_features", initial.schema.toNullable(), ["symbol"], partition=bucket)
+    days = KeyedTable(spark, f"{folder}/bar_days", "symbol string, date date", BAR_KEY, partition=month_of("date"))
+    for stored, rows in ((table, initial), (days, known)):
+        stored.replace(rows, 0)
+        stored.journal.hold()
 
     def apply(batch: DataFrame, number: int) -> None:
-        stored = table.read_keys(batch).selectExpr("symbol", "dates AS stored_dates", "recent AS stored")
+        bars = newest_updates(keep_tickers(batch, settings.tickers))
+        bars = bars.join(extend(days.read_keys(batch), {"is_known": "TRUE"}), BAR_KEY, "left")
+        stored = table.read_keys(batch).selectExpr("symbol", "n_bars AS stored_bars", "recent AS stored")
         pooled = {
-            "dates": "array_union(dates, coalesce(stored_dates, array()))",
+            "n_bars": "n_bars + coalesce(stored_bars, 0)",
             "versions": "sort_array(recent || coalesce(stored, array()), FALSE)",
         }
-        both = project(summarise(newest_updates(batch)).join(stored, "symbol", "left"), ["symbol"], pooled)
+        both = project(summarise(bars, "is_known IS NULL").join(stored, "symbol", "left"), ["symbol"], pooled)
         newest_per_day = "filter(versions, (bar, place) -> NOT bar.date <=> get(versions, place - 1).date)"
-        merged = project(both, ["symbol", "dates"], {"recent": f"slice({newest_per_day}, 1, {length})"})
+        merged = project(both, ["symbol", "n_bars"], {"recent": f"slice({newest_per_day}, 1, {length})"})
+        # The days are noted last, so a batch that is repeated after a stop still finds its own days new.
         table.upsert(with_features(merged), number + 1)
+        days.upsert(bars.where("is_known IS NULL"), number + 1)
 
     def result() -> DataFrame:
         return project(table.read(), ["symbol", "date", "n_bars", *feature_names(settings)], {})

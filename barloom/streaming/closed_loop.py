@@ -1,68 +1,120 @@
 """Serving, monitoring and retraining in one stream, which switches to a better model without stopping."""
 
-from functools import reduce
+import datetime
+import math
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from barloom.functions.frames import small_table
-from barloom.functions.indicators import feature_names
+from barloom.functions.frames import extend, project, small_table
+from barloom.functions.indicators import input_names
 from barloom.functions.sql import literal
 from barloom.models.base import Model
 from barloom.models.retraining import DEPLOYED, challenge
 from barloom.models.training import model_store
-from barloom.operators.drift import drift_report
-from barloom.operators.performance import accuracy_by, monitoring_report
-from barloom.operators.splits import split_by_time
+from barloom.operators.bars import daily_prices
+from barloom.operators.performance import MAX_PRICE_AGE_DAYS, accuracy_by, label_predictions
+from barloom.operators.splits import SplitTable, split_by_time
 from barloom.settings import Settings
-from barloom.sources.journal import AppendTable
+from barloom.sources.journal import AppendTable, month_of
 from barloom.sources.requests import parse_requests
+from barloom.sources.storage import stage
 from barloom.streaming.job import StreamJob, checkpoint_path, first_deliveries, with_cached_batch
+from barloom.streaming.monitoring import FrozenHistograms
 from barloom.streaming.serving import ServiceRecords
 from barloom.warehouse import BarStore, FeatureStore
 
+# The tables that feed the loop: the kind of event, its id and its time.
+FEEDS = {
+    "score_requests": ("request", "request_id", "received_at"),
+    "signal_outcomes": ("outcome", "outcome_id", "date"),
+    "bar_updates": ("update", "update_id", "issued_at"),
+}
+
+# A prediction whose prices are this many days overdue, as for a symbol without bars, is no longer waited for.
+MAX_OVERDUE_DAYS = 30
+
+_WAITING_SCHEMA = (
+    "model_type string, entry_id bigint, symbol string, timestamp timestamp_ntz, prediction int, actual_signal int"
+)
+_ACCURACY_SCHEMA = (
+    "batch_no bigint, model_type string, n_known bigint, n_pending bigint, accuracy double, accuracy_alert boolean"
+)
 _DECISION_SCHEMA = (
-    "batch_no bigint, model_version bigint, n_scored bigint, n_buy bigint, n_rejected bigint, features_drifted int, "
-    "n_known bigint, accuracy double, needs_retraining boolean, deployed_val_f1 double, new_val_f1 double, "
-    "promoted boolean"
+    "batch_no bigint, as_of date, model_version bigint, n_scored bigint, n_buy bigint, n_rejected bigint, "
+    "features_drifted int, n_known bigint, accuracy double, other_models_alerted bigint, needs_retraining boolean, "
+    "deployed_val_f1 double, new_val_f1 double, promoted boolean, last_fitted_table bigint"
 )
 
 
-def as_events(requests: DataFrame, outcomes: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge three tables or streams into one of ``kind``, ``id``, ``day`` and the original row under its kind."""
-    feeds = {
-        "request": (requests, "request_id", "received_at"),
-        "outcome": (outcomes, "outcome_id", "date"),
-        "update": (updates, "update_id", "issued_at"),
-    }
+def as_events(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Merge the ``FEEDS``, as tables or streams, into ``kind``, ``id``, ``day`` and the original row under its kind."""
     tagged = (
-        rows.selectExpr(f"{literal(kind)} AS kind", f"{key} AS id", f"date({time}) AS day", f"struct(*) AS {kind}")
-        for kind, (rows, key, time) in feeds.items()
+        feeds[name].selectExpr(f"'{kind}' AS kind", f"{key} AS id", f"date({time}) AS day", f"struct(*) AS {kind}")
+        for name, (kind, key, time) in FEEDS.items()
     )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
+class AccuracyWatch:
+    """Judges every model by its own predictions, each as soon as its outcome can be known and not before.
+
+    The loop's predictions are labelled from the stored bars. Those of other models come with their outcome, and are
+    held back for the label horizon. Only predictions that still wait are carried from batch to batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bars: BarStore, settings: Settings):
+        self.bars, self.settings = bars, settings
+        self.waiting = AppendTable(spark, f"{folder}/waiting_predictions", _WAITING_SCHEMA)
+        self.reports = AppendTable(spark, f"{folder}/accuracy", _ACCURACY_SCHEMA)
+
+    def judge(self, predictions: DataFrame, today: datetime.date | None, number: int) -> DataFrame:
+        """Store and return each model's accuracy over the predictions that came due in this batch."""
+        horizon, now = math.ceil(self.settings.features.label_horizon * 7 / 5), f"date({literal(today)})"
+        patience = horizon + MAX_OVERDUE_DAYS
+        rows = predictions.unionByName(self.waiting.read_step(number - 1))
+        unlabelled = rows.where("actual_signal IS NULL").drop("actual_signal")
+        since, until = (month_of(f"date(timestamp) + {days}") for days in (-MAX_PRICE_AGE_DAYS, patience))
+        bars = self.bars.read(self.bars.partitions_among(unlabelled, f"explode(sequence({since}, {until}))"))
+        labels = label_predictions(unlabelled, daily_prices(bars.where(f"date <= {now}")), self.settings.features)
+
+        own = unlabelled.join(labels.select("entry_id", "actual_signal"), "entry_id")
+        booked = extend(rows.where("actual_signal IS NOT NULL"), {"is_due": f"date(timestamp) + {horizon} <= {now}"})
+        judged = stage(extend(own, {"is_due": "actual_signal IS NOT NULL"}).unionByName(booked), "predictions")
+        is_hopeless = f"actual_signal IS NULL AND date(timestamp) + {patience} < {now}"
+        self.waiting.append(judged.where(f"(is_due OR {is_hopeless}) IS NOT TRUE"), number)
+        due = project(judged, ["model_type", "prediction"], {"actual_signal": "IF(is_due, actual_signal, NULL)"})
+        accuracy = accuracy_by(due, ["model_type"], self.settings.monitoring)
+        return self.reports.append(extend(accuracy, {"batch_no": f"bigint({number})"}), number)
+
+
 class ClosedLoop:
     """Each batch is answered by the deployed model and then judged; on an alert, a refit challenges that model.
 
-    Drift compares the batch's requests with the current train rows, and accuracy is that of the outcomes booked in the
-    batch. A model promoted in batch n gets the version ``first_version + n + 1`` and serves from batch n + 1, so a
-    batch that is repeated after a stop is answered by the same model again. Each leaves a row in ``decisions``.
+    An alert is drift of the batch's requests, or low accuracy of the version being served. The train rows' histograms
+    are kept per version of the feature table, and that version is fitted at most once. So a batch without bar updates
+    costs what its own rows cost.
+
+    A model promoted in batch n gets the version ``first_version + n + 1`` and serves from batch n + 1, so a batch that
+    is repeated after a stop is answered by the same model again. Each batch leaves a row in ``decisions``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         self.spark, self.folder, self.settings = spark, folder, settings
-        self.features = feature_names(settings.features)
+        self.features = input_names(settings.features)
         self.models = model_store(spark, folder, DEPLOYED)
         self.records = ServiceRecords(spark, folder, self.features)
-        self.bars = BarStore(spark, folder)
+        self.bars = BarStore(spark, folder, settings.features.extra_columns)
         self.feature_table = FeatureStore(spark, folder, settings.features)
+        self.accuracy = AccuracyWatch(spark, folder, self.bars, settings)
         self.decisions = AppendTable(spark, f"{folder}/decisions", _DECISION_SCHEMA)
 
-    def job(self, events: DataFrame, history: DataFrame, model: Model, first_version: int) -> StreamJob:
-        """Follow a stream made by :func:`as_events`. The history and the model count only on the first start."""
-        self.bars.start_from(history)
+    def job(self, events: DataFrame, model: Model, first_version: int) -> StreamJob:
+        """Follow a stream made by :func:`as_events`, once ``bars`` holds the history. The model is the first served."""
         if not self.models.versions():
             self.models.publish(model, version=first_version)
+        for table in (self.bars, self.feature_table):
+            table.journal.hold()
         return StreamJob(
             stream=first_deliveries(events, ["kind", "id"]),
             handle=with_cached_batch(self._handle),
@@ -71,28 +123,64 @@ class ClosedLoop:
         )
 
     def _handle(self, batch: DataFrame, number: int) -> None:
-        requests, outcomes, updates = (
-            batch.where(f"kind = {literal(kind)}").select(f"{kind}.*") for kind in ("request", "outcome", "update")
-        )
+        if not self.decisions.read_step(number).isEmpty():
+            return
+        requests, outcomes, updates = (batch.where(f"kind = '{k}'").select(f"{k}.*") for k, _, _ in FEEDS.values())
+        previous = self.decisions.read_step(number - 1).first() or Row(as_of=None, last_fitted_table=None)
+        n_requests, n_updates, latest_day = batch.selectExpr(
+            "count(request)", "count(update)", "max(IF(outcome IS NULL, day, NULL))"
+        ).first()
+        today = max({latest_day, previous.as_of} - {None}, default=None)
+
         versions = self.models.versions()
         version = max(version for version in versions if version <= versions[0] + number)
         model = self.models.load(version)
         logged = self.records.serve(parse_requests(requests, self.features), model, number)
         n_scored, n_buy = logged.selectExpr("count(*)", "count_if(prediction = 1)").first()
 
-        if not updates.isEmpty():
+        if n_updates:
             self.bars.merge(updates)
         self.feature_table.refresh(self.bars)
-        table = split_by_time(self.feature_table.read(), self.settings.training)
-
-        monitoring = self.settings.monitoring
-        drift = drift_report(table.part("train"), logged, monitoring.features or self.features, monitoring)
-        verdict = monitoring_report(drift, accuracy_by(outcomes, [], monitoring), monitoring).first()
-        outcome = (None, None, False)
-        if verdict.needs_retraining:
-            outcome = challenge(model, table, self.folder, self.settings.training, versions[0] + number + 1)
-
-        served = (n_scored, n_buy, requests.count() - n_scored)
-        judged = (verdict.features_drifted, verdict.n_known, verdict.accuracy, verdict.needs_retraining)
-        decision = small_table(self.spark, [(number, version, *served, *judged, *outcome)], _DECISION_SCHEMA)
-        self.decisions.append(decision, number)
+
+        @cache
+        def split_table() -> SplitTable:
+            return split_by_time(stage(self.feature_table.read(), "features"), self.settings.training)
+
+        monitoring, table_version = self.settings.monitoring, self.feature_table.version()
+        watched = [name for name in self.features if monitoring.features is None or name in monitoring.features]
+        baseline = FrozenHistograms(self.spark, f"{self.feature_table.journal.path}/baselines/{table_version}")
+        if not baseline.exist():
+            baseline.freeze(split_table().part("train"), watched, monitoring.bins)
+        drifted = baseline.drift(logged, [], monitoring).where("drifted").count()
+        n_known, accuracy, is_inaccurate, others = self._judge(logged, outcomes, version, today, number)
+        is_needed = is_inaccurate or drifted > monitoring.drifted_share * len(watched)
+
+        outcome, fitted_table = (None, None, False), previous.last_fitted_table
+        if is_needed and fitted_table != table_version:
+            outcome = challenge(model, split_table(), self.folder, self.settings.training, versions[0] + number + 1)
+            fitted_table = table_version
+
+        served = (number, today, version, n_scored, n_buy, n_requests - n_scored)
+        decision = (*served, drifted, n_known, accuracy, others, is_needed, *outcome, fitted_table)
+        self.decisions.append(small_table(self.spark, [decision], _DECISION_SCHEMA), number)
+
+    def _judge(
+        self, logged: DataFrame, outcomes: DataFrame, version: int, today: datetime.date | None, number: int
+    ) -> Row:
+        """The served version's known outcomes, accuracy and alert, and how many other models have an alert."""
+        served = literal(f"{DEPLOYED} {version}")
+        own = {"model_type": served, "entry_id": "request_id", "actual_signal": "int(NULL)"}
+        booked = project(
+            outcomes.where("actual_signal IS NOT NULL"),
+            ["model_type", "symbol", "prediction", "actual_signal"],
+            {"entry_id": "outcome_id", "timestamp": "cast(date AS timestamp_ntz)"},
+        )
+        predictions = project(logged, ["symbol", "timestamp", "prediction"], own).unionByName(booked)
+        of_served = f"FILTER (WHERE model_type = {served})"
+        summary = [
+            f"coalesce(sum(n_known) {of_served}, 0)",
+            f"max(accuracy) {of_served}",
+            f"count_if(accuracy_alert) {of_served} > 0",
+            f"count_if(accuracy_alert AND model_type != {served})",
+        ]
+        return self.accuracy.judge(predictions, today, number).selectExpr(*summary).first()

@@ -1,17 +1,18 @@
 """Running a stream into stored tables, exactly once across stops and restarts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.session import STATE_OPTIONS
-from barloom.sources.journal import AppendTable, Journal, KeyedTable
+from barloom.sources.journal import AppendTable, Journal, KeyedTable, month_of
 
 Handler = Callable[[DataFrame, int], object]
 
+_PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,11 +35,8 @@ class StreamJob:
             writer = writer.trigger(**trigger)
 
         # A query copies the session's options when it starts, so they need to hold only for that moment.
-        conf, context = self.stream.sparkSession.conf, self.stream.sparkSession.sparkContext
-        defaults = dict(STATE_OPTIONS)
-        if context.master.startswith("local"):
-            # State partitions are never coalesced, and Spark's default of 200 would open as many stores on one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        conf = self.stream.sparkSession.conf
+        defaults = {**STATE_OPTIONS, _PARTITIONS_OPTION: str(state_partitions(self.stream.sparkSession))}
         added = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
         try:
             for key, value in added.items():
@@ -68,22 +66,23 @@ def with_cached_batch(handle: Handler) -> Handler:
 
 
 def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Let each key through once, however late it is delivered again.
+    """Let each key through once, however late it is delivered again."""
+    return stream.dropDuplicates(keys)
 
-    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy to the task that owns the key. Copies are
-    therefore thinned out within each Arrow batch first, so that a storm of retries cannot swamp that task.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a new stream spreads its state.
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    These are never coalesced, so one machine gets one per core rather than Spark's default of 200 open stores.
+    """
+    if spark.conf.get(_PARTITIONS_OPTION, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS_OPTION))
 
 
-def keep_current(totals: DataFrame, keys: list[str], folder: str, name: str) -> StreamJob:
-    """Keep a streaming aggregate in the table ``name``; each batch writes only the groups that it changed."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/{name}", totals.schema, keys)
+def keep_current(totals: DataFrame, keys: list[str], folder: str, name: str, date: str) -> StreamJob:
+    """Keep a streaming aggregate in the table ``name``, by month of the key ``date``. A batch writes only its groups."""
+    table = KeyedTable(totals.sparkSession, f"{folder}/{name}", totals.schema, keys, partition=month_of(date))
     return StreamJob(totals, _once(table.upsert, table.journal), checkpoint_path(folder, name), table.read, "update")
 
 
@@ -99,6 +98,8 @@ def checkpoint_path(folder: str, name: str) -> str:
 
 
 def _once(write: Handler, journal: Journal) -> Handler:
+    journal.hold()
+
     def handle(batch: DataFrame, number: int) -> None:
         if number >= journal.next_number():
             write(batch, number)

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.functions.frames import aggregate, extend, feature_name, for_every_feature, project
+from barloom.functions.frames import aggregate, extend, feature_name, for_every_feature, project, small_table
 from barloom.functions.histograms import bin_counts
 from barloom.functions.numeric import finite, ratio
 from barloom.functions.sql import literal
@@ -13,7 +14,15 @@ from barloom.operators.performance import accuracy_by
 from barloom.operators.traffic import hourly_signal_counts
 from barloom.settings import MonitoringSettings
 from barloom.sources.journal import AppendTable
-from barloom.streaming.job import StreamJob, first_deliveries, keep_appending, keep_current
+from barloom.sources.storage import Location
+from barloom.streaming.job import (
+    StreamJob,
+    checkpoint_path,
+    first_deliveries,
+    keep_appending,
+    keep_current,
+    state_partitions,
+)
 
 _HISTOGRAM_SCHEMA = "feature_no int, feature string, low double, high double, n_ref bigint, ref_counts array<bigint>"
 
@@ -21,7 +30,7 @@ _HISTOGRAM_SCHEMA = "feature_no int, feature string, low double, high double, n_
 def signal_counts(log: DataFrame, folder: str) -> StreamJob:
     """Keep hourly counts per symbol in ``signal_counts``; an entry that is shipped again counts once."""
     entries = first_deliveries(log.select("entry_id", "timestamp", "symbol", "prediction", "confidence"), ["entry_id"])
-    return keep_current(hourly_signal_counts(entries), ["symbol", "hour_start"], folder, "signal_counts")
+    return keep_current(hourly_signal_counts(entries), ["symbol", "hour_start"], folder, "signal_counts", "hour_start")
 
 
 class FrozenHistograms(AppendTable):
@@ -40,26 +49,26 @@ class FrozenHistograms(AppendTable):
         counts = {"n_ref": "count(*)", "ref_counts": bin_counts(bins, "1")}
         self.append(for_every_feature(aggregate(values, ["feature_no", "low", "high"], counts), features), 0)
 
+    def drift(self, rows: DataFrame, by: Sequence[str], settings: MonitoringSettings) -> DataFrame:
+        """The stability index per group and feature of a table or a stream. Counts in fixed bins simply add up."""
+        frozen = sorted(self.read().collect())
+        features = [row.feature for row in frozen]
+        ranged = with_ranges(rows, [row.low for row in frozen], [row.high for row in frozen])
+        counts = {"n_cur": "count(*)", "cur_counts": bin_counts(settings.bins, "1")}
+        current = aggregate(binned_values(ranged, by, features, settings.bins), [*by, "feature_no"], counts)
+        baseline = {
+            "n_ref": f"cast({literal([row.n_ref for row in frozen])} AS array<bigint>)[feature_no]",
+            "ref_counts": f"cast({literal([row.ref_counts for row in frozen])} AS array<array<bigint>>)[feature_no]",
+        }
+        return with_verdict(extend(current, baseline), settings).selectExpr(
+            *by, f"{feature_name(features)} AS feature", "n_cur AS n", "psi", "drifted"
+        )
 
-def daily_drift(log: DataFrame, histograms: FrozenHistograms, folder: str, settings: MonitoringSettings) -> StreamJob:
-    """Keep the stability index per day and feature in ``daily_drift``.
 
-    Counts in fixed bins simply add up, so the stream's state is one small histogram per day and feature.
-    """
-    frozen = sorted(histograms.read().collect())
-    features = [row.feature for row in frozen]
-    days = extend(log, {"date": "date(timestamp)"})
-    ranged = with_ranges(days, [row.low for row in frozen], [row.high for row in frozen])
-    counts = {"n_cur": "count(*)", "cur_counts": bin_counts(settings.bins, "1")}
-    current = aggregate(binned_values(ranged, ["date"], features, settings.bins), ["date", "feature_no"], counts)
-    baseline = {
-        "n_ref": f"cast({literal([row.n_ref for row in frozen])} AS array<bigint>)[feature_no]",
-        "ref_counts": f"cast({literal([row.ref_counts for row in frozen])} AS array<array<bigint>>)[feature_no]",
-    }
-    drift = with_verdict(extend(current, baseline), settings).selectExpr(
-        "date", f"{feature_name(features)} AS feature", "n_cur AS n", "psi", "drifted"
-    )
-    return keep_current(drift, ["date", "feature"], folder, "daily_drift")
+def daily_drift(log: DataFrame, histograms: FrozenHistograms, folder: str, settings: MonitoringSettings) -> StreamJob:
+    """Keep the stability index per day and feature in ``daily_drift``. The state is a small histogram for each."""
+    drift = histograms.drift(extend(log, {"date": "date(timestamp)"}), ["date"], settings)
+    return keep_current(drift, ["date", "feature"], folder, "daily_drift", "date")
 
 
 def accuracy_alerts(outcomes: DataFrame, folder: str, settings: MonitoringSettings, weeks: int = 4) -> StreamJob:
@@ -70,23 +79,40 @@ def accuracy_alerts(outcomes: DataFrame, folder: str, settings: MonitoringSettin
     windows = extend(outcomes, {"weeks_back": f"explode(sequence(0, {weeks - 1}))"})
     windows = extend(windows, {"window_start": "date_sub(date, weekday(date) + 7 * weeks_back)"})
     keys = ["model_type", "window_start"]
-    return keep_current(accuracy_by(windows, keys, settings), keys, folder, "accuracy_alerts")
+    return keep_current(accuracy_by(windows, keys, settings), keys, folder, "accuracy_alerts", "window_start")
+
+
+def match_salts(known_log: DataFrame, folder: str, least: int) -> dict:
+    """Over how many join keys each ``busy`` symbol's day is spread, and the ``least`` for all others.
+
+    A symbol gets enough that no key holds over a quarter of a task's fair share of the log so far, so at most four
+    symbols per task are busy. The join's state depends on the choice, which is therefore kept beside the checkpoint.
+    """
+    spark = known_log.sparkSession
+    saved = Location(spark, f"{checkpoint_path(folder, 'matched_outcomes')}-salts.json")
+    if not saved.exists():
+        rows_per_key = max(known_log.count() / (4 * state_partitions(spark)), 1.0)
+        needed = aggregate(known_log, ["symbol"], {"salts": f"ceil(count(*) / {literal(rows_per_key)})"})
+        saved.write_json({"least": least, "busy": dict(needed.where(f"salts > {least}").collect())})
+    return saved.read_json()
 
 
-def match_outcomes(log: DataFrame, updates: DataFrame, folder: str, salts: int, hours: int = 48) -> StreamJob:
+def match_outcomes(log: DataFrame, updates: DataFrame, folder: str, salts: dict, hours: int = 48) -> StreamJob:
     """Append to ``matched_outcomes`` each prediction with every version of its day's bar issued within ``hours``.
 
-    The predictions of one symbol and day are spread over ``salts`` join keys, and the far fewer bars go to all of them.
+    The predictions of one symbol and day are spread as :func:`match_salts` says, and its few bars go to all those keys.
     Bars issued too late to match any prediction, such as restated history, never enter the join's state.
     """
-    limit = f"INTERVAL {hours} HOURS"
-    keys = {"date": "date(timestamp)", "salt": f"int(pmod(xxhash64(entry_id), {salts}))"}
-    entries = extend(first_deliveries(log.select("entry_id", "timestamp", "symbol", "prediction"), ["entry_id"]), keys)
+    limit, n_salts = f"INTERVAL {hours} HOURS", f"coalesce(salts, {salts['least']})"
+    busy = F.broadcast(small_table(log.sparkSession, salts["busy"].items(), "symbol string, salts int"))
+    entries = first_deliveries(log.select("entry_id", "timestamp", "symbol", "prediction"), ["entry_id"])
+    keys = {"date": "date(timestamp)", "salt": f"int(pmod(xxhash64(entry_id), {n_salts}))"}
+    entries = extend(entries.join(busy, "symbol", "left"), keys).drop("salts")
 
     timely = updates.where(f"date BETWEEN date(issued_at - {limit}) AND date(issued_at)")
     day_return = {"day_return": ratio("close - open", finite("open"))}
     bars = first_deliveries(project(timely, ["update_id", "issued_at", "symbol", "date"], day_return), ["update_id"])
-    bars = extend(bars, {"salt": f"explode(sequence(0, {salts - 1}))"})
+    bars = extend(bars.join(busy, "symbol", "left"), {"salt": f"explode(sequence(0, {n_salts} - 1))"}).drop("salts")
 
     pairs = entries.join(bars, ["symbol", "date", "salt"]).where(f"issued_at BETWEEN timestamp AND timestamp + {limit}")
     matches = project(

@@ -1,52 +1,69 @@
 """Reading stored tables as streams, to backfill a streaming job or to follow a table that keeps growing."""
 
 import math
-from itertools import pairwise
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import extend
-from barloom.functions.sql import literal
-from barloom.sources.journal import Journal
-from barloom.sources.storage import Location
-from barloom.sources.tables import read_table, table_path
+from barloom.sources.journal import AppendTable, Journal
+from barloom.sources.storage import Location, file_count
+from barloom.sources.tables import read_table, table_edition, table_path
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 5000
 
 
+class InputRewritten(RuntimeError):
+    """Input that a stream has already taken in has changed, which it cannot undo."""
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    periods: Sequence[str] = (),
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """An input table as a stream of about ``batches`` batches, or more if it has very many files.
+    """An input table as a stream of a few batches, or more if it has very many files.
 
     A table that is a folder is read in place, and files added to it later arrive as new batches. One that is a single
-    file is first dealt out into several, once, inside the job's ``folder``.
+    file is dealt out into several inside the job's ``folder``; ``periods`` are conditions that part its rows into
+    batches in a wanted order. If that file has grown by the next start, its new rows arrive then. If it has lost rows,
+    that is an error.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if not Location(spark, path).is_folder():
-        journal = Journal(spark, f"{folder}/arrivals/{name}")
-        pieces = table.repartition(batches * max(table.rdd.getNumPartitions(), 1))
-        journal.add("batch", pieces.write.mode("overwrite").parquet, 0)
-        path = journal.steps()[0].path
-    return _follow(table, path, batches)
-
-
-def stream_in_time_order(rows: DataFrame, time: str, path: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Rows as a stream in which earlier days arrive first, for jobs whose decisions depend on what came before."""
-    journal = Journal(rows.sparkSession, path)
-    days = extend(rows, {"_day": f"unix_date(date({time}))"})
-    first, last = days.selectExpr("coalesce(min(_day), 0)", "coalesce(max(_day), 0)").first()
-    cuts = [first + (last + 1 - first) * number // batches for number in range(batches + 1)]
-    files = max(rows.rdd.getNumPartitions() // batches, 1)
-    for number, (start, end) in enumerate(pairwise(cuts)):
-        period = days.where(f"_day >= {literal(start)} AND _day < {literal(end)}").drop("_day")
-        journal.add("batch", period.repartition(files).write.mode("overwrite").parquet, number)
-    return _follow(rows, f"{path}/batch-*", batches)
-
-
-def _follow(table: DataFrame, path: str, batches: int) -> DataFrame:
+    table, path = read_table(spark, data_dir, name, extra_columns), table_path(data_dir, name)
+    if Location(spark, path).is_folder():
+        return _follow(table, path)
+
+    journal, edition = Journal(spark, f"{folder}/arrivals/{name}"), table_edition(spark, data_dir, name)
+    dealt = Location(spark, f"{journal.path}/_edition")
+    if not dealt.holds(edition):
+        new_rows = table
+        if steps := journal.steps():
+            taken = journal.read(steps, table.schema)
+            if not taken.exceptAll(table).isEmpty():
+                raise InputRewritten(f"{path} lacks rows that were already streamed; start in a new output folder")
+            new_rows = table.exceptAll(taken)
+        files = max(table.rdd.getNumPartitions(), 1) * (1 if periods else BACKFILL_BATCHES)
+        for period in periods or ["TRUE"]:
+            journal.add("batch", new_rows.where(period).repartition(files).write.mode("overwrite").parquet)
+        dealt.write_text(edition)
+    return _follow(table, f"{journal.path}/batch-*")
+
+
+def stream_appends(table: AppendTable, path: str) -> DataFrame:
+    """The appends that a table has finished by now, as a stream. They are copied to ``path``, each of them once."""
+    journal = Journal(table.spark, path)
+    copied = {step.number for step in journal.steps()}
+    for step in table.journal.steps():
+        if step.number not in copied:
+            journal.add("batch", table.read_step(step.number).write.mode("overwrite").parquet, step.number)
+    return _follow(table.read(), f"{path}/batch-*")
+
+
+def _follow(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    per_batch = min(max(math.ceil(files / batches), 1), MAX_FILES_PER_BATCH)
+    files = file_count(spark.read.schema(table.schema).parquet(path))
+    per_batch = min(max(math.ceil(files / BACKFILL_BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)

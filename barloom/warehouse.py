@@ -1,33 +1,97 @@
-"""The stored bars and the stored feature table, kept up to date as bars are added and corrected."""
+"""The stored bars and the stored feature table, kept up to date as bars are added and corrected.
+
+Both are partitioned by month, so an update reads and rewrites the months near it and not the whole history.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import all_present, complete_rows, extend
-from barloom.functions.indicators import feature_names
-from barloom.operators.features import daily_features
+from barloom.functions.frames import aggregate, all_present, complete_rows, extend, project
+from barloom.functions.indicators import input_names
+from barloom.functions.sql import quoted
+from barloom.operators.bars import keep_tickers
+from barloom.operators.features import changed_features, daily_features
 from barloom.operators.revisions import BAR_KEY, one_bar_per_day, winning_updates
 from barloom.settings import FeatureSettings
-from barloom.sources.journal import KeyedTable
-from barloom.sources.storage import fingerprint
+from barloom.sources.journal import KeyedTable, month_of
+from barloom.sources.storage import Location, fingerprint, stage
 from barloom.sources.tables import BAR_VALUES, doubles
 
+# A generous allowance of calendar days for each bar, given weekends and holidays.
+DAYS_PER_BAR = 2
+
+# Up to so many symbols are named in a filter, by which Parquet skips the row groups of all others.
+MAX_NAMED_SYMBOLS = 1000
+
 
 class BarStore(KeyedTable):
-    """One current bar per symbol and date, with the update that supplied it, if any."""
+    """One current bar per symbol and date, with the update that supplied it, if any.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Each list of extra columns has a table of its own. Histories and updates must bring those columns.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, extra_columns: Sequence[str] = ()):
+        self.values = [*BAR_VALUES, *extra_columns]
         version = "update_id bigint, issued_at timestamp_ntz"
-        schema = f"symbol string, date date, {version}, {doubles(BAR_VALUES)}, action string"
-        super().__init__(spark, f"{folder}/bars", schema, BAR_KEY)
+        schema = f"symbol string, date date, {version}, {doubles(self.values)}, action string"
+        name = f"bars-{fingerprint(*extra_columns)}" if extra_columns else "bars"
+        super().__init__(spark, f"{folder}/{name}", schema, BAR_KEY, partition=month_of("date"))
 
-    def start_from(self, history: DataFrame) -> None:
-        """Store the history as version 0, unless the table has been started before."""
+    def start_from(self, history: DataFrame, edition: str = "") -> None:
+        """Store the history. If it is another ``edition`` than last time, upsert what differs; updates still win."""
+        loaded = Location(self.spark, f"{self.journal.path}/_history")
+        if loaded.holds(edition):
+            return
+        bars = extend(one_bar_per_day(history, self.values), {"action": "'kept'"})
         if self.version() is None:
-            self.replace(extend(one_bar_per_day(history), {"action": "'kept'"}))
+            self.replace(bars)
+        else:
+            self.upsert(self._differences(bars), delete_where="action IS NULL")
+        loaded.write_text(edition)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert the updates that are newer than the stored bars; older and repeated ones change nothing."""
-        self.upsert(winning_updates(self.read_keys(updates), updates))
+        self.upsert(winning_updates(self.read_keys(updates), updates, self.values))
+
+    def around(self, changed: DataFrame, context: int) -> DataFrame:
+        """The changed symbols' bars, from ``context`` bars before their first change to as many after their last.
+
+        Each bar carries its symbol's ``changes``. An allowance of days nearly always holds enough bars. Only a symbol
+        for which it does not, because of gaps or a short history, is looked for in the months beyond.
+        """
+        margin = DAYS_PER_BAR * context
+        reach = {"changes": "collect_list(date)", "since": f"min(date) - {margin}", "until": f"max(date) + {margin}"}
+        spans = stage(aggregate(changed, ["symbol"], reach), "symbols")
+        months = self.partitions_among(spans, f"explode(sequence({month_of('since')}, {month_of('until')}))")
+        near = stage(self.read(months).join(spans, "symbol").where("date BETWEEN since AND until"), "bars")
+
+        sides = {"before": f"count_if(date < since + {margin})", "after": f"count_if(date > until - {margin})"}
+        counted = spans.join(aggregate(near, ["symbol"], sides), "symbol", "left")
+        stored = self.partitions() or [0]
+        beyond = {
+            "since": f"IF(before >= {context} OR {month_of('since')} < {min(stored)}, NULL, since)",
+            "until": f"IF(after >= {context} OR {month_of('until')} > {max(stored)}, NULL, until)",
+        }
+        short = project(counted, ["symbol", "changes"], beyond).where("coalesce(since, until) IS NOT NULL")
+        listed = short.selectExpr("symbol", month_of("since"), month_of("until")).take(MAX_NAMED_SYMBOLS + 1)
+        if not listed:
+            return near
+        far = self.read()
+        if len(listed) <= MAX_NAMED_SYMBOLS:
+            symbols, sinces, untils = zip(*listed, strict=True)
+            up_to, on_from = max(set(sinces) - {None}, default=0), min(set(untils) - {None}, default=max(stored) + 1)
+            far = keep_tickers(self.read([month for month in stored if not up_to < month < on_from]), symbols)
+        return near.unionByName(far.join(short, "symbol").where("date < since OR date > until"))
+
+    def _differences(self, history: DataFrame) -> DataFrame:
+        """The rows that a new history changes. Those that it withdraws have no ``action``."""
+        fields = ", ".join(map(quoted, self.schema.names[len(BAR_KEY) :]))
+        stored = project(self.read(), BAR_KEY, {"old": f"struct({fields})"})
+        both = stored.join(project(history, BAR_KEY, {"new": f"struct({fields})"}), BAR_KEY, "full")
+        update = ", ".join(f"old.{quoted(name)}" for name in self.schema.names[len(BAR_KEY) : -1])
+        bar = f"IF(old.update_id IS NULL, new, struct({update}, IF(new IS NULL, 'inserted', 'updated') AS action))"
+        return extend(both, {"bar": bar}).where("bar IS DISTINCT FROM old").select(*BAR_KEY, "bar.*")
 
 
 class FeatureStore(KeyedTable):
@@ -38,18 +102,21 @@ class FeatureStore(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: FeatureSettings):
-        values = doubles([*BAR_VALUES, *feature_names(settings), "forward_return"])
-        schema = f"symbol string, date date, {values}, signal int"
-        super().__init__(spark, f"{folder}/daily_features/{fingerprint(settings)}", schema, BAR_KEY)
+        values = doubles([*BAR_VALUES, *input_names(settings), "forward_return"])
+        path, schema = f"{folder}/daily_features/{fingerprint(settings)}", f"symbol string, date date, {values}, signal int"
+        super().__init__(spark, path, schema, BAR_KEY, partition=month_of("date"))
         self.settings = settings
 
     def refresh(self, bars: BarStore) -> None:
-        """Rewrite the rows that changed bars reach, and delete those of them that became incomplete."""
+        """Rewrite the rows that changed bars reach, and delete those of them that became incomplete or have no bar."""
         done, target = self.version(), bars.version()
         if done == target:
             return
         if done is None:
             self.replace(complete_rows(daily_features(bars.read(), self.settings), self.schema.names), target)
-        else:
-            affected = daily_features(bars.read(), self.settings, changed=bars.changed_keys(after=done))
-            self.upsert(affected, target, delete_where=f"NOT {all_present(self.schema.names)}")
+            return
+        changed = bars.changed_keys(after=done)
+        nearby = bars.around(changed, self.settings.lookback + self.settings.label_horizon + 1)
+        withdrawn = bars.changed_keys(after=done, deleted_only=True).join(nearby, BAR_KEY, "left_anti")
+        affected = changed_features(nearby, self.settings).unionByName(withdrawn, allowMissingColumns=True)
+        self.upsert(affected, target, delete_where=f"NOT {all_present(self.schema.names)}")

@@ -53,7 +53,9 @@ def build(seed: int) -> dict[str, list[tuple]]:
         "training_runs": [_run(rng, number) for number in range(40)],
         "run_metrics": [_metric(rng) for _ in range(600)],
     }
-    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    bookings = [(number, _moment(rng, rng.choice(DAYS[-20:]))) for number in rng.sample(range(950), 800)]
+    return shuffled | {"outcome_bookings": _with_copies(rng, bookings)}
 
 
 def write(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

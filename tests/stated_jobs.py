@@ -68,6 +68,7 @@ STATEMENTS = {
     serving.complete_bare_requests: serving_sql.COMPLETED_REQUESTS,
     serving.shadow_score_versions: serving_sql.VERSION_COMPARISON,
     serving.latest_signals: serving_sql.LATEST_SIGNALS,
+    serving.point_in_time_signals: serving_sql.POINT_IN_TIME_SIGNALS,
     serving.top_daily_picks: serving_sql.TOP_PICKS,
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.exact_roc_auc: evaluation_sql.ROC_AUC,
@@ -81,6 +82,8 @@ STATEMENTS = {
     evaluation.performance_by_sector: evaluation_sql.SECTOR_PERFORMANCE,
     monitoring.monitoring_report: monitoring_sql.MONITORING_REPORT,
     monitoring.drift_report: monitoring_sql.DRIFT_REPORT,
+    monitoring.served_log_drift: monitoring_sql.SERVED_LOG_DRIFT,
+    monitoring.publish_performance_reports: monitoring_sql.DAILY_PERFORMANCE,
     monitoring.drift_histograms: monitoring_sql.DRIFT_HISTOGRAMS,
     monitoring.symbol_drift: monitoring_sql.SYMBOL_DRIFT,
     monitoring.quantile_drift: monitoring_sql.QUANTILE_DRIFT,

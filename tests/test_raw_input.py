@@ -6,6 +6,7 @@ import datetime
 import io
 import json
 import math
+import random
 
 import pytest
 
@@ -42,7 +43,7 @@ def landing(request, spark, tmp_path):
     return of
 
 
-def test_columns_are_found_by_name_in_each_file(landing, request):
+def test_columns_are_found_by_name_in_each_file(landing):
     files = landing(
         "bars",
         "Date,Symbol,Close,Volume\n2023-01-02,NA,1.5,10\n\n2023-01-02, A ,2\n2023-01-02,B,NA,null",
@@ -52,8 +53,43 @@ def test_columns_are_found_by_name_in_each_file(landing, request):
     expected = [("NA", DAY, 1.5, 10.0), (" A ", DAY, 2.0, None), (None, None, None, 7.0)]
     assert_same_rows(files.bars().select("symbol", "date", "close", "volume"), expected)
     others = [row.other_cells for row in files.bars().orderBy("symbol").collect()]
-    line_break = "\n" if "large files" in request.node.name else "\r\n"
-    assert others == [{"Note": f'a,"b"{line_break}c', "close": "9"}, {}, {}]
+    assert others == [{"Note": 'a,"b"\r\nc', "close": "9"}, {}, {}]
+
+
+def test_line_ends_may_be_mixed_around_quoted_line_breaks(landing):
+    def rows(count, end):
+        return "".join(f"A,{number},{end}" for number in range(count))
+
+    header, spanning = "Symbol,Volume,Note\r\n", 'B,7,"x\r\ny"\r\n'
+    files = landing("bars", header + rows(1000, "\r\n") + spanning + rows(500, "\n"), header + spanning + rows(1000, "\n"))
+    expected = [("A", float(number)) for count in (1000, 500, 1000) for number in range(count)] + [("B", 7.0)] * 2
+    assert_same_rows(files.bars().select("symbol", "volume"), expected)
+
+
+def test_a_quoted_crlf_stays(landing):
+    companies = landing("companies", 'Symbol,Shortname\nA,"x\r\ny"\n').companies()
+    assert_same_rows(companies.select("shortname"), [("x\r\ny",)])
+
+
+def test_a_record_of_spaces_is_a_record(landing):
+    index = landing("index", "\r\n\nDate,S&P500\n   \n2023-01-02,1\r").index()
+    assert_same_rows(index.drop("file_id"), [(None, None), (DAY, 1.0)])
+
+
+def test_any_text_reads_the_same_whole_and_in_tiny_splits(spark, tmp_path):
+    """Deliberately broken files too: stray and unclosed quotes, lone carriage returns, marks in the middle."""
+    chance, tiny_splits = random.Random(0), spark.newSession()
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    pieces = ["a", "é", ",", ",", "\n", "\n", "\r\n", "\r", '"', '""', ',"', '",', " ", "﻿"]
+    heads = ["a,b,c\n", '﻿"b",a\r\n', '\n"c\n",a,b\n', ""]
+    contents = [chance.choice(heads) + "".join(chance.choices(pieces, k=chance.randrange(200))) for _ in range(25)]
+    folder = write_files(tmp_path, [("bars", content) for content in contents])
+    whole, split = (
+        LandingFolder(session, folder, limit).cells("bars", ["a", "b", "c"]).selectExpr("to_json(struct(*))")
+        for session, limit in ((spark, 10_000), (tiny_splits, 0))
+    )
+    assert whole.count() > 200
+    assert_same_rows(split, whole)
 
 
 def test_only_real_dates_and_finite_decimals_are_read(landing):
@@ -79,10 +115,12 @@ def test_a_folder_of_files_reads_like_the_landing_table(spark, sample_dir, tmp_p
         assert_same_rows(job(spark, folder).drop("file_id"), job(spark, sample_dir).drop("file_id"))
 
 
-def test_one_large_file_is_split_among_tasks(spark, tmp_path):
+@pytest.mark.parametrize("symbol", ["A", '"A\nB"'], ids=["plain", "quoted line breaks"])
+def test_one_large_file_is_split_among_tasks(spark, tmp_path, symbol):
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    content = "Volume,Symbol\n" + "".join(f"{number},A\n" for number in range(5000))
+    small_splits.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    content = "Volume,Symbol\n" + "".join(f"{number},{symbol}\n" for number in range(5000))
     bars = LandingFolder(small_splits, write_files(tmp_path, [("bars", content)]), small_file_bytes=4096).bars()
     assert bars.selectExpr("spark_partition_id() AS task").distinct().count() > 4
     assert bars.selectExpr("count(*)", "sum(volume)").first() == (5000, sum(range(5000)))
@@ -104,6 +142,21 @@ def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
         open_raw_files(spark, str(tmp_path))
 
 
+def test_files_can_be_named_by_path_or_pattern(spark, tmp_path):
+    (tmp_path / "stocks-1.csv").write_text("Date,Symbol,Close\n2023-01-02,A,1\n2023-01-02,A,2\n")
+    (tmp_path / "stocks-2.csv").write_text("Symbol,Volume\nB,5\nB,\n")
+    (tmp_path / "index [1].csv").write_text("Date,S&P500\n2023-01-02,\n")
+    paths = {"bars": "stocks-*.csv", "index": f"{tmp_path}/index [1].csv", "companies": "firms-*.csv"}
+    report = ingest.ingest_named_files(spark, tmp_path, settings=DEFAULTS.updated(input=paths))
+    expected = [("bars", 3, 2, DAY, DAY, 1, 16), ("index", 1, 0, DAY, DAY, 0, 1), ("companies", 0, 0, None, None, 0, 0)]
+    assert_same_rows(report, expected)
+
+    missing = DEFAULTS.updated(input=paths | {"companies": "firms.csv"})
+    with pytest.raises(FileNotFoundError, match="input.companies"):
+        end_to_end.end_to_end_run(spark, tmp_path, output_dir=tmp_path / "out", settings=missing)
+    assert not (tmp_path / "out").exists()
+
+
 def test_an_extra_column_can_become_a_feature(spark, tmp_path):
     lines = [f"{DAY + datetime.timedelta(i)},A,{'9,' * 4}{9 + i % 3},5,{i if i != 55 else ''}" for i in range(70)]
     header = "Date,Symbol,Open,High,Low,Close,Adj Close,Volume,P/E x.1"
@@ -143,6 +196,17 @@ def test_requests_are_rejected_for_their_first_fault(spark):
     assert dict(parse_requests(requests, ["rsi_14"]).select("body", "reject_reason").collect()) == reasons
 
 
+def test_a_body_beyond_the_parsers_limits_is_quarantined(spark):
+    def fields(scale):
+        depth, digits, letters = int(1000 * scale), int(1000 * scale), int(50_000 * scale)
+        return ['"x": ' + "[" * depth + "]" * depth, '"x": ' + "1" * digits, f'"{"x" * letters}": 1']
+
+    bar = json.dumps({"symbol": "A", **dict.fromkeys(VALUES, 1)})
+    rows = [(i, None, f"{bar[:-1]}, {field}}}") for i, field in enumerate(fields(0.9) + fields(1.1))]
+    parsed = parse_requests(small_table(spark, rows, SCHEMAS["score_requests"]), []).orderBy("request_id")
+    assert [row.reject_reason for row in parsed.collect()] == [None] * 3 + ["bad_json"] * 3
+
+
 def plain_number(value):
     if isinstance(value, bool) or not isinstance(value, str | int | float) or set(str(value)) - set("0123456789+-.eE "):
         return None

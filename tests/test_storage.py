@@ -3,18 +3,21 @@
 import csv
 import datetime
 import json
+import logging
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from barloom.functions.frames import small_table
 from barloom.models.base import ModelNotFound
-from barloom.operators.features import bars_around_changes
 from barloom.plans import features, features_sql, ingest, monitoring, runs, serving, streams
+from barloom.plans.inputs import split_features
 from barloom.plans.inputs_sql import FEATURES, VALUES
 from barloom.settings import DEFAULTS
 from barloom.sources.feature_files import read_feature_csv, write_feature_csv
 from barloom.sources.journal import AppendTable, KeyedTable
+from barloom.sources.prediction_log import PredictionLog
 from barloom.sources.storage import checkpoint_folder, checksum, stage
 from barloom.sources.tables import SCHEMAS, read_table
 from barloom.warehouse import BarStore, FeatureStore
@@ -55,6 +58,8 @@ def test_an_unfinished_step_is_invisible_and_a_finished_one_is_final(spark, tmp_
         runs.run_records,
         serving.append_prediction_log,
         serving.latest_signals,
+        monitoring.served_log_drift,
+        monitoring.publish_performance_reports,
         streams.stream_accuracy_alerts,
     ],
     ids=lambda job: job.__name__,
@@ -97,11 +102,92 @@ def test_a_recent_change_reads_old_bars_only_for_symbols_with_gaps(spark, tmp_pa
     issued = datetime.datetime(2024, 1, 1)
     updates = [(i, issued, symbol, days[-1], *[60.0] * 6) for i, symbol in enumerate(["DENSE", "GAPS"])]
     data_dir = odd_tables.write(tmp_path / "data", {"daily_bars": history, "bar_updates": updates})
-    assert_matches_sql(features.refresh_feature_table(spark, data_dir), features_sql.REFRESHED_FEATURES, data_dir)
+    refreshed = features.refresh_feature_table(spark, data_dir, output_dir=tmp_path)
+    assert_matches_sql(refreshed, features_sql.REFRESHED_FEATURES, data_dir)
+
+    fetched = BarStore(spark, tmp_path).around(read_table(spark, data_dir, "bar_updates"), context=54)
+    assert dict(fetched.where("action = 'kept'").groupBy("symbol").count().collect()) == {"DENSE": 76, "GAPS": 79}
 
-    tables = (read_table(spark, data_dir, name) for name in ("daily_bars", "bar_updates"))
-    fetched = bars_around_changes(*tables, context=54).groupBy("symbol").count()
-    assert dict(fetched.collect()) == {"DENSE": 76, "GAPS": 79}
+
+def test_one_correction_reads_and_compacts_only_the_months_it_reaches(spark, tmp_path, monkeypatch):
+    def months(paths):
+        return sorted({divmod(int(number) - 1, 12) for path in paths for number in re.findall(r"part=(\d+)", str(path))})
+
+    days = [day for n in range(1095) if (day := datetime.date(2021, 1, 1) + datetime.timedelta(n)).weekday() < 5]
+    history = [(symbol, day, *[50.0 + i % 7] * 6) for symbol in "AB" for i, day in enumerate(days)]
+    correction = (1, datetime.datetime(2024, 1, 1), "A", datetime.date(2022, 6, 15), *[60.0] * 6)
+    data_dir = odd_tables.write(tmp_path / "data", {"daily_bars": history, "bar_updates": [correction]})
+    bars, table = BarStore(spark, tmp_path), FeatureStore(spark, tmp_path, DEFAULTS.features)
+    bars.snapshot_every = table.snapshot_every = 1
+    bars.start_from(read_table(spark, data_dir, "daily_bars"))
+    table.refresh(bars)
+
+    opened, read = [], KeyedTable.read
+
+    def watched_read(*arguments):
+        rows = read(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", watched_read)
+        bars.merge(read_table(spark, data_dir, "bar_updates"))
+        table.refresh(bars)
+    assert months(opened) == [(2022, month) for month in range(1, 10)]
+    assert months(tmp_path.glob("bars/snapshot-00000001/*")) == months(bars.superseded()) == [(2022, 5)]
+    assert months(tmp_path.glob("daily_features/*/snapshot-00000001/*")) == [(2022, 5), (2022, 6), (2022, 7)]
+    assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
+    assert_matches_sql(table.read(), features_sql.REFRESHED_FEATURES, data_dir)
+
+
+def test_a_changed_history_is_taken_in(spark, tmp_path):
+    tables = odd_tables.build(seed=7)
+    bars = tables["daily_bars"]
+    features.refresh_feature_table(
+        spark, odd_tables.write(tmp_path / "data", tables | {"daily_bars": bars[60:]}), output_dir=tmp_path
+    )
+    restated = [(*bar[:2], *[70.0] * 6) for bar in bars[100:110]]
+    kept = [bar for bar in bars[:100] + restated + bars[110:-30] if bar[0] not in ("HALTED", "NA")]
+    data_dir = odd_tables.write(tmp_path / "data", tables | {"daily_bars": kept})
+    for job in (features.refresh_feature_table, ingest.merge_bar_updates):
+        assert_matches_sql(job(spark, data_dir, output_dir=tmp_path), STATEMENTS[job], data_dir)
+
+
+def test_a_refresh_keeps_extra_columns_as_a_rebuild_does(spark, tiny_dir, tmp_path):
+    settings = DEFAULTS.updated(features={"extra_columns": ["P/E x.1"]})
+    for name in ("daily_bars", "bar_updates"):
+        read_table(spark, tiny_dir, name).selectExpr("*", "close / 9 AS `P/E x.1`").write.parquet(f"{tmp_path}/{name}.parquet")
+    ingest.merge_bar_updates(spark, tmp_path, settings=settings).write.parquet(f"{tmp_path}/merged/daily_bars.parquet")
+    rebuilt = features.build_feature_table(spark, f"{tmp_path}/merged", settings=settings).drop("bar_no")
+    refreshed = features.refresh_feature_table(spark, tmp_path, settings=settings)
+    assert "P/E x.1" in refreshed.columns and refreshed.columns == rebuilt.columns and not rebuilt.isEmpty()
+    assert_same_rows(refreshed, rebuilt)
+
+
+def test_a_saved_feature_table_is_reused_until_its_bars_or_settings_change(spark, tmp_path):
+    def is_reused(settings=DEFAULTS):
+        return all(f"{tmp_path}/features" in file for file in split_features(spark, data_dir, settings, tmp_path).rows.inputFiles())
+
+    data_dir = odd_tables.write(tmp_path / "data", odd_tables.build(seed=7))
+    features.build_feature_table(spark, data_dir, output_dir=tmp_path)
+    assert is_reused() and not is_reused(DEFAULTS.updated(features={"rsi_window": 7}))
+    report = monitoring.drift_report(spark, data_dir, output_dir=tmp_path)
+    assert_matches_sql(report, STATEMENTS[monitoring.drift_report], data_dir)
+    odd_tables.write(tmp_path / "data", odd_tables.build(seed=8))
+    assert not is_reused()
+
+
+def test_run_records_follow_runs_that_end_and_keep_those_no_longer_tracked(spark, tmp_path):
+    def record(statuses, metrics):
+        started = datetime.datetime(2024, 1, 1)
+        tracked = [(run, 0, "trial", "forest", started, status, *[None] * 4) for run, status in statuses.items()]
+        logged = [(run, "val_f1", value, started) for run, value in metrics.items()]
+        data_dir = odd_tables.write(tmp_path / "data", {"training_runs": tracked, "run_metrics": logged})
+        return runs.run_records(spark, data_dir, output_dir=tmp_path).select("run_id", "status", "val_f1")
+
+    record({1: "failed", 2: "running"}, {})
+    expected = [(1, "failed", None), (2, "finished", 0.5), (3, "running", None)]
+    assert_same_rows(record({2: "finished", 3: "running"}, {2: 0.5}), expected)
 
 
 def test_feature_csv_gives_back_every_symbol_and_digit(spark, tmp_path):
@@ -137,6 +223,10 @@ def test_prediction_log_keeps_null_fields_and_earlier_lines(spark, odd_dir, tiny
     assert serving.append_prediction_log(spark, tiny_dir, output_dir=tmp_path).count() > len(entries)
     assert earlier.items() < files().items()
 
+    stored = PredictionLog(spark, f"{tmp_path}/prediction_log", FEATURES)
+    assert all(file.endswith(".parquet") for file in stored.logged_ids().inputFiles())
+    assert_same_rows(stored.logged_ids(), stored.read().select("request_id"))
+
 
 def test_passed_and_quarantined_bars_make_up_the_input(spark, odd_dir, tmp_path):
     quarantined = ingest.quarantine_bad_bars(spark, odd_dir, output_dir=tmp_path).count()
@@ -152,14 +242,39 @@ def test_serving_keeps_rejected_bodies_and_stamps_responses(spark, odd_dir, tmp_
     assert_same_rows(rejects.select(*unanswered.columns), unanswered)
 
 
-def test_monitoring_writes_three_reports(spark, odd_dir, tmp_path):
-    models = monitoring.monitoring_report(spark, odd_dir, output_dir=tmp_path).count()
-    assert spark.read.parquet(f"{tmp_path}/drift_report").count() == len(FEATURES)
-    assert spark.read.parquet(f"{tmp_path}/performance_report").count() == models
-    assert spark.read.parquet(f"{tmp_path}/monitoring_report").where("reported_at IS NOT NULL").count() == models
+def test_monitoring_writes_three_stamped_reports_and_logs_alerts(spark, odd_dir, tmp_path, caplog):
+    verdicts = monitoring.monitoring_report(spark, odd_dir, output_dir=tmp_path).collect()
+    sizes = {"drift_report": len(FEATURES), "performance_report": len(verdicts), "monitoring_report": len(verdicts)}
+    for name, size in sizes.items():
+        assert spark.read.parquet(f"{tmp_path}/{name}").where("reported_at IS NOT NULL").count() == size
+    assert caplog.text.count("ALERT: Model accuracy") == sum(verdict.accuracy_alert for verdict in verdicts) > 0
 
 
-@pytest.mark.parametrize("job", [serving.serve_request_batch, serving.latest_signals, streams.serve_request_stream])
+def test_an_alert_is_logged_once_and_withdrawn_by_late_bookings(spark, tmp_path, caplog):
+    def publish(bookings):
+        outcomes = [(i, "m", "A", datetime.date(2024, 1, 1), 1, 0.7, int(i > 0), 0.01) for i in range(4)]
+        data_dir = odd_tables.write(tmp_path / "data", {"signal_outcomes": outcomes, "outcome_bookings": bookings})
+        reports = monitoring.publish_performance_reports(spark, data_dir, output_dir=tmp_path)
+        return reports.select("reported_at", "n_predictions", "accuracy", "alert_message")
+
+    eighth, ninth, tenth = (datetime.datetime(2024, 1, day) for day in (8, 9, 10))
+    bookings, alert = [(0, eighth), (1, eighth), (1, eighth), (2, ninth)], "ALERT: Model accuracy 0.5000 below threshold 0.6"
+    for _ in range(2):
+        assert_same_rows(publish(bookings), [(ninth, 2, 0.5, alert), (tenth, 1, 1.0, None)])
+    assert_same_rows(publish([*bookings[:3], (3, eighth)]), [(ninth, 3, 0.6667, None), (tenth, 1, 1.0, None)])
+    assert [record.levelno for record in caplog.records if alert in record.getMessage()] == [logging.WARNING]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        serving.serve_request_batch,
+        serving.latest_signals,
+        serving.point_in_time_signals,
+        monitoring.served_log_drift,
+        streams.serve_request_stream,
+    ],
+)
 def test_without_a_model_nothing_is_written(spark, tmp_path, job):
     data_dir = odd_tables.write(tmp_path / "data", odd_tables.build(seed=7) | {"model_terms": []})
     with pytest.raises(ModelNotFound):

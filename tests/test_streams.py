@@ -1,20 +1,27 @@
 """Streams lose and double nothing when they are stopped at the worst moment, or when input comes very late."""
 
 import dataclasses
+import datetime
+import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom.models.scoring import answer
 from barloom.models.training import model_store
-from barloom.plans import streams
-from barloom.plans.inputs import parsed_requests
-from barloom.plans.inputs_sql import FEATURES
+from barloom.operators.features import with_features
+from barloom.plans import serving, streams
+from barloom.plans.inputs import deployed_model, parsed_requests
+from barloom.plans.inputs_sql import FEATURES, VALUES
 from barloom.plans.serving import RESPONSE_COLUMNS
 from barloom.settings import DEFAULTS
 from barloom.sources.requests import accepted
+from barloom.sources.tables import read_table
+from barloom.streaming import closed_loop
 from barloom.streaming.job import StreamJob
-from barloom.streaming.serving import ServiceRecords
+from barloom.streaming.replay import InputRewritten, stream_table
+from barloom.streaming.serving import ServiceRecords, serve_requests
+from barloom.warehouse import FeatureStore
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATEMENTS
@@ -67,15 +74,71 @@ def test_stream_resumes_after_a_stop_and_takes_in_later_files(spark, tmp_path, m
     assert_matches_sql(job(spark, live, output_dir=tmp_path / "out"), STATEMENTS[job], whole)
 
 
+def test_a_single_file_may_grow_but_not_lose_rows(spark, tmp_path):
+    def run(requests):
+        data_dir = odd_tables.write(tmp_path / "data", tables | {"score_requests": requests})
+        answers = streams.serve_request_stream(spark, data_dir, output_dir=tmp_path / "out")
+        assert_matches_sql(answers, STATEMENTS[streams.serve_request_stream], data_dir)
+
+    tables = odd_tables.build(seed=11)
+    run(tables["score_requests"][:100])
+    run(tables["score_requests"])
+    with pytest.raises(InputRewritten):
+        run(tables["score_requests"][1:])
+
+
+def test_latest_features_refuse_another_history(spark, tmp_path):
+    def run(history):
+        data_dir = odd_tables.write(tmp_path / "data", {"daily_bars": history})
+        return streams.stream_latest_features(spark, data_dir, output_dir=tmp_path / "out").collect()
+
+    history = odd_tables.build(seed=11)["daily_bars"]
+    assert_same_rows(run(history), run(history[::-1]))
+    with pytest.raises(InputRewritten):
+        run(history[1:])
+
+
+def test_serving_starts_no_python_worker(spark, odd_dir, tmp_path):
+    requests, model = stream_table(spark, odd_dir, "score_requests", tmp_path), deployed_model(spark, odd_dir, DEFAULTS)
+    plan = serve_requests(requests, model, tmp_path, FEATURES).stream._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_daily_drift_follows_the_log_that_serving_writes(spark, tmp_path):
+    tables, settings = odd_tables.build(seed=7), DEFAULTS.updated(monitoring={"log_dir": f"{tmp_path}/log"})
+    for count in (100, 400):
+        data_dir = odd_tables.write(tmp_path / "data", tables | {"score_requests": tables["score_requests"][:count]})
+        log = serving.append_prediction_log(spark, data_dir, settings=settings).collect()
+        drift = streams.stream_daily_drift(spark, data_dir, output_dir=tmp_path / "out", settings=settings)
+    as_table = odd_tables.write(tmp_path / "expected", tables | {"prediction_log": log})
+    assert_matches_sql(drift, STATEMENTS[streams.stream_daily_drift], as_table)
+
+
+def test_only_busy_symbols_are_salted_and_no_task_holds_their_day(spark, tmp_path):
+    noon, symbols = datetime.datetime(2024, 1, 2, 12), ["BUSY"] * 2000 + [f"S{i % 500}" for i in range(2000)]
+    log = [(i, noon, symbol, 1, 0.6, *[None] * len(FEATURES)) for i, symbol in enumerate(symbols)]
+    updates = [(i, noon, symbol, noon.date(), *[1.0] * 6) for i, symbol in enumerate(set(symbols))]
+    data_dir = odd_tables.write(tmp_path / "data", {"prediction_log": log, "bar_updates": updates})
+    assert streams.stream_match_outcomes(spark, data_dir, output_dir=tmp_path).count() == len(log)
+
+    checkpoint = f"{tmp_path}/checkpoints/matched_outcomes"
+    entries, bars = (spark.read.load(checkpoint, format="statestore", joinSide=side) for side in ("left", "right"))
+    assert max(count for _, count in entries.groupBy("partition_id").count().collect()) < len(log) / 4
+    assert bars.count() == len(updates) + 15
+
+
 def test_forest_answers_on_the_stream_as_in_a_batch(spark, odd_dir, tmp_path, monkeypatch):
-    def run():
-        settings = DEFAULTS.updated(training={"random_forest": {"trees": 10}})
+    def run(trees=10):
+        settings = DEFAULTS.updated(training={"random_forest": {"trees": trees}})
         return streams.stream_score_trained_model(spark, odd_dir, output_dir=tmp_path, settings=settings)
 
     stop_after_writing(monkeypatch, 0, run)
     model = model_store(spark, tmp_path, "random_forest").load()
     in_batch = answer(model, accepted(parsed_requests(spark, odd_dir, DEFAULTS)), FEATURES)
     assert sorted(run().collect()) == sorted(in_batch.select(*RESPONSE_COLUMNS).collect())
+    assert model_store(spark, tmp_path, "random_forest").versions() == [0]
+    run(trees=3)
+    assert model_store(spark, tmp_path, "random_forest").load().n_trees == 3
 
 
 def test_closed_loop_switches_to_a_better_model_and_survives_a_stop(spark, tmp_path, monkeypatch):
@@ -98,6 +161,44 @@ def test_closed_loop_switches_to_a_better_model_and_survives_a_stop(spark, tmp_p
     assert records.where("abs(probability - 1 / (1 + e())) < 1e-12").count() == first.n_scored
 
 
+def test_closed_loop_judges_the_served_version_at_the_cost_of_the_batch(spark, tmp_path, monkeypatch):
+    """The price rises on four days in five. A model that never buys gives way to a refit, which is right more often."""
+    days, folder = odd_tables.DAYS, tmp_path / "out"
+    prices = {"UP": lambda i: 50.0 + i + 3 * (i % 5 == 0), "FLAT": lambda i: 50.0 + i * 7 % 11}
+    history = [(symbol, day, *[price(i)] * 6) for symbol, price in prices.items() for i, day in enumerate(days)]
+    always_wrong = [(i, "retired", "UP", day, 0, 0.1, 1, 0.0) for i, day in enumerate(days[60:])]
+    tables = {"daily_bars": history, "signal_outcomes": always_wrong, "model_terms": [(8, 0, "intercept", -1.0)]}
+    for name in (*tables, "bar_updates", "score_requests"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    for name, rows in tables.items():
+        odd_tables.write_file(tmp_path / f"{name}.parquet/0.parquet", name, rows)
+    sent = {row.date: row for row in with_features(read_table(spark, tmp_path, "daily_bars"), DEFAULTS.features).where("symbol = 'UP'").collect()}
+
+    def run(first, last):
+        bodies = {i: {name: sent[days[i]][name] for name in ("symbol", *VALUES, *FEATURES)} for i in range(first, last)}
+        requests = [(i, datetime.datetime.combine(days[i], datetime.time(12)), json.dumps(bodies[i])) for i in bodies]
+        odd_tables.write_file(tmp_path / f"score_requests.parquet/{first}.parquet", "score_requests", requests)
+        settings = DEFAULTS.updated(monitoring={"drifted_share": 1.0})
+        decisions = streams.stream_serve_monitor_retrain(spark, tmp_path, output_dir=folder, settings=settings)
+        columns = ["model_version", "n_scored", "n_known", "accuracy", "other_models_alerted", "needs_retraining", "promoted"]
+        return max(decisions.select("batch_no", *columns).collect())[1:]
+
+    assert run(60, 100) == (8, 40, 35, 0.0, 1, True, True)
+    monkeypatch.setattr(FeatureStore, "read", lambda *_: 1 / 0)
+    monkeypatch.setattr(closed_loop, "challenge", lambda *_: 1 / 0)
+    assert run(100, 130) == (9, 30, 25, 1.0, 2, False, False)
+
+    judged = closed_loop.ClosedLoop(spark, f"{folder}/closed_loop", DEFAULTS).accuracy.reports.read()
+    known = [(0, "deployed 8", 35), (0, "retired", 35), (1, "deployed 8", 5), (1, "deployed 9", 25), (1, "retired", 30)]
+    assert_same_rows(judged.select("batch_no", "model_type", "n_known"), known)
+
+
+def test_an_alert_on_unchanged_bars_repeats_no_fit(spark, tmp_path):
+    data_dir = odd_tables.write(tmp_path / "data", odd_tables.build(seed=7) | {"bar_updates": []})
+    decisions = streams.stream_serve_monitor_retrain(spark, data_dir).orderBy("batch_no").collect()
+    assert [(row.needs_retraining, row.new_val_f1 is None) for row in decisions] == [(True, False), *[(True, True)] * 2]
+
+
 def test_state_is_kept_in_rocksdb_even_if_the_session_does_not_ask(spark, odd_dir, tmp_path):
     plain = spark.newSession()
     plain.conf.unset("spark.sql.streaming.stateStore.providerClass")

@@ -3,6 +3,7 @@
 These tests are about the bookkeeping, for which small ensembles do. ``test_model_quality`` fits the full-sized ones.
 """
 
+import csv
 import dataclasses
 
 import pytest
@@ -17,6 +18,7 @@ from barloom.plans import end_to_end, end_to_end_sql, features_sql, ingest_sql,
 from barloom.plans.inputs import parsed_requests, split_features
 from barloom.plans.inputs_sql import FEATURES
 from barloom.settings import DEFAULTS
+from barloom.sources.raw_files import BAR_FIELDS
 from barloom.sources.requests import accepted
 from tests import brute_force, odd_tables
 from tests.compare import assert_same_rows
@@ -134,6 +136,29 @@ def test_a_stopped_run_resumes_without_repeating_finished_work(spark, odd_dir, t
     assert counts == {(report.total_rows, report.duplicate_rows, feature_rows)}
 
 
+def test_three_named_files_lead_to_answers_from_the_winner(spark, tmp_path, monkeypatch):
+    tables, folder = odd_tables.build(seed=7), tmp_path / "out"
+    with (tmp_path / "stocks.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([[field.header for field in BAR_FIELDS], *tables["daily_bars"]])
+    (tmp_path / "index.csv").write_text("Date,S&P500\n2023-01-02,4000\n")
+    (tmp_path / "firms.csv").write_text("Symbol,Sector\nNA,banks\n")
+    settings = SMALL.updated(input={"bars": "stocks.csv", "index": "index.csv", "companies": "firms.csv"})
+    with pytest.raises(ModelNotFound):
+        untrained = settings.updated(serving={"model_dir": f"{folder}/models/best"})
+        serving.serve_request_batch(spark, tmp_path, output_dir=folder, settings=untrained)
+    assert not folder.exists()
+
+    winner = end_to_end.end_to_end_run(spark, tmp_path, output_dir=folder, settings=settings).where("is_best").first()
+    odd_tables.write_file(folder / "tables/score_requests.parquet", "score_requests", tables["score_requests"])
+    monkeypatch.setattr(stage, "fit_candidate", lambda *_: pytest.fail("A saved model was fitted again"))
+    answers = serving.serve_best_model(spark, folder / "tables", output_dir=folder, settings=settings)
+
+    requests = accepted(parsed_requests(spark, folder / "tables", settings)).fillna(0.0)
+    scored = predict(model_store(spark, folder, winner.model_type).load(), requests).collect()
+    expected = [(row.request_id, row.symbol, winner.model_type, winner.val_f1, row.prediction, row.probability) for row in scored]
+    assert_same_rows(answers.drop("confidence"), expected)
+
+
 def test_changed_settings_or_files_rebuild_the_feature_table(spark, odd_dir, tiny_dir, tmp_path):
     def run(data_dir, settings=DEFAULTS):
         return end_to_end.features_from_files(spark, data_dir, output_dir=tmp_path, settings=settings).collect()
@@ -174,6 +199,7 @@ def test_tuning_keeps_the_best_setting_and_hides_other_test_metrics(spark, odd_d
         training.select_features,
         training.train_per_symbol,
         serving.save_reload_and_serve,
+        serving.serve_best_model,
         streams.stream_score_trained_model,
     ],
     ids=lambda job: job.__name__,
@@ -196,9 +222,14 @@ def test_a_better_refit_is_promoted_once_and_older_versions_stay(spark, tmp_path
     for deployed_f1, promoted in [(0.0, True), (f1, False)]:
         outcome = monitoring.retrain_on_alert(spark, data_dir, output_dir=folder)
         assert_same_rows(outcome, [(True, len(train), len(val), deployed_f1, f1, promoted)])
-        assert model_store(spark, folder, "deployed").versions() == [8, 9]
+        assert model_store(spark, folder, "deployed").versions() == [0, 1]
         assert run_table(spark, folder).read().count() == 1
 
+    odd_tables.write_file(tmp_path / "data/model_terms.parquet", "model_terms", [(9, 0, "intercept", -2.0)])
+    outcome = monitoring.retrain_on_alert(spark, data_dir, output_dir=folder)
+    assert_same_rows(outcome, [(True, len(train), len(val), 0.0, f1, True)])
+    assert model_store(spark, folder, "deployed").versions() == [0, 1, 2, 3]
+
 
 def test_nothing_is_refitted_without_an_alert(spark, odd_dir, tmp_path):
     lenient = DEFAULTS.updated(monitoring={"accuracy_threshold": 0.0, "drifted_share": 1.0})
