@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.frames import aggregate, project
-from barloom.llm.frames import salted_look_up, settle, with_group_totals
+from barloom.llm.frames import settle, with_group_totals
+from barloom.operators.groups import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = aggregate(edges, ["node"], {"above": "min(parent)"}).withColumnRenamed("node", "parent")
         ranked = with_group_totals(edges, ["node"], "parent", {"lowest": ("min(parent)", "min")})
         lifted = _downward(
-            salted_look_up(ranked, lowest, "parent", "node"),
+            salted_join(ranked, lowest, ["parent"], "node"),
             "IF(parent = lowest, node, lowest)",
             "coalesce(above, parent)",
             "parent != lowest OR above IS NOT NULL",

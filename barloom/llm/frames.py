@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: row keys, and groups and joins that survive hot keys."""
+"""DataFrame steps that the corpus operators share: row keys, and groups that survive hot keys."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, project
 from barloom.functions.sql import quoted
+from barloom.operators.groups import salted
 from barloom.sources.storage import stage
 
 TEXT = "coalesce(text, '')"
@@ -15,7 +16,6 @@ LAST_ID = 2**63 - 1
 DOC = f"coalesce(cast(doc_id AS bigint), {LAST_ID})"
 VARIANT = f"xxhash64({TEXT})"
 
-MIN_SALTS = 64
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -85,19 +85,7 @@ def with_group_totals(
     Each total is an aggregate over a part of the group and the function that merges the parts, such as
     ``("count(*)", "sum")``. Rows equal in ``spread_by`` share a part. Only groups that meet ``having`` are joined.
     """
-    salted = _salted(rows, spread_by)
-    parts = aggregate(salted, [*keys, "salt"], {name: partial for name, (partial, _) in totals.items()})
+    rows = salted(rows, spread_by)
+    parts = aggregate(rows, [*keys, "salt"], {name: partial for name, (partial, _) in totals.items()})
     merged = {name: f"{merge}({name}) OVER (PARTITION BY {', '.join(keys)})" for name, (_, merge) in totals.items()}
-    return salted.join(project(parts, [*keys, "salt"], merged).where(having), [*keys, "salt"], how).drop("salt")
-
-
-def salted_look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table with one row per key. That row is copied only to the salts under which it is asked for."""
-    salted = _salted(rows, spread_by)
-    answers = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(answers, [key, "salt"], "left").drop("salt")
-
-
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    return rows.withColumn("salt", F.expr(f"cast(pmod(xxhash64({spread_by}), {salts}) AS int)"))
+    return rows.join(project(parts, [*keys, "salt"], merged).where(having), [*keys, "salt"], how).drop("salt")

@@ -20,17 +20,9 @@ from pyspark.sql import functions as F
 from barloom.functions.frames import aggregate, extend, project
 from barloom.llm.batches import mix, prepare_workers
 from barloom.llm.components import connected_components
-from barloom.llm.frames import (
-    DOC,
-    LAST_ID,
-    VARIANT,
-    keyed_texts,
-    salted_look_up,
-    settle,
-    unused_name,
-    with_group_totals,
-)
+from barloom.llm.frames import DOC, LAST_ID, VARIANT, keyed_texts, settle, unused_name, with_group_totals
 from barloom.llm.probminhash import SimilarityBounds, band_keys, signatures, similarity, weighted_shingles
+from barloom.operators.groups import salted_join
 
 ROUNDING_SLACK = 1e-9
 # What a text costs in a block besides its shingles, so that a block of very short texts is bounded too.
@@ -81,7 +73,7 @@ def _classes(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     if not further.isEmpty():
         roots = connected_components(further.union(roots))
 
-    rooted = salted_look_up(rows.drop("bands"), roots.withColumnRenamed("node", "original"), "original", "node")
+    rooted = salted_join(rows.drop("bands"), roots.withColumnRenamed("node", "original"), ["original"], "node")
     totals = {"head": ("min(struct(doc, variant))", "min"), "class_size": ("count(*)", "sum")}
     sized = with_group_totals(rooted.withColumn("root", F.coalesce("root", "original")), ["root"], "node", totals)
     return extend(sized, {"is_first": "doc = head.doc AND variant = head.variant"})
@@ -135,7 +127,7 @@ def _outsider_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     }
     mixed = project(weights.where("total > main.weight"), ["bucket"], blocks)
     block = "IF(root = main_root, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
-    placed = extend(salted_look_up(members, mixed, "bucket", "node").where("outside > 0"), {"block": block})
+    placed = extend(salted_join(members, mixed, ["bucket"], "node", "inner"), {"block": block})
     met = extend(placed, {"partner": "explode(sequence(0L, IF(block < outside, outside + inside, outside) - 1))"})
     seats = {
         "tile": "xxhash64(bucket, least(block, partner), greatest(block, partner))",

@@ -16,7 +16,8 @@ from barloom.llm import (
     tokens,
     warc,
 )
-from barloom.llm.frames import TEXT, salted_look_up, settle
+from barloom.llm.frames import TEXT, settle
+from barloom.operators.groups import salted_join
 from barloom.sources.storage import scratch_folder
 from barloom.sources.tables import table_path
 
@@ -40,8 +41,8 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     }
     records = settle(project(warc.read_archive(spark, path), ["page_id", "record_type"], measures), "records")
     responses = records.where("record_type = 'response'").drop("record_type").withColumnRenamed("page_id", "original")
-    resolved = salted_look_up(
-        records.select("page_id", "record_type", "response"), responses.distinct(), "response", "page_id"
+    resolved = salted_join(
+        records.select("page_id", "record_type", "response"), responses.distinct(), ["response"], "page_id"
     )
     return project(
         resolved,

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, extend, project, project_once
 from barloom.functions.sql import array_of, literal
-from barloom.llm.frames import salted_look_up, settle
+from barloom.llm.frames import settle
+from barloom.operators.groups import salted_join
 
 MAX_BROADCAST_MODELS = 20_000
 # Coordinates are rounded to this many steps per unit. Their sums are then exact, in whatever order they are added.
@@ -33,7 +34,7 @@ class Models:
         """Left-join the models to rows with a ``cohort`` and a ``point``."""
         if self.count <= MAX_BROADCAST_MODELS:
             return rows.join(F.broadcast(self.table), "cohort", "left")
-        return salted_look_up(rows, self.table, "cohort", "spread")
+        return salted_join(rows, self.table, ["cohort"], "spread")
 
 
 def fit_mcd(

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import salted_look_up, with_group_totals
+from barloom.llm.frames import with_group_totals
+from barloom.operators.groups import salted_join
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "32",
@@ -33,6 +34,6 @@ def test_group_totals(skewed):
 
 def test_look_up(skewed):
     table = skewed.where("id < 2").selectExpr("key", "id + 7 AS value")
-    rows = salted_look_up(skewed, table, "key", "id")
+    rows = salted_join(skewed, table, ["key"], "id")
     assert dict(rows.groupBy("value").count().collect()) == {7: 10_000, 8: 1, None: 19_999}
     assert largest_task(rows.where("value IS DISTINCT FROM 8")) < 2500
