@@ -2,15 +2,14 @@
 
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them, so a cut between them is
 certain before any merging. The fragments between such cuts are encoded independently and their ids concatenated.
-Fragments are short and recur, so most are answered from a cache.
+Fragments are short, so all those of a batch can be merged side by side, in as many steps as the longest takes.
 """
 
 import heapq
 import json
 import re
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from barloom.llm.batches import byte_view, join_runs
-from barloom.llm.tokens import ID_BYTES, WordEncoder, packed, share_tokenizer
+from barloom.llm.batches import binary_array, byte_view, join_runs
+from barloom.llm.tokens import ID_BYTES, WordEncoder, share_tokenizer
 
-CACHED_FRAGMENTS = 1 << 16
-LONGEST_CACHED_FRAGMENT = 64
+LONGEST_SHORT_FRAGMENT = 64
+MERGED_AWAY = -1
 
 # Vocabularies spell these bytes as their Latin-1 characters, and the others, in order, as characters from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)), 0x100))
+# Here, each special token is spelled as one further character.
+FIRST_SPECIAL = 0x100 + len(HIDDEN_BYTES)
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -42,7 +43,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def bpe_encode(texts: pa.Array) -> pa.Array:
         return _encoder(definition.value)(texts)
 
-    return docs.withColumn("ids", bpe_encode("text"))
+    # Spark would otherwise repeat the call in every expression that uses the ids.
+    return docs.withColumn("ids", bpe_encode.asNondeterministic()("text"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -64,62 +66,104 @@ class FragmentEncoder:
 
     def __init__(self, definition: str):
         described = json.loads(definition)
-        vocabulary = described["model"]["vocab"]
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in described["model"]["merges"])
-        self._merges = {
-            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-            for rank, (left, right) in enumerate(merges)
-        }
-        self._byte_ids = {token: number for token, number in vocabulary.items() if len(token) == 1}
-        self._inner_pairs = {pair for token in vocabulary for pair in pairwise(token)}
-        self._special = {token["content"]: token["id"] for token in described["added_tokens"]}
+        vocabulary, added = described["model"]["vocab"], described["added_tokens"]
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in described["model"]["merges"]]
+        self._merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int64)
+        self._ranks = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._no_merge = len(merges)
+        self._sorted_pairs, self._sorted_ranks = map(np.array, zip(*sorted(self._ranks.items()), (2**62, 0)))
+
+        self._special = {token["content"]: chr(code) for code, token in enumerate(added, FIRST_SPECIAL)}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._merge_cached = lru_cache(CACHED_FRAGMENTS)(self.merge)
 
-    def encode(self, text: str) -> bytes:
+        byte_ids = [vocabulary.get(chr(code), MERGED_AWAY) for code in range(FIRST_SPECIAL)]
+        self._first_ids = np.array(byte_ids + [token["id"] for token in added], np.int64)
+        self._is_inner_pair = np.zeros((FIRST_SPECIAL + 1, FIRST_SPECIAL + 1), bool)
+        codes = np.minimum(_codes(" ".join(vocabulary)), FIRST_SPECIAL)
+        self._is_inner_pair[codes[:-1], codes[1:]] = True
+
+    def encode(self, texts: list[str]) -> pa.Array:
         """Cut at special tokens, at the vocabulary's word pattern and at forced boundaries, then merge."""
-        ids = []
-        for number, part in enumerate(self._around_special.split(text)):
-            if number % 2:
-                ids.append(packed([self._special[part]]))
-                continue
-            for word, _ in self._split(part):
-                for fragment in self.fragments(word):
-                    merge = self._merge_cached if len(fragment) <= LONGEST_CACHED_FRAGMENT else self.merge
-                    ids.append(merge(fragment))
-        return b"".join(ids)
-
-    def fragments(self, word: str) -> Iterator[str]:
-        """The parts of a word, spelled a character per byte, between pairs that no token holds."""
-        start = 0
-        for end, pair in enumerate(pairwise(word), 1):
-            if pair not in self._inner_pairs:
-                yield word[start:end]
-                start = end
-        yield word[start:]
-
-    def merge(self, fragment: str) -> bytes:
-        """Apply merges by rank, the leftmost first, in O(n log n) however long the fragment is."""
-        merges = self._merges
-        # A linked list of ids. The None at its end is also the neighbour at -1 of the first.
-        ids = [*map(self._byte_ids.__getitem__, fragment), None]
-        before, after = list(range(-1, len(fragment))), list(range(1, len(ids) + 1))
-        queue = [(merges[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in merges]
-        heapq.heapify(queue)
+        words = [self._words(text) for text in texts]
+        in_line = list(chain.from_iterable(words))
+        codes, word_bounds = _codes("".join(in_line)), np.cumsum([0, *map(len, in_line)])
+        is_start = self.forced_boundaries(codes)
+        is_start[word_bounds[:-1]] = True
+
+        ids = self.merge(self._first_ids[codes], is_start)
+        tokens = np.flatnonzero(ids != MERGED_AWAY)
+        bounds = np.searchsorted(tokens, word_bounds[np.cumsum([0, *map(len, words)])])
+        return binary_array(ids[tokens].astype("<u4"), ID_BYTES * bounds)
+
+    def forced_boundaries(self, codes: np.ndarray) -> np.ndarray:
+        """Marks each byte that no token holds together with the byte before it."""
+        codes, is_start = np.minimum(codes, FIRST_SPECIAL), np.ones(len(codes), bool)
+        is_start[1:] = ~self._is_inner_pair[codes[:-1], codes[1:]]
+        return is_start
+
+    def merge(self, ids: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+        """Apply merges within each fragment by rank, the leftmost first. A token's id replaces its first byte's."""
+        starts = np.flatnonzero(is_start)
+        lengths = np.diff(starts, append=len(ids))
+        is_long = lengths > LONGEST_SHORT_FRAGMENT
+        for start, end in zip(starts[is_long], (starts + lengths)[is_long]):
+            ids[start:end] = self._merge_long(ids[start:end].tolist())
+
+        # In each step, every unfinished fragment makes its best merge, and only the pairs beside it are ranked anew.
+        live, ranks = np.flatnonzero(np.repeat(~is_long, lengths)), np.zeros_like(ids)
+        stale = np.arange(len(live))
+        while len(live):
+            left, right = live[stale], live.take(stale + 1, mode="wrap")
+            ranks[left] = np.where(is_start[right], self._no_merge, self._rank(ids[left] << 32 | ids[right]))
+            heads = np.flatnonzero(is_start[live])
+            rank, at = np.divmod(np.minimum.reduceat(ranks[live] * len(live) + np.arange(len(live)), heads), len(live))
+            unfinished = rank < self._no_merge
+            at = at[unfinished]
+            ids[live[at]], ids[live[at + 1]] = self._merged_ids[rank[unfinished]], MERGED_AWAY
+            stays = np.repeat(unfinished, np.diff(heads, append=len(live)))
+            stays[at + 1] = False
+            live, at = live[stays], np.cumsum(stays)[at] - 1
+            stale = np.concatenate([at - 1, at])
+        return ids
+
+    def _rank(self, pairs: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self._sorted_pairs, pairs)
+        return np.where(self._sorted_pairs[places] == pairs, self._sorted_ranks[places], self._no_merge)
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same merges for one fragment, through a queue and a linked list, in O(n log n)."""
+        ranks, end = self._ranks, len(ids)
+        before, after = list(range(-1, end)), list(range(1, end + 1))
+        pairs = (left << 32 | right for left, right in pairwise(ids))
+        queue = sorted((ranks[pair], at) for at, pair in enumerate(pairs) if pair in ranks)
+
+        def rank_at(left: int) -> int | None:
+            return ranks.get(ids[left] << 32 | ids[after[left]]) if left >= 0 and after[left] < end else None
+
         while queue:
-            merge, at = heapq.heappop(queue)
-            right = after[at]
-            if merges.get((ids[at], ids[right])) is not merge:
-                continue
-            ids[at], ids[right] = merge[1], None
-            after[at] = after[right]
-            before[after[at]] = at
-            for left in (before[at], at):
-                if left >= 0 and (found := merges.get((ids[left], ids[after[left]]))):
-                    heapq.heappush(queue, (found, left))
-        return packed([number for number in ids if number is not None])
+            rank, at = heapq.heappop(queue)
+            if rank_at(at) == rank:
+                ids[at], ids[after[at]] = int(self._merged_ids[rank]), MERGED_AWAY
+                after[at] = after[after[at]]
+                before[after[at]] = at
+                for left in (before[at], at):
+                    if (found := rank_at(left)) is not None:
+                        heapq.heappush(queue, (found, left))
+        return ids
+
+    def _words(self, text: str) -> list[str]:
+        """The special tokens and the matches of the word pattern, spelled as in the vocabulary."""
+        if text in self._special:
+            return [self._special[text]]
+        if self._around_special.search(text):
+            return [word for part in self._around_special.split(text) for word in self._words(part)]
+        return [word for word, _ in self._split(text)]
+
+
+def _codes(spelled: str) -> np.ndarray:
+    return np.frombuffer(spelled.encode("utf-32-le"), "<i4")
 
 
 def spell(ids: pa.Array, definition: str) -> pa.Array:
@@ -135,8 +179,7 @@ def spell(ids: pa.Array, definition: str) -> pa.Array:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
-    fragments = FragmentEncoder(definition)
-    return WordEncoder(lambda words: [fragments.encode(word) for word in words])
+    return WordEncoder(FragmentEncoder(definition).encode)
 
 
 @lru_cache(maxsize=1)

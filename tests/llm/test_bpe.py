@@ -1,6 +1,7 @@
 import hashlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from barloom.llm.tokens import WordEncoder, packed, tokenizer_path
 from tests.compare import assert_same_rows
 from tests.llm import corpora
 
-AWKWARD = [*" \n\r\t\v\x1c\x85\xa0  　'sé9Σİ́🙂", "  ", "'ll", "the", "<|endoftext|>", "<|"]
+AWKWARD = [*" \n\r\t\v\x1c\x85\xa0  　'sé9.,Σİ́🙂", "  ", "'ll", "the", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4), max_size=30).map("".join), max_size=4)
 
 
@@ -50,7 +51,7 @@ def test_odd_documents_match_the_library(spark, tmp_path, library, rows):
 
 
 def test_any_text_matches_the_library_while_the_cache_overflows(library, fragments):
-    encoder = WordEncoder(lambda words: [fragments.encode(word) for word in words], cache_bytes=600)
+    encoder = WordEncoder(fragments.encode, cache_bytes=600)
 
     @settings(max_examples=500, deadline=None)
     @given(TEXTS)
@@ -71,10 +72,17 @@ def test_any_ids_decode_as_in_the_library(library, definition):
     check()
 
 
-def test_forced_cuts_change_no_token(fragments):
-    parts = list(fragments.fragments("thingqzXquick"))
-    assert len(parts) > 2 and "".join(parts) == "thingqzXquick"
-    assert b"".join(map(fragments.merge, parts)) == fragments.merge("thingqzXquick")
+def test_cuts_are_forced_exactly_where_no_token_holds_the_pair(library, fragments):
+    word, tokens = "thingqzXquickjq", " ".join(library.get_vocab())
+    expected = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in tokens]
+    assert len(expected) > 1
+    assert np.flatnonzero(fragments.forced_boundaries(np.array(list(word.encode())))).tolist() == [0, *expected]
+
+
+def test_long_and_short_fragments_merge_alike(library, fragments):
+    texts = [corpora.prose(words, words).replace(" ", "") for words in range(1, 60)] + ["a" * 65, "=" * 200]
+    expected = [packed(library.encode(text).ids) for text in texts]
+    assert fragments.encode(texts).to_pylist() == expected
 
 
 def test_other_columns_are_carried(spark):
