@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate
 from barloom.llm.batches import binary_array, byte_view, prepare_workers, run_starts
-from barloom.llm.frames import DOC, VARIANT, apply_findings, keyed_texts, settle
+from barloom.llm.frames import DOC, VARIANT, apply_findings, keyed_texts, settle, shuffle_partitions
 from barloom.llm.prefix_free import Geometry, Parse, parse_texts, repeated_spans, row_hashes
 
 BUCKET_ENTRIES = 200_000
@@ -65,14 +65,17 @@ def drop_repeated_passages(
 
 def _find_spans(texts: DataFrame, n_bytes: int, geometry: Geometry, bucket_entries: int) -> DataFrame:
     entries_per_byte = max(1 / geometry.modulus, 2 / (geometry.reach + 2))
-    buckets = max(1, math.ceil(n_bytes * entries_per_byte / bucket_entries))
+    needed = max(1, math.ceil(n_bytes * entries_per_byte / bucket_entries))
+    tasks = min(needed, shuffle_partitions(texts.sparkSession))
+    buckets = tasks * math.ceil(needed / tasks)
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_triggers(texts, geometry, bucket_entries))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parse in _parsed(batches, geometry, bucket_entries):
             yield from _dealt(parse, geometry, buckets, crowded.value)
 
-    parcels = texts.mapInArrow(deal, "bucket bigint, letters binary, numbers binary")
+    # Buckets are alike in size, so dealing them out in turn loads the tasks more evenly than hashing them would.
+    parcels = texts.mapInArrow(deal, "bucket int, letters binary, numbers binary").repartitionById(tasks, "bucket")
     schema = ", ".join(f"{name} bigint" for name in SPAN_COLUMNS)
     return parcels.groupBy("bucket").applyInArrow(lambda table: _spans_of_bucket(table, geometry), schema)
 
@@ -154,7 +157,7 @@ def _opened(letters: bytes, squeezed: bytes, geometry: Geometry) -> Parse:
 
 
 def _parcel_rows(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-    kinds = pa.struct({"bucket": pa.int64(), "letters": pa.binary(), "numbers": pa.binary()})
+    kinds = pa.struct({"bucket": pa.int32(), "letters": pa.binary(), "numbers": pa.binary()})
     return pa.RecordBatch.from_struct_array(pa.array(rows, kinds))
 
 
