@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from barloom.sources.storage import Location, scratch_folder
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
+Result = TypeVar("Result")
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -43,6 +46,16 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{child.name}", child.read_bytes()
 
 
+def released(result: Result = None) -> Result:
+    """Hand freed memory back to the system, and pass a result on.
+
+    Executors keep idle workers, each of which would otherwise hold on to the peak of the heaviest step it ever ran.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result
+
+
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of string or binary values end to end, and the offsets between them. Null is empty."""
     values = values.cast(pa.large_binary())

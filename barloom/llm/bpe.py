@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from barloom.llm.batches import binary_array, byte_view, join_runs
+from barloom.llm.batches import binary_array, byte_view, join_runs, released
 from barloom.llm.tokens import ID_BYTES, WordEncoder, share_tokenizer
 
 LONGEST_SHORT_FRAGMENT = 64
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return _encoder(definition.value)(texts)
+        return released(_encoder(definition.value)(texts))
 
     # Spark would otherwise repeat the call in every expression that uses the ids.
     return docs.withColumn("ids", bpe_encode.asNondeterministic()("text"))
@@ -56,7 +56,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def bpe_decode(ids: pa.Array) -> pa.Array:
-        return spell(ids, definition.value)
+        return released(spell(ids, definition.value))
 
     return encoded.withColumn("text", bpe_decode("ids"))
 

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, extend, project
-from barloom.llm.batches import mix, prepare_workers
+from barloom.llm.batches import mix, prepare_workers, released
 from barloom.llm.components import connected_components
 from barloom.llm.frames import DOC, LAST_ID, VARIANT, keyed_texts, settle, unused_name, with_group_totals
 from barloom.llm.probminhash import SimilarityBounds, band_keys, signatures, similarity, weighted_shingles
 from barloom.operators.groups import salted_join
 
 ROUNDING_SLACK = 1e-9
+LARGE_TILE_BYTES = 1 << 20
 # What a text costs in a block besides its shingles, so that a block of very short texts is bounded too.
 TEXT_OVERHEAD = 100
 
@@ -94,6 +95,7 @@ def _sketched_rows(texts: DataFrame, settings: NearDuplicateSettings) -> DataFra
                 "bands": pa.ListArray.from_arrays(np.arange(len(keys) + 1) * settings.bands, keys.ravel()),
             }
             yield pa.record_batch({"doc": batch["doc"], "variant": batch["variant"], **columns})
+        released()
 
     schema = "doc bigint, variant bigint, high bigint, low bigint, weight bigint, bands array<bigint>"
     nodes = settle(texts.mapInArrow(sketch, schema).withColumn("node", F.monotonically_increasing_id()), "sketches")
@@ -138,21 +140,24 @@ def _outsider_tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _verified(seats: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Links that join the classes of all similar probes and targets of a tile. A tile has fewer of them than rows."""
-    threshold = settings.threshold - ROUNDING_SLACK
-
     def link(tile: pa.Table) -> pa.Table:
-        shingles = weighted_shingles(tile["text"].combine_chunks(), settings.shingle_words)
-        bounds = SimilarityBounds(shingles, tile["is_target"].to_numpy())
-        roots = tile["root"].to_numpy()
-        labels = roots.copy()
-        for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
-            if (labels == labels[probe]).all():
-                break
-            for target in np.flatnonzero((bounds(probe) >= threshold) & (labels != labels[probe])):
-                if labels[target] != labels[probe] and similarity(shingles, probe, target) >= threshold:
-                    lower, higher = sorted(labels[[probe, target]])
-                    labels[labels == higher] = lower
-        return pa.table({"one": roots[labels != roots], "other": labels[labels != roots]})
+        links = _tile_links(tile, settings)
+        return released(links) if tile.nbytes > LARGE_TILE_BYTES else links
 
     return seats.join(texts, "node").groupBy("tile").applyInArrow(link, "one bigint, other bigint")
+
+
+def _tile_links(tile: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
+    """Links that join the classes of all similar probes and targets. There are fewer of them than rows."""
+    shingles = weighted_shingles(tile["text"].combine_chunks(), settings.shingle_words)
+    bounds, threshold = SimilarityBounds(shingles, tile["is_target"].to_numpy()), settings.threshold - ROUNDING_SLACK
+    roots = tile["root"].to_numpy()
+    labels = roots.copy()
+    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
+        if (labels == labels[probe]).all():
+            break
+        for target in np.flatnonzero((bounds(probe) >= threshold) & (labels != labels[probe])):
+            if labels[target] != labels[probe] and similarity(shingles, probe, target) >= threshold:
+                lower, higher = sorted(labels[[probe, target]])
+                labels[labels == higher] = lower
+    return pa.table({"one": roots[labels != roots], "other": labels[labels != roots]})

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate
-from barloom.llm.batches import binary_array, byte_view, prepare_workers, run_starts
+from barloom.llm.batches import binary_array, byte_view, prepare_workers, released, run_starts
 from barloom.llm.frames import DOC, VARIANT, apply_findings, keyed_texts, settle, shuffle_partitions
 from barloom.llm.prefix_free import Geometry, Parse, parse_texts, repeated_spans, row_hashes
 
@@ -73,11 +73,12 @@ def _find_spans(texts: DataFrame, n_bytes: int, geometry: Geometry, bucket_entri
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parse in _parsed(batches, geometry, bucket_entries):
             yield from _dealt(parse, geometry, buckets, crowded.value)
+        released()
 
     # Buckets are alike in size, so dealing them out in turn loads the tasks more evenly than hashing them would.
     parcels = texts.mapInArrow(deal, "bucket int, letters binary, numbers binary").repartitionById(tasks, "bucket")
     schema = ", ".join(f"{name} bigint" for name in SPAN_COLUMNS)
-    return parcels.groupBy("bucket").applyInArrow(lambda table: _spans_of_bucket(table, geometry), schema)
+    return parcels.groupBy("bucket").applyInArrow(lambda table: released(_spans_of_bucket(table, geometry)), schema)
 
 
 def _crowded_triggers(texts: DataFrame, geometry: Geometry, bucket_entries: int) -> np.ndarray:

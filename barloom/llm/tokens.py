@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barloom.llm.batches import binary_array, byte_view, join_runs, prepare_workers
+from barloom.llm.batches import binary_array, byte_view, join_runs, prepare_workers, released
 
 ID_BYTES = 4
 CACHE_BYTES = 32 << 20
@@ -93,7 +93,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, by_word: bool = False) -> Dat
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return _library_encoder(definition.value, by_word)(texts)
+        return released(_library_encoder(definition.value, by_word)(texts))
 
     return docs.withColumn("ids", token_ids("text"))
 
