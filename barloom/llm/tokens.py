@@ -4,6 +4,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which is
 """
 
 import os
+import string
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -22,6 +23,8 @@ ID_BYTES = 4
 CACHE_BYTES = 32 << 20
 
 ASCII_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+ASCII_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
 # The last two bytes of every other white space character in UTF-8. None lies beyond U+3000.
 WIDE_SPACE_ENDS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
 
@@ -45,7 +48,8 @@ def packed(ids: Sequence[int]) -> bytes:
 class WordEncoder:
     """Encodes texts through a bounded cache of their words, each with the white space before it.
 
-    That is exact for any tokenizer in which white space after a visible character always starts a new token.
+    That is exact for any tokenizer that always starts a new token at white space after a visible character, and at a
+    full stop, comma or the like after a letter.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], cache_bytes: int = CACHE_BYTES):
@@ -74,12 +78,14 @@ class WordEncoder:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every place where ASCII white space follows a visible character."""
+    """The ends of the texts, ASCII white space after a visible character, and the end of a clause after a letter."""
     space = ASCII_SPACES[data]
     starts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     before = data[starts - 2].astype(np.uint16) << 8 | data[starts - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[starts[~np.isin(before, WIDE_SPACE_ENDS)]] = True
+    marks = np.flatnonzero(CLAUSE_ENDS[data])
+    is_cut[marks[ASCII_LETTERS[data[marks - 1]]]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
