@@ -5,7 +5,9 @@ a bucket are never listed:
 
 1. Texts with the same shingles are represented by one of them.
 2. Each member of a bucket is compared with its leader. That joins most of a group of near copies, in linear work.
-3. Members still outside the largest class of their bucket are compared with all the others, block against block.
+3. A large bucket sheds, again in linear work, the texts of which too little occurs in any other class to reach the
+   threshold. These are the many texts that have only a passage in common.
+4. Members still outside the largest class of their bucket are compared with all the others, block against block.
    A task returns only the links that join two classes.
 """
 
@@ -32,13 +34,17 @@ TEXT_OVERHEAD = 100
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """With 25 bands of 5 slots, a pair at 0.8 shares no band once in 20,000 cases, and one at 0.85 in two million."""
+    """With 25 bands of 5 slots, a pair at 0.8 shares no band once in 20,000 cases, and one at 0.85 in two million.
+
+    The last two settings change only the cost: the size of a block, and that above which a bucket is screened.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 25
     band_slots: int = 5
     block_shingles: int = 400_000
+    screen_shingles: int = 100_000
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
@@ -70,7 +76,8 @@ def _classes(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
     roots = connected_components(_verified(_leader_tiles(members, settings.block_shingles), texts, settings))
     classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    further = settle(_verified(_outsider_tiles(classed, settings.block_shingles), texts, settings), "links")
+    tiles = _outsider_tiles(_undecided(classed, texts, settings), settings.block_shingles)
+    further = settle(_verified(tiles, texts, settings), "links")
     if not further.isEmpty():
         roots = connected_components(further.union(roots))
 
@@ -118,6 +125,30 @@ def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return project(seats, ["tile", "node"], {"root": "node", "is_probe": "side = 0", "is_target": "side = 1"})
 
 
+def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The members that may still link two classes. No similarity exceeds the share of a text that is in the other."""
+    several_classes = {"lowest": ("min(root)", "min"), "highest": ("max(root)", "max")}, "lowest < highest"
+    mixed = settle(with_group_totals(members, ["bucket"], "node", *several_classes), "buckets")
+    crowded = mixed.where(f"load > {settings.screen_shingles}")
+    if crowded.isEmpty():
+        return mixed
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = weighted_shingles(batch["text"], settings.shingle_words)
+            owners = shingles.owners()
+            rows = batch.select(["node", "root"]).take(owners).append_column("shingle", shingles.hashes.view(np.int64))
+            yield rows.append_column("share", shingles.weights / np.bincount(owners, shingles.weights)[owners])
+        released()
+
+    crowd = texts.join(crowded.select("node", "root").distinct(), "node")
+    held = settle(crowd.mapInArrow(spread, "node bigint, root bigint, shingle bigint, share double"), "shingles")
+    shared = with_group_totals(held, ["shingle"], "node", *several_classes)
+    shares = aggregate(shared, ["node"], {"share": "sum(share)"})
+    hopeful = crowded.join(shares.where(F.col("share") >= settings.threshold - ROUNDING_SLACK), "node", "semi")
+    return mixed.where(f"load <= {settings.screen_shingles}").unionByName(settle(hopeful, "buckets"))
+
+
 def _outsider_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """For buckets that hold several classes: each block of outsiders with itself and with every later block."""
     per_class = aggregate(members, ["bucket", "root"], {"weight": "sum(weight)"})

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm import queries
+from barloom.llm import near_dedup, queries
 from barloom.llm.components import connected_components
 from barloom.llm.near_dedup import NearDuplicateSettings, drop_near_duplicates, near_duplicate_classes
 from barloom.llm.probminhash import SimilarityBounds, signatures, similarity, weighted_shingles
@@ -76,12 +76,22 @@ def test_no_link_is_lost_in_large_buckets_of_borderline_texts(spark):
         for step in range(family % 5):
             texts.append(edited(texts[-1], 1000 + 10 * family + step, 2))
     random.Random(0).shuffle(texts)
-    rows, small_blocks = list(enumerate(texts)), NearDuplicateSettings(bands=12, band_slots=1, block_shingles=4000)
+    small_blocks = NearDuplicateSettings(bands=12, band_slots=1, block_shingles=4000, screen_shingles=2000)
+    rows = list(enumerate(texts))
     expected = brute_force(rows)
     assert 5 < len({class_id for _, class_id, _ in expected}) < 40
     assert_same_rows(near_duplicate_classes(corpora.documents(spark, rows), small_blocks).drop("is_first"), expected)
 
 
+def test_texts_that_share_only_a_passage_are_never_paired(spark, monkeypatch):
+    tiles, seats = near_dedup._outsider_tiles, []
+    monkeypatch.setattr(near_dedup, "_outsider_tiles", lambda *given: seats.append(tiles(*given)) or seats[0])
+    rows = [(doc, f"{corpora.prose('passage', 70)} {corpora.prose(doc, 30)}") for doc in range(500)]
+    classes = near_duplicate_classes(corpora.documents(spark, rows), NearDuplicateSettings(screen_shingles=0))
+    assert classes.where("class_id = doc_id").count() == 500
+    assert seats[0].isEmpty()
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_counts(spark):
     def numbered(prefix, shingles):
         return " ".join(f"{prefix}{at}" for at in range(shingles + 4))
