@@ -43,8 +43,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def bpe_encode(texts: pa.Array) -> pa.Array:
         return released(_encoder(definition.value)(texts))
 
-    # Spark would otherwise repeat the call in every expression that uses the ids.
-    return docs.withColumn("ids", bpe_encode.asNondeterministic()("text"))
+    return docs.withColumn("ids", bpe_encode("text"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -61,6 +60,19 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("text", bpe_decode("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, in one pass through one Python worker."""
+    definition = _share_byte_level(docs.sparkSession, tokenizer_file)
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition.value)(texts)
+        return released(pa.StructArray.from_arrays([ids, spell(ids, definition.value)], ["ids", "text"]))
+
+    both = bpe_round_trip("text")
+    return docs.withColumns({"ids": both["ids"], "text": both["text"]})
+
+
 class FragmentEncoder:
     """The merges of a vocabulary, and the byte pairs that occur inside its tokens."""
 

@@ -71,7 +71,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "ids_sha256": "sha2(ids, 256)",
         "decoded_sha256": "sha2(text, 256)",
     }
-    return project(bpe.decode(bpe.encode(read_corpus(spark, data_dir), path), path), ["doc_id"], digests)
+    return project(bpe.round_trip(read_corpus(spark, data_dir), path), ["doc_id"], digests)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

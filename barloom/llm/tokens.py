@@ -21,6 +21,7 @@ from barloom.llm.batches import binary_array, byte_view, join_runs, prepare_work
 
 ID_BYTES = 4
 CACHE_BYTES = 32 << 20
+WORDS_AT_ONCE = 8192
 
 ASCII_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 ASCII_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -63,8 +64,10 @@ class WordEncoder:
         known = len(self._words)
         # Codes follow first appearance, so the cached words keep theirs.
         coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        new_words, codes = coded.dictionary[known:].cast(pa.large_string()).to_pylist(), coded.indices[known:]
-        ids = pa.concat_arrays([self._ids, pa.array(self._encode_words(new_words), pa.large_binary())])
+        new_words, codes = coded.dictionary[known:].cast(pa.large_string()), coded.indices[known:]
+        portions = (new_words.slice(at, WORDS_AT_ONCE).to_pylist() for at in range(0, len(new_words), WORDS_AT_ONCE))
+        new_ids = (pa.array(self._encode_words(portion), pa.large_binary()) for portion in portions)
+        ids = pa.concat_arrays([self._ids, *new_ids])
         self._remember(coded.dictionary, ids, codes.to_numpy())
         return join_runs(ids.take(codes), np.searchsorted(cuts, offsets)).cast(pa.binary())
 

@@ -88,7 +88,9 @@ def test_long_and_short_fragments_merge_alike(library, fragments):
 def test_other_columns_are_carried(spark):
     docs = corpora.with_clashing_columns(corpora.documents(spark, [(1, "a b")]))
     path = tokenizer_path(queries.BYTE_TOKENIZER)
-    corpora.assert_clashing_columns_survive(bpe.decode(bpe.encode(docs, path), path))
+    for result in (bpe.decode(bpe.encode(docs, path), path), bpe.round_trip(docs, path)):
+        assert_same_rows(result.select("ids", "text"), [(packed([64, 275]), "a b")])
+        corpora.assert_clashing_columns_survive(result)
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
