@@ -7,27 +7,28 @@ from barloom.llm.frames import settle, with_group_totals
 from barloom.operators.groups import salted_join
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, files: int | None = None) -> DataFrame:
     """For links between the integers ``one`` and ``other``: each ``node`` with the smallest, ``root``, that it reaches.
 
     Roots themselves have no row. In each step a node's lowest link jumps to its grandparent, and its other links move
     up to join the two parents, so paths halve and the steps grow only with the logarithm of the size. Every step is
-    written to the shared folder, and no hub is ever gathered in one task.
+    written to the shared folder, in so many ``files`` if given, and no hub is ever gathered in one task.
     """
-    edges = settle(_downward(links, "one", "other", "true"), "links")
-    while not edges.where("moved").isEmpty():
+    edges = settle(_downward(links, "one", "other"), "links", files)
+    while not _are_stars(edges):
         lowest = aggregate(edges, ["node"], {"above": "min(parent)"}).withColumnRenamed("node", "parent")
         ranked = with_group_totals(edges, ["node"], "parent", {"lowest": ("min(parent)", "min")})
-        lifted = _downward(
-            salted_join(ranked, lowest, ["parent"], "node"),
-            "IF(parent = lowest, node, lowest)",
-            "coalesce(above, parent)",
-            "parent != lowest OR above IS NOT NULL",
-        )
-        edges = settle(lifted, "links")
-    return edges.selectExpr("node", "parent AS root")
-
-
-def _downward(links: DataFrame, one: str, other: str, moved: str) -> DataFrame:
-    ends = {"node": f"greatest({one}, {other})", "parent": f"least({one}, {other})", "moved": moved}
-    return aggregate(project(links, [], ends).where("node != parent"), ["node", "parent"], {"moved": "max(moved)"})
+        known = salted_join(ranked, lowest, ["parent"], "node")
+        edges = settle(_downward(known, "IF(parent = lowest, node, lowest)", "coalesce(above, parent)"), "links", files)
+    return edges.withColumnRenamed("parent", "root")
+
+
+def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    ends = {"node": f"greatest({one}, {other})", "parent": f"least({one}, {other})"}
+    return project(links, [], ends).where("node != parent").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that has a parent has any other link."""
+    ends = edges.selectExpr("posexplode(array(node, parent)) AS (side, vertex)")
+    return aggregate(ends, ["vertex"], {"is_open": "min(side) = 0 AND count(*) > 1"}).where("is_open").isEmpty()

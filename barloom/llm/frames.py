@@ -43,8 +43,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def settle(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder, and let Spark free the shuffles behind it, which nothing reads again."""
+def settle(frame: DataFrame, purpose: str, files: int | None = None) -> DataFrame:
+    """Write a table to the shared folder, and let Spark free the shuffles behind it, which nothing reads again.
+
+    A table that is known to fill far fewer ``files`` than a shuffle has tasks is not scattered over a tiny file each.
+    """
+    if files and 4 * files <= shuffle_partitions(frame.sparkSession):
+        frame = frame.repartition(files)
     conf = frame.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP_SETTING)
     conf.set(SHUFFLE_CLEANUP_SETTING, "true")

@@ -28,6 +28,7 @@ from barloom.operators.groups import salted_join
 
 ROUNDING_SLACK = 1e-9
 LARGE_TILE_BYTES = 1 << 20
+SHINGLES_PER_FILE = 4_000_000
 # What a text costs in a block besides its shingles, so that a block of very short texts is bounded too.
 TEXT_OVERHEAD = 100
 
@@ -68,18 +69,21 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
 
 def _classes(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     prepare_workers(docs.sparkSession)
-    rows = _sketched_rows(keyed_texts(docs), settings)
-    members = _bucket_members(rows.where("node = original"))
+    nodes = _sketches(keyed_texts(docs), settings)
+    files = nodes.selectExpr(f"ceil(sum(weight) / {SHINGLES_PER_FILE})").first()[0]
+    copies = with_group_totals(nodes, ["high", "low"], "node", {"original": ("min(node)", "min")})
+    rows = settle(copies.drop("high", "low"), "originals", files)
+    members = settle(_bucket_members(rows.where("node = original")), "buckets", files)
     needed = rows.join(members, "node", "semi").select("doc", "variant", "node")
     found = keyed_texts(docs).join(needed, ["doc", "variant"]).dropDuplicates(["doc", "variant"])
-    texts = settle(found.select("node", "text"), "candidates")
+    texts = settle(found.select("node", "text"), "candidates", files)
 
-    roots = connected_components(_verified(_leader_tiles(members, settings.block_shingles), texts, settings))
+    roots = connected_components(_verified(_leader_tiles(members, settings.block_shingles), texts, settings), files)
     classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    tiles = _outsider_tiles(_undecided(classed, texts, settings), settings.block_shingles)
-    further = settle(_verified(tiles, texts, settings), "links")
+    tiles = _outsider_tiles(_undecided(classed, texts, settings, files), settings.block_shingles)
+    further = settle(_verified(tiles, texts, settings), "links", files)
     if not further.isEmpty():
-        roots = connected_components(further.union(roots))
+        roots = connected_components(further.union(roots), files)
 
     rooted = salted_join(rows.drop("bands"), roots.withColumnRenamed("node", "original"), ["original"], "node")
     totals = {"head": ("min(struct(doc, variant))", "min"), "class_size": ("count(*)", "sum")}
@@ -87,8 +91,8 @@ def _classes(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return extend(sized, {"is_first": "doc = head.doc AND variant = head.variant"})
 
 
-def _sketched_rows(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Each row as a numbered ``node``, with its band keys and the ``original`` node that has the same shingles."""
+def _sketches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Each row as a numbered ``node``, with its band keys and a fingerprint of its shingles in ``high`` and ``low``."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,15 +109,13 @@ def _sketched_rows(texts: DataFrame, settings: NearDuplicateSettings) -> DataFra
         released()
 
     schema = "doc bigint, variant bigint, high bigint, low bigint, weight bigint, bands array<bigint>"
-    nodes = settle(texts.mapInArrow(sketch, schema).withColumn("node", F.monotonically_increasing_id()), "sketches")
-    copies = with_group_totals(nodes, ["high", "low"], "node", {"original": ("min(node)", "min")})
-    return settle(copies.drop("high", "low"), "originals")
+    return settle(texts.mapInArrow(sketch, schema).withColumn("node", F.monotonically_increasing_id()), "sketches")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
     banded = originals.selectExpr("node", "weight", "explode(bands) AS bucket")
     totals = {"members": ("count(*)", "sum"), "leader": ("min(node)", "min"), "load": ("sum(weight)", "sum")}
-    return settle(with_group_totals(banded, ["bucket"], "node", totals, "members > 1"), "buckets")
+    return with_group_totals(banded, ["bucket"], "node", totals, "members > 1")
 
 
 def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
@@ -125,10 +127,10 @@ def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return project(seats, ["tile", "node"], {"root": "node", "is_probe": "side = 0", "is_target": "side = 1"})
 
 
-def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings, files: int | None) -> DataFrame:
     """The members that may still link two classes. No similarity exceeds the share of a text that is in the other."""
     several_classes = {"lowest": ("min(root)", "min"), "highest": ("max(root)", "max")}, "lowest < highest"
-    mixed = settle(with_group_totals(members, ["bucket"], "node", *several_classes), "buckets")
+    mixed = settle(with_group_totals(members, ["bucket"], "node", *several_classes), "buckets", files)
     crowded = mixed.where(f"load > {settings.screen_shingles}")
     if crowded.isEmpty():
         return mixed
@@ -142,11 +144,11 @@ def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSett
         released()
 
     crowd = texts.join(crowded.select("node", "root").distinct(), "node")
-    held = settle(crowd.mapInArrow(spread, "node bigint, root bigint, shingle bigint, share double"), "shingles")
-    shared = with_group_totals(held, ["shingle"], "node", *several_classes)
+    held = crowd.mapInArrow(spread, "node bigint, root bigint, shingle bigint, share double")
+    shared = with_group_totals(settle(held, "shingles", files), ["shingle"], "node", *several_classes)
     shares = aggregate(shared, ["node"], {"share": "sum(share)"})
     hopeful = crowded.join(shares.where(F.col("share") >= settings.threshold - ROUNDING_SLACK), "node", "semi")
-    return mixed.where(f"load <= {settings.screen_shingles}").unionByName(settle(hopeful, "buckets"))
+    return mixed.where(f"load <= {settings.screen_shingles}").unionByName(settle(hopeful, "buckets", files))
 
 
 def _outsider_tiles(members: DataFrame, block_weight: int) -> DataFrame:
