@@ -56,8 +56,11 @@ def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> Data
     """Pages with their ``html`` and their ``main_text``, whose blocks are separated by blank lines."""
     chance = random.Random(seed)
     pages = (_filled(_layout(chance), chance) for _ in range(count))
-    rows = ((html, "\n\n".join(block.text for block in text_blocks(html) if WORDS["+"] in block.text)) for html in pages)
-    return small_table(spark, rows, "html string, main_text string")
+    return small_table(spark, ((html, _article(html)) for html in pages), "html string, main_text string")
+
+
+def _article(html: str) -> str:
+    return "\n\n".join(block.text for block in text_blocks(html) if WORDS["+"] in block.text)
 
 
 def _layout(chance: random.Random) -> str:

@@ -12,7 +12,7 @@ WHITE_SPACE = r"' \t\n\u000B\u000C\r'"
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10, keep_first: bool = True) -> DataFrame:
-    """The ``positions`` (from 0) of the lines to drop, per ``doc`` and ``variant``. Only hashes of lines are shuffled."""
+    """The ``positions`` (from 0) of the lines to drop, per ``doc`` and ``variant``. Only hashes are shuffled."""
     lines = keyed_texts(docs).selectExpr("doc", "variant", r"posexplode(split(text, '\n')) AS (position, line)")
     # lower() is much faster than translate(), but would also change letters beyond A-Z.
     folded = (

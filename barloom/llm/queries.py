@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import project
+from barloom.functions.frames import extend, project
 from barloom.llm import (
     bpe,
     html_extraction,
@@ -51,11 +51,13 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Where each piece of the given documents lies in sequences of 2,048 tokens, with a checksum of its ids."""
     encoded = tokens.tokenize(docs, tokens.tokenizer_path(WORD_TOKENIZER, tokenizer_dir), by_word=True)
-    pieces = packing.cut_pieces(encoded).selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return packing.pack_pieces(pieces).select(*pieces.columns, "sequence_id", "offset")
+    pieces = extend(packing.cut_pieces(encoded), {"ids_crc32": "crc32(ids)"})
+    described, carried = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] if with_ids else []
+    placed = packing.pack_pieces(pieces.select(*described, *carried))
+    return placed.select(*described, "sequence_id", "offset", *carried)
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ ROUNDING_SLACK = 1e-6
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Pivots are fitted on at most ``sample_rows`` vectors. Every vector is indexed, and no setting changes a result."""
+    """Pivots are fitted on at most ``sample_rows`` vectors. All are indexed, and no setting changes a result."""
 
     lane_rows: int = 2048
     max_pivots: int = 1024
@@ -57,7 +57,10 @@ class PivotIndex:
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` floor(scale * x). Null ids and vectors with a non-finite part are left out."""
+    """``vec_id`` and the integer ``vector`` floor(scale * x).
+
+    A row takes no part if its id or its vector is null, or if a component is null or not finite.
+    """
     usable = "vec_id IS NOT NULL AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     columns = {"vec_id": "bigint(vec_id)", "vector": f"transform(embedding, x -> floor({scale} * double(x)))"}
     return project(embeddings.where(usable), [], columns)
@@ -135,7 +138,8 @@ def search_lane(
         if not expanding.any():
             break
         for annulus in np.unique(next_annulus[expanding]):
-            rows, ring = np.flatnonzero(expanding & (next_annulus == annulus)), slice(annulus * width, (annulus + 1) * width)
+            rows = np.flatnonzero(expanding & (next_annulus == annulus))
+            ring = slice(annulus * width, (annulus + 1) * width)
             scores, is_other = _inner_products(queries[rows], vectors[ring]), query_ids[rows, None] != ids[ring]
             best[rows] = np.partition(np.hstack([best[rows], np.where(is_other, scores, LOWEST)]), -k, axis=1)[:, -k:]
             floors[rows] = np.maximum(floors[rows], best[rows, 0])
@@ -172,7 +176,8 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, home_only: bool) -> D
         for visit in (row for batch in batches for row in batch.to_struct_array()):
             block = np.frombuffer(visit["block"].as_py(), np.int64).reshape(-1, pivots.shape[1] + 2)
             lane = {name: visit[name].values.to_numpy() for name in ("ids", "distances")}
-            lane |= {"pivot": pivots[visit["pivot"].as_py()], "vectors": _matrix(visit["vectors"].values, pivots.shape[1])}
+            lane["pivot"] = pivots[visit["pivot"].as_py()]
+            lane["vectors"] = _matrix(visit["vectors"].values, pivots.shape[1])
             found, _ = search_lane(block[:, 2:], block[:, 0], block[:, 1], lane, k)
             yield pa.record_batch(list(found.T), ["query_id", "vec_id", "score"])
 

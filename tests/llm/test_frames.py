@@ -22,7 +22,8 @@ def skewed(spark):
 
 
 def largest_task(frame):
-    return max(count for _, count in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    tasks = frame.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return max(count for _, count in tasks.collect())
 
 
 def test_group_totals(skewed):

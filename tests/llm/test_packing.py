@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows
 from tests.llm import corpora
 
 PIECES = "doc_id bigint, length bigint"
+AT_THE_LIMIT = [(9, "a " * 2047), (10, "a " * 2048)]
 
 
 def assert_valid_plan(plan, docs):
@@ -43,7 +44,7 @@ def test_sample_documents_are_packed_with_little_padding(spark, sample_dir):
     assert sum(sizes) > 0.99 * 2048 * len(sizes)
 
 
-@pytest.mark.parametrize("rows", [[*corpora.odd_documents(), (9, "a " * 2047), (10, "a " * 2048)], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*corpora.odd_documents(), *AT_THE_LIMIT], []], ids=["odd", "empty"])
 def test_odd_documents(spark, rows):
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     assert_valid_plan(queries.packing_plan(docs).collect(), rows)

@@ -51,7 +51,7 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     assert_same_rows(queries.dedup_passages(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("rows", [corpora.odd_documents(), [(1, None), (2, "short")], []], ids=["odd", "short", "empty"])
+@pytest.mark.parametrize("rows", [corpora.odd_documents(), [(1, None), (2, "a")], []], ids=["odd", "short", "empty"])
 def test_odd_documents_match_brute_force(spark, rows):
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     cleaned = drop_repeated_passages(docs, bucket_entries=5000)
@@ -93,7 +93,7 @@ def test_any_geometry_finds_exactly_the_repeats(texts, trigger, reach, modulus):
 
 def test_dictionary_and_parse_combine_into_the_suffix_array():
     """With triggers this frequent, every window holds one, and the order is wholly lexicographic."""
-    texts = [f"{corpora.prose(doc % 3, 40)} {corpora.prose(doc, 5)} {corpora.prose(0, 20)}".encode() for doc in range(9)]
+    texts = [" ".join(map(corpora.prose, (doc % 3, doc, 0), (40, 5, 20))).encode() for doc in range(9)]
     geometry = Geometry(match=50, trigger=4, modulus=2)
     parse = parsed(texts, geometry)
     entries, back, is_new = corpus_order(parse, geometry)

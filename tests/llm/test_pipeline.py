@@ -1,5 +1,7 @@
 import corpus_pipeline
 from barloom.llm.frames import settle
+from barloom.llm.packing import assemble_sequences
+from barloom.llm.sharding import assign_shards, write_shards
 from tests.llm import corpora
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -43,5 +45,12 @@ def test_odd_documents_run_through(spark, tmp_path):
     assert sorted((piece.doc_id for piece in starts), key=str) == [4, 5, 5, 7, None]
 
 
+def test_the_result_can_be_assembled_and_sharded(spark, tiny_dir, tmp_path):
+    pieces = corpus_pipeline.run(spark, tiny_dir)
+    write_shards(assign_shards(assemble_sequences(pieces), shards=4, order=["sequence_id"]), f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards").selectExpr("sum(n_tokens)", "collect_set(length(ids))")
+    assert written.first() == (pieces.selectExpr("sum(length)").first()[0], [4 * 2048])
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpora.store(corpus(spark, []), tmp_path, "documents")).collect() == []
