@@ -8,6 +8,7 @@ an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.frames import project
 from barloom.functions.sql import quoted
 from barloom.llm.frames import settle
 from barloom.llm.line_dedup import drop_repeated_lines
@@ -38,8 +39,8 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens. An empty text is its end token."""
-    return packing_plan(docs)
+    """The pieces of the documents, with their ids and places in sequences of 2,048. An empty text is its end id."""
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [
@@ -66,4 +67,4 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _with_new_text(docs: DataFrame, edited: DataFrame, text: str) -> DataFrame:
     fresh = {"text": text, "n_chars": f"bigint(char_length({text}))"}
-    return edited.selectExpr(*(f"{fresh.get(name, 'given.' + quoted(name))} AS {quoted(name)}" for name in docs.columns))
+    return project(edited, [], {name: fresh.get(name, f"given.{quoted(name)}") for name in docs.columns})
