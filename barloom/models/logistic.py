@@ -15,7 +15,8 @@ from barloom.models import newton
 from barloom.models.linear import LinearModel
 from barloom.operators.groups import Groups
 from barloom.settings import LogisticSettings
-from barloom.sources.storage import stage
+from barloom.sources.journal import AppendTable
+from barloom.sources.storage import scratch_folder, stage
 
 SYMBOL_MODEL_SCHEMA = "symbol string, n_train bigint, objective double, weights array<double>"
 
@@ -78,7 +79,7 @@ def fit_per_symbol(rows: DataFrame, features: Sequence[str], settings: LogisticS
     """One model for each symbol with enough rows and both classes, as a table; ``weights`` starts with the intercept.
 
     Symbols of ordinary size are fitted side by side, each inside a task. Those too large for a task stay spread over
-    the cluster and are fitted together.
+    the cluster and are fitted together, a bounded number at a time, each lot being stored before the next.
     """
     spark, rows = rows.sparkSession, project(rows, ["symbol", "signal", *features], {})
     sizes = aggregate(rows, ["symbol"], {"n": "count(*)", "has_both": "min(signal) < max(signal)"})
@@ -89,14 +90,14 @@ def fit_per_symbol(rows: DataFrame, features: Sequence[str], settings: LogisticS
         return _fit_in_tasks(rows.join(eligible, "symbol", "left_semi"), features, settings)
 
     ordinary = groups.unlisted(rows).join(eligible.where(f"n <= {groups.limit}"), "symbol", "left_semi")
-    models = _fit_in_tasks(ordinary, features, settings)
+    models = AppendTable(spark, scratch_folder(spark, "symbol-models"), SYMBOL_MODEL_SCHEMA)
     large = (row.symbol for row in eligible.where(f"n > {groups.limit}").toLocalIterator())
     while symbols := list(islice(large, MODELS_PER_PASS)):
         numbers = F.broadcast(small_table(spark, enumerate(symbols), "model_no int, symbol string"))
         fits = fit_together(rows.join(numbers, "symbol"), features, settings, "model_no", "model_no")
         fitted = [(symbols[i], fit.n_rows, fit.optimum.objective, fit.weights.tolist()) for i, fit in fits.items()]
-        models = models.unionByName(small_table(spark, fitted, SYMBOL_MODEL_SCHEMA))
-    return models
+        models.append(small_table(spark, fitted, SYMBOL_MODEL_SCHEMA))
+    return _fit_in_tasks(ordinary, features, settings).unionByName(models.read())
 
 
 def _fit_in_tasks(rows: DataFrame, features: Sequence[str], settings: LogisticSettings) -> DataFrame:

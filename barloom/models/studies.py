@@ -13,7 +13,7 @@ from barloom.functions.sql import literal, quoted
 from barloom.models.linear import INTERCEPT
 from barloom.models.logistic import eliminate_features, fit_per_symbol, fit_together
 from barloom.models.training import Experiment, evaluate, model_store, scorecards
-from barloom.models.trees import fit_boosting
+from barloom.models.trees import fit_boosting_to_best_length
 from barloom.operators.features import feature_columns
 from barloom.operators.groups import look_up
 from barloom.operators.splits import SplitTable
@@ -63,7 +63,7 @@ def tune_boosting(
 
     grid = list(product(sorted(depths), sorted(rate_pcts)))
     trials = [replace(settings.gradient_boosting, max_depth=depth, learning_rate=rate / 100) for depth, rate in grid]
-    models = run_concurrently(lambda trial: fit_boosting(table, trial, settings.seed, stop_early=True), trials)
+    models = run_concurrently(lambda trial: fit_boosting_to_best_length(table, trial, settings.seed), trials)
     metrics = evaluate(models, table)
     best = max(range(len(grid)), key=lambda number: metrics[number]["val_f1"])
 

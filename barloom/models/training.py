@@ -21,7 +21,7 @@ from barloom.parallel import run_concurrently
 from barloom.settings import TrainingSettings
 from barloom.sources.journal import AppendTable
 from barloom.sources.storage import checksum, fingerprint, stage
-from barloom.sources.tables import doubles
+from barloom.sources.tables import BAR_VALUES, doubles
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ class Experiment:
         self.table, self.folder, self.settings = table, folder, settings
         self.spark = table.rows.sparkSession
         self.sizes = (len(table.features), table.train_size, table.val_size, table.test_size)
-        self._data = checksum(table.rows)
+        self._data = checksum(table.rows.drop(*BAR_VALUES))
 
     def run_id(self, model_type: str, parameters: object) -> str:
         """The name of the run with these parameters."""

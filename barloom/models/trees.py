@@ -6,7 +6,7 @@ Features are sampled per split rather than per tree, and splits are chosen among
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
@@ -31,6 +31,12 @@ MAX_ROWS_PER_TASK = 500_000
 MIN_FOREST_ROWS_PER_TASK = 500
 MIN_BOOSTING_ROWS_PER_TASK = 10_000
 
+# MLlib samples per partition, so their number follows from the rows alone: a seed gives one model on every cluster.
+MAX_SMALL_TASKS = 8
+
+# Boosting has stopped improving once this many further trees have not lowered the validation loss.
+PATIENCE_TREES = 20
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -70,13 +76,13 @@ class TreeModel:
 def fit_forest(table: SplitTable, settings: ForestSettings, seed: int) -> TreeModel:
     """Fit a random forest on bootstrap samples of the train rows."""
     forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=seed
+        numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
-    return _fit(forest, table, ["train"], MIN_FOREST_ROWS_PER_TASK)
+    return _fit(forest, table, MIN_FOREST_ROWS_PER_TASK)
 
 
-def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int, stop_early: bool = False) -> TreeModel:
-    """Fit boosted trees for log loss on the train rows; ``stop_early`` ends once the validation loss stops falling."""
+def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int) -> TreeModel:
+    """Fit boosted trees for log loss on the train rows."""
     boosting = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
@@ -86,18 +92,32 @@ def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int, stop_
         minInstancesPerNode=max(math.ceil(settings.min_child_weight / WEIGHT_PER_ROW), 1),
         seed=seed,
     )
-    if not (stop_early and table.val_size):
-        return _fit(boosting, table, ["train"], MIN_BOOSTING_ROWS_PER_TASK)
-    boosting.setParams(validationIndicatorCol="_is_val", validationTol=0.0)
-    return _fit(boosting, table, ["train", "val"], MIN_BOOSTING_ROWS_PER_TASK)
-
-
-def _fit(
-    estimator: GBTClassifier | RandomForestClassifier, table: SplitTable, splits: Sequence[str], min_rows_per_task: int
-) -> TreeModel:
-    rows, features = table.part(*splits), table.features
+    return _fit(boosting, table, MIN_BOOSTING_ROWS_PER_TASK)
+
+
+def fit_boosting_to_best_length(table: SplitTable, settings: BoostingSettings, seed: int) -> TreeModel:
+    """The boosted model, of at most ``settings.trees`` trees, with the lowest validation loss.
+
+    MLlib's own early stopping gives up at the first tree that does not help. Here the length doubles until the last
+    ``PATIENCE_TREES`` have brought nothing. A seeded fit is the start of any longer one, so the best is fitted again.
+    """
+    if not table.val_size:
+        return fit_boosting(table, settings, seed)
+    val = _with_vector(table.part("val"), [quoted(name) for name in table.features])
+    length = PATIENCE_TREES
+    while True:
+        length = min(2 * length, settings.trees)
+        model = fit_boosting(table, replace(settings, trees=length), seed)
+        losses = list(model.stages.stages[-1].evaluateEachIteration(val))
+        best = losses.index(min(losses)) + 1
+        if length == settings.trees or best + PATIENCE_TREES <= length:
+            return model if best == length else fit_boosting(table, replace(settings, trees=best), seed)
+
+
+def _fit(estimator: GBTClassifier | RandomForestClassifier, table: SplitTable, min_rows_per_task: int) -> TreeModel:
+    rows, features = table.part("train"), table.features
     checkpoint_folder(rows.sparkSession)
-    worthwhile = min(table.train_size // min_rows_per_task, rows.sparkSession.sparkContext.defaultParallelism)
+    worthwhile = min(table.train_size // min_rows_per_task, MAX_SMALL_TASKS)
     tasks = max(worthwhile, math.ceil(table.train_size / MAX_ROWS_PER_TASK), 2)
     estimator.setLabelCol("signal").setFeaturesCol("_inputs").setProbabilityCol("_probabilities")
     estimator.setPredictionCol("").setRawPredictionCol("")
@@ -105,7 +125,7 @@ def _fit(
     # MLlib samples rows and pairs them with their residuals by position. A partition that is rebuilt after the loss of
     # an executor must therefore hold the same rows in the same order, which also makes a seeded fit repeatable.
     keys = [name for name in ("symbol", "bar_no", "date") if name in rows.columns]
-    placed = project(rows, [*keys, "signal", *features], {"_is_val": "split = 'val'"})
+    placed = project(rows, [*keys, "signal", *features], {})
     placed = placed.repartition(tasks, *keys).sortWithinPartitions(*keys)
     ensemble = estimator.fit(_with_vector(placed, [quoted(name) for name in features]))
     return TreeModel(PipelineModel([VectorAssembler(inputCols=list(features), outputCol="_inputs"), ensemble]))

@@ -11,9 +11,8 @@ from barloom.functions.frames import aggregate, extend, project
 from barloom.functions.metrics import CAN_COMPOUND
 from barloom.functions.numeric import ratio, relative_change
 from barloom.functions.sql import UP_TO_HERE, literal, window
-from barloom.operators.groups import Groups
 from barloom.operators.market import join_calendar, with_neighbouring_dates
-from barloom.operators.series import running_sums
+from barloom.operators.series import running_sums_by_date
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -52,11 +51,11 @@ def pooled_backtest(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def equity_curve(outcomes: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The pooled backtest row by row, in an ``order`` without ties. A row without a usable return is a hole in it."""
+    """The pooled backtest row by row, in an ``order`` by date without ties. An unusable return leaves a hole."""
     usable = f"IF({CAN_COMPOUND}, daily_return, NULL)"
     rows = project(outcomes, [*by, *order], {"market": usable, "strategy_return": f"prediction * {usable}"})
     sums = {"strategy": "log1p(strategy_return)", "buyhold": "log1p(market)"}
-    curve = running_sums(rows, Groups.measure(outcomes, by), order, sums)
+    curve = running_sums_by_date(rows, by, order, sums)
     growth = {
         f"cumulative_{name}": f"IF(market IS NOT NULL AND abs({name}) <= {MAX_LOG_GROWTH}, exp({name}), NULL)"
         for name in sums

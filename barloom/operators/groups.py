@@ -99,8 +99,8 @@ def look_up(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str
     """Join ``details``, which has at most one row per key, to facts whose keys may be skewed.
 
     The facts of large keys are not shuffled at all: their details, at most ``MAX_LISTED`` rows, are broadcast. Spark's
-    adaptive skew join cannot do this job, as it does not apply when one side comes straight from an aggregate. With more
-    large keys than can be listed, all facts are salted instead.
+    adaptive skew join cannot do this job, as it does not apply when one side comes straight from an aggregate.
+    With more large keys than can be listed, all facts are salted instead.
     """
     keys = list(keys)
     groups = Groups.measure(facts, keys)

@@ -37,6 +37,24 @@ def running_sums(frame: DataFrame, groups: Groups, order: Sequence[str], sums: M
     )
 
 
+def running_sums_by_date(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
+) -> DataFrame:
+    """:func:`running_sums` for an ``order`` that starts with a date, by which a large group needs no range shuffle.
+
+    Each date is summed by itself and then given the total of the earlier dates, a table that the calendar bounds.
+    """
+    groups = Groups.measure(frame, keys)
+    if not groups.largest:
+        return running_sums(frame, groups, order, sums)
+    days = [*keys, order[0]]
+    totals = aggregate(frame, days, {name: f"sum({value})" for name, value in sums.items()})
+    earlier = _prefixes(f"{window(keys, order[:1])} {BEFORE_HERE}", {f"_earlier_{name}": name for name in sums}, {})
+    within = running_sums(frame, Groups.measure(frame, days), order[1:], sums)
+    joined = join_with_null_keys(within, stage(project(totals, days, earlier), "offsets"), days)
+    return project(joined, frame.columns, {name: f"_earlier_{name} + {name}" for name in sums})
+
+
 def rolling(
     frame: DataFrame,
     groups: Groups,

@@ -120,7 +120,8 @@ _SERIES_THEN_AND_NOW = f"""
     FROM seen"""
 
 POINT_IN_TIME_SIGNALS = f"""
-    WITH featured AS MATERIALIZED (FROM ({derived_bars(_SERIES_THEN_AND_NOW)}) WHERE date = new_date),
+    WITH featured AS MATERIALIZED (
+        SELECT * EXCLUDE (signal) FROM ({derived_bars(_SERIES_THEN_AND_NOW)}) WHERE date = new_date),
     scores AS ({_scores("FROM featured WHERE " + each("@ IS NOT NULL", FEATURES, " AND "), "symbol")})
     SELECT *, signal != final_signal AS flipped FROM (
         SELECT ticker AS symbol, date, known_at, {each("max(@) FILTER (NOT is_final) AS @", ("probability", "signal"))},

@@ -116,7 +116,8 @@ def stream_match_outcomes(
     """Match predictions with their day's bar as both streams arrive, for a same-day profit and loss feed."""
     folder = output_folder(spark, output_dir)
     log, updates = (stream_table(spark, data_dir, name, folder) for name in ("prediction_log", "bar_updates"))
-    salts = monitoring.match_salts(read_table(spark, data_dir, "prediction_log"), folder, settings.monitoring.match_salts)
+    so_far = read_table(spark, data_dir, "prediction_log")
+    salts = monitoring.match_salts(so_far, folder, settings.monitoring.match_salts)
     return monitoring.match_outcomes(log, updates, folder, salts).catch_up()
 
 

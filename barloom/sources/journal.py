@@ -147,7 +147,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, number: int | None = None, partitions: Collection[int] | None = None) -> None:
         """Make ``rows`` the whole content, or that of the given partitions."""
-        others = {} if partitions is None else {part: at for part, at in self._homes().items() if part not in partitions}
+        homes = {} if partitions is None else self._homes()
+        others = {part: at for part, at in homes.items() if part not in partitions}
 
         def write(path: str) -> None:
             placed = project(rows, self.schema.names, {"part": self.partition}).hint("rebalance", "part")

@@ -20,8 +20,8 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     The reason is 'bad_json' unless the body is exactly one standard JSON object, and otherwise the name of the first
     field that is missing or of the wrong type. Numbers may be sent as strings. Works on tables and streams alike.
 
-    As the JSON standard allows, the parser has limits, which hold for unknown fields too: about 1,000 levels of nesting,
-    numbers of 1,000 digits, names of 50,000 characters and strings of 20 million. A body beyond them is 'bad_json'.
+    As the JSON standard allows, the parser has limits, which hold for unknown fields too: about 1,000 levels of
+    nesting, numbers of 1,000 digits and names of 50,000 characters. A body beyond them is 'bad_json'.
     """
     numeric = [*BAR_VALUES, *features]
     keep = requests.columns

@@ -81,7 +81,7 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 def keep_current(totals: DataFrame, keys: list[str], folder: str, name: str, date: str) -> StreamJob:
-    """Keep a streaming aggregate in the table ``name``, by month of the key ``date``. A batch writes only its groups."""
+    """Keep a streaming aggregate in the table ``name``, by month of the key ``date``; a batch upserts its groups."""
     table = KeyedTable(totals.sparkSession, f"{folder}/{name}", totals.schema, keys, partition=month_of(date))
     return StreamJob(totals, _once(table.upsert, table.journal), checkpoint_path(folder, name), table.read, "update")
 

@@ -103,7 +103,8 @@ class FeatureStore(KeyedTable):
 
     def __init__(self, spark: SparkSession, folder: str, settings: FeatureSettings):
         values = doubles([*BAR_VALUES, *input_names(settings), "forward_return"])
-        path, schema = f"{folder}/daily_features/{fingerprint(settings)}", f"symbol string, date date, {values}, signal int"
+        path = f"{folder}/daily_features/{fingerprint(settings)}"
+        schema = f"symbol string, date date, {values}, signal int"
         super().__init__(spark, path, schema, BAR_KEY, partition=month_of("date"))
         self.settings = settings
 

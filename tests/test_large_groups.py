@@ -51,6 +51,11 @@ def test_more_large_groups_than_can_be_listed(spark, odd_dir, group_limit, monke
     assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
 
 
+def test_the_equity_curve_also_cuts_large_dates(spark, odd_dir, group_limit):
+    group_limit(6)
+    assert_matches_sql(evaluation.equity_curve(spark, odd_dir), STATEMENTS[evaluation.equity_curve], odd_dir)
+
+
 def test_large_groups_are_found_at_the_default_limit(spark):
     key = "CASE WHEN id >= 600000 THEN -1 WHEN id >= 150000 THEN id DIV 50000 END AS key"
     groups = Groups.measure(spark.range(900_000).selectExpr(key), ["key"])
@@ -108,3 +113,14 @@ def test_look_up_equals_a_plain_join(spark, group_limit, how):
     facts = small_table(spark, enumerate(["hot"] * 9 + ["unknown"] * 9 + [None] * 9 + ["a", "b"]), "id int, key string")
     details = small_table(spark, [("hot", 1), ("a", 2), (None, 3)], "key string, detail int")
     assert_same_rows(look_up(facts, details, ["key"], how), facts.join(details, "key", how))
+
+
+def test_look_up_spreads_large_keys_beyond_those_it_can_list(spark, monkeypatch):
+    monkeypatch.setattr(groups_module, "MAX_LISTED", 1)
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_if_large.conf.set(groups_module.GROUP_LIMIT_SETTING, "100")
+    facts, details = as_if_large.range(8000).selectExpr("id", "id % 2 AS key"), as_if_large.range(2).toDF("key")
+    tasks = look_up(facts, details, ["key"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tasks.selectExpr("sum(count)", "max(count) < 2000").first() == (8000, True)

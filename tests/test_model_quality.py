@@ -1,14 +1,17 @@
 """The ensembles at their default sizes learn something that holds on later rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from barloom.models.scoring import predict
 from barloom.models.training import CANDIDATES, model_store
+from barloom.models.trees import fit_boosting, fit_boosting_to_best_length
 from barloom.plans import training
 from barloom.plans.inputs import split_features
 from barloom.plans.inputs_sql import FEATURES
-from barloom.settings import DEFAULTS
+from barloom.settings import DEFAULTS, BoostingSettings
 from tests import brute_force
 
 
@@ -52,3 +55,21 @@ def test_trend_features_matter_most(spark, sample_dir):
     assert ranking["importance"].is_monotonic_decreasing
     assert ranking["importance"].sum() == pytest.approx(1.0)
     assert ranking["feature"][:5].str.match("momentum|price_to_sma").sum() >= 3
+
+
+def test_the_tuned_model_beats_chance(spark, sample_dir):
+    trials = training.tune_boosting(spark, sample_dir).collect()
+    (best,) = (trial for trial in trials if trial.is_best)
+    assert 0.55 < best.test_roc_auc < 0.85
+
+
+def test_the_best_length_has_the_lowest_validation_loss_of_a_longer_fit(spark, sample_dir):
+    table, shallow = split_features(spark, sample_dir, DEFAULTS), BoostingSettings(trees=30, max_depth=2)
+
+    def val_loss(model):
+        val = predict(model, table.part("val")).toPandas()
+        return -np.log(np.where(val["signal"] == 1, val["probability"], 1 - val["probability"])).mean()
+
+    best = fit_boosting_to_best_length(table, shallow, seed=42)
+    others = {1, max(best.n_trees - 1, 1), min(best.n_trees + 1, 30), 30} - {best.n_trees}
+    assert all(val_loss(best) < val_loss(fit_boosting(table, replace(shallow, trees=n), 42)) for n in others)

@@ -61,7 +61,8 @@ def test_line_ends_may_be_mixed_around_quoted_line_breaks(landing):
         return "".join(f"A,{number},{end}" for number in range(count))
 
     header, spanning = "Symbol,Volume,Note\r\n", 'B,7,"x\r\ny"\r\n'
-    files = landing("bars", header + rows(1000, "\r\n") + spanning + rows(500, "\n"), header + spanning + rows(1000, "\n"))
+    appended_to = header + rows(1000, "\r\n") + spanning + rows(500, "\n")
+    files = landing("bars", appended_to, header + spanning + rows(1000, "\n"))
     expected = [("A", float(number)) for count in (1000, 500, 1000) for number in range(count)] + [("B", 7.0)] * 2
     assert_same_rows(files.bars().select("symbol", "volume"), expected)
 

@@ -111,7 +111,7 @@ def test_a_recent_change_reads_old_bars_only_for_symbols_with_gaps(spark, tmp_pa
 
 def test_one_correction_reads_and_compacts_only_the_months_it_reaches(spark, tmp_path, monkeypatch):
     def months(paths):
-        return sorted({divmod(int(number) - 1, 12) for path in paths for number in re.findall(r"part=(\d+)", str(path))})
+        return sorted({divmod(int(number) - 1, 12) for number in re.findall(r"part=(\d+)", str(list(paths)))})
 
     days = [day for n in range(1095) if (day := datetime.date(2021, 1, 1) + datetime.timedelta(n)).weekday() < 5]
     history = [(symbol, day, *[50.0 + i % 7] * 6) for symbol in "AB" for i, day in enumerate(days)]
@@ -156,7 +156,8 @@ def test_a_changed_history_is_taken_in(spark, tmp_path):
 def test_a_refresh_keeps_extra_columns_as_a_rebuild_does(spark, tiny_dir, tmp_path):
     settings = DEFAULTS.updated(features={"extra_columns": ["P/E x.1"]})
     for name in ("daily_bars", "bar_updates"):
-        read_table(spark, tiny_dir, name).selectExpr("*", "close / 9 AS `P/E x.1`").write.parquet(f"{tmp_path}/{name}.parquet")
+        widened = read_table(spark, tiny_dir, name).selectExpr("*", "close / 9 AS `P/E x.1`")
+        widened.write.parquet(f"{tmp_path}/{name}.parquet")
     ingest.merge_bar_updates(spark, tmp_path, settings=settings).write.parquet(f"{tmp_path}/merged/daily_bars.parquet")
     rebuilt = features.build_feature_table(spark, f"{tmp_path}/merged", settings=settings).drop("bar_no")
     refreshed = features.refresh_feature_table(spark, tmp_path, settings=settings)
@@ -166,7 +167,8 @@ def test_a_refresh_keeps_extra_columns_as_a_rebuild_does(spark, tiny_dir, tmp_pa
 
 def test_a_saved_feature_table_is_reused_until_its_bars_or_settings_change(spark, tmp_path):
     def is_reused(settings=DEFAULTS):
-        return all(f"{tmp_path}/features" in file for file in split_features(spark, data_dir, settings, tmp_path).rows.inputFiles())
+        table = split_features(spark, data_dir, settings, tmp_path)
+        return all(f"{tmp_path}/features" in file for file in table.rows.inputFiles())
 
     data_dir = odd_tables.write(tmp_path / "data", odd_tables.build(seed=7))
     features.build_feature_table(spark, data_dir, output_dir=tmp_path)
@@ -258,7 +260,8 @@ def test_an_alert_is_logged_once_and_withdrawn_by_late_bookings(spark, tmp_path,
         return reports.select("reported_at", "n_predictions", "accuracy", "alert_message")
 
     eighth, ninth, tenth = (datetime.datetime(2024, 1, day) for day in (8, 9, 10))
-    bookings, alert = [(0, eighth), (1, eighth), (1, eighth), (2, ninth)], "ALERT: Model accuracy 0.5000 below threshold 0.6"
+    bookings = [(0, eighth), (1, eighth), (1, eighth), (2, ninth)]
+    alert = "ALERT: Model accuracy 0.5000 below threshold 0.6"
     for _ in range(2):
         assert_same_rows(publish(bookings), [(ninth, 2, 0.5, alert), (tenth, 1, 1.0, None)])
     assert_same_rows(publish([*bookings[:3], (3, eighth)]), [(ninth, 3, 0.6667, None), (tenth, 1, 1.0, None)])

@@ -162,7 +162,7 @@ def test_closed_loop_switches_to_a_better_model_and_survives_a_stop(spark, tmp_p
 
 
 def test_closed_loop_judges_the_served_version_at_the_cost_of_the_batch(spark, tmp_path, monkeypatch):
-    """The price rises on four days in five. A model that never buys gives way to a refit, which is right more often."""
+    """The requested price is always higher five bars on. A model that never buys gives way to a refit that does."""
     days, folder = odd_tables.DAYS, tmp_path / "out"
     prices = {"UP": lambda i: 50.0 + i + 3 * (i % 5 == 0), "FLAT": lambda i: 50.0 + i * 7 % 11}
     history = [(symbol, day, *[price(i)] * 6) for symbol, price in prices.items() for i, day in enumerate(days)]
@@ -172,7 +172,8 @@ def test_closed_loop_judges_the_served_version_at_the_cost_of_the_batch(spark, t
         (tmp_path / f"{name}.parquet").mkdir()
     for name, rows in tables.items():
         odd_tables.write_file(tmp_path / f"{name}.parquet/0.parquet", name, rows)
-    sent = {row.date: row for row in with_features(read_table(spark, tmp_path, "daily_bars"), DEFAULTS.features).where("symbol = 'UP'").collect()}
+    featured = with_features(read_table(spark, tmp_path, "daily_bars"), DEFAULTS.features)
+    sent = {row.date: row for row in featured.where("symbol = 'UP'").collect()}
 
     def run(first, last):
         bodies = {i: {name: sent[days[i]][name] for name in ("symbol", *VALUES, *FEATURES)} for i in range(first, last)}
@@ -180,8 +181,8 @@ def test_closed_loop_judges_the_served_version_at_the_cost_of_the_batch(spark, t
         odd_tables.write_file(tmp_path / f"score_requests.parquet/{first}.parquet", "score_requests", requests)
         settings = DEFAULTS.updated(monitoring={"drifted_share": 1.0})
         decisions = streams.stream_serve_monitor_retrain(spark, tmp_path, output_dir=folder, settings=settings)
-        columns = ["model_version", "n_scored", "n_known", "accuracy", "other_models_alerted", "needs_retraining", "promoted"]
-        return max(decisions.select("batch_no", *columns).collect())[1:]
+        columns = ["model_version", "n_scored", "n_known", "accuracy", "other_models_alerted", "needs_retraining"]
+        return max(decisions.select("batch_no", *columns, "promoted").collect())[1:]
 
     assert run(60, 100) == (8, 40, 35, 0.0, 1, True, True)
     monkeypatch.setattr(FeatureStore, "read", lambda *_: 1 / 0)

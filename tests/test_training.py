@@ -155,7 +155,8 @@ def test_three_named_files_lead_to_answers_from_the_winner(spark, tmp_path, monk
 
     requests = accepted(parsed_requests(spark, folder / "tables", settings)).fillna(0.0)
     scored = predict(model_store(spark, folder, winner.model_type).load(), requests).collect()
-    expected = [(row.request_id, row.symbol, winner.model_type, winner.val_f1, row.prediction, row.probability) for row in scored]
+    named = (winner.model_type, winner.val_f1)
+    expected = [(row.request_id, row.symbol, *named, row.prediction, row.probability) for row in scored]
     assert_same_rows(answers.drop("confidence"), expected)
 
 

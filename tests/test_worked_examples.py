@@ -145,7 +145,8 @@ def test_stability_index(spark):
         ("constant", 0.0, False, 3.0, 3.0),
         ("empty", None, False, 1.0, None),
     ]
-    assert_same_rows(report, expected)
+    assert_same_rows(report.drop("n_ref", "n_cur"), expected)
+    assert_same_rows(report.where("feature = 'constant'").select("n_ref", "n_cur"), [(4, 4)])
     assert drift.drift_report(baseline, current, ["nowhere"], MONITORING).collect() == []
 
 

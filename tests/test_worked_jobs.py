@@ -49,14 +49,15 @@ def run(spark, tmp_path):
 
 
 def test_equity_curve_runs_through_all_symbols_and_past_a_hole(run):
-    rows = [outcome(2, "A", 0, 1, 0.1), outcome(1, "B", 0, 0, -0.5), outcome(3, "A", 1, 1, None), outcome(4, "A", 2, 1, 1)]
+    rows = [(2, "A", 0, 1, 0.1), (1, "B", 0, 0, -0.5), (3, "A", 1, 1, None), (4, "A", 2, 1, 1)]
+    curve = run(evaluation.equity_curve, {"signal_outcomes": [outcome(*row) for row in rows]})
     expected = [
         (2, 0.1, 1.1, 1.1, log(1.1), log(1.1)),
         (1, 0.0, 1.1, 0.55, log(1.1), log(0.55)),
         (3, None, None, None, None, None),
         (4, 1.0, 2.2, 1.1, log(2.2), log(1.1)),
     ]
-    assert_same_rows(run(evaluation.equity_curve, {"signal_outcomes": rows}).drop("model_type", "date", "symbol"), expected)
+    assert_same_rows(curve.drop("model_type", "date", "symbol"), expected)
 
 
 def test_trading_on_the_previous_signal_before_and_after_costs(run):
@@ -69,10 +70,11 @@ def test_trading_on_the_previous_signal_before_and_after_costs(run):
 
 
 def test_portfolio_holds_its_buys_until_the_next_index_date(run):
+    signals = [("A", 0, 1), ("B", 0, 1), ("A", 1, 0), ("A", 2, 1)]
     tables = {
         "daily_bars": bars([10, 12, 6]) + bars([10, 9, 9], "B"),
         "market_index": [(day(0), 100), (day(1), 110), (day(2), 99)],
-        "signal_outcomes": [outcome(i, *row, None) for i, row in enumerate([("A", 0, 1), ("B", 0, 1), ("A", 1, 0), ("A", 2, 1)])],
+        "signal_outcomes": [outcome(i, *row, None) for i, row in enumerate(signals)],
     }
     expected = [("m", day(0), 2, 0.05, 0.1, 1.05, 1.1), ("m", day(1), 0, 0.0, -0.1, 1.05, 0.99)]
     assert_same_rows(run(evaluation.portfolio_vs_index, tables), expected)
@@ -80,7 +82,8 @@ def test_portfolio_holds_its_buys_until_the_next_index_date(run):
 
 def test_the_session_winner_is_finished_and_has_the_best_latest_f1(run):
     statuses = {1: "finished", 2: "finished", 3: "failed"}
-    logged = [(1, "val_f1", 0.9, 0), (1, "val_f1", 0.5, 1), (2, "val_f1", 0.75, 0), (2, "test_f1", 0.1, 0), (3, "val_f1", 1, 0)]
+    logged = [(1, "val_f1", 0.9, 0), (1, "val_f1", 0.5, 1), (2, "val_f1", 0.75, 0), (2, "test_f1", 0.1, 0)]
+    logged += [(3, "val_f1", 1.0, 0)]
     tables = {
         "training_runs": [(key, 7, "trial", f"m{key}", at(0), status, *[None] * 4) for key, status in statuses.items()],
         "run_metrics": [(*row, at(when)) for *row, when in logged],
@@ -157,3 +160,12 @@ def test_histograms_share_their_bins_between_the_months(run):
     filled = {0: (1, 0, 0.25, 0.0), 1: (2, 1, 0.5, 0.5), 2: (0, 1, 0.0, 0.5), 9: (1, 0, 0.25, 0.0)}
     expected = [("daily_return", slot, 2.0 * slot, *filled.get(slot, (0, 0, 0.0, 0.0))) for slot in range(10)]
     assert_same_rows(run(monitoring.drift_histograms, {"prediction_log": entries}), expected)
+
+
+def test_smoothed_indicators_of_a_zigzag(run):
+    """Seven rises of 11 and seven falls of 5.5 give mean moves of 5.5 and 2.75. One more rise of 5.5 follows."""
+    prices = [11 + 5.5 * (i // 2) + 11 * (i % 2) for i in range(15)] + [55]
+    rows = sorted(run(features.smoothed_indicators, {"daily_bars": bars(prices)}).collect())
+    assert [row.ema_10d for row in rows[:3]] == pytest.approx([11, 13, 13 + 7 / 11])
+    assert [row.ema_50d for row in rows[:2]] == pytest.approx([11, 11 + 22 / 51])
+    assert [row.smoothed_rsi_14 for row in rows[13:]] == pytest.approx([None, 200 / 3, 2800 / 41])
