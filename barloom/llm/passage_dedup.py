@@ -4,18 +4,24 @@ Tasks parse their texts into prefix-free phrases and merge equal entries, which
 before any shuffle. The rest is dealt into buckets of bounded size by closing trigger. Each bucket combines the suffix
 arrays of its dictionary and its parse into its share of the corpus order, where equal windows are neighbours. The
 windows of a trigger too frequent for one bucket are dealt one by one.
+
+Entries travel in compressed parcels. Where there are too many buckets for a task to fill a parcel for each, dealing
+takes several passes, each into narrower ranges of buckets. Every pass merges equal entries again, so a passage that all
+tasks hold reaches its bucket only a bounded number of times.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import pairwise
+from functools import reduce
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from barloom.functions.frames import aggregate
 from barloom.llm.batches import binary_array, byte_view, prepare_workers, released, run_starts
@@ -26,10 +32,25 @@ BUCKET_ENTRIES = 200_000
 MAX_CROWDED_TRIGGERS = 1_000_000
 # The sample that gauges triggers is so large that one which would fill a bucket shows about this often.
 SIGHTINGS_PER_BUCKET = 400
+# With fewer entries in a parcel, wrapping it costs more than a further pass.
+MIN_PARCEL_ENTRIES = 24
 
+PARCELS = "bucket int, letters binary, numbers binary"
 SPAN_COLUMNS = ("doc", "variant", "start", "end")
 
 
+class Route(NamedTuple):
+    """One pass of dealing, which brings an entry into the range of ``stride`` buckets that holds its own."""
+
+    buckets: int
+    stride: int
+    crowded: np.ndarray
+
+    def next_buckets(self, keys: np.ndarray, salt: int) -> np.ndarray:
+        """Where entries go. A sender uses one bucket of each range, which its ``salt`` picks."""
+        return keys % np.uint64(self.buckets) // self.stride * self.stride + salt % self.stride
+
+
 def drop_repeated_passages(
     docs: DataFrame,
     geometry: Geometry = Geometry(),
@@ -69,16 +90,34 @@ def _find_spans(texts: DataFrame, n_bytes: int, geometry: Geometry, bucket_entri
     tasks = min(needed, shuffle_partitions(texts.sparkSession))
     buckets = tasks * math.ceil(needed / tasks)
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_triggers(texts, geometry, bucket_entries))
+    first_stride, *further_strides = _strides(buckets, max(2, bucket_entries // MIN_PARCEL_ENTRIES))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parse in _parsed(batches, geometry, bucket_entries):
-            yield from _dealt(parse, geometry, buckets, crowded.value)
+            yield from _dealt(parse, geometry, Route(buckets, first_stride, crowded.value))
         released()
 
-    # Buckets are alike in size, so dealing them out in turn loads the tasks more evenly than hashing them would.
-    parcels = texts.mapInArrow(deal, "bucket int, letters binary, numbers binary").repartitionById(tasks, "bucket")
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        # Buckets are alike in size, so dealing them out in turn loads the tasks more evenly than hashing them would.
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    def dealt_again(parcels: DataFrame, stride: int) -> DataFrame:
+        return by_bucket(parcels).applyInArrow(
+            lambda table: released(_forwarded(table, geometry, Route(buckets, stride, crowded.value))), PARCELS
+        )
+
+    # What a task merges depends on the order of its rows, and one that runs again must send the same parcels.
+    dealt = texts.sortWithinPartitions("doc", "variant").mapInArrow(deal, PARCELS)
+    arrived = by_bucket(reduce(dealt_again, further_strides, dealt))
     schema = ", ".join(f"{name} bigint" for name in SPAN_COLUMNS)
-    return parcels.groupBy("bucket").applyInArrow(lambda table: released(_spans_of_bucket(table, geometry)), schema)
+    return arrived.applyInArrow(lambda table: released(_spans_of_bucket(table, geometry)), schema)
+
+
+def _strides(buckets: int, fan_out: int) -> list[int]:
+    """The strides of the fewest passes in which no sender deals to more than ``fan_out`` buckets. The last is 1."""
+    passes = next(passes for passes in count(1) if fan_out**passes >= buckets)
+    ways = next(ways for ways in count(1) if ways**passes >= buckets)
+    return [ways**remaining for remaining in reversed(range(passes))]
 
 
 def _crowded_triggers(texts: DataFrame, geometry: Geometry, bucket_entries: int) -> np.ndarray:
@@ -111,12 +150,17 @@ def _parsed(batches: Iterable[pa.RecordBatch], geometry: Geometry, entries: int)
         yield Parse.joined(pending)
 
 
-def _dealt(parse: Parse, geometry: Geometry, buckets: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    parcels = partial(_parcels, geometry=geometry, buckets=buckets)
+def _dealt(parse: Parse, geometry: Geometry, route: Route) -> Iterator[pa.RecordBatch]:
+    # The salt differs between senders that hold copies of one text, and does not depend on the order of the entries.
+    salt = xxh3_64_intdigest(np.append(np.sort(parse.docs), parse.places.sum()))
+
+    def parcels(source: Parse, entries: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        return _parcels(source, entries, route.next_buckets(keys[entries], salt), geometry)
+
     distinct, copies = parse.merged()
     settled = [copies.spans(geometry)]
     keys = geometry.keys(distinct.contexts)
-    is_crowded = np.isin(keys, crowded)
+    is_crowded = np.isin(keys, route.crowded)
     yield parcels(distinct, np.flatnonzero(~is_crowded), keys)
 
     frequent, step = np.flatnonzero(is_crowded), len(parse) // geometry.reach + 1
@@ -127,12 +171,17 @@ def _dealt(parse: Parse, geometry: Geometry, buckets: int, crowded: np.ndarray)
 
     # Spans that are already certain ride through the same shuffle, under negative bucket numbers.
     spans = _merged_spans(np.concatenate(settled))
-    yield _parcel_rows([(-1 - int(keys[-1]) % buckets, b"", _squeezed(spans.T.ravel()))])
+    yield _parcel_rows([(-1 - salt % route.buckets, b"", _squeezed(spans.T.ravel()))])
+
+
+def _forwarded(parcels: pa.Table, geometry: Geometry, route: Route) -> pa.Table:
+    if _holds_spans(parcels):
+        return parcels
+    return pa.Table.from_batches(_dealt(_entries_of(parcels, geometry), geometry, route))
 
 
-def _parcels(parse: Parse, entries: np.ndarray, keys: np.ndarray, geometry: Geometry, buckets: int) -> pa.RecordBatch:
+def _parcels(parse: Parse, entries: np.ndarray, bucket: np.ndarray, geometry: Geometry) -> pa.RecordBatch:
     """One compressed row per bucket, so that the shuffle moves few rows and about half the bytes."""
-    bucket = keys[entries] % np.uint64(buckets)
     order = np.lexsort((parse.docs[entries], bucket))
     parse, bucket = parse.take(entries[order]), bucket[order]
     left, right = parse.sides()
@@ -171,12 +220,20 @@ def _unsqueezed(squeezed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(8, -1).T.ravel().view(np.int64)
 
 
+def _holds_spans(parcels: pa.Table) -> bool:
+    return parcels["bucket"][0].as_py() < 0
+
+
+def _entries_of(parcels: pa.Table, geometry: Geometry) -> Parse:
+    contents = zip(parcels["letters"].to_pylist(), parcels["numbers"].to_pylist())
+    return Parse.joined([_opened(letters, numbers, geometry) for letters, numbers in contents])
+
+
 def _spans_of_bucket(parcels: pa.Table, geometry: Geometry) -> pa.Table:
-    letters, numbers = parcels["letters"].to_pylist(), parcels["numbers"].to_pylist()
-    if parcels["bucket"][0].as_py() < 0:
-        spans = np.concatenate([_unsqueezed(part).reshape(4, -1).T for part in numbers])
+    if _holds_spans(parcels):
+        spans = np.concatenate([_unsqueezed(part).reshape(4, -1).T for part in parcels["numbers"].to_pylist()])
     else:
-        spans = repeated_spans(Parse.joined([_opened(*parcel, geometry) for parcel in zip(letters, numbers)]), geometry)
+        spans = repeated_spans(_entries_of(parcels, geometry), geometry)
     return pa.table(dict(zip(SPAN_COLUMNS, _merged_spans(spans).T)))
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm import queries
+from barloom.llm import passage_dedup, queries
 from barloom.llm.batches import byte_view
 from barloom.llm.frames import LAST_ID
-from barloom.llm.passage_dedup import drop_repeated_passages
+from barloom.llm.passage_dedup import Route, drop_repeated_passages
 from barloom.llm.prefix_free import Geometry, Parse, corpus_order, parse_texts, repeated_spans, suffix_ranks
 from tests.compare import assert_same_rows
 from tests.llm import corpora
@@ -37,11 +38,16 @@ def as_bytes(text):
     return text if isinstance(text, bytes) else (text or "").encode()
 
 
-def parsed(texts, geometry):
-    numbers = np.arange(len(texts))
+def parsed(texts, geometry, first_doc=0):
+    numbers = first_doc + np.arange(len(texts))
     return Parse.joined(list(parse_texts(*byte_view(pa.array(texts)), numbers, 0 * numbers, geometry)))
 
 
+def dealt(parse, buckets, stride=1, crowded=()):
+    route = Route(buckets, stride, np.array(crowded, np.uint64))
+    return pa.Table.from_batches(passage_dedup._dealt(parse, Geometry(), route))
+
+
 def test_sample_documents_match_brute_force(spark, sample_dir):
     rows = corpora.stored_rows(sample_dir, "documents", "doc_id", "text")
     expected = [
@@ -65,6 +71,27 @@ def test_crowded_triggers_and_many_buckets_change_nothing(spark):
     assert_same_rows(cleaned.select("doc_id", "kept", "spans"), brute_force(rows))
 
 
+@pytest.mark.parametrize(
+    ("buckets", "strides"), [(1, [1]), (100, [1]), (101, [11, 1]), (10_000, [100, 1]), (10_001, [484, 22, 1])]
+)
+def test_dealing_takes_as_few_passes_as_the_fan_out_allows(buckets, strides):
+    assert passage_dedup._strides(buckets, fan_out=100) == strides
+
+
+def test_a_sender_fills_few_parcels_and_the_same_in_any_order():
+    parse = parsed([corpora.prose(doc % 150, 100) for doc in range(200)], Geometry())
+    shuffled = parse.take(np.random.default_rng(0).permutation(len(parse)))
+    parcels = dealt(parse, buckets=1_000_000, stride=10_000)
+    assert len(parse) > 5000 and len(parcels) == 101
+    assert parcels.equals(dealt(shuffled, buckets=1_000_000, stride=10_000))
+
+
+def test_senders_that_hold_copies_of_one_text_do_not_meet_in_one_bucket():
+    senders = (parsed([corpora.prose("copied", 60)] * 20, Geometry(), first_doc=20 * task) for task in range(200))
+    received = Counter(bucket for parse in senders for bucket in dealt(parse, 400, stride=20)["bucket"].to_pylist())
+    assert max(received.values()) < 25
+
+
 def test_matches_need_fifty_bytes_in_one_earlier_document(spark):
     text = "".join(map(chr, range(40, 120)))
     rows = [(1, text[:30]), (2, text[30:]), (3, text[:79]), (4, f"!{text[30:]}!"), (5, "{" * 200)]
