@@ -3,7 +3,8 @@
 Tasks parse their texts into prefix-free phrases and merge equal entries, which settles copies and very common passages
 before any shuffle. The rest is dealt into buckets of bounded size by closing trigger. Each bucket combines the suffix
 arrays of its dictionary and its parse into its share of the corpus order, where equal windows are neighbours. The
-windows of a trigger too frequent for one bucket are dealt one by one.
+entries of a trigger too frequent for one bucket are cut in halves, which have more bytes in common to be dealt by. Only
+where those bytes are too frequent as well are the windows dealt one by one.
 
 Entries travel in compressed parcels. Where there are too many buckets for a task to fill a parcel for each, dealing
 takes several passes, each into narrower ranges of buckets. Every pass merges equal entries again, so a passage that all
@@ -29,7 +30,7 @@ from barloom.llm.frames import DOC, VARIANT, apply_findings, keyed_texts, settle
 from barloom.llm.prefix_free import Geometry, Parse, parse_texts, repeated_spans, row_hashes
 
 BUCKET_ENTRIES = 200_000
-MAX_CROWDED_TRIGGERS = 1_000_000
+MAX_CROWDED_KEYS = 1_000_000
 # The sample that gauges triggers is so large that one which would fill a bucket shows about this often.
 SIGHTINGS_PER_BUCKET = 400
 # With fewer entries in a parcel, wrapping it costs more than a further pass.
@@ -46,6 +47,10 @@ class Route(NamedTuple):
     stride: int
     crowded: np.ndarray
 
+    def is_crowded(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys are among the sorted ``crowded`` ones."""
+        return np.searchsorted(self.crowded, keys, "right") > np.searchsorted(self.crowded, keys)
+
     def next_buckets(self, keys: np.ndarray, salt: int) -> np.ndarray:
         """Where entries go. A sender uses one bucket of each range, which its ``salt`` picks."""
         return keys % np.uint64(self.buckets) // self.stride * self.stride + salt % self.stride
@@ -89,7 +94,7 @@ def _find_spans(texts: DataFrame, n_bytes: int, geometry: Geometry, bucket_entri
     needed = max(1, math.ceil(n_bytes * entries_per_byte / bucket_entries))
     tasks = min(needed, shuffle_partitions(texts.sparkSession))
     buckets = tasks * math.ceil(needed / tasks)
-    crowded = texts.sparkSession.sparkContext.broadcast(_crowded_triggers(texts, geometry, bucket_entries))
+    crowded = texts.sparkSession.sparkContext.broadcast(_crowded_keys(texts, geometry, bucket_entries))
     first_stride, *further_strides = _strides(buckets, max(2, bucket_entries // MIN_PARCEL_ENTRIES))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,19 +125,21 @@ def _strides(buckets: int, fan_out: int) -> list[int]:
     return [ways**remaining for remaining in reversed(range(passes))]
 
 
-def _crowded_triggers(texts: DataFrame, geometry: Geometry, bucket_entries: int) -> np.ndarray:
-    """The keys of triggers that would fill half a bucket. A trigger that the sample misses only enlarges its bucket."""
+def _crowded_keys(texts: DataFrame, geometry: Geometry, bucket_entries: int) -> np.ndarray:
+    """The keys of triggers and halves that would fill half a bucket. One that the sample misses only enlarges it."""
 
     def sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parse in _parsed(batches, geometry, bucket_entries):
-            keys, counts = np.unique(geometry.keys(parse.merged()[0].contexts).view(np.int64), return_counts=True)
-            yield pa.record_batch({"key": keys, "seen": counts})
+            for size in geometry.piece_sizes[:-1]:
+                distinct, _ = parse.pieces(geometry, size).merged()
+                keys, counts = np.unique(distinct.piece_keys(geometry, size).view(np.int64), return_counts=True)
+                yield pa.record_batch({"key": keys, "seen": counts})
 
     one_in = max(1, bucket_entries // SIGHTINGS_PER_BUCKET)
     sample = texts.where(f"pmod(xxhash64(doc, variant), {one_in}) = 0")
     seen = aggregate(sample.mapInArrow(sightings, "key bigint, seen bigint"), ["key"], {"seen": "sum(seen)"})
-    crowded = seen.where(f"seen * {2 * one_in} >= {bucket_entries}").orderBy(F.desc("seen")).limit(MAX_CROWDED_TRIGGERS)
-    return np.array([row.key for row in crowded.collect()], np.int64).view(np.uint64)
+    crowded = seen.where(f"seen * {2 * one_in} >= {bucket_entries}").orderBy(F.desc("seen")).limit(MAX_CROWDED_KEYS)
+    return np.sort(crowded.toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _parsed(batches: Iterable[pa.RecordBatch], geometry: Geometry, entries: int) -> Iterator[Parse]:
@@ -150,28 +157,23 @@ def _parsed(batches: Iterable[pa.RecordBatch], geometry: Geometry, entries: int)
         yield Parse.joined(pending)
 
 
-def _dealt(parse: Parse, geometry: Geometry, route: Route) -> Iterator[pa.RecordBatch]:
+def _dealt(parse: Parse, geometry: Geometry, route: Route, cuts: int = 0) -> Iterator[pa.RecordBatch]:
+    """The parcels for entries that have been cut so many times."""
+    size, *smaller = geometry.piece_sizes[cuts:]
     # The salt differs between senders that hold copies of one text, and does not depend on the order of the entries.
     salt = xxh3_64_intdigest(np.append(np.sort(parse.docs), parse.places.sum()))
-
-    def parcels(source: Parse, entries: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        return _parcels(source, entries, route.next_buckets(keys[entries], salt), geometry)
-
     distinct, copies = parse.merged()
-    settled = [copies.spans(geometry)]
-    keys = geometry.keys(distinct.contexts)
-    is_crowded = np.isin(keys, route.crowded)
-    yield parcels(distinct, np.flatnonzero(~is_crowded), keys)
-
-    frequent, step = np.flatnonzero(is_crowded), len(parse) // geometry.reach + 1
-    for low in range(0, len(frequent), step):
-        windows, copies = distinct.take(frequent[low : low + step]).one_window_each(geometry).merged()
-        settled.append(_merged_spans(copies.spans(geometry)))
-        yield parcels(windows, np.arange(len(windows)), row_hashes(windows.contexts))
-
     # Spans that are already certain ride through the same shuffle, under negative bucket numbers.
-    spans = _merged_spans(np.concatenate(settled))
-    yield _parcel_rows([(-1 - salt % route.buckets, b"", _squeezed(spans.T.ravel()))])
+    yield _parcel_rows([(-1 - salt % route.buckets, b"", _squeezed(_merged_spans(copies.spans(geometry)).T.ravel()))])
+
+    keys = distinct.piece_keys(geometry, size)
+    is_cut = route.is_crowded(keys) & bool(smaller)
+    yield _parcels(distinct, np.flatnonzero(~is_cut), route.next_buckets(keys[~is_cut], salt), geometry)
+    if is_cut.any():
+        frequent, step = np.flatnonzero(is_cut), len(parse) * smaller[0] // size + 1
+        for low in range(0, len(frequent), step):
+            pieces = distinct.take(frequent[low : low + step]).pieces(geometry, smaller[0])
+            yield from _dealt(pieces, geometry, route, cuts + 1)
 
 
 def _forwarded(parcels: pa.Table, geometry: Geometry, route: Route) -> pa.Table:

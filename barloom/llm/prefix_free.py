@@ -50,6 +50,11 @@ class Geometry:
         """The bytes of a context, a multiple of eight."""
         return (self.match + self.reach + 9) // 8 * 8
 
+    @property
+    def piece_sizes(self) -> tuple[int, int, int]:
+        """The most windows in a whole entry, and in the ever smaller pieces that it can be cut into."""
+        return self.reach + 1, self.reach // 2 + 1, 1
+
     @cached_property
     def masks(self) -> np.ndarray:
         """By the number of bytes before and after the trigger: 255 in the columns that hold text, else 0."""
@@ -117,12 +122,23 @@ class Parse:
         counts = left + right - geometry.reach + 1
         return np.repeat(np.arange(len(self)), counts), ranges(geometry.reach - right, counts)
 
-    def one_window_each(self, geometry: Geometry) -> Self:
-        """The same windows, as an entry each."""
-        entries, back = self.windows(geometry)
-        single = self.take(entries)
-        geometry.trimmed(single.contexts, back, geometry.reach - back)
-        return single
+    def pieces(self, geometry: Geometry, size: int) -> Self:
+        """The same windows, in entries cut where the distance before the trigger is a multiple of ``size``."""
+        left, right = self.sides()
+        first = (geometry.reach - right) // size
+        counts = left // size - first + 1
+        entries, nearest = np.repeat(np.arange(len(self)), counts), ranges(first, counts) * size
+        cut = self.take(entries)
+        sides = np.minimum(left[entries], nearest + size - 1), np.minimum(right[entries], geometry.reach - nearest)
+        geometry.trimmed(cut.contexts, *sides)
+        return cut
+
+    def piece_keys(self, geometry: Geometry, size: int) -> np.ndarray:
+        """For pieces of that size, a hash of the bytes that all windows between their two cuts have in common."""
+        if size > geometry.reach:
+            return geometry.keys(self.contexts)
+        nearest = (geometry.reach - self.sides()[1]) // size * size
+        return row_hashes(self.contexts & geometry.masks[nearest, np.maximum(geometry.reach + 1 - nearest - size, 0)])
 
     def spans(self, geometry: Geometry) -> np.ndarray:
         """The text that the entries cover at each of their places: rows of document, variant, start and end."""

@@ -44,7 +44,7 @@ def parsed(texts, geometry, first_doc=0):
 
 
 def dealt(parse, buckets, stride=1, crowded=()):
-    route = Route(buckets, stride, np.array(crowded, np.uint64))
+    route = Route(buckets, stride, np.unique(np.array(crowded, np.uint64)))
     return pa.Table.from_batches(passage_dedup._dealt(parse, Geometry(), route))
 
 
@@ -92,6 +92,25 @@ def test_senders_that_hold_copies_of_one_text_do_not_meet_in_one_bucket():
     assert max(received.values()) < 25
 
 
+def test_frequent_triggers_in_varied_text_are_dealt_as_halves():
+    parse = parsed([corpora.prose(doc, 100) for doc in range(200)], Geometry())
+    assert dealt(parse, 4, crowded=Geometry().keys(parse.contexts)).nbytes < 2 * dealt(parse, 4).nbytes
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(REPETITIVE, max_size=5), st.integers(1, 4), st.integers(1, 9), st.integers(1, 12))
+def test_pieces_hold_every_window_once_and_equal_windows_share_a_key(texts, trigger, reach, modulus):
+    texts, geometry = [*texts, b"z" * 13], Geometry(trigger + reach, trigger, modulus)
+    every = [(doc, at) for doc, text in enumerate(texts) for at in range(len(text) - geometry.match + 1)]
+    for size in geometry.piece_sizes:
+        pieces = parsed(texts, geometry).pieces(geometry, size)
+        entries, back = pieces.windows(geometry)
+        places = list(zip(pieces.docs[entries], pieces.places[entries, 1] - back))
+        windows = [texts[doc][at : at + geometry.match] for doc, at in places]
+        assert sorted(places) == every and np.bincount(entries).max() <= size
+        assert len(set(zip(windows, pieces.piece_keys(geometry, size)[entries]))) == len(set(windows))
+
+
 def test_matches_need_fifty_bytes_in_one_earlier_document(spark):
     text = "".join(map(chr, range(40, 120)))
     rows = [(1, text[:30]), (2, text[30:]), (3, text[:79]), (4, f"!{text[30:]}!"), (5, "{" * 200)]
