@@ -5,14 +5,16 @@ a bucket are never listed:
 
 1. Texts with the same shingles are represented by one of them.
 2. Each member of a bucket is compared with its leader. That joins most of a group of near copies, in linear work.
-3. A large bucket sheds, again in linear work, the texts of which too little occurs in any other class to reach the
-   threshold. These are the many texts that have only a passage in common.
+3. A large bucket sheds, again in linear work, the texts that cannot reach the threshold by common shingles alone, such
+   as the many pages that share a site's boilerplate. Whatever is similar to such a text holds one of its rarest
+   shingles too (Chaudhuri et al., 2006), so it moves to small buckets with the few holders of those.
 4. Members still outside the largest class of their bucket are compared with all the others, block against block.
    A task returns only the links that join two classes.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,16 @@ LARGE_TILE_BYTES = 1 << 20
 SHINGLES_PER_FILE = 4_000_000
 # What a text costs in a block besides its shingles, so that a block of very short texts is bounded too.
 TEXT_OVERHEAD = 100
+CLASS_RANGE = {"lowest": ("min(root)", "min"), "highest": ("max(root)", "max")}
+SEVERAL_CLASSES = "lowest < highest"
 
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
     """With 25 bands of 5 slots, a pair at 0.8 shares no band once in 20,000 cases, and one at 0.85 in two million.
 
-    The last two settings change only the cost: the size of a block, and that above which a bucket is screened.
+    The last three settings tune the cost and lose no link: the size of a block, that above which a bucket is screened,
+    and the most texts that hold a rare shingle.
     """
 
     shingle_words: int = 5
@@ -46,6 +51,7 @@ class NearDuplicateSettings:
     band_slots: int = 5
     block_shingles: int = 400_000
     screen_shingles: int = 100_000
+    rare_holders: int = 32
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
@@ -79,7 +85,8 @@ def _classes(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     texts = settle(found.select("node", "text"), "candidates", files)
 
     roots = connected_components(_verified(_leader_tiles(members, settings.block_shingles), texts, settings), files)
-    classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    followers = members.where("node != leader")
+    classed = followers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tiles = _outsider_tiles(_undecided(classed, texts, settings, files), settings.block_shingles)
     further = settle(_verified(tiles, texts, settings), "links", files)
     if not further.isEmpty():
@@ -128,13 +135,30 @@ def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings, files: int | None) -> DataFrame:
-    """The members that may still link two classes. No similarity exceeds the share of a text that is in the other."""
-    several_classes = {"lowest": ("min(root)", "min"), "highest": ("max(root)", "max")}, "lowest < highest"
-    mixed = settle(with_group_totals(members, ["bucket"], "node", *several_classes), "buckets", files)
+    """The members that may still link two classes, in buckets where each such link lies."""
+    mixed = settle(with_group_totals(members, ["bucket"], "node", CLASS_RANGE, SEVERAL_CLASSES), "buckets", files)
     crowded = mixed.where(f"load > {settings.screen_shingles}")
     if crowded.isEmpty():
         return mixed
 
+    crowd = crowded.select("node", "root", "weight").distinct()
+    leads = settle(_leads(texts.join(crowd, "node"), settings, files), "leads", files)
+    parts = (
+        mixed.where(f"load <= {settings.screen_shingles}"),
+        crowded.join(leads.where("circle IS NULL"), "node", "semi"),
+        crowd.join(leads.where("circle IS NOT NULL").withColumnRenamed("circle", "bucket"), "node"),
+    )
+    placed = reduce(DataFrame.union, (part.select("bucket", "node", "root", "weight") for part in parts))
+    return settle(placed, "buckets", files)
+
+
+def _leads(crowd: DataFrame, settings: NearDuplicateSettings, files: int | None) -> DataFrame:
+    """Where a ``node`` may have a similar text of another class: in a ``circle`` of few texts, or if null, anywhere.
+
+    A circle is the set of texts that hold a rare shingle. No similarity exceeds the share of a text that is in the
+    other, so the rarest shingle that two similar texts share, with all commoner ones, reaches the threshold in both.
+    """
+
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles = weighted_shingles(batch["text"], settings.shingle_words)
@@ -143,12 +167,16 @@ def _undecided(members: DataFrame, texts: DataFrame, settings: NearDuplicateSett
             yield rows.append_column("share", shingles.weights / np.bincount(owners, shingles.weights)[owners])
         released()
 
-    crowd = texts.join(crowded.select("node", "root").distinct(), "node")
-    held = crowd.mapInArrow(spread, "node bigint, root bigint, shingle bigint, share double")
-    shared = with_group_totals(settle(held, "shingles", files), ["shingle"], "node", *several_classes)
-    shares = aggregate(shared, ["node"], {"share": "sum(share)"})
-    hopeful = crowded.join(shares.where(F.col("share") >= settings.threshold - ROUNDING_SLACK), "node", "semi")
-    return mixed.where(f"load <= {settings.screen_shingles}").unionByName(settle(hopeful, "buckets", files))
+    held = settle(crowd.mapInArrow(spread, "node bigint, root bigint, shingle bigint, share double"), "shingles", files)
+    totals = {**CLASS_RANGE, "holders": ("count(*)", "sum"), "holder_set": ("bit_xor(xxhash64(node))", "bit_xor")}
+    shared = with_group_totals(held, ["shingle"], "node", totals, SEVERAL_CLASSES)
+    rarity = {
+        "size": f"least(holders, {settings.rare_holders + 1})",
+        "circle": f"IF(holders <= {settings.rare_holders}, holder_set, NULL)",
+    }
+    shares = aggregate(extend(shared, rarity), ["node", *rarity], {"share": "sum(share)"})
+    summed = extend(shares, {"reach": "sum(share) OVER (PARTITION BY node ORDER BY size DESC, circle)"})
+    return summed.where(F.col("reach") >= settings.threshold - ROUNDING_SLACK).select("node", "circle")
 
 
 def _outsider_tiles(members: DataFrame, block_weight: int) -> DataFrame:

@@ -68,7 +68,8 @@ def test_odd_documents_match_brute_force(spark, rows):
     assert_same_rows(near_duplicate_classes(docs).drop("is_first"), brute_force(rows))
 
 
-def test_no_link_is_lost_in_large_buckets_of_borderline_texts(spark):
+@pytest.mark.parametrize("rare_holders", [32, 100])
+def test_no_link_is_lost_in_large_buckets_of_borderline_texts(spark, rare_holders):
     """Families that drift away from one template. With one-slot bands they share buckets with unlike leaders."""
     template, texts = corpora.prose("template", 120), []
     for family in range(40):
@@ -76,22 +77,41 @@ def test_no_link_is_lost_in_large_buckets_of_borderline_texts(spark):
         for step in range(family % 5):
             texts.append(edited(texts[-1], 1000 + 10 * family + step, 2))
     random.Random(0).shuffle(texts)
-    small_blocks = NearDuplicateSettings(bands=12, band_slots=1, block_shingles=4000, screen_shingles=2000)
+    small_blocks = NearDuplicateSettings(
+        bands=12, band_slots=1, block_shingles=4000, screen_shingles=2000, rare_holders=rare_holders
+    )
     rows = list(enumerate(texts))
     expected = brute_force(rows)
     assert 5 < len({class_id for _, class_id, _ in expected}) < 40
     assert_same_rows(near_duplicate_classes(corpora.documents(spark, rows), small_blocks).drop("is_first"), expected)
 
 
-def test_texts_that_share_only_a_passage_are_never_paired(spark, monkeypatch):
-    tiles, seats = near_dedup._outsider_tiles, []
-    monkeypatch.setattr(near_dedup, "_outsider_tiles", lambda *given: seats.append(tiles(*given)) or seats[0])
+@pytest.fixture
+def seats(monkeypatch):
+    """Gathers the texts that are compared block against block."""
+    tiles, made = near_dedup._outsider_tiles, []
+    monkeypatch.setattr(near_dedup, "_outsider_tiles", lambda *given: made.append(tiles(*given)) or made[0])
+    return made
+
+
+def test_texts_that_share_only_a_passage_are_never_paired(spark, seats):
     rows = [(doc, f"{corpora.prose('passage', 70)} {corpora.prose(doc, 30)}") for doc in range(500)]
     classes = near_duplicate_classes(corpora.documents(spark, rows), NearDuplicateSettings(screen_shingles=0))
     assert classes.where("class_id = doc_id").count() == 500
     assert seats[0].isEmpty()
 
 
+def test_syndicated_articles_meet_only_the_few_pages_that_carry_them(spark, seats):
+    """Two sites frame the same articles, so every shingle is in another class. Each tenth page has a near copy."""
+    sites = [corpora.prose(site, 70) for site in "ab"]
+    texts = [f"{site} {corpora.prose(article, 30)}" for article in range(150) for site in sites]
+    rows = list(enumerate([*texts, *(f"{text} updated" for text in texts[::10])]))
+    few_bands = NearDuplicateSettings(bands=3, band_slots=1, screen_shingles=0)
+    classes = near_duplicate_classes(corpora.documents(spark, rows), few_bands)
+    assert_same_rows(classes.drop("is_first"), brute_force(rows))
+    assert 2 <= seats[0].groupBy("tile").count().groupBy().max("count").first()[0] <= 3
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_counts(spark):
     def numbered(prefix, shingles):
         return " ".join(f"{prefix}{at}" for at in range(shingles + 4))
