@@ -9,7 +9,7 @@ a bucket are never listed:
    as the many pages that share a site's boilerplate. Whatever is similar to such a text holds one of its rarest
    shingles too (Chaudhuri et al., 2006), so it moves to small buckets with the few holders of those.
 4. Members still outside the largest class of their bucket are compared with all the others, block against block.
-   A task returns only the links that join two classes.
+   Buckets around one class are pooled for this, and a task returns only the links that join two classes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -87,8 +87,8 @@ def _classes(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     roots = connected_components(_verified(_leader_tiles(members, settings.block_shingles), texts, settings), files)
     followers = members.where("node != leader")
     classed = followers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    tiles = _outsider_tiles(_undecided(classed, texts, settings, files), settings.block_shingles)
-    further = settle(_verified(tiles, texts, settings), "links", files)
+    pools = settle(_pooled(_undecided(classed, texts, settings, files), settings.block_shingles), "buckets", files)
+    further = settle(_verified(_outsider_tiles(pools, settings.block_shingles), texts, settings), "links", files)
     if not further.isEmpty():
         roots = connected_components(further.union(roots), files)
 
@@ -179,16 +179,26 @@ def _leads(crowd: DataFrame, settings: NearDuplicateSettings, files: int | None)
     return summed.where(F.col("reach") >= settings.threshold - ROUNDING_SLACK).select("node", "circle")
 
 
-def _outsider_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """For buckets that hold several classes: each block of outsiders with itself and with every later block."""
+def _largest_classes(members: DataFrame) -> DataFrame:
+    """Per bucket of several classes: the ``main_root`` of the largest, and the weight ``inside`` and ``outside`` it."""
     per_class = aggregate(members, ["bucket", "root"], {"weight": "sum(weight)"})
     weights = aggregate(per_class, ["bucket"], {"main": "max(struct(weight, root))", "total": "sum(weight)"})
-    blocks = {
-        "main_root": "main.root",
-        "outside": f"ceil((total - main.weight) / {block_weight})",
-        "inside": f"ceil(main.weight / {block_weight})",
-    }
-    mixed = project(weights.where("total > main.weight"), ["bucket"], blocks)
+    sides = {"main_root": "main.root", "inside": "main.weight", "outside": "total - main.weight"}
+    return project(weights, ["bucket"], sides).where("outside > 0")
+
+
+def _pooled(members: DataFrame, block_weight: int) -> DataFrame:
+    """Unite buckets of the same largest class until their outsiders fill a block, or it would travel once per band."""
+    loaded = with_group_totals(_largest_classes(members), ["main_root"], "bucket", {"load": ("sum(outside)", "sum")})
+    pools = project(loaded, ["bucket"], {"pool": f"xxhash64(main_root, pmod(bucket, ceil(load / {block_weight})))"})
+    placed = salted_join(members, pools, ["bucket"], "node", "inner")
+    return project(placed, ["node", "root", "weight"], {"bucket": "pool"}).distinct()
+
+
+def _outsider_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """For buckets that hold several classes: each block of outsiders with itself and with every later block."""
+    blocks = {side: f"ceil({side} / {block_weight})" for side in ("inside", "outside")}
+    mixed = project(_largest_classes(members), ["bucket", "main_root"], blocks)
     block = "IF(root = main_root, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
     placed = extend(salted_join(members, mixed, ["bucket"], "node", "inner"), {"block": block})
     met = extend(placed, {"partner": "explode(sequence(0L, IF(block < outside, outside + inside, outside) - 1))"})

@@ -112,6 +112,15 @@ def test_syndicated_articles_meet_only_the_few_pages_that_carry_them(spark, seat
     assert 2 <= seats[0].groupBy("tile").count().groupBy().max("count").first()[0] <= 3
 
 
+def test_a_large_class_meets_the_outsiders_of_all_its_bands_at_once(spark):
+    rows = [(bucket, node, 0, 10) for bucket in range(5) for node in range(20)]
+    rows += [(bucket, 100 + bucket, 100 + bucket, 10) for bucket in range(5)]
+    members = corpora.documents(spark, rows, "bucket bigint, node bigint, root bigint, weight bigint")
+    for block_weight, sizes in ((50, [25]), (10, [21] * 5)):
+        pools = Counter(row.bucket for row in near_dedup._pooled(members, block_weight).collect())
+        assert list(pools.values()) == sizes
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_counts(spark):
     def numbered(prefix, shingles):
         return " ".join(f"{prefix}{at}" for at in range(shingles + 4))
