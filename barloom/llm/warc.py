@@ -32,6 +32,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 BLANK_LINE = b"\r\n\r\n"
 FRAMES_READ_TOGETHER = 8
 ROW_OVERHEAD_BYTES = 1024
+# Hadoop's schemes for file systems that PyArrow knows under another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 INDEX = pa.schema(
     {"record_id": pa.string(), "bundle": pa.string(), "frame": pa.int32(), "offset": pa.int64(), "length": pa.int64()}
@@ -77,7 +79,7 @@ def write_archive(
     spark = pages.sparkSession
     prepare_workers(spark)
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_bundles, folder=Location(spark, f"{path}/bundles").uri(), date=date, settings=settings)
+    write = partial(_write_bundles, folder=_bundle_folder(spark, path), date=date, settings=settings)
     places = _planned_records(pages, settings.min_revisit_bytes).mapInArrow(
         lambda batches: _batched(write(_rows(batches)), INDEX), from_arrow_schema(INDEX)
     )
@@ -102,12 +104,18 @@ def read_archive(spark: SparkSession, path: str, wanted: DataFrame | None = None
     in_file_order = places.repartition("bundle", F.expr(f"frame DIV {FRAMES_READ_TOGETHER}")).sortWithinPartitions(
         "bundle", "frame", "offset"
     )
-    folder = Location(spark, f"{path}/bundles").uri()
+    folder = _bundle_folder(spark, path)
     return in_file_order.mapInArrow(
         lambda batches: _batched(_read_records(_rows(batches), folder), RECORDS), from_arrow_schema(RECORDS)
     )
 
 
+def _bundle_folder(spark: SparkSession, path: str) -> str:
+    """The full address of an archive's bundles, in the form in which tasks can open it."""
+    scheme, rest = Location(spark, f"{path}/bundles").uri().split(":", 1)
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its record id, and either its payload or the ``original`` that it revisits."""
     payloads = project(

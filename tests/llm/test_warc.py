@@ -4,12 +4,13 @@ import hashlib
 import io
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 import zstandard
 from pyspark.errors import AnalysisException
 
-from barloom.llm import queries, queries_sql
+from barloom.llm import queries, queries_sql, warc
 from barloom.llm.seekable import SeekableReader, SeekableWriter
 from barloom.llm.warc import ArchiveSettings, read_archive, write_archive
 from tests.llm.corpora import assert_matches_sql, documents, prose, store, with_clashing_columns
@@ -99,6 +100,13 @@ def test_an_archive_is_never_overwritten(spark, archive):
         write_archive(documents(spark, [], PAGES), str(archive[0]))
 
 
+@pytest.mark.parametrize(("given", "opened"), [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs"), ("gs", "gs")])
+def test_tasks_get_the_scheme_that_arrow_knows(monkeypatch, given, opened):
+    # The address is made up for the test, and nothing connects to it.
+    monkeypatch.setattr(warc, "Location", lambda spark, path: SimpleNamespace(uri=lambda: path))
+    assert warc._bundle_folder(None, f"{given}://example/crawl") == f"{opened}://example/crawl/bundles"
+
+
 def test_damage_stays_in_its_frame():
     sink = io.BytesIO()
     writer = SeekableWriter(sink, frame_bytes=10)
