@@ -28,6 +28,10 @@ logger = logging.getLogger(__name__)
 # In the order in which they win ties.
 CANDIDATES = ("logistic_regression", "random_forest", "gradient_boosting", "regularized_boosting")
 
+# The candidates that are fitted side by side. Boosting is a chain of thousands of short jobs. Beside the forest's long
+# tasks it would wait for cores, and its rows would be cached for good on whichever executors had one to spare.
+_FITTED_TOGETHER = (CANDIDATES[:2], CANDIDATES[2:])
+
 _FIGURES = f"n_features int, train_size bigint, val_size bigint, test_size bigint, {doubles(RUN_METRICS)}"
 _RUN_SCHEMA = f"run_id string, experiment string, model_type string, parameters string, model_path string, {_FIGURES}"
 COMPARISON_SCHEMA = f"model_type string, {_FIGURES}, is_best boolean"
@@ -141,7 +145,8 @@ def compare_candidates(table: SplitTable, folder: str, settings: TrainingSetting
         return small_table(spark, [], COMPARISON_SCHEMA)
 
     experiment = Experiment(table, folder, settings)
-    models = dict(zip(CANDIDATES, run_concurrently(experiment.fit_unless_saved, CANDIDATES), strict=True))
+    fitted = [model for names in _FITTED_TOGETHER for model in run_concurrently(experiment.fit_unless_saved, names)]
+    models = dict(zip(CANDIDATES, fitted, strict=True))
     metrics = dict(zip(CANDIDATES, evaluate(list(models.values()), table), strict=True))
     experiment.record([(name, getattr(settings, name), name, metrics[name]) for name in CANDIDATES])
 
