@@ -10,7 +10,12 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +25,9 @@ from barloom.functions.frames import extend, project
 from barloom.functions.sql import array_of, quoted
 from barloom.operators.splits import SplitTable
 from barloom.settings import BoostingSettings, ForestSettings
-from barloom.sources.storage import checkpoint_folder
+from barloom.sources.storage import pinned
+
+Ensemble = GBTClassificationModel | RandomForestClassificationModel
 
 # A row adds p * (1 - p) to a leaf's weight, and probabilities of price moves stay close to one half.
 WEIGHT_PER_ROW = 0.25
@@ -78,7 +85,7 @@ def fit_forest(table: SplitTable, settings: ForestSettings, seed: int) -> TreeMo
     forest = RandomForestClassifier(
         numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
-    return _fit(forest, table, MIN_FOREST_ROWS_PER_TASK)
+    return _with_input_names(_fit(forest, _train_rows(table, MIN_FOREST_ROWS_PER_TASK)), table.features)
 
 
 def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int) -> TreeModel:
@@ -92,7 +99,7 @@ def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int) -> Tr
         minInstancesPerNode=max(math.ceil(settings.min_child_weight / WEIGHT_PER_ROW), 1),
         seed=seed,
     )
-    return _fit(boosting, table, MIN_BOOSTING_ROWS_PER_TASK)
+    return _with_input_names(_fit(boosting, _train_rows(table, MIN_BOOSTING_ROWS_PER_TASK)), table.features)
 
 
 def fit_boosting_to_best_length(table: SplitTable, settings: BoostingSettings, seed: int) -> TreeModel:
@@ -114,20 +121,26 @@ def fit_boosting_to_best_length(table: SplitTable, settings: BoostingSettings, s
             return model if best == length else fit_boosting(table, replace(settings, trees=best), seed)
 
 
-def _fit(estimator: GBTClassifier | RandomForestClassifier, table: SplitTable, min_rows_per_task: int) -> TreeModel:
+def _train_rows(table: SplitTable, min_rows_per_task: int) -> DataFrame:
+    """The train rows' label and inputs, pinned so that no task of a fit carries or repeats the plan behind them."""
     rows, features = table.part("train"), table.features
-    checkpoint_folder(rows.sparkSession)
     worthwhile = min(table.train_size // min_rows_per_task, MAX_SMALL_TASKS)
     tasks = max(worthwhile, math.ceil(table.train_size / MAX_ROWS_PER_TASK), 2)
-    estimator.setLabelCol("signal").setFeaturesCol("_inputs").setProbabilityCol("_probabilities")
-    estimator.setPredictionCol("").setRawPredictionCol("")
 
     # MLlib samples rows and pairs them with their residuals by position. A partition that is rebuilt after the loss of
     # an executor must therefore hold the same rows in the same order, which also makes a seeded fit repeatable.
     keys = [name for name in ("symbol", "bar_no", "date") if name in rows.columns]
     placed = project(rows, [*keys, "signal", *features], {})
     placed = placed.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    ensemble = estimator.fit(_with_vector(placed, [quoted(name) for name in features]))
+    return pinned(_with_vector(placed, [quoted(name) for name in features]).select("signal", "_inputs"))
+
+
+def _fit(estimator: GBTClassifier | RandomForestClassifier, rows: DataFrame) -> Ensemble:
+    estimator.setLabelCol("signal").setFeaturesCol("_inputs").setProbabilityCol("_probabilities")
+    return estimator.setPredictionCol("").setRawPredictionCol("").fit(rows)
+
+
+def _with_input_names(ensemble: Ensemble, features: Sequence[str]) -> TreeModel:
     return TreeModel(PipelineModel([VectorAssembler(inputCols=list(features), outputCol="_inputs"), ensemble]))
 
 

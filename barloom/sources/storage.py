@@ -53,6 +53,9 @@ class Location:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    def _remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small file, creating the folders above it."""
         stream = self._files.create(self._path, True)
@@ -120,6 +123,15 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return save_table(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
 
 
+def pinned(frame: DataFrame) -> DataFrame:
+    """A copy in the shared folder that keeps the partitions and their order, and lasts as long as the application."""
+    checkpoint_folder(frame.sparkSession)
+    copy = frame.checkpoint()
+    files = copy._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    Location(frame.sparkSession, files)._remove_at_exit()
+    return copy
+
+
 def file_count(frame: DataFrame) -> int:
     """How many files a table is read from. Their names stay in the JVM."""
     return len(frame._jdf.inputFiles())

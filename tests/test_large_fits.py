@@ -2,9 +2,34 @@
 
 import time
 
+import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+
 from barloom.models import training as stage
+from barloom.models import trees
 from barloom.models.linear import LinearModel
 from barloom.plans import training
+from barloom.plans.inputs import split_features
+from barloom.settings import DEFAULTS, BoostingSettings
+
+
+@pytest.fixture(scope="module")
+def table(spark, odd_dir):
+    return split_features(spark, odd_dir, DEFAULTS)
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The estimator and the rows of every fit that MLlib is asked for."""
+    asked, fit = [], GBTClassifier.fit
+
+    def watched_fit(estimator, rows):
+        asked.append((estimator, rows))
+        return fit(estimator, rows)
+
+    for kind in (GBTClassifier, RandomForestClassifier):
+        monkeypatch.setattr(kind, "fit", watched_fit)
+    return asked
 
 
 def test_boosting_starts_only_after_the_forest_is_done(spark, odd_dir, monkeypatch):
@@ -18,3 +43,10 @@ def test_boosting_starts_only_after_the_forest_is_done(spark, odd_dir, monkeypat
     monkeypatch.setattr(stage, "fit_candidate", fit)
     training.train_and_select(spark, odd_dir)
     assert set(finished[2:]) == {"gradient_boosting", "regularized_boosting"}
+
+
+def test_a_fit_gets_every_train_row_without_the_plan_behind_them(table, fits):
+    trees.fit_boosting(table, BoostingSettings(trees=1, max_depth=1), seed=42)
+    ((_, rows),) = fits
+    assert rows.count() == table.train_size
+    assert b"Shuffled" not in rows.rdd.toDebugString()
