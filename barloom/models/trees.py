@@ -18,6 +18,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ MAX_SMALL_TASKS = 8
 
 # Boosting has stopped improving once this many further trees have not lowered the validation loss.
 PATIENCE_TREES = 20
+MAX_SHORT_FIT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -106,19 +108,37 @@ def fit_boosting_to_best_length(table: SplitTable, settings: BoostingSettings, s
     """The boosted model, of at most ``settings.trees`` trees, with the lowest validation loss.
 
     MLlib's own early stopping gives up at the first tree that does not help. Here the length doubles until the last
-    ``PATIENCE_TREES`` have brought nothing. A seeded fit is the start of any longer one, so the best is fitted again.
+    ``PATIENCE_TREES`` have brought nothing. A seeded fit is the start of any longer one, so the lengths are judged on
+    the losses of one full fit, which is then cut. Few rows are soon overfitted, so for them a short fit is tried first.
     """
     if not table.val_size:
         return fit_boosting(table, settings, seed)
     val = _with_vector(table.part("val"), [quoted(name) for name in table.features])
-    length = PATIENCE_TREES
+    length, losses = PATIENCE_TREES, []
     while True:
         length = min(2 * length, settings.trees)
-        model = fit_boosting(table, replace(settings, trees=length), seed)
-        losses = list(model.stages.stages[-1].evaluateEachIteration(val))
-        best = losses.index(min(losses)) + 1
+        if len(losses) < length:
+            trees = settings.trees if losses or table.train_size > MAX_SHORT_FIT_ROWS else length
+            ensemble = fit_boosting(table, replace(settings, trees=trees), seed).stages.stages[-1]
+            losses = list(ensemble.evaluateEachIteration(val))
+        best = losses.index(min(losses[:length])) + 1
         if length == settings.trees or best + PATIENCE_TREES <= length:
-            return model if best == length else fit_boosting(table, replace(settings, trees=best), seed)
+            return _with_input_names(_first_trees(ensemble, best), table.features)
+
+
+def _first_trees(boosted: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    weights = boosted._new_java_array(boosted.treeWeights[:count], SparkSession.active()._jvm.double)
+    return _with_trees(boosted, boosted.trees[:count], "maxIter", weights)
+
+
+def _with_trees(like: Ensemble, trees: Sequence[JavaModel], count_parameter: str, *weights: object) -> Ensemble:
+    """An MLlib ensemble like the given one, but of other trees. Only the JVM has a constructor for that."""
+    jvm, members = SparkSession.active()._jvm, [tree._java_obj for tree in trees]
+    kind, tree_kind = (getattr(jvm, model.getClass().getName()) for model in (like._java_obj, members[0]))
+    built = kind(like.uid, like._new_java_array(members, tree_kind), *weights, like.numFeatures, like.numClasses)
+    ensemble = like._copyValues(type(like)(built), {like.getParam(count_parameter): len(trees)})
+    ensemble._transfer_params_to_java()
+    return ensemble
 
 
 def _train_rows(table: SplitTable, min_rows_per_task: int) -> DataFrame:

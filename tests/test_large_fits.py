@@ -1,6 +1,7 @@
 """Fitting ensembles in the ways that large tables need."""
 
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -8,9 +9,11 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from barloom.models import training as stage
 from barloom.models import trees
 from barloom.models.linear import LinearModel
+from barloom.models.scoring import predict
 from barloom.plans import training
 from barloom.plans.inputs import split_features
 from barloom.settings import DEFAULTS, BoostingSettings
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +53,20 @@ def test_a_fit_gets_every_train_row_without_the_plan_behind_them(table, fits):
     ((_, rows),) = fits
     assert rows.count() == table.train_size
     assert b"Shuffled" not in rows.rdd.toDebugString()
+
+
+def test_the_best_length_is_cut_from_one_fit(spark, table, fits, monkeypatch, tmp_path):
+    losses = [9, 8, 7, 6, 5, 6, 7, 8, 1, 1]
+    monkeypatch.setattr(trees, "PATIENCE_TREES", 2)
+    monkeypatch.setattr(trees, "MAX_SHORT_FIT_ROWS", 0)
+    monkeypatch.setattr(
+        trees.GBTClassificationModel, "evaluateEachIteration", lambda model, _: losses[: len(model.treeWeights)]
+    )
+    settings = BoostingSettings(trees=10, max_depth=2, row_share=0.8)
+    trees.fit_boosting_to_best_length(table, settings, seed=42).save(spark, f"{tmp_path}/model")
+    assert [estimator.getMaxIter() for estimator, _ in fits] == [10]
+
+    best = trees.TreeModel.load(spark, f"{tmp_path}/model")
+    refitted = trees.fit_boosting(table, replace(settings, trees=5), seed=42)
+    assert best.n_trees == best.stages.stages[-1].getMaxIter() == 5
+    assert_same_rows(predict(best, table.rows), predict(refitted, table.rows))
