@@ -5,6 +5,7 @@ Features are sampled per split rather than per tree, and splits are chosen among
 """
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
@@ -42,6 +43,11 @@ MIN_BOOSTING_ROWS_PER_TASK = 10_000
 # MLlib samples per partition, so their number follows from the rows alone: a seed gives one model on every cluster.
 MAX_SMALL_TASKS = 8
 
+# MLlib keeps a four-byte bootstrap count for every row and tree in memory, and is many times slower once they spill.
+# With fewer trees than the least lot, the rows themselves would take most of the memory and the time.
+MAX_BOOTSTRAP_COUNTS = 2**27
+MIN_TREES_PER_LOT = 20
+
 # Boosting has stopped improving once this many further trees have not lowered the validation loss.
 PATIENCE_TREES = 20
 MAX_SHORT_FIT_ROWS = 100_000
@@ -83,11 +89,26 @@ class TreeModel:
 
 
 def fit_forest(table: SplitTable, settings: ForestSettings, seed: int) -> TreeModel:
-    """Fit a random forest on bootstrap samples of the train rows."""
-    forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
-    )
-    return _with_input_names(_fit(forest, _train_rows(table, MIN_FOREST_ROWS_PER_TASK)), table.features)
+    """Fit a random forest on bootstrap samples of the train rows.
+
+    Its trees do not depend on each other. With many rows they are fitted in lots, each on all rows and with a seed of
+    its own, and then joined.
+    """
+    rows = _train_rows(table, MIN_FOREST_ROWS_PER_TASK)
+    n_lots = math.ceil(settings.trees / max(MAX_BOOTSTRAP_COUNTS // table.train_size, MIN_TREES_PER_LOT))
+    seeds = [seed, *random.Random(seed).sample(range(2**31), n_lots - 1)]
+    lots = []
+    for number, own_seed in enumerate(seeds):
+        forest = RandomForestClassifier(
+            numTrees=len(range(number, settings.trees, n_lots)),
+            maxDepth=settings.max_depth,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=own_seed,
+        )
+        lots.append(_fit(forest, rows))
+    whole = lots[0] if n_lots == 1 else _with_trees(lots[0], [tree for lot in lots for tree in lot.trees], "numTrees")
+    return _with_input_names(whole, table.features)
 
 
 def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int) -> TreeModel:

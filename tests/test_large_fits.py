@@ -12,7 +12,7 @@ from barloom.models.linear import LinearModel
 from barloom.models.scoring import predict
 from barloom.plans import training
 from barloom.plans.inputs import split_features
-from barloom.settings import DEFAULTS, BoostingSettings
+from barloom.settings import DEFAULTS, BoostingSettings, ForestSettings
 from tests.compare import assert_same_rows
 
 
@@ -70,3 +70,19 @@ def test_the_best_length_is_cut_from_one_fit(spark, table, fits, monkeypatch, tm
     refitted = trees.fit_boosting(table, replace(settings, trees=5), seed=42)
     assert best.n_trees == best.stages.stages[-1].getMaxIter() == 5
     assert_same_rows(predict(best, table.rows), predict(refitted, table.rows))
+
+
+def test_a_forest_fitted_in_lots_is_one_forest_of_different_trees(spark, table, fits, monkeypatch, tmp_path):
+    monkeypatch.setattr(trees, "MAX_BOOTSTRAP_COUNTS", 3 * table.train_size)
+    monkeypatch.setattr(trees, "MIN_TREES_PER_LOT", 1)
+    trees.fit_forest(table, ForestSettings(trees=7, max_depth=3), seed=42).save(spark, f"{tmp_path}/model")
+    assert [estimator.getNumTrees() for estimator, _ in fits] == [3, 2, 2]
+    assert {rows.count() for _, rows in fits} == {table.train_size}
+
+    model = trees.TreeModel.load(spark, f"{tmp_path}/model")
+    forest, inputs = model.stages.stages[-1], fits[0][1].first()["_inputs"]
+    votes = [tree.predictProbability(inputs)[1] for tree in forest.trees]
+    assert model.n_trees == len(set(votes)) == 7
+    assert forest.predictProbability(inputs)[1] == pytest.approx(sum(votes) / 7)
+    assert sum(model.importances) == pytest.approx(1.0)
+    assert predict(model, table.rows).where("probability BETWEEN 0 AND 1").count() == table.rows.count()
