@@ -48,6 +48,9 @@ MAX_SMALL_TASKS = 8
 MAX_BOOTSTRAP_COUNTS = 2**27
 MIN_TREES_PER_LOT = 20
 
+# Remembering each row's node in each tree doubles what a task reads, and MLlib holds three generations of that table.
+MAX_CACHED_NODE_IDS = 2**24
+
 # Boosting has stopped improving once this many further trees have not lowered the validation loss.
 PATIENCE_TREES = 20
 MAX_SHORT_FIT_ROWS = 100_000
@@ -103,7 +106,7 @@ def fit_forest(table: SplitTable, settings: ForestSettings, seed: int) -> TreeMo
             numTrees=len(range(number, settings.trees, n_lots)),
             maxDepth=settings.max_depth,
             featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
+            cacheNodeIds=table.train_size * settings.trees <= MAX_CACHED_NODE_IDS,
             seed=own_seed,
         )
         lots.append(_fit(forest, rows))

@@ -86,3 +86,12 @@ def test_a_forest_fitted_in_lots_is_one_forest_of_different_trees(spark, table,
     assert forest.predictProbability(inputs)[1] == pytest.approx(sum(votes) / 7)
     assert sum(model.importances) == pytest.approx(1.0)
     assert predict(model, table.rows).where("probability BETWEEN 0 AND 1").count() == table.rows.count()
+
+
+def test_a_large_forest_is_the_same_without_cached_node_ids(table, fits, monkeypatch):
+    settings = ForestSettings(trees=4, max_depth=3)
+    cached = trees.fit_forest(table, settings, seed=42)
+    monkeypatch.setattr(trees, "MAX_CACHED_NODE_IDS", table.train_size)
+    uncached = trees.fit_forest(table, settings, seed=42)
+    assert [estimator.getCacheNodeIds() for estimator, _ in fits] == [True, False]
+    assert_same_rows(predict(cached, table.rows), predict(uncached, table.rows))
