@@ -1,22 +1,29 @@
 """Statistics for choosing labels and features before any model is fitted."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barloom.functions.frames import aggregate, extend, feature_values, for_every_feature, project
 from barloom.functions.numeric import ratio, within_unit_range
 from barloom.functions.sql import aliased, array_of, literal, quoted, struct_of
 from barloom.operators.bars import bar_series
 from barloom.operators.features import forward_return
-from barloom.operators.groups import Groups
+from barloom.operators.groups import Groups, group_limit
 from barloom.operators.series import mean_ranks, running_sums
 
 # Values are rounded before ranking, so that floating-point noise does not break ties.
 RANK_PLACES = 8
 MIN_RANKED_ROWS = 3
 
+_RANK_SUMS_SCHEMA = "feature_no int, n bigint, xx double, xy double, yy double, both_vary boolean"
+
 
 def label_balance(split_rows: DataFrame) -> DataFrame:
     """Count and share of each label in every split, and under the name 'all' in the whole table."""
@@ -81,9 +88,69 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rank_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Mean and deviation, over dates, of the rank correlation between each feature and the forward return."""
-    dates = Groups.measure(table, ["date"])
+    """Mean and deviation, over dates, of the rank correlation between each feature and the forward return.
+
+    A task holds no more values than a group of whole rows at the limit has, so the features of busy dates are ranked a
+    few at a time. A date that is too large even for one feature and the return is ranked in blocks.
+    """
+    spark = table.sparkSession
     rows = project(table, ["date", *features], {"outcome": f"rint(forward_return * 1e{RANK_PLACES})"})
+    max_values = group_limit(spark) * (len(features) + 1)
+    sizes = aggregate(table, ["date"], {"n": "count(*)"}).collect()
+    large = Groups.from_sizes(spark, ["date"], [size for size in sizes if 2 * size.n > max_values])
+    busiest = max((size.n for size in sizes if 2 * size.n <= max_values), default=1)
+
+    if not large.all_listed:
+        sums = _rank_sums_in_blocks(rows, features, large)
+    else:
+        sums = _rank_sums(large.unlisted(rows) if large.largest else rows, features, max_values // busiest - 1)
+        if large.largest:
+            sums = sums.unionByName(_rank_sums_in_blocks(large.listed(rows), features, large))
+
+    centre = "n * pow((n + 1) / 2, 2)"
+    correlation = ratio(f"xy - {centre}", f"sqrt((xx - {centre}) * (yy - {centre}))")
+    daily = extend(sums, {"correlation": f"IF(n >= {MIN_RANKED_ROWS} AND both_vary, {correlation}, NULL)"})
+    summary = {
+        "n_dates": "count(correlation)",
+        "mean_correlation": "avg(correlation)",
+        "std_correlation": "stddev_samp(correlation)",
+    }
+    named = for_every_feature(aggregate(daily, ["feature_no"], summary), features)
+    return named.select("feature", *summary).fillna(0, ["n_dates"])
+
+
+def _rank_sums(rows: DataFrame, features: Sequence[str], features_per_task: int) -> DataFrame:
+    """Per date and feature, the summed products of the feature's ranks x and the outcome's y, from one shuffle."""
+    n_lots = max(math.ceil(len(features) / max(features_per_task, 1)), 1)
+    width, scale = math.ceil(len(features) / n_lots), 10.0**RANK_PLACES
+    values = [*(f"double({quoted(name)})" for name in features), *["double(NULL)"] * n_lots]
+    cells = ([f"{values[lot * width + i]} AS v{i}" for i in range(width)] for lot in range(n_lots))
+    lots = array_of(struct_of(["outcome", *own]) for own in cells)
+
+    def ranks(column: np.ndarray) -> np.ndarray:
+        _, places, ties = np.unique(column, return_inverse=True, return_counts=True)
+        return (np.cumsum(ties) - (ties - 1) / 2)[places]
+
+    def sum_up(group: pa.Table) -> pa.Table:
+        outcomes, first, sums = ranks(group["outcome"].to_numpy()), group["lot"][0].as_py() * width, []
+        for i in range(width):
+            column = group[f"v{i}"].to_numpy()
+            known = np.isfinite(column)
+            with np.errstate(over="ignore"):
+                x, y = ranks(np.rint(column[known] * scale)), outcomes[known]
+            products = {"xx": np.sum(x * x), "xy": np.sum(x * y), "yy": np.sum(y * y)}
+            both_vary = bool(len(x) and np.ptp(x) and np.ptp(y))
+            sums.append({"feature_no": first + i, "n": len(x), **products, "both_vary": both_vary})
+        return pa.Table.from_pylist(sums, arrow_schema)
+
+    schema = StructType.fromDDL(_RANK_SUMS_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+    dealt = rows.selectExpr("date", f"posexplode({lots}) AS (lot, cells)").select("date", "lot", "cells.*")
+    return dealt.groupBy("date", "lot").applyInArrow(sum_up, schema)
+
+
+def _rank_sums_in_blocks(rows: DataFrame, features: Sequence[str], dates: Groups) -> DataFrame:
+    """:func:`_rank_sums` for dates of any size, at the price of shuffling each value as a row of its own."""
     values = feature_values(mean_ranks(rows, dates, "outcome", "y"), ["date", "y"], features)
     values = project(values, ["date", "feature_no", "y"], {"value": f"rint(value * 1e{RANK_PLACES})"})
 
@@ -91,17 +158,11 @@ def rank_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     moments = {"n": "count(*)", "y_sum": "sum(y)", "y_squares": "sum(y * y)", "y_min": "min(y)", "y_max": "max(y)"}
     ties = aggregate(values, ["date", "feature_no", "value"], moments)
     ties = running_sums(ties, dates.refined("feature_no", len(features)), ["value"], {"so_far": "n"})
-    ranks = extend(ties, {"x": "so_far - (n - 1) / 2"})
-
-    centre = "sum(n) * pow((sum(n) + 1) / 2, 2)"
-    spread = f"sqrt((sum(n * x * x) - {centre}) * (sum(y_squares) - {centre}))"
-    counts = f"sum(n) >= {MIN_RANKED_ROWS} AND count(*) > 1 AND min(y_min) < max(y_max)"
-    correlation = f"IF({counts}, {ratio(f'sum(x * y_sum) - {centre}', spread)}, NULL)"
-    daily = aggregate(ranks, ["date", "feature_no"], {"correlation": correlation})
-    summary = {
-        "n_dates": "count(correlation)",
-        "mean_correlation": "avg(correlation)",
-        "std_correlation": "stddev_samp(correlation)",
+    sums = {
+        "n": "sum(n)",
+        "xx": "sum(n * x * x)",
+        "xy": "sum(x * y_sum)",
+        "yy": "sum(y_squares)",
+        "both_vary": "count(*) > 1 AND min(y_min) < max(y_max)",
     }
-    named = for_every_feature(aggregate(daily, ["feature_no"], summary), features)
-    return named.select("feature", *summary).fillna(0, ["n_dates"])
+    return aggregate(extend(ties, {"x": "so_far - (n - 1) / 2"}), ["date", "feature_no"], sums).drop("date")
