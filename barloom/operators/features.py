@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import complete_rows, extend, project
+from barloom.functions.frames import aggregate, complete_rows, extend, project
 from barloom.functions.indicators import ArrayLookback, RowLookback, feature_names, indicator_layers, input_names
 from barloom.functions.numeric import relative_change
 from barloom.functions.sql import literal, window
@@ -61,10 +61,10 @@ def daily_features(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
     return project(_derive(_numbered_days(bars, settings), _BY_DATE, settings), daily_feature_columns(settings), {})
 
 
-def changed_features(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
+def changed_features(bars: DataFrame, changed: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The rows of :func:`daily_features` that depend on a changed bar; only their neighbourhood is computed.
 
-    Each bar carries the dates of its symbol's ``changes``. A date whose bar is gone marks the bars on either side.
+    ``changed`` holds symbols and dates. A date whose bar is gone marks the bars on either side.
     """
 
     def near_a_change(back: int, ahead: int) -> str:
@@ -78,7 +78,11 @@ def changed_features(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
         "is_affected": near_a_change(settings.lookback, settings.label_horizon),
         "is_context": near_a_change(context, context),
     }
-    rows = reduce(extend, [neighbours, marks, flags], _numbered_days(bars, settings))
+
+    # A symbol's changes meet its bars between two sorts, so that no bar is shuffled or sorted with a copy of them.
+    changes = aggregate(changed, ["symbol"], {"changes": "collect_list(date)"})
+    rows = extend(_numbered_days(bars, settings), neighbours).join(changes, "symbol")
+    rows = extend(extend(rows, marks).drop("changes"), flags)
     derived = _derive(rows.where("is_context"), _BY_DATE, settings)
     return project(derived.where("is_affected"), daily_feature_columns(settings), {})
 

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.frames import extend, project, small_table
+from barloom.functions.frames import aggregate, extend, project, small_table
 from barloom.functions.sql import quoted
 from barloom.sources.storage import Location
 
+# Up to so many keys are few enough for Spark to broadcast. More are first matched by the slot that they hash to.
+FEW_KEYS = 100_000
+SLOTS = 1 << 22
+
 
 def month_of(date: str) -> str:
     """The number of a date's month, counted through the years; the partition of tables that are keyed by date."""
@@ -126,6 +130,9 @@ class KeyedTable:
     ``partition`` is an integer expression of the keys with few values, such as the month. An upsert writes only the
     rows it changes; reading lays them over the snapshots of the wanted partitions. Every ``snapshot_every`` upserts,
     the partitions that they touched get a new snapshot, to keep reads cheap.
+
+    ``changes_by`` names a key whose rows tend to change together, such as the symbol. However many keys are then
+    changed or looked up, only the stored rows that share that value and the partition with one of them are shuffled.
     """
 
     def __init__(
@@ -136,22 +143,31 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 20,
         partition: str = "0",
+        changes_by: str | None = None,
     ):
         self.spark, self.journal = spark, Journal(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.snapshot_every, self.partition = list(keys), snapshot_every, partition
+        self.changes_by = changes_by
+        self._step_sizes: dict[Step, int] = {}
 
     def version(self) -> int | None:
         """The number of the newest step; None for a table that was never written."""
         return self.journal.latest()
 
-    def replace(self, rows: DataFrame, number: int | None = None, partitions: Collection[int] | None = None) -> None:
-        """Make ``rows`` the whole content, or that of the given partitions."""
+    def replace(
+        self, rows: DataFrame, number: int | None = None, partitions: Collection[int] | None = None, gather: bool = True
+    ) -> None:
+        """Make ``rows`` the whole content, or that of the given partitions.
+
+        Without ``gather`` the rows are not shuffled, and each task writes a file to every partition it has rows of.
+        """
         homes = {} if partitions is None else self._homes()
         others = {part: at for part, at in homes.items() if part not in partitions}
 
         def write(path: str) -> None:
-            placed = project(rows, self.schema.names, {"part": self.partition}).hint("rebalance", "part")
+            placed = project(rows, self.schema.names, {"part": self.partition})
+            placed = placed.hint("rebalance", "part") if gather else placed
             placed.sortWithinPartitions("part", *self.keys).write.parquet(path, mode="overwrite", partitionBy="part")
             written = dict.fromkeys(self._parts_in(path), path.rpartition("/")[2])
             Location(self.spark, f"{path}/_homes.json").write_json(others | written)
@@ -192,12 +208,20 @@ class KeyedTable:
             age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY _step DESC)"
             newest = extend(changes, {"_age": age}).where("_age = 1")
         live = project(newest.where("NOT _deleted"), self.schema.names, {})
-        return live.unionByName(stored.join(changes, self.keys, "left_anti")) if paths else live
+        if not paths:
+            return live
+        if self.changes_by and self._rows_in(steps) > FEW_KEYS:
+            live = live.unionByName(self._match_slots(stored, changes, "left_anti"))
+            stored = self._match_slots(stored, changes, "left_semi")
+        return live.unionByName(stored.join(changes, self.keys, "left_anti"))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``. Spark broadcasts those if few, and the table is not shuffled."""
-        keys = wanted.select(*self.keys).distinct()
-        return self.read(self.partitions_among(wanted)).join(keys, self.keys, "left_semi")
+        sizes = dict(aggregate(project(wanted, [], {"part": self.partition}), ["part"], {"n": "count(*)"}).collect())
+        rows = self.read(sizes.keys() - {None})
+        if self.changes_by and sum(sizes.values()) > FEW_KEYS:
+            rows = self._match_slots(rows, wanted, "left_semi")
+        return rows.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def partitions(self) -> list[int]:
         """The partitions that may hold rows."""
@@ -226,6 +250,18 @@ class KeyedTable:
                 folders.append(step.path)
         return folders
 
+    def _match_slots(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Join rows in place to the slots that the keys hash to, of which there are at most ``SLOTS``."""
+        slot = f"pmod(xxhash64({quoted(self.changes_by)}, {self.partition}), {SLOTS})"
+        slots = project(keys, [], {"_slot": slot}).distinct()
+        return rows.join(F.broadcast(slots), F.expr(f"{slot} = _slot"), how)
+
+    def _rows_in(self, steps: Sequence[Step]) -> int:
+        """How many rows the changes hold. A finished step never changes, so it is counted once."""
+        known = self._step_sizes
+        self._step_sizes = {at: known[at] if at in known else self._read_changes([at]).count() for at in steps}
+        return sum(self._step_sizes.values())
+
     def _homes(self) -> dict[int, str]:
         """The snapshot in which each partition lies."""
         snapshots = [step for step in self.journal.steps() if step.kind == "snapshot"]

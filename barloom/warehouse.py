@@ -24,6 +24,9 @@ DAYS_PER_BAR = 2
 # Up to so many symbols are named in a filter, by which Parquet skips the row groups of all others.
 MAX_NAMED_SYMBOLS = 1000
 
+# Feature rows are five times as wide as bars, so they are shuffled by month only to avoid files smaller than this.
+MIN_ROWS_PER_FILE = 1000
+
 
 class BarStore(KeyedTable):
     """One current bar per symbol and date, with the update that supplied it, if any.
@@ -36,7 +39,7 @@ class BarStore(KeyedTable):
         version = "update_id bigint, issued_at timestamp_ntz"
         schema = f"symbol string, date date, {version}, {doubles(self.values)}, action string"
         name = f"bars-{fingerprint(*extra_columns)}" if extra_columns else "bars"
-        super().__init__(spark, f"{folder}/{name}", schema, BAR_KEY, partition=month_of("date"))
+        super().__init__(spark, f"{folder}/{name}", schema, BAR_KEY, partition=month_of("date"), changes_by="symbol")
 
     def start_from(self, history: DataFrame, edition: str = "") -> None:
         """Store the history. If it is another ``edition`` than last time, upsert what differs; updates still win."""
@@ -57,11 +60,11 @@ class BarStore(KeyedTable):
     def around(self, changed: DataFrame, context: int) -> DataFrame:
         """The changed symbols' bars, from ``context`` bars before their first change to as many after their last.
 
-        Each bar carries its symbol's ``changes``. An allowance of days nearly always holds enough bars. Only a symbol
-        for which it does not, because of gaps or a short history, is looked for in the months beyond.
+        An allowance of days nearly always holds enough bars. Only a symbol for which it does not, because of gaps or a
+        short history, is looked for in the months beyond.
         """
         margin = DAYS_PER_BAR * context
-        reach = {"changes": "collect_list(date)", "since": f"min(date) - {margin}", "until": f"max(date) + {margin}"}
+        reach = {"since": f"min(date) - {margin}", "until": f"max(date) + {margin}"}
         spans = stage(aggregate(changed, ["symbol"], reach), "symbols")
         months = self.partitions_among(spans, f"explode(sequence({month_of('since')}, {month_of('until')}))")
         near = stage(self.read(months).join(spans, "symbol").where("date BETWEEN since AND until"), "bars")
@@ -73,7 +76,7 @@ class BarStore(KeyedTable):
             "since": f"IF(before >= {context} OR {month_of('since')} < {min(stored)}, NULL, since)",
             "until": f"IF(after >= {context} OR {month_of('until')} > {max(stored)}, NULL, until)",
         }
-        short = project(counted, ["symbol", "changes"], beyond).where("coalesce(since, until) IS NOT NULL")
+        short = stage(project(counted, ["symbol"], beyond).where("coalesce(since, until) IS NOT NULL"), "symbols")
         listed = short.selectExpr("symbol", month_of("since"), month_of("until")).take(MAX_NAMED_SYMBOLS + 1)
         if not listed:
             return near
@@ -105,7 +108,7 @@ class FeatureStore(KeyedTable):
         values = doubles([*BAR_VALUES, *input_names(settings), "forward_return"])
         path = f"{folder}/daily_features/{fingerprint(settings)}"
         schema = f"symbol string, date date, {values}, signal int"
-        super().__init__(spark, path, schema, BAR_KEY, partition=month_of("date"))
+        super().__init__(spark, path, schema, BAR_KEY, partition=month_of("date"), changes_by="symbol")
         self.settings = settings
 
     def refresh(self, bars: BarStore) -> None:
@@ -114,10 +117,12 @@ class FeatureStore(KeyedTable):
         if done == target:
             return
         if done is None:
-            self.replace(complete_rows(daily_features(bars.read(), self.settings), self.schema.names), target)
+            history, files = bars.read(), len(bars.partitions()) * self.spark.sparkContext.defaultParallelism
+            rows = complete_rows(daily_features(history, self.settings), self.schema.names)
+            self.replace(rows, target, gather=history.count() < MIN_ROWS_PER_FILE * files)
             return
         changed = bars.changed_keys(after=done)
         nearby = bars.around(changed, self.settings.lookback + self.settings.label_horizon + 1)
         withdrawn = bars.changed_keys(after=done, deleted_only=True).join(nearby, BAR_KEY, "left_anti")
-        affected = changed_features(nearby, self.settings).unionByName(withdrawn, allowMissingColumns=True)
+        affected = changed_features(nearby, changed, self.settings).unionByName(withdrawn, allowMissingColumns=True)
         self.upsert(affected, target, delete_where=f"NOT {all_present(self.schema.names)}")
