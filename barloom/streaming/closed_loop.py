@@ -19,6 +19,7 @@ from barloom.settings import Settings
 from barloom.sources.journal import AppendTable, month_of
 from barloom.sources.requests import parse_requests
 from barloom.sources.storage import stage
+from barloom.sources.tables import BAR_VALUES
 from barloom.streaming.job import StreamJob, checkpoint_path, first_deliveries, with_cached_batch
 from barloom.streaming.monitoring import FrozenHistograms
 from barloom.streaming.serving import ServiceRecords
@@ -135,7 +136,7 @@ class ClosedLoop:
         versions = self.models.versions()
         version = max(version for version in versions if version <= versions[0] + number)
         model = self.models.load(version)
-        logged = self.records.serve(parse_requests(requests, self.features), model, number)
+        logged = self._serve(requests, model, number)
         n_scored, n_buy = logged.selectExpr("count(*)", "count_if(prediction = 1)").first()
 
         if n_updates:
@@ -144,7 +145,7 @@ class ClosedLoop:
 
         @cache
         def split_table() -> SplitTable:
-            return split_by_time(stage(self.feature_table.read(), "features"), self.settings.training)
+            return split_by_time(stage(self.feature_table.read().drop(*BAR_VALUES), "features"), self.settings.training)
 
         monitoring, table_version = self.settings.monitoring, self.feature_table.version()
         watched = [name for name in self.features if monitoring.features is None or name in monitoring.features]
@@ -164,6 +165,14 @@ class ClosedLoop:
         decision = (*served, drifted, n_known, accuracy, others, is_needed, *outcome, fitted_table)
         self.decisions.append(small_table(self.spark, [decision], _DECISION_SCHEMA), number)
 
+    def _serve(self, requests: DataFrame, model: Model, number: int) -> DataFrame:
+        """Answer requests and return the entries as logged. Bodies and log lines are each parsed only once."""
+        parsed = parse_requests(requests, self.features).persist()
+        try:
+            return stage(self.records.serve(parsed, model, number), "log-entries")
+        finally:
+            parsed.unpersist()
+
     def _judge(
         self, logged: DataFrame, outcomes: DataFrame, version: int, today: datetime.date | None, number: int
     ) -> Row:

@@ -200,6 +200,13 @@ def test_an_alert_on_unchanged_bars_repeats_no_fit(spark, tmp_path):
     assert [(row.needs_retraining, row.new_val_f1 is None) for row in decisions] == [(True, False), *[(True, True)] * 2]
 
 
+def test_closed_loop_monitors_its_entries_without_parsing_the_log_again(spark, odd_dir, tmp_path):
+    loop, requests = closed_loop.ClosedLoop(spark, tmp_path, DEFAULTS), read_table(spark, odd_dir, "score_requests")
+    logged = loop._serve(requests.distinct(), deployed_model(spark, odd_dir, DEFAULTS), 0)
+    assert {file.rpartition(".")[2] for file in logged.inputFiles()} == {"parquet"}
+    assert_same_rows(logged, loop.records.log.read())
+
+
 def test_state_is_kept_in_rocksdb_even_if_the_session_does_not_ask(spark, odd_dir, tmp_path):
     plain = spark.newSession()
     plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
