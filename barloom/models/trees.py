@@ -1,4 +1,4 @@
-"""Tree ensembles, fitted with MLlib.
+"""Tree ensembles as MLlib models. MLlib fits them on small tables, and :mod:`barloom.models.binned` on large ones.
 
 MLlib has no L1 or L2 penalty on leaf values, so the regularised model relies on its sampling and its minimum leaf size.
 Features are sampled per split rather than per tree, and splits are chosen among 32 quantiles of each feature.
@@ -11,12 +11,7 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.wrapper import JavaModel
@@ -25,11 +20,16 @@ from pyspark.sql import functions as F
 
 from barloom.functions.frames import extend, project
 from barloom.functions.sql import array_of, quoted
+from barloom.models.binned import fit_binned
+from barloom.models.mllib_files import Ensemble
 from barloom.operators.splits import SplitTable
 from barloom.settings import BoostingSettings, ForestSettings
 from barloom.sources.storage import pinned
 
-Ensemble = GBTClassificationModel | RandomForestClassificationModel
+# A pass over binned blocks takes longer to start than one of MLlib's, but far less time per row. It sums a whole level
+# at once, which deeper trees would make too large.
+MIN_BINNED_ROWS = 200_000
+MAX_BINNED_DEPTH = 10
 
 # A row adds p * (1 - p) to a leaf's weight, and probabilities of price moves stay close to one half.
 WEIGHT_PER_ROW = 0.25
@@ -94,22 +94,25 @@ class TreeModel:
 def fit_forest(table: SplitTable, settings: ForestSettings, seed: int) -> TreeModel:
     """Fit a random forest on bootstrap samples of the train rows.
 
-    Its trees do not depend on each other. With many rows they are fitted in lots, each on all rows and with a seed of
-    its own, and then joined.
+    Its trees do not depend on each other. Where MLlib could not hold them all, it fits them in lots, each on all rows
+    and with a seed of its own, which are then joined.
     """
+    forest = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=table.train_size * settings.trees <= MAX_CACHED_NODE_IDS,
+        seed=seed,
+    )
+    _name_columns(forest)
+    if _suits_bins(table, settings.max_depth):
+        return _with_input_names(fit_binned(forest, table), table.features)
+
     rows = _train_rows(table, MIN_FOREST_ROWS_PER_TASK)
     n_lots = math.ceil(settings.trees / max(MAX_BOOTSTRAP_COUNTS // table.train_size, MIN_TREES_PER_LOT))
     seeds = [seed, *random.Random(seed).sample(range(2**31), n_lots - 1)]
-    lots = []
-    for number, own_seed in enumerate(seeds):
-        forest = RandomForestClassifier(
-            numTrees=len(range(number, settings.trees, n_lots)),
-            maxDepth=settings.max_depth,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=table.train_size * settings.trees <= MAX_CACHED_NODE_IDS,
-            seed=own_seed,
-        )
-        lots.append(_fit(forest, rows))
+    sizes = [len(range(number, settings.trees, n_lots)) for number in range(n_lots)]
+    lots = [forest.copy().setNumTrees(size).setSeed(own).fit(rows) for size, own in zip(sizes, seeds, strict=True)]
     whole = lots[0] if n_lots == 1 else _with_trees(lots[0], [tree for lot in lots for tree in lot.trees], "numTrees")
     return _with_input_names(whole, table.features)
 
@@ -125,7 +128,10 @@ def fit_boosting(table: SplitTable, settings: BoostingSettings, seed: int) -> Tr
         minInstancesPerNode=max(math.ceil(settings.min_child_weight / WEIGHT_PER_ROW), 1),
         seed=seed,
     )
-    return _with_input_names(_fit(boosting, _train_rows(table, MIN_BOOSTING_ROWS_PER_TASK)), table.features)
+    _name_columns(boosting)
+    if _suits_bins(table, settings.max_depth):
+        return _with_input_names(fit_binned(boosting, table), table.features)
+    return _with_input_names(boosting.fit(_train_rows(table, MIN_BOOSTING_ROWS_PER_TASK)), table.features)
 
 
 def fit_boosting_to_best_length(table: SplitTable, settings: BoostingSettings, seed: int) -> TreeModel:
@@ -179,9 +185,13 @@ def _train_rows(table: SplitTable, min_rows_per_task: int) -> DataFrame:
     return pinned(_with_vector(placed, [quoted(name) for name in features]).select("signal", "_inputs"))
 
 
-def _fit(estimator: GBTClassifier | RandomForestClassifier, rows: DataFrame) -> Ensemble:
+def _suits_bins(table: SplitTable, max_depth: int) -> bool:
+    return table.train_size >= MIN_BINNED_ROWS and 1 <= max_depth <= MAX_BINNED_DEPTH
+
+
+def _name_columns(estimator: GBTClassifier | RandomForestClassifier) -> None:
     estimator.setLabelCol("signal").setFeaturesCol("_inputs").setProbabilityCol("_probabilities")
-    return estimator.setPredictionCol("").setRawPredictionCol("").fit(rows)
+    estimator.setPredictionCol("").setRawPredictionCol("")
 
 
 def _with_input_names(ensemble: Ensemble, features: Sequence[str]) -> TreeModel:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.sql import quoted
@@ -132,6 +133,12 @@ def pinned(frame: DataFrame) -> DataFrame:
     return copy
 
 
+def remove_checkpoint_at_exit(rows: RDD) -> None:
+    """Let the files that this application wrote as the RDD's checkpoint, if any, last only as long as it does."""
+    if rows.isCheckpointed():
+        Location(SparkSession.active(), rows.getCheckpointFile())._remove_at_exit()
+
+
 def file_count(frame: DataFrame) -> int:
     """How many files a table is read from. Their names stay in the JVM."""
     return len(frame._jdf.inputFiles())
