@@ -7,9 +7,14 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from barloom.models import binned, trees
+from barloom.models.linear import LinearModel
 from barloom.models.scoring import predict
+from barloom.models.training import CANDIDATES, fit_candidate
 from barloom.operators.splits import SplitTable
-from barloom.settings import BoostingSettings, ForestSettings
+from barloom.plans import serving
+from barloom.plans.inputs import parsed_requests
+from barloom.settings import DEFAULTS, BoostingSettings, ForestSettings
+from barloom.sources.requests import accepted
 from tests.test_lost_executors import lose_cached_blocks, lose_shuffle_files
 
 
@@ -105,3 +110,22 @@ def test_sampled_boosting_does_not_depend_on_partitions_or_lost_blocks(spark, mo
     monkeypatch.setattr(binned, "MAX_SUMS_PER_MERGE", 4)
     disturbed = trees.fit_boosting(replace(table, rows=table.rows.repartition(7)), settings, seed=42)
     assert probabilities(disturbed, table) == probabilities(model, table)
+
+
+def test_a_winner_grown_on_bins_is_served_as_it_was_fitted(spark, odd_dir, monkeypatch):
+    fitted = {"logistic_regression": LinearModel((("intercept", -1.0),))}
+
+    def fit(model_type, *arguments):
+        if model_type not in fitted:
+            fitted[model_type] = fit_candidate(model_type, *arguments)
+        return fitted[model_type]
+
+    monkeypatch.setattr(trees, "MIN_BINNED_ROWS", 0)
+    monkeypatch.setattr("barloom.models.training.fit_candidate", fit)
+    settings = DEFAULTS.updated(training={name: {"trees": 2, "max_depth": 3} for name in CANDIDATES[1:]})
+    answers = serving.serve_best_model(spark, odd_dir, settings=settings).collect()
+    (winner,) = {row.model_type for row in answers}
+    scored = predict(fitted[winner], accepted(parsed_requests(spark, odd_dir, settings)).fillna(0.0))
+    expected = dict(scored.select("request_id", "probability").collect())
+    assert winner in CANDIDATES[1:]
+    assert {row.request_id: row.probability for row in answers} == pytest.approx(expected, abs=1e-12)
