@@ -22,7 +22,7 @@ from barloom.models.splitting import BINS, Block, Tree
 from barloom.operators.splits import SplitTable
 from barloom.sources.storage import pinned, remove_checkpoint_at_exit
 
-# A block stays in a core's cache while it is summed. With 23 features, a full task reads about 150 MB in a pass.
+# A block stays in a core's cache while it is summed. With 23 features, a full task reads up to 260 MB in a pass.
 ROWS_PER_BLOCK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
 
