@@ -6,6 +6,8 @@ feature and bin of all blocks, and the splits are chosen from those totals.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -42,20 +44,52 @@ def fit_binned(estimator: GBTClassifier | RandomForestClassifier, table: SplitTa
     # MLlib checks the parameters as it receives them, which would otherwise be only after the fit.
     estimator._transfer_params_to_java()
 
+    seed = estimator.getSeed()
+    with table.prepared.setdefault(("blocks", seed), _SharedBlocks()).held(table, seed) as (blocks, edges):
+        grow = _boosted_trees if isinstance(estimator, GBTClassifier) else _forest_trees
+        trees = list(grow(blocks, len(edges), estimator, np.random.default_rng(seed % 2**64)))
+    return as_mllib(table.rows.sparkSession, estimator, trees, edges)
+
+
+class _SharedBlocks:
+    """The blocks of one table and seed. They are binned once for all fits, and cached while any of those runs.
+
+    A block stays with the executor that first reads it. All are therefore read before any of the fits takes a core, or
+    else they would pile up on the executors with cores to spare, and every pass would wait for those.
+    """
+
+    def __init__(self):
+        self._lock, self._fits = Lock(), 0
+        self._stored, self._cached, self._edges = None, None, None
+
+    @contextmanager
+    def held(self, table: SplitTable, seed: int) -> Iterator[tuple[RDD, list[np.ndarray]]]:
+        """The cached blocks and the edges of their bins, for the length of one fit."""
+        try:
+            with self._lock:
+                self._fits += 1
+                if self._stored is None:
+                    self._stored, self._edges = _binned(table, seed)
+                if self._cached is None:
+                    self._cached = _cached(self._stored)
+                    self._cached.count()
+            yield self._cached, self._edges
+        finally:
+            with self._lock:
+                self._fits -= 1
+                if not self._fits and self._cached is not None:
+                    self._cached.unpersist()
+                    self._cached = None
+
+
+def _binned(table: SplitTable, seed: int) -> tuple[RDD, list[np.ndarray]]:
+    """All train rows as blocks, and the edges of each feature's bins."""
     train, columns = table.part("train"), [*table.features, "signal"]
     keys = [name for name in ("symbol", "bar_no", "date") if name in train.columns]
-    row_hash = f"xxhash64({estimator.getSeed()}, {', '.join(map(quoted, keys + columns))})"
-    rows = project(train, columns, {"_hash": row_hash})
+    rows = project(train, columns, {"_hash": f"xxhash64({seed}, {', '.join(map(quoted, keys + columns))})"})
     sample = rows.where(f"pmod(shiftright(_hash, 32), {math.ceil(table.train_size / ROWS_FOR_EDGES)}) = 0")
     edges = [_edges(np.asarray(values, dtype=float)) for values in project(sample, table.features, {}).toArrow()]
-
-    blocks = _cached(_blocks(rows, edges, table.train_size))
-    try:
-        grow = _boosted_trees if isinstance(estimator, GBTClassifier) else _forest_trees
-        trees = list(grow(blocks, len(edges), estimator, np.random.default_rng(estimator.getSeed() % 2**64)))
-    finally:
-        blocks.unpersist()
-    return as_mllib(rows.sparkSession, estimator, trees, edges)
+    return _blocks(rows, edges, table.train_size), edges
 
 
 def _edges(values: np.ndarray) -> np.ndarray:
@@ -82,12 +116,12 @@ def _blocks(rows: DataFrame, edges: Sequence[np.ndarray], n_rows: int) -> RDD:
             yield pa.record_batch({"piece": [piece.tobytes()]})
 
     def gather(pieces: Iterable[tuple[bytes]]) -> Iterator[Block]:
-        held = bytearray()
+        held, full = bytearray(), ROWS_PER_BLOCK * layout.itemsize
         for (piece,) in pieces:
             held += piece
-            if len(held) >= ROWS_PER_BLOCK * layout.itemsize:
-                yield unpack(held)
-                held = bytearray()
+            while len(held) >= full:
+                yield unpack(held[:full])
+                del held[:full]
         if held:
             yield unpack(held)
 
@@ -125,16 +159,19 @@ def _grown_together(
     blocks: RDD, lot: Sequence[Tree], salts: Sequence[int], tried: Sequence[np.ndarray], min_rows: int
 ) -> list[Tree]:
     def add_up(own: Iterable[Block]) -> Iterable[tuple[int, np.ndarray]]:
+        splitting.settle_worker()
         totals = {}
         for block in own:
+            sides = splitting.sides_of(block[0])
             for number, tree in enumerate(lot):
+                nodes = splitting.nodes_of(tree.levels, block[0], sides)
                 counts = BOOTSTRAP_COUNTS.take(splitting.draws(block[2], salts[number]))
-                totals[number] = totals.get(number, 0) + splitting.label_sums(block, tree.levels, tried[number], counts)
+                totals[number] = totals.get(number, 0) + splitting.label_weights(block, nodes, tried[number], counts)
         return totals.items()
 
     def grow(total: tuple[int, np.ndarray]) -> tuple[int, tuple]:
-        number, sums = total
-        return number, tuple(splitting.grown(lot[number], sums, tried[number], min_rows))
+        number, weights = total
+        return number, tuple(splitting.grown(lot[number], splitting.as_sums(weights), tried[number], min_rows))
 
     grown = blocks.mapPartitions(add_up).reduceByKey(np.add).map(grow).collectAsMap()
     return [Tree(*grown[number]) for number in range(len(lot))]
@@ -176,6 +213,7 @@ def _residual_tree(
 
     def summed(levels: splitting.Levels, wanted: np.ndarray) -> np.ndarray:
         def add_up(own: Iterable[tuple[Block, np.ndarray]]) -> list[np.ndarray]:
+            splitting.settle_worker()
             marked = ((block, margins, splitting.draws(block[2], salt) < drawn_below) for block, margins in own)
             return [splitting.residual_sums(marked, n_features, levels, wanted, scale)]
 
@@ -198,4 +236,9 @@ def _residual_tree(
 
 def _margins_after(rows: RDD, tree: Tree, weight: float) -> RDD:
     levels, steps = tree.levels, weight * splitting.means(tree.sums)
-    return rows.map(lambda pair: pair[1] + steps.take(splitting.nodes_of(levels, pair[0][0])))
+
+    def advance(own: Iterable[tuple[Block, np.ndarray]]) -> Iterator[np.ndarray]:
+        splitting.settle_worker()
+        return (margins + steps.take(splitting.nodes_of(levels, block[0])) for block, margins in own)
+
+    return rows.mapPartitions(advance)

@@ -3,8 +3,10 @@
 A sum is a complex number, so that one step adds both of its parts: the rows' weight, and their weighted targets.
 """
 
+import gc
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,16 @@ NO_CUT = BINS - 1
 # Multiples of this step add up without rounding, so the order of the rows does not affect a model.
 RESIDUAL_STEP = 2.0**-20
 
+# Within a task a sum is one integer, which is faster to add: steps of residual above so many bits that count the rows.
+# A residual is at most 2**22 steps, so the steps fit for as long as the count does.
+COUNT_BITS = 20
+
+# A worker has more long-lived objects than this only after it has imported a large module.
+MAX_COLLECTED_OBJECTS = 10_000
+
+# Once the C allocator has freed so large a buffer, it reuses smaller ones instead of asking for fresh pages each time.
+REUSED_BYTES = 30_000_000
+
 # The bins of some rows with a line per feature, their labels, and the hashes that their random draws follow from.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -26,6 +38,9 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # next level; a leaf has NO_CUT and hands all its rows to the left.
 Levels = tuple[tuple[np.ndarray, np.ndarray], ...]
 
+# Given a feature and a cut, a bit per row of a block that is set if the row goes right.
+Sides = Callable[[int, int], np.ndarray]
+
 
 class Tree(NamedTuple):
     """The levels that are split so far, and the sum of each node below the last of them."""
@@ -44,27 +59,49 @@ def draws(hashes: np.ndarray, salt: int) -> np.ndarray:
     return (hashes * np.uint32(salt | 1)) >> 16
 
 
-def nodes_of(levels: Levels, bins: np.ndarray) -> np.ndarray:
-    """The node that each row reaches below the levels."""
+def settle_worker() -> None:
+    """Prepare a Python worker for thousands of short tasks.
+
+    It collects its garbage after each of them. Unless its modules are exempted, that takes as long as the sums do.
+    """
+    if len(gc.get_objects(generation=2)) > MAX_COLLECTED_OBJECTS:
+        gc.freeze()
+        np.empty(REUSED_BYTES, np.uint8)
+
+
+def sides_of(bins: np.ndarray) -> Sides:
+    """The sides of a block's rows. Each cut is worked out once, however many nodes and trees make it."""
+    return cache(lambda feature, cut: np.packbits(bins[feature] > cut))
+
+
+def nodes_of(levels: Levels, bins: np.ndarray, sides: Sides | None = None) -> np.ndarray:
+    """The node that each row reaches below the levels. The members of a node are held as a bit per row."""
     nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels) - 1))
+    members, sides = np.packbits(nodes == 0)[None], sides or sides_of(bins)
     for features, cuts in levels:
-        right = np.zeros(len(nodes), bool)
-        for node in np.flatnonzero(cuts != NO_CUT).tolist():
-            right |= (nodes == node) & (bins[features[node]] > cuts[node])
-        nodes += nodes + right
+        right = np.array(list(map(sides, features.tolist(), cuts.tolist())))
+        right &= members
+        nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right), count=len(nodes))
+        members = np.hstack([members ^ right, right]).reshape(2 * len(right), -1)
     return nodes
 
 
-def label_sums(block: Block, levels: Levels, tried: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sums of labels by node, tried feature and bin, with every row counted so many times."""
+def label_weights(block: Block, nodes: np.ndarray, tried: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rows' weight by tried feature, node, label and bin, with every row counted so many times."""
     bins, labels, _ = block
     rows = np.flatnonzero(counts > 0)
-    nodes = nodes_of(levels, bins).take(rows).astype(np.intp)
-    starts, amounts = nodes * BINS, counts.take(rows) * np.array([1, 1 + 1j]).take(labels.take(rows))
-    sums = np.zeros((*tried.T.shape, BINS), complex)
-    for own, lines in zip(sums, tried.T * len(labels), strict=True):
-        np.add.at(own.ravel(), starts + bins.take(lines.take(nodes) + rows), amounts)
-    return sums.swapaxes(0, 1)
+    nodes, amounts = nodes.take(rows).astype(np.intp), counts.take(rows).astype(np.int64)
+    starts, weights = (2 * nodes + labels.take(rows)) * BINS, np.zeros((*tried.T.shape, 2, BINS), np.int64)
+    for own, lines in zip(weights, tried.T * len(labels), strict=True):
+        places = lines.take(nodes)
+        places += rows
+        np.add.at(own.ravel(), np.add(starts, bins.take(places), out=places), amounts)
+    return weights
+
+
+def as_sums(weights: np.ndarray) -> np.ndarray:
+    """The weights of :func:`label_weights` as sums by node, tried feature and bin."""
+    return (weights.sum(axis=2) + 1j * weights[:, :, 1]).swapaxes(0, 1)
 
 
 def residual_sums(
@@ -73,20 +110,36 @@ def residual_sums(
     """The sums of scaled log loss residuals by node, feature and bin, for the wanted one of each two sibling nodes.
 
     Each block has ``width`` features, and comes with its margins and the marks of its drawn rows. Features are summed
-    two at a time, on a grid of both their bins, which halves the work per row.
+    two at a time, on a grid of both their bins, which halves the work per row. A block must have fewer than
+    ``2**COUNT_BITS`` rows.
     """
-    half = (width + 1) // 2
-    grids = np.zeros((half, wanted.sum(), BINS, BINS), complex)
+    half, n_nodes = (width + 1) // 2, int(wanted.sum())
+    grids, held = np.zeros((half, n_nodes, BINS, BINS), np.int64), 0
+    sums, cell_type = np.zeros((width, n_nodes, BINS), complex), np.min_scalar_type(n_nodes * BINS**2 - 1)
+
+    def unpacked() -> np.ndarray:
+        packed = np.concatenate([grids[: width - half].sum(axis=3), grids.sum(axis=2)])
+        return packed % 2**COUNT_BITS + 1j * RESIDUAL_STEP * (packed >> COUNT_BITS)
+
     for (bins, labels, _), margins, drawn in blocks:
         nodes = nodes_of(levels, bins)
-        rows = np.flatnonzero(wanted.take(nodes) & drawn)
+        rows = np.flatnonzero(wanted.take(nodes) & drawn if levels else drawn)
+        if held + len(rows) >= 2**COUNT_BITS:
+            sums += unpacked()
+            grids[:], held = 0, 0
+        held += len(rows)
+
         signs = 2.0 * labels.take(rows) - 1
         residuals = scale * signs / (1 + np.exp(2 * signs * margins.take(rows)))
-        starts, amounts = (nodes.take(rows) // 2).astype(np.intp) * BINS**2, np.ones(len(rows), complex)
-        amounts.imag = np.rint(residuals / RESIDUAL_STEP) * RESIDUAL_STEP
+        amounts = (np.rint(residuals / RESIDUAL_STEP).astype(np.int64) << COUNT_BITS) + 1
+        starts = (nodes >> 1).astype(cell_type) * BINS**2
         for grid, first, second in zip(grids, bins[:half], bins[-half:], strict=True):
-            np.add.at(grid.ravel(), starts + (first.astype(np.uint16) * BINS + second).take(rows), amounts)
-    return np.concatenate([grids[: width - half].sum(axis=3), grids.sum(axis=2)]).swapaxes(0, 1)
+            cells = first.astype(cell_type)
+            cells *= BINS
+            cells += second
+            cells += starts
+            np.add.at(grid.ravel(), cells.take(rows).astype(np.intp), amounts)
+    return (sums + unpacked()).swapaxes(0, 1)
 
 
 def grown(tree: Tree, sums: np.ndarray, tried: np.ndarray, min_rows: int) -> Tree:

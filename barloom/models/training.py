@@ -28,9 +28,9 @@ logger = logging.getLogger(__name__)
 # In the order in which they win ties.
 CANDIDATES = ("logistic_regression", "random_forest", "gradient_boosting", "regularized_boosting")
 
-# The candidates that are fitted side by side. Boosting is a chain of thousands of short jobs. Beside the forest's long
-# tasks it would wait for cores, and its rows would be cached for good on whichever executors had one to spare.
-_FITTED_TOGETHER = (CANDIDATES[:2], CANDIDATES[2:])
+# The candidates that are fitted side by side: only the boosted ones, whose thousands of short jobs fill each other's
+# gaps. Beside longer tasks, an ensemble's rows would be cached for good on whichever executors had a core to spare.
+_FITTED_TOGETHER = (CANDIDATES[:1], CANDIDATES[1:2], CANDIDATES[2:])
 
 _FIGURES = f"n_features int, train_size bigint, val_size bigint, test_size bigint, {doubles(RUN_METRICS)}"
 _RUN_SCHEMA = f"run_id string, experiment string, model_type string, parameters string, model_path string, {_FIGURES}"

@@ -3,7 +3,7 @@
 import datetime
 from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import accumulate
 
@@ -19,7 +19,10 @@ from barloom.settings import TrainingSettings
 
 @dataclass(frozen=True)
 class SplitTable:
-    """A feature table whose ``rows`` carry a ``split`` of 'train', 'val' or 'test'."""
+    """A feature table whose ``rows`` carry a ``split`` of 'train', 'val' or 'test'.
+
+    In ``prepared``, a fit leaves what it has derived from the rows for the other fits on this table.
+    """
 
     rows: DataFrame
     train_size: int
@@ -27,6 +30,7 @@ class SplitTable:
     test_size: int
     val_start: datetime.date | None
     test_start: datetime.date | None
+    prepared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @cached_property
     def features(self) -> list[str]:

@@ -1,16 +1,18 @@
 """Ensembles of large tables are grown on binned blocks, by the same rules as MLlib's."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from barloom.models import binned, trees
+from barloom.models import binned, splitting, trees
 from barloom.models.linear import LinearModel
 from barloom.models.scoring import predict
 from barloom.models.training import CANDIDATES, fit_candidate
 from barloom.operators.splits import SplitTable
+from barloom.parallel import run_concurrently
 from barloom.plans import serving
 from barloom.plans.inputs import parsed_requests
 from barloom.settings import DEFAULTS, BoostingSettings, ForestSettings
@@ -129,3 +131,69 @@ def test_a_winner_grown_on_bins_is_served_as_it_was_fitted(spark, odd_dir, monke
     expected = dict(scored.select("request_id", "probability").collect())
     assert winner in CANDIDATES[1:]
     assert {row.request_id: row.probability for row in answers} == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_fits_of_one_table_share_blocks_that_are_cached_before_they_start(spark, monkeypatch):
+    context, built, cached = spark.sparkContext._jsc.sc(), [], []
+    build, boost = binned._blocks, binned._boosted_trees
+
+    def watched_build(*arguments):
+        built.append(build(*arguments))
+        return built[-1]
+
+    def watched_boost(blocks, *arguments):
+        context.listenerBus().waitUntilEmpty(60_000)
+        stored = {rdd.id(): rdd.numCachedPartitions() for rdd in context.getRDDStorageInfo()}
+        cached.append((blocks, stored.get(blocks.id())))
+        return boost(blocks, *arguments)
+
+    monkeypatch.setattr(trees, "MIN_BINNED_ROWS", 0)
+    monkeypatch.setattr(binned, "_blocks", watched_build)
+    monkeypatch.setattr(binned, "_boosted_trees", watched_boost)
+    table, settings = made_up_table(spark, 2000), BoostingSettings(trees=2, max_depth=2, row_share=0.8)
+    trees.fit_forest(table, ForestSettings(trees=2, max_depth=1), seed=42)
+    first, second = run_concurrently(lambda own: trees.fit_boosting(table, own, seed=42), [settings] * 2)
+    assert len(built) == 1
+    assert [count for _, count in cached] == [built[0].getNumPartitions()] * 2
+    assert not any(blocks.is_cached for blocks, _ in cached)
+
+    reseeded = trees.fit_boosting(table, settings, seed=43)
+    assert len(built) == 2
+    assert probabilities(first, table) == probabilities(second, table) != probabilities(reseeded, table)
+    assert not replace(table, train_size=1000).prepared
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark, monkeypatch):
+    add_up = splitting.residual_sums
+
+    def checked_sums(*arguments):
+        if len(gc.get_objects()) > gc.get_freeze_count():
+            raise RuntimeError("Most of the worker's objects are still searched")
+        return add_up(*arguments)
+
+    monkeypatch.setattr(trees, "MIN_BINNED_ROWS", 0)
+    monkeypatch.setattr(splitting, "residual_sums", checked_sums)
+    assert trees.fit_boosting(made_up_table(spark, 2000), BoostingSettings(trees=2, max_depth=2), seed=42).n_trees == 2
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_the_largest_residuals_of_a_full_task_add_up_exactly(label):
+    size, sign = binned.ROWS_PER_BLOCK, 2 * label - 1
+    block = (np.full((1, size), 5, np.uint8), np.full(size, label, np.uint8), None)
+    blocks = [(block, np.full(size, -50.0 * sign), np.ones(size, bool))] * (binned.MAX_ROWS_PER_TASK // size)
+    sums = splitting.residual_sums(blocks, 1, (), np.array([True]), 4.0)
+    assert sums[0, 0, 5] == sums.sum() == binned.MAX_ROWS_PER_TASK * (1 + 4j * sign)
+
+
+def test_rows_of_the_deepest_trees_are_summed_under_their_own_nodes():
+    random, depth = np.random.default_rng(7), trees.MAX_BINNED_DEPTH - 1
+    bins, labels = random.integers(32, size=(3, 1001), dtype=np.uint8), random.integers(2, size=1001, dtype=np.uint8)
+    levels = tuple((random.integers(3, size=2**level), random.integers(32, size=2**level)) for level in range(depth))
+    wanted, expected = np.arange(2**depth) % 2 == 1, np.zeros((2**depth, 3, 32), complex)
+    for row, label in zip(bins.T, labels.tolist(), strict=True):
+        node = 0
+        for features, cuts in levels:
+            node = 2 * node + int(row[features[node]] > cuts[node])
+        expected[node, range(3), row] += 1 + (2 * label - 1) * 1j
+    blocks = [((bins, labels, None), np.zeros(1001), np.ones(1001, bool))]
+    assert np.array_equal(splitting.residual_sums(blocks, 3, levels, wanted, 2.0), expected[wanted])
